@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, sql_type: str) -> Column:
+    """Nested lists and dicts as a single literal.
+
+    ``lit`` would make an expression node of every element, which is slow to build and to plan.
+    The optimiser folds this into one value before any task runs.
+    """
+    encoded = json.dumps(value, separators=(",", ":"))
+    return F.from_json(F.lit(encoded), sql_type, {"mode": "FAILFAST"})
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` or its lambdas use it."""
     return F.transform(F.array(value), body)[0]

@@ -7,9 +7,14 @@ its own salt, so splitting a sample is independent of drawing it even under one
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpusml.functions.arrays import bind, constant
+
 SEED = 100
 TRAIN = "train"
 VALID = "valid"
@@ -44,3 +49,13 @@ def portable_split_part(key: Column | str, valid_fraction: float, seed: int = SE
 def fold_number(key: Column | str, n_folds: int, seed: int = SEED) -> Column:
     """One of ``n_folds`` equally likely folds, numbered from 0."""
     return F.floor(uniform(key, "fold", seed) * n_folds).cast("int")
+
+
+def times_drawn(key: Column | str, seed: int = SEED) -> Column:
+    """How often a key occurs in a full-size sample with replacement: Poisson with mean 1."""
+    cumulative = accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
+    bounds = constant(list(cumulative), "array<double>")
+    return bind(
+        uniform(key, "bootstrap", seed),
+        lambda draw: F.size(F.filter(bounds, lambda bound: draw >= bound)),
+    )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the four ASCII separator controls. Java's \s alone is ASCII only.
 WHITESPACE = r"[\s\x1C-\x1F\x85\p{Z}]"
 
-# The leading [^a-z ] rejects most characters before the costlier Unicode classes are consulted.
-_WORD_BREAKS = rf"[[^a-z ]&&[\p{{Punct}}\p{{Nd}}{WHITESPACE}]]+"
+# Listed one by one, these compile to a bit set, which Java tests several times faster than a union
+# of named classes. Only texts with characters beyond ASCII need the second pattern.
+_ASCII_BREAKS = re.escape(string.punctuation) + string.digits + r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F"
+_OTHER_BREAK = r"[\x85-\x{10FFFF}&&[\x85\p{Nd}\p{Z}]]"
 
 
 def join_fields(*fields: Column | str) -> Column:
@@ -81,7 +86,10 @@ def split_at_spaces(text: Column | str) -> Column:
 
 def tokenize(text: Column | str) -> Column:
     """The lower-case words of a text, split at ASCII punctuation, digits and white space."""
-    return split_at_spaces(F.lower(F.regexp_replace(text, _WORD_BREAKS, " ")))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    text = F.coalesce(F.when(beyond_ascii, F.regexp_replace(text, _OTHER_BREAK, " ")), text)
+    spaced = F.regexp_replace(text, f"[{_ASCII_BREAKS}][{_ASCII_BREAKS} ]*", " ")
+    return split_at_spaces(F.lower(spaced))
 
 
 def drop_short_words(words: Column | str, min_length: int) -> Column:

@@ -18,8 +18,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
-    NaiveBayes,
-    NaiveBayesModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -31,8 +29,10 @@ from corpusml.operators.evaluation import area_under_roc
 from corpusml.operators.frames import report_rows
 from corpusml.operators.holdout import Holdout
 
+N_TREES = 20
 TREE_DEPTH = 5
 TREE_BINS = 32
+BOOSTING_STEP = 0.1
 HIDDEN_LAYERS = (250, 250)
 MAX_CONCURRENT_FITS = 4
 
@@ -44,21 +44,17 @@ def logistic_regression(max_iterations: int = 10, tolerance: float = 1e-6) -> Lo
     return LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=0.0)
 
 
-def naive_bayes() -> NaiveBayes:
-    return NaiveBayes(modelType="multinomial", smoothing=1.0)
-
-
 def decision_tree(depth: int = TREE_DEPTH) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(impurity="gini", maxDepth=depth, maxBins=TREE_BINS, seed=SEED)
 
 
-def random_forest(n_trees: int = 20) -> RandomForestClassifier:
+def random_forest(n_trees: int = N_TREES) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=SEED)
 
 
-def gradient_boosting(n_trees: int = 20) -> GBTClassifier:
+def gradient_boosting(n_trees: int = N_TREES) -> GBTClassifier:
     return GBTClassifier(
-        maxIter=n_trees, stepSize=0.1, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=SEED
+        maxIter=n_trees, stepSize=BOOSTING_STEP, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=SEED
     )
 
 
@@ -133,8 +129,8 @@ def compare(
 
 
 def _ranking_score(model: Model) -> Column:
-    """The probability of label 1, or its log-odds for models whose probabilities saturate."""
-    if isinstance(model, (NaiveBayesModel, MultilayerPerceptronClassificationModel)):
+    """The probability of label 1, or its log-odds for a network, whose probabilities saturate."""
+    if isinstance(model, MultilayerPerceptronClassificationModel):
         evidence = vector_to_array(F.col("rawPrediction"))
         return evidence[1] - evidence[0]
     return vector_to_array(F.col("probability"))[1]

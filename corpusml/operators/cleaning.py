@@ -65,38 +65,35 @@ def with_stems(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataFra
 def content_funnel(docs: DataFrame, text: str, lexicon: Lexicon, by: str) -> DataFrame:
     """How many documents, tokens and distinct terms each stage leaves in each group ``by``.
 
-    Stages that leave nothing have no row. The texts are read once, and each token is marked with
-    the last stage that it survives.
+    Stages that leave nothing have no row. Each token is marked with the last stage that it
+    survives, and a document is counted with its longest survivor, so one aggregation by token
+    gives all three figures.
     """
-    docs = docs.select(by, F.unhex(F.md5(text)).alias("digest"), T.tokenize(text).alias("token"))
+    docs = lexicon.tagger.tag_documents(docs.select(by, T.tokenize(text).alias("token")), "token")
     docs = lexicon.stop_words.look_up(docs, "token", "is_stop_word")
     docs = lexicon.dictionary.look_up(docs, "token", "is_listed")
-    facts = each_with_position(F.arrays_zip("token", "is_stop_word", "is_listed"))
-    tokens = docs.select(by, "digest", facts.alias("position", "facts"))
-    tokens = lexicon.tagger.tag_tokens(tokens.select(by, "digest", "position", "facts.*"), "token")
-    last_stage = (
-        F.when(F.col("is_stop_word"), 0)
-        .when(~is_content_tag("tag"), 1)
-        .when(F.col("is_listed").isNull(), 2)
-        .when(F.length("token") < MIN_CONTENT_WORD_LENGTH, 3)
-        .otherwise(4)
-    )
-    # Copies of a text share its digest and its fate; their first tokens count them.
-    texts_and_terms = (
-        tokens.withColumn("last_stage", last_stage)
-        .groupingSets([[by, "digest"], [by, "token"]], by, "digest", "token")
+
+    def last_stage(word: Column) -> Column:
+        return (
+            F.when(word["is_stop_word"], 0)
+            .when(~is_content_tag(word["tags"]["tag"]), 1)
+            .when(word["is_listed"].isNull(), 2)
+            .when(F.length(word["token"]) < MIN_CONTENT_WORD_LENGTH, 3)
+            .otherwise(4)
+        )
+
+    words = F.arrays_zip("token", "tags", "is_stop_word", "is_listed")
+    docs = docs.withColumn("stages", F.transform(words, last_stage))
+    docs = docs.withColumn("survivor", F.array_position("stages", F.array_max("stages")) - 1)
+    by_last_stage = (
+        docs.select(by, "stages", "survivor", each_with_position("token").alias("position", "term"))
+        .groupBy(by, F.get("stages", "position").alias("last_stage"))
         .agg(
-            F.max("last_stage").alias("last_stage"),
-            F.count_if(F.col("position") == 0).alias("n_copies"),
-            F.count("*").alias("n"),
+            F.count_if(F.col("position") == F.col("survivor")).alias("n_docs"),
+            F.count("*").alias("n_tokens"),
+            F.count_distinct("term").alias("n_terms"),
         )
     )
-    is_term = F.col("token").isNotNull()
-    by_last_stage = texts_and_terms.groupBy(by, "last_stage").agg(
-        F.sum(F.when(is_term, 0).otherwise(F.col("n_copies"))).alias("n_docs"),
-        F.sum(F.when(is_term, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.count("token").alias("n_terms"),
-    )
     survived = F.slice(F.lit(list(FUNNEL_STAGES)), 1, F.col("last_stage") + 1)
     return (
         by_last_stage.withColumn("stage", F.explode(survived))

@@ -47,9 +47,9 @@ class WordEmbedding:
         dimensions: int = DIMENSIONS,
         max_trained_words: int = MAX_TRAINED_WORDS,
     ) -> WordEmbedding:
-        sentences = sentences.select(F.col(words).alias("_words"))
+        sentences = sentences.select(F.col(words).alias("_sentence"))
         counts = materialize(
-            sentences.select(each("_words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+            sentences.select(each("_sentence").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
         )
         min_count, n_trained, n_rare = _frequency_cutoff(counts, max_trained_words)
         skip_gram = None
@@ -61,7 +61,7 @@ class WordEmbedding:
                 minCount=min_count,
                 numPartitions=sentences.sparkSession.sparkContext.defaultParallelism,
                 seed=SEED,
-                inputCol="_words",
+                inputCol="_sentence",
                 outputCol="_mean",
             ).fit(sentences)
 
@@ -93,16 +93,16 @@ class WordEmbedding:
 
     def embed(self, docs: DataFrame, words: str, into: str = "features") -> DataFrame:
         """Add the sum of the known words' vectors, divided by the number of all words."""
-        docs = self._with_trained_mean(docs.withColumn("_words", F.col(words)))
+        docs = self._with_trained_mean(docs.withColumn("_sentence", F.col(words)))
         if not self._rare_words().isEmpty():
             rare = WordTable(self._rare_words(), value=F.col("vector"), max_inline_words=0)
             mean = F.aggregate(
                 F.array_compact("_rare"),
                 vector_to_array("_mean").cast("array<double>"),
-                lambda mean, vector: F.zip_with(mean, vector, lambda a, b: a + b / F.size("_words")),
+                lambda mean, vector: F.zip_with(mean, vector, lambda a, b: a + b / F.size("_sentence")),
             )
-            docs = rare.look_up(docs, "_words", "_rare").withColumn("_mean", array_to_vector(mean))
-        return docs.withColumnRenamed("_mean", into).drop("_words", "_rare")
+            docs = rare.look_up(docs, "_sentence", "_rare").withColumn("_mean", array_to_vector(mean))
+        return docs.withColumnRenamed("_mean", into).drop("_sentence", "_rare")
 
     def count_known(self, docs: DataFrame, words: str, into: str) -> DataFrame:
         """Add how many of a document's words have a vector."""
@@ -117,7 +117,7 @@ class WordEmbedding:
         return self.skip_gram.transform(docs)
 
     def _place_rare(self, sentences: DataFrame) -> DataFrame:
-        untrained = WordTable(self.words).drop(sentences, "_words", "_rare")
+        untrained = WordTable(self.words).drop(sentences, "_sentence", "_rare")
         contexts = self._with_trained_mean(untrained).select(each("_rare").alias("word"), "_mean")
         placed = contexts.groupBy("word").agg(
             F.count("*").alias("n"), Summarizer.mean(F.col("_mean")).alias("context")

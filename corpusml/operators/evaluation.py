@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusml.functions.arrays import constant
 from corpusml.operators.ordering import RANGE, in_ranges, with_running_totals
 from corpusml.sources.storage import materialize
 
@@ -52,7 +53,7 @@ def binned_area_under_roc(
         rows = rows.withColumn(score, F.col(score) + 0.0)
         rows = Bucketizer(splits=splits, inputCol=score, outputCol=bucket).transform(rows)
         index = F.col(bucket).cast("int")
-        lower_cut = F.get(F.from_json(F.lit(str(splits[1:-1])), "array<double>"), index - 1)
+        lower_cut = F.get(constant(splits[1:-1], "array<double>"), index - 1)
         place = 2 * index - F.col(score).eqNullSafe(lower_cut).cast("int")
         placed.append(F.struct(F.lit(score).alias(into), place.alias(RANGE)))
 

@@ -21,6 +21,15 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Have the columns so far computed once per row.
+
+    The optimiser moves a column that is used once to its place of use, even into the lambda of an
+    array function. There it would be computed again for every element.
+    """
+    return where_computed(rows, F.lit(True))
+
+
 def stack(tables: Mapping[object, DataFrame], origin: str) -> DataFrame:
     """All rows of all tables, repeats included, with each table's key in the column ``origin``."""
     labelled = (rows.select(F.lit(key).alias(origin), "*") for key, rows in tables.items())

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusml.operators.frames import report_rows
-from corpusml.operators.vocabulary import MIN_DOCS
 
 WIDE = 262_144
 COMPACT = 20
@@ -30,6 +27,12 @@ def with_bucket_counts(docs: DataFrame, words: Column | str, into: str, width: i
     return hashed.withColumn(into, counts).drop("_terms", "_hashed")
 
 
+def hash_words(docs: DataFrame, words: str, width: int = WIDE) -> DataFrame:
+    """Replace a document's words by the numbers of their buckets, written as terms."""
+    buckets = F.transform(words, lambda count: F.array_repeat(count["bucket"].cast("string"), count["n"]))
+    return with_bucket_counts(docs, words, words, width).withColumn(words, F.flatten(buckets))
+
+
 def bucket_collisions(terms: DataFrame, widths: Sequence[int] = (COMPACT, WIDE)) -> DataFrame:
     """For each width, how crowded the buckets of the distinct values of ``term`` are."""
     placements = []
@@ -45,17 +48,3 @@ def bucket_collisions(terms: DataFrame, widths: Sequence[int] = (COMPACT, WIDE))
         F.max("count").alias("max_terms"),
     )
     return report_rows(terms.sparkSession, width=widths).join(summary, "width", "left").fillna(0)
-
-
-def fit_hashed_tf_idf(train: DataFrame, words: str, into: str = "features") -> PipelineModel:
-    """Fit TF-IDF weights over the wide buckets."""
-    counts = HashingTF(numFeatures=WIDE, inputCol=words, outputCol="bucket_counts")
-    weights = IDF(minDocFreq=MIN_DOCS, inputCol="bucket_counts", outputCol=into)
-    return Pipeline(stages=[counts, weights]).fit(train)
-
-
-def weighted_buckets_only(weights: PipelineModel, into: str = "features") -> VectorSlicer:
-    """Drop the buckets that weigh 0 in every row."""
-    idf = weights.stages[-1]
-    used = np.flatnonzero(idf.idf.toArray()).tolist() or [0]
-    return VectorSlicer(inputCol=idf.getOutputCol(), outputCol=into, indices=used)

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusml.functions.arrays import constant
 from corpusml.sources.storage import materialize
 
 RANGE = "_range"
@@ -37,7 +38,7 @@ def with_running_totals(
 
     def running_total(name: str) -> Column:
         starts = accumulate((subtotals[i][name] if i in subtotals else 0 for i in ranges), initial=0)
-        start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), RANGE)
+        start = F.get(constant(list(starts), "array<bigint>"), RANGE)
         return start + F.sum(totals[name]).over(so_far)
 
     return ranged.withColumns({name: running_total(name) for name in totals}).drop(RANGE)

@@ -1,0 +1,191 @@
+"""Random forests and boosted trees for corpora too large to hold as dense feature rows.
+
+A document is only the set of *marks* that it has, one for each true statement "this term occurs at
+least k times", and a node asks whether a document has a mark. A term's TF-IDF weight rises with its
+count, so these are exactly the splits that the weights allow. A level of all trees is grown by one
+aggregation over nodes and marks, whose cost follows the number of words in the corpus and not the
+number of features. Only each node's best split is collected.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpusml.functions.arrays import array_sum, constant, term_counts
+from corpusml.functions.sampling import times_drawn, uniform
+from corpusml.operators.classifiers import TREE_BINS
+from corpusml.sources.storage import materialize
+
+# Two sides whose mean targets differ by less than this are equal but for rounding.
+_MIN_CONTRAST = 1e-9
+
+
+@dataclass(frozen=True)
+class Node:
+    """The weight and the target sum of the rows that reach a node, and its split if it has one."""
+
+    weight: float
+    total: float
+    mark: int | None = None
+    gain: float = 0.0
+
+
+# Nodes by number. The root is 1; node k sends rows with its mark to 2k + 1 and the others to 2k.
+Tree = dict[int, Node]
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Regression trees whose weighted leaf means add up to a document's score."""
+
+    trees: Sequence[Tree]
+    weights: Sequence[float]
+    depth: int
+
+    def score(self, marks: Column) -> Column:
+        def share(nodes: Column, weight: Column) -> Column:
+            steps = F.array_repeat(F.lit(0), self.depth)
+            leaf = F.aggregate(steps, F.lit(1), lambda node, _: _descend(nodes, node, marks))
+            return weight * nodes[leaf]["mean"]
+
+        weights = constant(list(self.weights), "array<double>")
+        return array_sum(F.zip_with(_as_constant(self.trees), weights, share), "double")
+
+    def importances(self) -> dict[int, float]:
+        """Each :func:`term_id`'s share of the impurity removed, averaged over the trees that split."""
+        splitting = [tree for tree in self.trees if len(tree) > 1]
+        shares = Counter()
+        for tree in splitting:
+            splits = [node for node in tree.values() if node.mark is not None]
+            removed = sum(node.gain for node in splits)
+            for node in splits:
+                shares[node.mark // TREE_BINS] += node.gain / removed / len(splitting)
+        return dict(shares)
+
+
+def term_id(term: Column | str) -> Column:
+    """A 56-bit hash, which leaves room for a count in the same integer."""
+    return F.shiftrightunsigned(F.xxhash64(term), 8)
+
+
+def marks_of(terms: Column | str) -> Column:
+    """The marks of an array of terms. The highest counts share the last bin."""
+
+    def marks(count: Column) -> Column:
+        zero = term_id(count["term"]) * TREE_BINS
+        return F.sequence(zero + 1, zero + F.least(count["tf"], F.lit(TREE_BINS - 1)))
+
+    return F.flatten(F.transform(term_counts(terms), marks))
+
+
+def fit_forest(train: DataFrame, key: str, n_terms: int, n_trees: int, depth: int) -> TreeEnsemble:
+    """Fit a forest to ``marks`` and ``label``; its score is the probability of label 1.
+
+    Each tree draws the rows with replacement, by ``key``, and each node considers about the square
+    root of the ``n_terms`` terms. On labels of 0 and 1, variance ranks splits as Gini impurity does.
+    """
+    draws = F.transform(
+        F.sequence(F.lit(1), F.lit(n_trees)), lambda tree: times_drawn(F.xxhash64(key, tree))
+    )
+    bagged = materialize(train.select("marks", F.col("label").alias("target"), draws.alias("draws")))
+    examples = bagged.select("*", F.posexplode("draws").alias("tree", "weight")).where("weight > 0")
+    trees = [tree for tree in _grow(examples, depth, 1 / math.sqrt(n_terms)) if tree]
+    return TreeEnsemble(trees, [1 / len(trees) for _ in trees], depth)
+
+
+def fit_boosting(train: DataFrame, n_trees: int, depth: int, step: float) -> TreeEnsemble:
+    """Boost trees on ``marks`` and ``label`` under log loss; the score is the log-odds of label 1.
+
+    As in Spark ML, the trees model half the log-odds. The first is fitted to the labels and counts
+    in full, and each later one is fitted to the gradient that the earlier ones leave.
+    """
+    sign = 2.0 * F.col("label") - 1
+    gradient = 4 * sign / (1 + F.exp(sign * F.col("log_odds")))
+    rows = materialize(train.select("marks", "label", F.lit(0.0).alias("log_odds")))
+    trees, weights = [], []
+    for _ in range(n_trees):
+        if trees:
+            rows = _add_tree(rows, trees[-1], weights[-1], depth)
+        target, weight = (gradient, 2 * step) if trees else (sign, 2.0)
+        trees += _grow(rows.withColumns({"tree": F.lit(0), "weight": F.lit(1), "target": target}), depth)
+        weights.append(weight)
+    return TreeEnsemble(trees, weights, depth)
+
+
+def _add_tree(rows: DataFrame, tree: Tree, weight: float, depth: int) -> DataFrame:
+    """Add a tree's share to the stored ``log_odds``, so that no later pass walks the tree again."""
+    nodes = _as_constant([tree])[0]
+    log_odds = F.col("log_odds") + weight * nodes[F.col("node")]["mean"]
+    return materialize(_route(rows, nodes, depth).select("marks", "label", log_odds.alias("log_odds")))
+
+
+def _grow(examples: DataFrame, depth: int, term_share: float = 1.0) -> list[Tree]:
+    """Grow a tree for each ``tree`` number from rows with ``marks``, ``target`` and ``weight``."""
+    examples = examples.withColumn("total", F.col("weight") * F.col("target"))
+    sums = examples.groupBy("tree").sum("weight", "total").collect()
+    roots = {tree: {1: Node(weight, total)} for tree, weight, total in sums}
+    trees = [roots.get(tree, {}) for tree in range(max(roots, default=-1) + 1)]
+    for level in range(depth):
+        nodes = _as_constant(trees)[F.col("tree")]
+        splits = _best_splits(examples, nodes, level, term_share).collect()
+        if not splits:
+            break
+        for tree, number, (gain, mark, weight, total) in splits:
+            node = trees[tree][number]
+            trees[tree][number] = replace(node, mark=mark, gain=gain)
+            trees[tree][2 * number] = Node(node.weight - weight, node.total - total)
+            trees[tree][2 * number + 1] = Node(weight, total)
+    return trees
+
+
+def _best_splits(examples: DataFrame, nodes: Column, level: int, term_share: float) -> DataFrame:
+    """For each node of a level, the mark that removes the most variance, if any removes some.
+
+    Of counts that part the rows alike, the lowest is taken.
+    """
+    is_open = F.col("node") >= 2**level
+    marks = _route(examples, nodes, level).withColumn("mark", F.explode(F.when(is_open, F.col("marks"))))
+    if term_share < 1:
+        choice = F.xxhash64("tree", "node", F.expr(f"mark div {TREE_BINS}"))
+        marks = marks.where(uniform(choice, "terms") < term_share)
+    marked_sides = marks.groupBy("tree", "node", "mark").agg(
+        F.sum("weight").alias("weight"), F.sum("total").alias("total")
+    )
+    contrast = "total / weight - try_divide(whole.total - total, whole.weight - weight)"
+    gain = F.expr(f"weight * (1 - weight / whole.weight) * pow({contrast}, 2)")
+    return (
+        marked_sides.withColumn("whole", nodes[F.col("node")])
+        .where(f"abs({contrast}) > {_MIN_CONTRAST}")
+        .groupBy("tree", "node")
+        .agg(F.max_by(F.struct(gain, "mark", "weight", "total"), F.struct(gain, -F.col("mark"))))
+    )
+
+
+def _route(rows: DataFrame, nodes: Column, n_steps: int) -> DataFrame:
+    """Add the ``node`` that each row reaches within ``n_steps`` steps from the root."""
+    next_node = _descend(nodes, F.col("node"), F.col("marks"))
+    rows = rows.withColumn("node", F.lit(1))
+    for _ in range(n_steps):
+        rows = rows.withColumn("node", next_node)
+    return rows
+
+
+def _descend(nodes: Column, node: Column, marks: Column) -> Column:
+    """The child that a row goes to, or the same node if that is a leaf."""
+    return F.coalesce(2 * node + F.array_contains(marks, nodes[node]["mark"]).cast("int"), node)
+
+
+def _as_constant(trees: Sequence[Tree]) -> Column:
+    """The trees as arrays that are indexed by node number."""
+
+    def encode(node: Node | None) -> dict | None:
+        return node and {**vars(node), "mean": node.total / node.weight}
+
+    arrays = [[encode(tree.get(k)) for k in range(max(tree, default=0) + 1)] for tree in trees]
+    return constant(arrays, "array<array<struct<weight:double,total:double,mean:double,mark:bigint>>>")

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusml.functions.arrays import each_with_position
-from corpusml.operators.joins import LookupJoin
+from corpusml.functions.arrays import constant
+from corpusml.operators.frames import pinned
 from corpusml.operators.word_table import MAX_INLINE_WORDS, WordTable
-from corpusml.sources.storage import materialize
 
 DEFAULT_TAG = "NN"
 
 # First letters of the Penn Treebank tags of nouns, adjectives and verbs.
 CONTENT_TAG_INITIALS = ("N", "J", "V")
 
+# Far more than any tag set in use has; it bounds the table of tag pairs that each task holds.
+MAX_TAGS = 500
+
 
 def is_content_tag(tag: Column | str) -> Column:
     return F.substring(tag, 1, 1).isin(*CONTENT_TAG_INITIALS)
@@ -33,105 +35,87 @@ class Tagger:
     def __init__(
         self, word_tags: DataFrame, suffix_tags: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
     ):
-        self.word_tags = word_tags
-        self._suffix_tags = suffix_tags
-        self._suffixes = WordTable(suffix_tags, "suffix", F.col("tag"), max_inline_words)
-        self._usual_tags = word_tags.groupBy("word").agg(
-            F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("_listed_tag")
+        by_word = word_tags.groupBy("word").agg(
+            F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("usual_tag"),
+            F.collect_list(F.struct("tag", "n")).alias("readings"),
         )
-        self._usual_tag_lookup = LookupJoin(self._usual_tags, "word")
+        self._usual_tag_rows = by_word.drop("readings")
+        self._usual_tags = WordTable(by_word, "word", F.col("usual_tag"), max_inline_words)
+        ambiguous = by_word.where(F.size("readings") > 1)
+        self._readings = WordTable(ambiguous, "word", F.col("readings"), max_inline_words)
+        self._suffixes = WordTable(suffix_tags, "suffix", F.col("tag"), max_inline_words)
 
-    def tag_tokens(self, tokens: DataFrame, word: str) -> DataFrame:
-        """Add ``tag`` and ``tag_source`` to rows among which some words are very frequent."""
-        return self._fill_unlisted(self._usual_tag_lookup.attach(tokens, word), word)
+    def tag_documents(self, docs: DataFrame, tokens: str) -> DataFrame:
+        """Add ``tags``, an array with each token's ``(tag, tag_source)``."""
+        return self._fill_unlisted(self._usual_tags.look_up(docs, tokens, "_listed"), tokens)
 
     def tag_vocabulary(self, vocabulary: DataFrame) -> DataFrame:
-        """Add ``tag`` and ``tag_source`` to rows that hold each ``word`` once."""
-        return self._fill_unlisted(vocabulary.join(self._usual_tags, "word", "left"), "word")
-
-    @cached_property
-    def _longest_suffix(self) -> int:
-        longest = self._suffix_tags.select(F.length("suffix").alias("n")).orderBy(F.desc("n")).first()
-        return longest["n"] if longest else 0
-
-    def _fill_unlisted(self, rows: DataFrame, word: str) -> DataFrame:
-        listed = F.col("_listed_tag")
-        endings = F.array(*(F.right(word, F.lit(n)) for n in range(self._longest_suffix, -1, -1)))
-        rows = self._suffixes.look_up(rows, F.when(listed.isNull(), endings), "_suffix_tags")
-        suggested = F.get(F.array_compact("_suffix_tags"), 0)
-        source = F.when(listed.isNotNull(), "word").when(suggested.isNotNull(), "suffix")
-        return rows.withColumns(
-            {
-                "tag": F.coalesce(listed, suggested, F.lit(DEFAULT_TAG)),
-                "tag_source": source.otherwise("default"),
-            }
-        ).drop("_listed_tag", "_suffix_tags")
-
-
-def tag_in_context(docs: DataFrame, tokens: str, tagger: Tagger) -> DataFrame:
-    """One row per token, where a word with several known tags takes the one its neighbours favour.
-
-    No tagged running text is needed. Adjacent words of the documents themselves that each have a
-    single known tag show which tags tend to follow which. An ambiguous word then takes the tag that
-    maximises its own count times the affinity to the tag on either side; a neighbour whose tag is
-    uncertain gives no evidence.
-
-    Returns the documents' other columns with ``position``, ``token``, ``usual_tag`` (the choice
-    without context) and ``tag``.
-    """
-    readings = tagger.word_tags.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("tag", "n"))).alias("readings")
-    )
-    docs = WordTable(readings, value=F.col("readings")).look_up(docs, tokens, "_readings")
-    docs = docs.withColumn(
-        "_certain",
-        F.transform("_readings", lambda found: F.when(F.size(found) == 1, F.get(found, 0)["tag"])),
-    )
-    contexts = F.transform(
-        tokens,
-        lambda token, i: F.struct(
-            token.alias("token"),
-            F.get("_readings", i).alias("_readings"),
-            F.get("_certain", i - 1).alias("_before"),
-            F.get("_certain", i).alias("_certain"),
-            F.get("_certain", i + 1).alias("_after"),
-        ),
-    )
-    others = [column for column in docs.columns if column not in (tokens, "_readings", "_certain")]
-    rows = docs.select(*others, each_with_position(contexts).alias("position", "_context"))
-    rows = rows.select(*others, "position", "_context.*")
-
-    affinities = WordTable(_tag_affinities(rows), "pair", F.col("affinity"))
-    options = F.when(F.size("_readings") > 1, F.col("_readings"))
-    from_left = F.transform(options, lambda option: _pair(F.col("_before"), option["tag"]))
-    to_right = F.transform(options, lambda option: _pair(option["tag"], F.col("_after")))
-    rows = affinities.look_up(affinities.look_up(rows, from_left, "_left"), to_right, "_right")
-
-    def rank(option: Column, i: Column) -> Column:
-        left, right = (F.coalesce(F.get(side, i), F.lit(1.0)) for side in ("_left", "_right"))
-        return F.struct((-option["n"] * left * right).alias("rank"), option["tag"].alias("tag"))
-
-    return tagger.tag_tokens(rows, "token").select(
-        *others,
-        "position",
-        "token",
-        F.col("tag").alias("usual_tag"),
-        F.coalesce(F.array_min(F.transform(options, rank))["tag"], "tag").alias("tag"),
-    )
-
-
-def _pair(first: Column, second: Column) -> Column:
-    return F.concat(first, F.lit(" "), second)
-
-
-def _tag_affinities(rows: DataFrame) -> DataFrame:
-    """For each pair of adjacent tags, its count over the count that chance predicts, smoothed."""
-    pairs = materialize(rows.groupBy("_before", "_certain").count().dropna())
-    n_pairs = pairs.agg(F.sum("count")).first()[0] or 1
-    as_first, as_second = (
-        F.sum("count").over(Window.partitionBy(side)) for side in ("_before", "_certain")
-    )
-    return pairs.select(
-        _pair(F.col("_before"), F.col("_certain")).alias("pair"),
-        ((F.col("count") + 1) / (as_first / n_pairs * as_second + 1)).alias("affinity"),
-    )
+        """Add the ``tag`` to rows that hold each ``word`` once, and so can be joined without skew."""
+        joined = vocabulary.join(self._usual_tag_rows, "word", "left")
+        tagged = self._fill_unlisted(joined.withColumn("_listed", F.array("usual_tag")), F.array("word"))
+        return tagged.select(*vocabulary.columns, F.col("tags")[0]["tag"].alias("tag"))
+
+    def tag_in_context(self, docs: DataFrame, tokens: str) -> DataFrame:
+        """Add ``usual_tags`` and ``tags``, in which an ambiguous word follows its neighbours.
+
+        No tagged running text is needed. Adjacent words of the documents themselves that each have
+        a single known tag show which tags tend to follow which. A word with several known tags then
+        takes the one that maximises its own count times the affinity to the tag on either side. A
+        neighbour whose own tag is uncertain gives no evidence.
+        """
+
+        def if_certain(tagged: Column, readings: Column) -> Column:
+            return F.when(readings.isNull(), tagged)
+
+        docs = self._readings.look_up(self._usual_tags.look_up(docs, tokens, "_listed"), tokens, "_readings")
+        docs = docs.withColumn("_certain", F.zip_with("_listed", "_readings", if_certain))
+        affinities = _tag_affinities(docs, "_certain")
+
+        def affinity(first: Column, second: Column) -> Column:
+            return F.coalesce(affinities[first][second], F.lit(1.0))
+
+        def choose(readings: Column, i: Column) -> Column:
+            def ranked(reading: Column) -> Column:
+                tag = reading["tag"]
+                fit = affinity(F.get("_certain", i - 1), tag) * affinity(tag, F.get("_certain", i + 1))
+                return F.struct((-reading["n"] * fit).alias("order"), tag.alias("tag"))
+
+            return F.coalesce(F.array_min(F.transform(readings, ranked))["tag"], F.get("usual_tags", i))
+
+        docs = self._fill_unlisted(docs, tokens).withColumn("usual_tags", F.col("tags.tag"))
+        return pinned(docs).withColumn("tags", F.transform("_readings", choose)).drop("_readings", "_certain")
+
+    def _fill_unlisted(self, docs: DataFrame, words: Column | str) -> DataFrame:
+        """Complete ``_listed`` into ``tags``. All endings of a row's words are looked up as one array."""
+        n_endings = self._suffixes.max_word_length + 1
+
+        def endings(word: Column, listed: Column) -> Column:
+            longest_first = F.array(*(F.substring(word, -n, n) for n in reversed(range(n_endings))))
+            return F.when(listed.isNull(), longest_first).otherwise(F.array_repeat(F.lit(None), n_endings))
+
+        def tagged(listed: Column, i: Column) -> Column:
+            suggested = F.coalesce(*(F.get("_suggested", i * n_endings + k) for k in range(n_endings)))
+            source = F.when(listed.isNotNull(), "word").when(suggested.isNotNull(), "suffix")
+            tag = F.coalesce(listed, suggested, F.lit(DEFAULT_TAG))
+            return F.struct(tag.alias("tag"), source.otherwise("default").alias("tag_source"))
+
+        docs = self._suffixes.look_up(docs, F.flatten(F.zip_with(words, "_listed", endings)), "_suggested")
+        return pinned(docs).withColumn("tags", F.transform("_listed", tagged)).drop("_listed", "_suggested")
+
+
+def _tag_affinities(docs: DataFrame, tags: str) -> Column:
+    """A constant map from a tag and the next to their smoothed count over that which chance predicts."""
+    neighbours = F.transform(tags, lambda tag, i: F.struct(tag.alias("first"), F.get(tags, i + 1).alias("second")))
+    pairs = docs.select(F.inline(neighbours)).dropna().groupBy("first", "second").count()
+    counts = pairs.take(MAX_TAGS**2 + 1)
+    if len(counts) > MAX_TAGS**2:
+        raise ValueError(f"Tagging in context needs a tag set of at most {MAX_TAGS} tags")
+
+    as_first, as_second = Counter(), Counter()
+    for first, second, n in counts:
+        as_first[first] += n
+        as_second[second] += n
+    n_pairs, affinities = as_first.total(), defaultdict(dict)
+    for first, second, n in counts:
+        affinities[first][second] = (n + 1) / (as_first[first] * as_second[second] / n_pairs + 1)
+    return constant(affinities, "map<string,map<string,double>>")

@@ -6,9 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from corpusml.functions.sampling import SEED
 from corpusml.operators.frames import small_table
 from corpusml.operators.holdout import arrange_for_fitting
-from corpusml.operators.vocabulary import Vocabulary, inverse_document_frequency
+from corpusml.operators.vocabulary import TermWeights, Vocabulary
 from corpusml.sources.storage import materialize
 
 TERMS_PER_TOPIC = 5
@@ -25,42 +23,27 @@ EM_ITERATIONS = 20
 
 @dataclass(frozen=True)
 class WeightedCorpus:
-    """Stored documents with their ``words``, and the features that topic models are fitted to.
-
-    Attributes:
-        terms: the terms that carry weight, in the order of the feature vector's slots. The
-            vocabulary's limit bounds their number.
-    """
+    """Stored documents with their ``words``, and the weights that topic models are fitted to."""
 
     docs: DataFrame
     key: str
     vocabulary: Vocabulary
-    terms: list[str]
-    vectorizer: PipelineModel | None
+    weights: TermWeights
 
     @classmethod
     def prepare(cls, docs: DataFrame, key: str, use_idf: bool = True) -> WeightedCorpus:
         """Count and weigh the terms. Without ``use_idf``, a term weighs its plain count."""
         docs = materialize(docs)
         vocabulary = Vocabulary.fit(docs, "words")
-        idf = inverse_document_frequency(F.col("n_docs"), vocabulary.n_docs) if use_idf else F.lit(1.0)
-        weighted = vocabulary.indexed_terms.select("term_index", "term", idf.alias("idf"))
-        slots = weighted.where(F.col("idf") > 0).toArrow().sort_by("term_index").to_pydict()
-        if not slots["term"]:
-            return cls(docs, key, vocabulary, [], None)
-        stages = [
-            CountVectorizerModel.from_vocabulary(slots["term"], "words", "_counts"),
-            ElementwiseProduct(scalingVec=slots["idf"], inputCol="_counts", outputCol="features"),
-        ]
-        return cls(docs, key, vocabulary, slots["term"], PipelineModel(stages))
+        return cls(docs, key, vocabulary, TermWeights.of(vocabulary.terms, vocabulary.n_docs, use_idf))
 
     def fit_topics(self, n_topics: int) -> TopicModel:
         """Fit by expectation maximisation, which keeps documents and terms distributed."""
-        if self.vectorizer is None:
+        if not self.weights.n_terms:
             return TopicModel(self, n_topics, None)
         docs = arrange_for_fitting(self.docs, self.key, self.vocabulary.n_docs)
         estimator = LDA(k=n_topics, optimizer="em", maxIter=EM_ITERATIONS, seed=SEED)
-        return TopicModel(self, n_topics, estimator.fit(self.vectorizer.transform(docs)))
+        return TopicModel(self, n_topics, estimator.fit(self.weights.vectorize(docs)))
 
 
 @dataclass(frozen=True)
@@ -76,7 +59,7 @@ class TopicModel:
         if self.lda is None:
             return []
         return [
-            [(self.corpus.terms[slot], weight) for slot, weight in zip(slots, weights)]
+            [(self.corpus.weights.slots[slot], weight) for slot, weight in zip(slots, weights)]
             for _, slots, weights in sorted(self.lda.describeTopics(n_terms).collect())
         ]
 
@@ -106,7 +89,7 @@ class TopicModel:
         docs = self.corpus.docs
         shares = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics)
         if self.lda is not None:
-            inferred = self.lda.transform(self.corpus.vectorizer.transform(docs))
+            inferred = self.lda.transform(self.corpus.weights.vectorize(docs))
             docs = inferred.select(*docs.columns, vector_to_array("topicDistribution").alias("shares"))
             shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(shares)
         main_topic = F.array_position("shares", F.array_max("shares")) - 1

@@ -9,6 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,12 @@ class Vocabulary:
     def size(self) -> int:
         return min(self.n_distinct_terms, self.max_terms)
 
+    @property
+    def terms(self) -> DataFrame:
+        """``(term, n, n_docs)``. The terms are ranked only if some of them must go."""
+        is_complete = self.n_distinct_terms <= self.max_terms
+        return self.statistics if is_complete else self.indexed_terms.drop("term_index")
+
     @cached_property
     def indexed_terms(self) -> DataFrame:
         """``(term, term_index, n, n_docs)``, numbered from 0 by falling frequency."""
@@ -93,10 +101,8 @@ class Vocabulary:
 
     def with_tf_idf(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of ``(term, tf, df, weight)`` for each document's vocabulary terms."""
-        is_complete = self.n_distinct_terms <= self.max_terms
-        terms = self.statistics if is_complete else self.indexed_terms
         docs = docs.withColumn("_counts", term_counts(words))
-        docs = WordTable(terms, "term", F.col("n_docs")).look_up(docs, "_counts.term", "_df")
+        docs = WordTable(self.terms, "term", F.col("n_docs")).look_up(docs, "_counts.term", "_df")
 
         def weigh(count: Column, df: Column) -> Column:
             weight = count["tf"] * inverse_document_frequency(df, self.n_docs)
@@ -106,6 +112,57 @@ class Vocabulary:
         return docs.withColumn(into, weights).drop("_counts", "_df")
 
 
+@dataclass(frozen=True)
+class TermWeights:
+    """The terms that carry weight, as the features of a model of the column ``words``.
+
+    Attributes:
+        terms: ``(term, weight)``, the weight of one occurrence, which is above 0.
+    """
+
+    terms: DataFrame
+    n_terms: int
+    n_docs: int
+
+    @classmethod
+    def of(cls, statistics: DataFrame, n_docs: int, use_idf: bool = True) -> TermWeights:
+        """Weigh ``(term, n_docs)`` by inverse document frequency, or else all alike."""
+        weight = inverse_document_frequency(F.col("n_docs"), n_docs) if use_idf else F.lit(1.0)
+        terms = statistics.select("term", weight.alias("weight")).where("weight > 0")
+        return cls(terms, terms.count(), n_docs)
+
+    @property
+    def can_vectorize(self) -> bool:
+        """Whether there are terms, and few enough for every task to hold their list."""
+        return 0 < self.n_terms <= MAX_TERMS
+
+    @property
+    def slots(self) -> list[str]:
+        """The term in each slot of the feature vector."""
+        return self._listing["term"]
+
+    def vectorize(self, docs: DataFrame) -> DataFrame:
+        """Add the sparse vector ``features``."""
+        return self._vectorizer.transform(docs).drop("_counts")
+
+    def drop_weightless(self, docs: DataFrame) -> DataFrame:
+        return WordTable(self.terms, "term").keep(docs, "words", "words")
+
+    @cached_property
+    def _listing(self) -> dict[str, list]:
+        if not self.can_vectorize:
+            raise ValueError(f"A feature vector needs 1 to {MAX_TERMS} terms, not {self.n_terms}")
+        return self.terms.toArrow().sort_by("term").to_pydict()
+
+    @cached_property
+    def _vectorizer(self) -> PipelineModel:
+        counts = CountVectorizerModel.from_vocabulary(self.slots, "words", "_counts")
+        weights = ElementwiseProduct(
+            scalingVec=self._listing["weight"], inputCol="_counts", outputCol="features"
+        )
+        return PipelineModel([counts, weights])
+
+
 def heaviest_terms(weights: Column | str, n_terms: int) -> Column:
     """The ``n_terms`` heaviest ``(term, weight)`` of a document; terms that weigh 0 are left out.
 

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusml.functions.arrays import constant
 from corpusml.operators.joins import LookupJoin
 from corpusml.sources.storage import materialize
 
 MAX_INLINE_WORDS = 300_000
 MAX_INLINE_WORD_BYTES = 2_000
-MAX_INLINE_BYTES = 24 * 2**20
+MAX_INLINE_BYTES = 16 * 2**20
 WORDS_PER_BUCKET = 4
 
 
+@dataclass(frozen=True)
+class _InlineTable:
+    """Spark searches a map entry by entry, so the words are spread over many small maps by hash."""
+
+    buckets: Column
+    n_buckets: int
+    max_word_length: int
+
+    def value_of(self, word: Column) -> Column:
+        return F.get(self.buckets, F.pmod(F.hash(word), self.n_buckets))[word]
+
+
 class WordTable:
     """Distinct words, each with an optional value, to be matched against arrays of words.
 
@@ -38,61 +52,55 @@ class WordTable:
         self._entries = entries.select(F.col(word).alias("word"), value.alias("value"))
         self._max_inline_words = max_inline_words
 
+    @cached_property
+    def max_word_length(self) -> int:
+        if self._inline is None:
+            return self._entries.agg(F.max(F.length("word"))).first()[0]
+        return self._inline.max_word_length
+
     def look_up(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array with the value of each word, or null where the table lacks the word."""
-        if self._buckets is None:
+        if self._inline is None:
             return self._join(docs, words, into, F.col("_matches.value"))
-        return docs.withColumn(into, F.transform(words, lambda word: self._value_of(word)))
+        return docs.withColumn(into, F.transform(words, self._inline.value_of))
 
     def keep(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table holds."""
-        return self._select(docs, words, into, listed=True)
+        return self._select(docs, words, into, F.isnotnull)
 
     def drop(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table lacks."""
-        return self._select(docs, words, into, listed=False)
+        return self._select(docs, words, into, F.isnull)
 
     def holds_any(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add whether the table holds at least one of the words."""
-        if self._buckets is None:
+        if self._inline is None:
             return self._join(docs, words, into, F.exists("_matches.value", F.isnotnull))
-        return docs.withColumn(into, F.exists(words, lambda word: self._value_of(word).isNotNull()))
+        return docs.withColumn(into, F.exists(words, lambda word: self._inline.value_of(word).isNotNull()))
 
-    def _select(self, docs: DataFrame, words: Column | str, into: str, listed: bool) -> DataFrame:
-        is_wanted = F.isnotnull if listed else F.isnull
-        if self._buckets is None:
+    def _select(
+        self, docs: DataFrame, words: Column | str, into: str, is_wanted: Callable[[Column], Column]
+    ) -> DataFrame:
+        if self._inline is None:
             wanted = F.filter("_matches", lambda match: is_wanted(match["value"]))
             return self._join(docs, words, into, wanted["word"])
-        return docs.withColumn(into, F.filter(words, lambda word: is_wanted(self._value_of(word))))
-
-    def _value_of(self, word: Column) -> Column:
-        buckets, n_buckets = self._buckets
-        return F.try_element_at(F.get(buckets, F.pmod(F.hash(word), n_buckets)), word)
+        return docs.withColumn(into, F.filter(words, lambda word: is_wanted(self._inline.value_of(word))))
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """The table as a constant array of small maps, with their number; None if it is too large.
-
-        Spark searches a map entry by entry, so the words are spread over many maps by their hash.
-        They are passed as one JSON string, which the optimiser folds into a single literal; an
-        expression node per word would make planning slower than the query.
-        """
+    def _inline(self) -> _InlineTable | None:
+        """The table as a constant, or None if it is too large. The limits also bound this probe."""
         bounded_word = F.when(F.octet_length("word") <= MAX_INLINE_WORD_BYTES, F.col("word"))
         probe = self._entries.select(F.hash("word"), bounded_word, "value")
         fetched = probe.limit(self._max_inline_words + 1).toArrow()
-        hashes, words, values = (column.to_pylist() for column in fetched.columns)
-        if len(words) > self._max_inline_words or None in words:
+        if len(fetched) > self._max_inline_words or fetched.nbytes > MAX_INLINE_BYTES or fetched[1].null_count:
             return None
 
+        hashes, words, values = (column.to_pylist() for column in fetched.columns)
         buckets = [{} for _ in range(len(words) // WORDS_PER_BUCKET + 1)]
         for word_hash, word, value in zip(hashes, words, values):
             buckets[word_hash % len(buckets)][word] = value
-        encoded = json.dumps(buckets, separators=(",", ":"))
-        if len(encoded) > MAX_INLINE_BYTES:
-            return None
-        value_type = self._entries.schema["value"].dataType.simpleString()
-        schema = f"array<map<string,{value_type}>>"
-        return F.from_json(F.lit(encoded), schema, {"mode": "FAILFAST"}), len(buckets)
+        sql_type = f"array<map<string,{self._entries.schema['value'].dataType.simpleString()}>>"
+        return _InlineTable(constant(buckets, sql_type), len(buckets), max(map(len, words), default=0))
 
     @cached_property
     def _lookup_join(self) -> LookupJoin:

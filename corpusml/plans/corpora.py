@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
+from corpusml.functions.arrays import each_with_position
 from corpusml.functions.sampling import in_sample, split_part
 from corpusml.functions.text import join_words, tokenize
 from corpusml.operators import classifiers, sketches
@@ -20,7 +21,7 @@ from corpusml.operators.frames import report_rows, stack
 from corpusml.operators.holdout import Holdout
 from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.sentiment import tone_counts, with_sentiment
-from corpusml.operators.tagging import is_content_tag, tag_in_context
+from corpusml.operators.tagging import is_content_tag
 from corpusml.operators.text_models import compare_on_hashed_words
 from corpusml.operators.topics import WeightedCorpus
 from corpusml.operators.vocabulary import contrast_terms
@@ -112,8 +113,8 @@ def corpus_models(spark: SparkSession, source: Source) -> DataFrame:
     sample, n_rows = _cleaned_sample(spark, source)
     holdout = Holdout.split(sample, "row_key", split_part("row_key", VALID_FRACTION))
     reporting.figure("sampled tweets", holdout.sizes.total())
-    estimators = {"naive_bayes": classifiers.naive_bayes(), "random_forest": classifiers.random_forest()}
-    return compare_on_hashed_words(estimators, holdout).withColumn("n_rows", n_rows)
+    results = compare_on_hashed_words(holdout, {"random_forest": classifiers.random_forest()})
+    return results.withColumn("n_rows", n_rows)
 
 
 def corpus_topics(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,8 +149,17 @@ def pos_tags_in_context(spark: SparkSession, source: Source) -> DataFrame:
     """Tag each token with the help of its neighbours, and mark those that count as content."""
     lexicon = Lexicon.read(spark, source)
     tweets = _tweets(spark, source).select("label", "tweet_id", tokenize("tweet").alias("tokens"))
-    tagged = _with_stop_flag(tag_in_context(tweets, "tokens", lexicon.tagger), "token", lexicon)
-    return tagged.withColumn("is_kept", is_content_tag("tag") & ~F.col("is_stop_word"))
+    tagged = lexicon.stop_words.look_up(lexicon.tagger.tag_in_context(tweets, "tokens"), "tokens", "stops")
+    tag = F.get("tags", "position")
+    return tagged.select("*", each_with_position("tokens").alias("position", "token")).select(
+        "label",
+        "tweet_id",
+        "position",
+        "token",
+        F.get("usual_tags", "position").alias("usual_tag"),
+        tag.alias("tag"),
+        (is_content_tag(tag) & F.get("stops", "position").isNull()).alias("is_kept"),
+    )
 
 
 def approx_vocabulary_size(spark: SparkSession, source: Source) -> DataFrame:
@@ -166,7 +176,7 @@ def approx_frequent_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Find the words that make up a thousandth of all tokens, as candidates for the stop list."""
     tokens = _tweets(spark, source).select(F.explode(tokenize("tweet")).alias("term"))
     frequent = sketches.frequent_terms(tokens, FREQUENT_SHARE, FREQUENT_TOLERANCE)
-    return _with_stop_flag(frequent, "term", Lexicon.read(spark, source))
+    return Lexicon.read(spark, source).stop_words.holds_any(frequent, F.array("term"), "is_stop_word")
 
 
 def _tweets(spark: SparkSession, source: Source) -> DataFrame:
@@ -187,10 +197,6 @@ def _cleaned_sample(spark: SparkSession, source: Source) -> tuple[DataFrame, Col
     return sample.select("row_key", "label", "words"), F.lit(n_rows).cast("bigint")
 
 
-def _with_stop_flag(rows: DataFrame, word: str, lexicon: Lexicon) -> DataFrame:
-    return lexicon.stop_words.holds_any(rows, F.array(word), "is_stop_word")
-
-
 JOBS = (
     union_corpora,
     corpus_sample,

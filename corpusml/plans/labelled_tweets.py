@@ -55,11 +55,13 @@ def remove_stop_words(spark: SparkSession, source: Source) -> DataFrame:
 
 def pos_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Tag every token by word class, and mark the nouns, adjectives and verbs."""
-    tokens = read_texts(spark, source, TABLE).select(
-        "post_id", F.posexplode(tokenize("text")).alias("position", "token")
+    tweets = read_texts(spark, source, TABLE).select("post_id", tokenize("text").alias("token"))
+    tagged = Lexicon.read(spark, source).tagger.tag_documents(tweets, "token")
+    return (
+        tagged.select("post_id", F.posexplode(F.arrays_zip("token", "tags")).alias("position", "word"))
+        .select("post_id", "position", "word.token", "word.tags.*")
+        .withColumn("is_content", is_content_tag("tag"))
     )
-    tagged = Lexicon.read(spark, source).tagger.tag_tokens(tokens, "token")
-    return tagged.withColumn("is_content", is_content_tag("tag"))
 
 
 def stem_vocabulary(spark: SparkSession, source: Source) -> DataFrame:

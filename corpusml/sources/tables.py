@@ -123,7 +123,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Headed CSV as strings. Records with too few or too many fields are padded or cut."""
+    """Headed CSV as strings, null where empty. Records of the wrong length are padded or cut."""
     return spark.read.csv(
         path, header=True, multiLine=multiline, escape='"', mode="PERMISSIVE", enforceSchema=False
     )
