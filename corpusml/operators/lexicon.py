@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml.functions.arrays import each
+from corpusml.operators.frames import where_computed
 from corpusml.operators.sentiment import opinion_entry
 from corpusml.operators.tagging import Tagger, is_content_tag
 from corpusml.operators.word_table import MAX_INLINE_WORDS, WordTable
@@ -67,17 +68,17 @@ class Lexicon:
         These tests depend on the word alone. Applying them to the dictionary once leaves a single
         lookup for each token of the corpus.
         """
-        return self._table(self.content_candidates(self.dictionary_entries))
+        return self._table(self.content_candidates(self._word_list("dictionary_words")))
 
     @cached_property
     def opinions(self) -> WordTable:
         return self._table(self._word_list("sentiment_words"), opinion_entry())
 
     def content_candidates(self, vocabulary: DataFrame) -> DataFrame:
-        """The rows whose distinct ``word`` is a content word, or would be if in the dictionary."""
+        """The distinct rows whose ``word`` is a content word, or would be if in the dictionary."""
         long_words = vocabulary.where(F.length("word") >= MIN_CONTENT_WORD_LENGTH)
         tagged = self.tagger.tag_vocabulary(long_words.join(self.stop_list(), "word", "left_anti"))
-        return tagged.where(is_content_tag("tag")).select(*vocabulary.columns)
+        return where_computed(tagged, is_content_tag("tag")).select(*vocabulary.columns)
 
     def _table(self, entries: DataFrame, value: Column | None = None) -> WordTable:
         return WordTable(entries, "word", value, self._max_inline_words)

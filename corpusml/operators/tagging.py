@@ -35,13 +35,11 @@ class Tagger:
     def __init__(
         self, word_tags: DataFrame, suffix_tags: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
     ):
-        by_word = word_tags.groupBy("word").agg(
-            F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("usual_tag"),
-            F.collect_list(F.struct("tag", "n")).alias("readings"),
-        )
-        self._usual_tag_rows = by_word.drop("readings")
-        self._usual_tags = WordTable(by_word, "word", F.col("usual_tag"), max_inline_words)
-        ambiguous = by_word.where(F.size("readings") > 1)
+        self._word_tags = word_tags
+        usual = word_tags.groupBy("word").agg(_most_frequent_tag("n").alias("tag"))
+        self._usual_tags = WordTable(usual, "word", F.col("tag"), max_inline_words)
+        readings = word_tags.groupBy("word").agg(F.collect_list(F.struct("tag", "n")).alias("readings"))
+        ambiguous = readings.where(F.size("readings") > 1)
         self._readings = WordTable(ambiguous, "word", F.col("readings"), max_inline_words)
         self._suffixes = WordTable(suffix_tags, "suffix", F.col("tag"), max_inline_words)
 
@@ -50,9 +48,10 @@ class Tagger:
         return self._fill_unlisted(self._usual_tags.look_up(docs, tokens, "_listed"), tokens)
 
     def tag_vocabulary(self, vocabulary: DataFrame) -> DataFrame:
-        """Add the ``tag`` to rows that hold each ``word`` once, and so can be joined without skew."""
-        joined = vocabulary.join(self._usual_tag_rows, "word", "left")
-        tagged = self._fill_unlisted(joined.withColumn("_listed", F.array("usual_tag")), F.array("word"))
+        """The distinct rows of a word list, with the ``tag`` of each ``word``."""
+        readings = vocabulary.join(self._word_tags.withColumnRenamed("n", "_n"), "word", "left")
+        listed = readings.groupBy(*vocabulary.columns).agg(F.array(_most_frequent_tag("_n")).alias("_listed"))
+        tagged = self._fill_unlisted(listed, F.array("word"))
         return tagged.select(*vocabulary.columns, F.col("tags")[0]["tag"].alias("tag"))
 
     def tag_in_context(self, docs: DataFrame, tokens: str) -> DataFrame:
@@ -103,6 +102,10 @@ class Tagger:
         return pinned(docs).withColumn("tags", F.transform("_listed", tagged)).drop("_listed", "_suggested")
 
 
+def _most_frequent_tag(count: str) -> Column:
+    return F.min_by("tag", F.struct(-F.col(count), "tag"))
+
+
 def _tag_affinities(docs: DataFrame, tags: str) -> Column:
     """A constant map from a tag and the next to their smoothed count over that which chance predicts."""
     neighbours = F.transform(tags, lambda tag, i: F.struct(tag.alias("first"), F.get(tags, i + 1).alias("second")))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +16,10 @@ from corpusml.sources.storage import materialize
 MAX_INLINE_WORDS = 300_000
 MAX_INLINE_WORD_BYTES = 2_000
 MAX_INLINE_BYTES = 16 * 2**20
-WORDS_PER_BUCKET = 4
-
-
-@dataclass(frozen=True)
-class _InlineTable:
-    """Spark searches a map entry by entry, so the words are spread over many small maps by hash."""
-
-    buckets: Column
-    n_buckets: int
-    max_word_length: int
-
-    def value_of(self, word: Column) -> Column:
-        return F.get(self.buckets, F.pmod(F.hash(word), self.n_buckets))[word]
 
 
 class WordTable:
-    """Distinct words, each with an optional value, to be matched against arrays of words.
+    """Distinct words, each with an optional non-null value, to be matched against arrays of words.
 
     A table within the inline limits travels in the query plan as a constant, so documents are
     looked up in their own rows: nothing is exploded or shuffled, and frequent words cannot cause
@@ -66,41 +53,33 @@ class WordTable:
 
     def keep(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table holds."""
-        return self._select(docs, words, into, F.isnotnull)
+        if self._inline is None:
+            return self._join(docs, words, into, _matched_words(F.isnotnull))
+        return docs.withColumn(into, F.filter(words, self._inline.holds))
 
     def drop(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table lacks."""
-        return self._select(docs, words, into, F.isnull)
+        if self._inline is None:
+            return self._join(docs, words, into, _matched_words(F.isnull))
+        return docs.withColumn(into, F.filter(words, lambda word: ~self._inline.holds(word)))
 
     def holds_any(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add whether the table holds at least one of the words."""
         if self._inline is None:
             return self._join(docs, words, into, F.exists("_matches.value", F.isnotnull))
-        return docs.withColumn(into, F.exists(words, lambda word: self._inline.value_of(word).isNotNull()))
-
-    def _select(
-        self, docs: DataFrame, words: Column | str, into: str, is_wanted: Callable[[Column], Column]
-    ) -> DataFrame:
-        if self._inline is None:
-            wanted = F.filter("_matches", lambda match: is_wanted(match["value"]))
-            return self._join(docs, words, into, wanted["word"])
-        return docs.withColumn(into, F.filter(words, lambda word: is_wanted(self._inline.value_of(word))))
+        return docs.withColumn(into, F.exists(words, self._inline.holds))
 
     @cached_property
     def _inline(self) -> _InlineTable | None:
         """The table as a constant, or None if it is too large. The limits also bound this probe."""
         bounded_word = F.when(F.octet_length("word") <= MAX_INLINE_WORD_BYTES, F.col("word"))
-        probe = self._entries.select(F.hash("word"), bounded_word, "value")
+        probe = self._entries.select(bounded_word.alias("word"), F.hash("word"), "value")
         fetched = probe.limit(self._max_inline_words + 1).toArrow()
-        if len(fetched) > self._max_inline_words or fetched.nbytes > MAX_INLINE_BYTES or fetched[1].null_count:
+        is_whole = len(fetched) <= self._max_inline_words and not fetched["word"].null_count
+        if not is_whole or fetched.nbytes > MAX_INLINE_BYTES:
             return None
-
-        hashes, words, values = (column.to_pylist() for column in fetched.columns)
-        buckets = [{} for _ in range(len(words) // WORDS_PER_BUCKET + 1)]
-        for word_hash, word, value in zip(hashes, words, values):
-            buckets[word_hash % len(buckets)][word] = value
-        sql_type = f"array<map<string,{self._entries.schema['value'].dataType.simpleString()}>>"
-        return _InlineTable(constant(buckets, sql_type), len(buckets), max(map(len, words), default=0))
+        value_type = self._entries.schema["value"].dataType.simpleString()
+        return _InlineTable(*(column.to_pylist() for column in fetched.columns), value_type)
 
     @cached_property
     def _lookup_join(self) -> LookupJoin:
@@ -110,15 +89,57 @@ class WordTable:
         """Add ``result``, an expression over ``_matches``: each row's words with their values."""
         # Stored once, so that the generated row numbers cannot change when a task is retried.
         numbered = materialize(
-            docs.withColumns({"_row": F.monotonically_increasing_id(), "_words": F.concat(words)})
+            docs.withColumns({"_row": F.monotonically_increasing_id(), "_sought": F.concat(words)})
         )
-        tokens = numbered.select("_row", F.posexplode("_words").alias("position", "word"))
+        tokens = numbered.select("_row", F.posexplode("_sought").alias("position", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "word", "value")))
         matches = self._lookup_join.attach(tokens, "word").groupBy("_row").agg(in_order.alias("_found"))
-        found = F.when(F.col("_words").isNotNull(), F.coalesce("_found", F.array()))
+        found = F.when(F.col("_sought").isNotNull(), F.coalesce("_found", F.array()))
         return (
             numbered.join(matches, "_row", "left")
             .withColumn("_matches", found)
             .withColumn(into, result)
-            .drop("_row", "_words", "_found", "_matches")
+            .drop("_row", "_sought", "_found", "_matches")
         )
+
+
+class _InlineTable:
+    """A hash table made of two constant arrays, because Spark searches a map entry by entry.
+
+    Each bucket holds its two to four words as one comma-separated string for ``find_in_set``.
+    """
+
+    def __init__(self, words: Sequence[str], hashes: Sequence[int], values: Sequence, value_type: str):
+        self.max_word_length = max(map(len, words), default=0)
+        self._n_buckets = 2 ** (len(words) // 4).bit_length()
+        self._in_hex = any("," in word for word in words)
+        self._value_type = value_type
+
+        keys, self._bucket_values = defaultdict(list), defaultdict(list)
+        for word, word_hash, value in zip(words, hashes, values):
+            keys[word_hash % self._n_buckets].append(word.encode().hex().upper() if self._in_hex else word)
+            self._bucket_values[word_hash % self._n_buckets].append(value)
+        sets = [",".join(keys[bucket]) if bucket in keys else None for bucket in range(self._n_buckets)]
+        self._sets = constant(sets, "array<string>")
+
+    def holds(self, word: Column) -> Column:
+        return F.coalesce(self._place(word), F.lit(0)) > 0
+
+    def value_of(self, word: Column) -> Column:
+        return F.get(F.get(self._values, self._bucket(word)), self._place(word) - 1)
+
+    @cached_property
+    def _values(self) -> Column:
+        by_bucket = [self._bucket_values.get(bucket) for bucket in range(self._n_buckets)]
+        return constant(by_bucket, f"array<array<{self._value_type}>>")
+
+    def _bucket(self, word: Column) -> Column:
+        return F.hash(word).bitwiseAND(self._n_buckets - 1)
+
+    def _place(self, word: Column) -> Column:
+        """Where a word stands in its bucket, from 1; 0 or null if it is not there."""
+        return F.find_in_set(F.hex(word) if self._in_hex else word, F.get(self._sets, self._bucket(word)))
+
+
+def _matched_words(is_wanted: Callable[[Column], Column]) -> Column:
+    return F.filter("_matches", lambda match: is_wanted(match["value"]))["word"]
