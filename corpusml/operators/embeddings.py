@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,8 +19,8 @@ from corpusml.sources.storage import FileSystem, materialize, write_table
 DIMENSIONS = 500
 WINDOW = 5
 
-# Every training task holds two float matrices of this many rows: 1 GB in all at 500 dimensions.
-MAX_TRAINED_WORDS = 250_000
+# Training broadcasts and collects two float matrices of this many rows: 400 MB at 500 dimensions.
+MAX_TRAINED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,29 +48,25 @@ class WordEmbedding:
         dimensions: int = DIMENSIONS,
         max_trained_words: int = MAX_TRAINED_WORDS,
     ) -> WordEmbedding:
-        sentences = sentences.select(F.col(words).alias("_sentence"))
-        counts = materialize(
-            sentences.select(each("_sentence").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-        )
+        sentences = sentences.select(words)
+        tokens = sentences.select(each(words).alias("word"))
+        counts = materialize(tokens.groupBy("word").agg(F.count("*").alias("n")))
         min_count, n_trained, n_rare = _frequency_cutoff(counts, max_trained_words)
-        skip_gram = None
-        if n_trained:
-            skip_gram = Word2Vec(
-                vectorSize=dimensions,
-                windowSize=WINDOW,
-                maxIter=1,
-                minCount=min_count,
-                numPartitions=sentences.sparkSession.sparkContext.defaultParallelism,
-                seed=SEED,
-                inputCol="_sentence",
-                outputCol="_mean",
-            ).fit(sentences)
-
-        trained = counts.where(F.col("n") >= min_count)
-        model = cls(trained.withColumn("vector", F.lit(None).cast("array<float>")), skip_gram, dimensions)
+        estimator = Word2Vec(
+            vectorSize=dimensions,
+            windowSize=WINDOW,
+            maxIter=1,
+            minCount=min_count,
+            numPartitions=sentences.sparkSession.sparkContext.defaultParallelism,
+            seed=SEED,
+            inputCol="_sentence",
+            outputCol="_mean",
+        )
+        trained = counts.where(F.col("n") >= min_count).withColumn("vector", F.lit(None).cast("array<float>"))
+        model = cls(trained, estimator.fit(sentences.toDF("_sentence")) if n_trained else None, dimensions)
         if not n_rare:
             return model
-        return cls(materialize(model.words.union(model._place_rare(sentences))), skip_gram, dimensions)
+        return replace(model, words=materialize(trained.union(model._place_rare(sentences, words))))
 
     def save(self, path: str) -> None:
         write_table(self.words.withMetadata("vector", {"dimensions": self.dimensions}), f"{path}/words")
@@ -79,48 +76,55 @@ class WordEmbedding:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEmbedding:
         words = spark.read.parquet(f"{path}/words")
-        was_trained = "skip_gram" in FileSystem(spark, path).names_in(path)
+        was_trained = FileSystem(spark, path).exists(f"{path}/skip_gram")
         skip_gram = Word2VecModel.load(f"{path}/skip_gram") if was_trained else None
         return cls(words, skip_gram, words.schema["vector"].metadata["dimensions"])
 
     def vectors(self) -> DataFrame:
         """``(word, n, vector)`` for every word."""
-        rare = self._rare_words()
         if self.skip_gram is None:
-            return rare
+            return self._rare_words
         trained = self.words.drop("vector").join(self.skip_gram.getVectors(), "word")
-        return trained.withColumn("vector", vector_to_array("vector", "float32")).union(rare)
+        return trained.withColumn("vector", vector_to_array("vector", "float32")).union(self._rare_words)
 
     def embed(self, docs: DataFrame, words: str, into: str = "features") -> DataFrame:
         """Add the sum of the known words' vectors, divided by the number of all words."""
-        docs = self._with_trained_mean(docs.withColumn("_sentence", F.col(words)))
-        if not self._rare_words().isEmpty():
-            rare = WordTable(self._rare_words(), value=F.col("vector"), max_inline_words=0)
-            mean = F.aggregate(
-                F.array_compact("_rare"),
-                vector_to_array("_mean").cast("array<double>"),
-                lambda mean, vector: F.zip_with(mean, vector, lambda a, b: a + b / F.size("_sentence")),
-            )
-            docs = rare.look_up(docs, "_sentence", "_rare").withColumn("_mean", array_to_vector(mean))
-        return docs.withColumnRenamed("_mean", into).drop("_sentence", "_rare")
+        if self._rare_words.isEmpty():
+            return self._with_trained_mean(docs, words).withColumnRenamed("_mean", into)
+
+        def add_share(mean: Column, vector: Column) -> Column:
+            return F.zip_with(mean, vector, lambda so_far, value: so_far + value / F.size(words))
+
+        rare_vectors = WordTable(self._rare_words, value=F.col("vector"), max_inline_words=0)
+        docs = rare_vectors.look_up(self._trained_words.drop(docs, words, "_rare"), "_rare", "_rare")
+        trained_share = vector_to_array("_mean").cast("array<double>")
+        mean = F.aggregate(F.array_compact("_rare"), trained_share, add_share)
+        embedded = self._with_trained_mean(docs, words).withColumn(into, array_to_vector(mean))
+        return embedded.drop("_mean", "_rare")
 
     def count_known(self, docs: DataFrame, words: str, into: str) -> DataFrame:
         """Add how many of a document's words have a vector."""
         return WordTable(self.words).keep(docs, words, into).withColumn(into, F.size(into))
 
+    @cached_property
+    def _trained_words(self) -> WordTable:
+        return WordTable(self.words.where(F.col("vector").isNull()))
+
+    @property
     def _rare_words(self) -> DataFrame:
         return self.words.where(F.col("vector").isNotNull())
 
-    def _with_trained_mean(self, docs: DataFrame) -> DataFrame:
+    def _with_trained_mean(self, docs: DataFrame, words: str) -> DataFrame:
         if self.skip_gram is None:
             return docs.withColumn("_mean", array_to_vector(F.array_repeat(F.lit(0.0), self.dimensions)))
-        return self.skip_gram.transform(docs)
-
-    def _place_rare(self, sentences: DataFrame) -> DataFrame:
-        untrained = WordTable(self.words).drop(sentences, "_sentence", "_rare")
-        contexts = self._with_trained_mean(untrained).select(each("_rare").alias("word"), "_mean")
-        placed = contexts.groupBy("word").agg(
-            F.count("*").alias("n"), Summarizer.mean(F.col("_mean")).alias("context")
+        return self.skip_gram.transform(docs.withColumn("_sentence", F.col(words))).drop("_sentence")
+
+    def _place_rare(self, sentences: DataFrame, words: str) -> DataFrame:
+        contexts = self._with_trained_mean(self._trained_words.drop(sentences, words, "_rare"), words)
+        placed = (
+            contexts.select(each("_rare").alias("word"), "_mean")
+            .groupBy("word")
+            .agg(F.count("*").alias("n"), Summarizer.mean(F.col("_mean")).alias("context"))
         )
 
         def offset(i: Column) -> Column:

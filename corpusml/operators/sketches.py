@@ -1,18 +1,24 @@
-"""Approximate summaries in one pass and bounded memory."""
+"""Approximate summaries in bounded memory.
+
+Each task sketches its own rows. The sketches are merged in two steps, so that no task has to merge
+those of all the others, even when one group spans the whole input.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from corpusml.operators.frames import small_table
+
 # 2**14 retained hashes give a standard error below 0.8%, and exact counts up to that many.
 DISTINCT_SKETCH_BITS = 14
 
-TERM_SHARDS = 64
-RANK_ERROR = 0.0002
+MERGE_SHARDS = 512
+RANK_ERROR = 0.0005
 
 
 def distinct_terms_by_period(tokens: DataFrame, by: str, period: str) -> DataFrame:
@@ -22,54 +28,57 @@ def distinct_terms_by_period(tokens: DataFrame, by: str, period: str) -> DataFra
     A theta sketch keeps the smallest hashes that it has seen. Unlike an HLL sketch's default
     estimate, that does not depend on the order of the rows.
     """
-    sketches = tokens.groupBy(by, period).agg(
-        F.count("*").alias("n_tokens"),
-        F.theta_sketch_agg("term", DISTINCT_SKETCH_BITS).alias("sketch"),
+    union = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
+    shards = _in_shards(tokens, by, period).agg(
+        F.count("*").alias("n_tokens"), F.theta_sketch_agg("term", DISTINCT_SKETCH_BITS).alias("sketch")
     )
+    periods = shards.groupBy(by, period).agg(F.sum("n_tokens").alias("n_tokens"), union.alias("sketch"))
     so_far = Window.partitionBy(by).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    merged = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS).over(so_far)
-    return sketches.select(
+    return periods.select(
         by,
         period,
         "n_tokens",
         F.theta_sketch_estimate("sketch").alias("period_terms"),
-        F.theta_sketch_estimate(merged).alias("terms_so_far"),
+        F.theta_sketch_estimate(union.over(so_far)).alias("terms_so_far"),
     )
 
 
 def frequent_terms(tokens: DataFrame, min_share: float, tolerance: float) -> DataFrame:
     """``(term, n_estimate)`` for the terms that make up ``min_share`` of the tokens or more.
 
-    Counts are off by less than ``tolerance`` of all tokens, and no term is reported whose share is
-    more than ``tolerance`` too low. Terms are sharded by hash so that many tasks merge sketches.
+    Counts are off by less than half of ``tolerance`` times all tokens. Reporting from that much
+    below ``min_share`` therefore misses no frequent term, and admits none whose share is more than
+    ``tolerance`` too low.
     """
-    threshold = min_share - tolerance / 2
-    n_tracked = math.ceil(4 / tolerance)
-    sketch = F.call_function(
-        "approx_top_k", F.col("term"), F.lit(math.ceil(1 / (min_share - tolerance))), F.lit(n_tracked)
+    error = tolerance / 2
+    # A frequent-items sketch with m counters errs by at most 3.5 / m of its input.
+    n_counters, n_candidates = math.ceil(3.5 / error), math.ceil(1 / (min_share - tolerance))
+    shards = _in_shards(tokens).agg(
+        F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(term, {n_counters}) AS sketch")
+    )
+    # Grouped by a constant, so that an empty input gives no row; Spark cannot combine zero sketches.
+    merged = shards.groupBy(F.lit(True)).agg(
+        F.sum("n_tokens").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch")
     )
-    shards = tokens.groupBy(F.pmod(F.hash("term"), TERM_SHARDS)).agg(
-        F.count("*").alias("n_tokens"), sketch.alias("top")
+    frequent = F.filter(
+        F.expr(f"approx_top_k_estimate(sketch, {n_candidates})"),
+        lambda candidate: candidate["count"] >= (min_share - error) * F.col("n_tokens"),
     )
-    merged = shards.agg(F.sum("n_tokens").alias("n_tokens"), F.collect_list("top").alias("tops"))
-    frequent = F.filter(F.flatten("tops"), lambda top: top["count"] >= threshold * F.col("n_tokens"))
     return merged.select(F.inline(frequent)).toDF("term", "n_estimate")
 
 
 def equal_depth_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> DataFrame:
     """``(feature, edge, boundary, n)``: values that cut each column's ``n`` non-nulls into bins."""
     fractions = [edge / n_bins for edge in range(1, n_bins)]
-    summaries = [
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.percentile_approx(feature, fractions, round(1 / RANK_ERROR)).alias("boundaries"),
-            F.count(feature).alias("n"),
-        )
-        for feature in features
+    quantiles = rows.approxQuantile(list(features), fractions, RANK_ERROR)
+    counts = rows.agg(*map(F.count, features)).first()
+    edges = [
+        (feature, edge, boundary, n)
+        for feature, boundaries, n in zip(features, quantiles, counts)
+        for edge, boundary in enumerate(boundaries, 1)
     ]
-    return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("feature", F.posexplode("boundaries").alias("edge", "boundary"), "n")
-        .withColumn("edge", F.col("edge") + 1)
-    )
+    return small_table(rows.sparkSession, edges, "feature string, edge int, boundary double, n bigint")
+
+
+def _in_shards(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS).groupBy(*keys, "_shard")

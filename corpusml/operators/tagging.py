@@ -86,10 +86,11 @@ class Tagger:
 
     def _fill_unlisted(self, docs: DataFrame, words: Column | str) -> DataFrame:
         """Complete ``_listed`` into ``tags``. All endings of a row's words are looked up as one array."""
-        n_endings = self._suffixes.max_word_length + 1
+        lengths = sorted(self._suffixes.word_lengths, reverse=True) or [0]
+        n_endings = len(lengths)
 
         def endings(word: Column, listed: Column) -> Column:
-            longest_first = F.array(*(F.substring(word, -n, n) for n in reversed(range(n_endings))))
+            longest_first = F.array(*(F.substring(word, -n, n) for n in lengths))
             return F.when(listed.isNull(), longest_first).otherwise(F.array_repeat(F.lit(None), n_endings))
 
         def tagged(listed: Column, i: Column) -> Column:
@@ -108,7 +109,9 @@ def _most_frequent_tag(count: str) -> Column:
 
 def _tag_affinities(docs: DataFrame, tags: str) -> Column:
     """A constant map from a tag and the next to their smoothed count over that which chance predicts."""
-    neighbours = F.transform(tags, lambda tag, i: F.struct(tag.alias("first"), F.get(tags, i + 1).alias("second")))
+    neighbours = F.transform(
+        tags, lambda tag, i: F.struct(tag.alias("first"), F.get(tags, i + 1).alias("second"))
+    )
     pairs = docs.select(F.inline(neighbours)).dropna().groupBy("first", "second").count()
     counts = pairs.take(MAX_TAGS**2 + 1)
     if len(counts) > MAX_TAGS**2:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -11,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusml.functions.arrays import constant
 from corpusml.functions.sampling import SEED
 from corpusml.operators.frames import small_table
 from corpusml.operators.holdout import arrange_for_fitting
@@ -43,7 +45,7 @@ class WeightedCorpus:
             return TopicModel(self, n_topics, None)
         docs = arrange_for_fitting(self.docs, self.key, self.vocabulary.n_docs)
         estimator = LDA(k=n_topics, optimizer="em", maxIter=EM_ITERATIONS, seed=SEED)
-        return TopicModel(self, n_topics, estimator.fit(self.weights.vectorize(docs)))
+        return TopicModel(self, n_topics, estimator.fit(self.weights.vectorizer.transform(docs)))
 
 
 @dataclass(frozen=True)
@@ -54,57 +56,55 @@ class TopicModel:
     n_topics: int
     lda: LDAModel | None
 
-    def top_terms(self, n_terms: int = TERMS_PER_TOPIC) -> list[list[tuple[str, float]]]:
+    @cached_property
+    def top_terms(self) -> list[dict[str, float]]:
         """Each topic's heaviest terms with their probabilities in the topic, heaviest first."""
         if self.lda is None:
             return []
+        terms = self.corpus.weights.vectorizer.slots
         return [
-            [(self.corpus.weights.slots[slot], weight) for slot, weight in zip(slots, weights)]
-            for _, slots, weights in sorted(self.lda.describeTopics(n_terms).collect())
+            {terms[slot]: weight for slot, weight in zip(slots, weights)}
+            for _, slots, weights in sorted(self.lda.describeTopics(TERMS_PER_TOPIC).collect())
         ]
 
-    def describe(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
-        """One row ``(topic, terms, weights)`` per topic, heaviest term first."""
-        return self._as_table(self.top_terms(n_terms))
+    def terms_of(self, topic: Column) -> Column:
+        """The heaviest terms of a topic, by its number."""
+        return F.get(constant(list(map(list, self.top_terms)), "array<array<string>>"), topic)
 
-    def ranked_terms(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
+    def describe(self) -> DataFrame:
+        """One row ``(topic, terms)`` per topic."""
+        rows = enumerate(map(list, self.top_terms))
+        return small_table(self.corpus.docs.sparkSession, rows, "topic int, terms array<string>")
+
+    def ranked_terms(self) -> DataFrame:
         """One row ``(topic, rank, term, weight)`` per topic and rank, counted from 1."""
-        ranked = F.posexplode(F.arrays_zip("terms", "weights")).alias("place", "entry")
-        return (
-            self.describe(n_terms)
-            .select("topic", ranked)
-            .select(
-                "topic",
-                (F.col("place") + 1).alias("rank"),
-                F.col("entry.terms").alias("term"),
-                F.col("entry.weights").alias("weight"),
-            )
-        )
-
-    def mixtures(self) -> DataFrame:
-        """The documents with their topic ``shares`` and ``main_topic``, the first of the largest.
-
-        A document without weight is shared equally.
+        rows = [
+            (topic, rank, *entry)
+            for topic, terms in enumerate(self.top_terms)
+            for rank, entry in enumerate(terms.items(), 1)
+        ]
+        schema = "topic int, rank int, term string, weight double"
+        return small_table(self.corpus.docs.sparkSession, rows, schema)
+
+    def mixtures(self, docs: DataFrame | None = None) -> DataFrame:
+        """Documents with their topic ``shares`` and ``main_topic``, the first of the largest.
+
+        These are the model's own documents, or any others with ``words``. A document without
+        weight is shared equally.
         """
-        docs = self.corpus.docs
+        docs = self.corpus.docs if docs is None else docs
         shares = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics)
         if self.lda is not None:
-            inferred = self.lda.transform(self.corpus.weights.vectorize(docs))
+            inferred = self.lda.transform(self.corpus.weights.vectorizer.transform(docs))
             docs = inferred.select(*docs.columns, vector_to_array("topicDistribution").alias("shares"))
             shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(shares)
         main_topic = F.array_position("shares", F.array_max("shares")) - 1
         return docs.withColumn("shares", shares).withColumn("main_topic", main_topic.cast("int"))
 
-    def coherence(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
+    def coherence(self) -> DataFrame:
         """``(topic, terms, coherence)``, by :func:`umass_coherence` over the model's documents."""
-        topics = self.top_terms(n_terms)
-        scores = umass_coherence(self.corpus.docs, [[term for term, _ in top] for top in topics])
-        return self._as_table(topics).join(scores, "topic").select("topic", "terms", "coherence")
-
-    def _as_table(self, topics: list[list[tuple[str, float]]]) -> DataFrame:
-        rows = [(topic, *map(list, zip(*top))) for topic, top in enumerate(topics)]
-        schema = "topic int, terms array<string>, weights array<double>"
-        return small_table(self.corpus.docs.sparkSession, rows, schema)
+        scores = umass_coherence(self.corpus.docs, list(map(list, self.top_terms)))
+        return scores.select("topic", self.terms_of(F.col("topic")).alias("terms"), "coherence")
 
 
 def umass_coherence(docs: DataFrame, topics: Sequence[Sequence[str]]) -> DataFrame:

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusml.functions.arrays import each, term_counts
+from corpusml.operators.frames import small_table
 from corpusml.operators.ordering import with_position
 from corpusml.operators.word_table import WordTable
 from corpusml.sources.storage import materialize
@@ -136,31 +137,33 @@ class TermWeights:
         """Whether there are terms, and few enough for every task to hold their list."""
         return 0 < self.n_terms <= MAX_TERMS
 
-    @property
-    def slots(self) -> list[str]:
-        """The term in each slot of the feature vector."""
-        return self._listing["term"]
-
-    def vectorize(self, docs: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features``."""
-        return self._vectorizer.transform(docs).drop("_counts")
+    @cached_property
+    def vectorizer(self) -> Vectorizer:
+        if not self.can_vectorize:
+            raise ValueError(f"A feature vector needs 1 to {MAX_TERMS} terms, not {self.n_terms}")
+        weights = dict(zip(*self.terms.toArrow().to_pydict().values()))
+        # Fitted to the list as one document, since from_vocabulary makes a JVM call for each term.
+        listing = small_table(self.terms.sparkSession, [(sorted(weights),)], "words array<string>")
+        counter = CountVectorizer(vocabSize=MAX_TERMS, inputCol="words", outputCol="_counts").fit(listing)
+        slots = counter.vocabulary
+        scaler = ElementwiseProduct(
+            scalingVec=[weights[term] for term in slots], inputCol="_counts", outputCol="features"
+        )
+        return Vectorizer(slots, PipelineModel([counter, scaler]))
 
     def drop_weightless(self, docs: DataFrame) -> DataFrame:
         return WordTable(self.terms, "term").keep(docs, "words", "words")
 
-    @cached_property
-    def _listing(self) -> dict[str, list]:
-        if not self.can_vectorize:
-            raise ValueError(f"A feature vector needs 1 to {MAX_TERMS} terms, not {self.n_terms}")
-        return self.terms.toArrow().sort_by("term").to_pydict()
 
-    @cached_property
-    def _vectorizer(self) -> PipelineModel:
-        counts = CountVectorizerModel.from_vocabulary(self.slots, "words", "_counts")
-        weights = ElementwiseProduct(
-            scalingVec=self._listing["weight"], inputCol="_counts", outputCol="features"
-        )
-        return PipelineModel([counts, weights])
+@dataclass(frozen=True)
+class Vectorizer:
+    """Turns ``words`` into the sparse vector ``features``; ``slots`` names the term in each slot."""
+
+    slots: list[str]
+    pipeline: PipelineModel
+
+    def transform(self, docs: DataFrame) -> DataFrame:
+        return self.pipeline.transform(docs).drop("_counts")
 
 
 def heaviest_terms(weights: Column | str, n_terms: int) -> Column:

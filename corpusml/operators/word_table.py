@@ -40,10 +40,10 @@ class WordTable:
         self._max_inline_words = max_inline_words
 
     @cached_property
-    def max_word_length(self) -> int:
+    def word_lengths(self) -> set[int]:
         if self._inline is None:
-            return self._entries.agg(F.max(F.length("word"))).first()[0]
-        return self._inline.max_word_length
+            return {row[0] for row in self._entries.select(F.length("word")).distinct().collect()}
+        return self._inline.word_lengths
 
     def look_up(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array with the value of each word, or null where the table lacks the word."""
@@ -110,7 +110,7 @@ class _InlineTable:
     """
 
     def __init__(self, words: Sequence[str], hashes: Sequence[int], values: Sequence, value_type: str):
-        self.max_word_length = max(map(len, words), default=0)
+        self.word_lengths = set(map(len, words))
         self._n_buckets = 2 ** (len(words) // 4).bit_length()
         self._in_hex = any("," in word for word in words)
         self._value_type = value_type

@@ -18,6 +18,14 @@ NORMALIZE_TEXT = rf"""
     )
 """
 
+STATEMENT_CLEANING_STAGES = f"""
+    WITH {_CLEANED}
+    SELECT text_id, docs.text,
+        lower(regexp_replace(docs.text, '[[:punct:]]', ' ', 'g')) AS without_punctuation,
+        normalized AS without_digits, content_words
+    FROM docs JOIN ({NORMALIZE_TEXT}) ON doc = text_id LEFT JOIN cleaned USING (doc)
+"""
+
 PREPARE_LABELS = r"""
     SELECT text_id,
         CASE WHEN target IS NULL THEN 1

@@ -23,7 +23,7 @@ from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.sentiment import tone_counts, with_sentiment
 from corpusml.operators.tagging import is_content_tag
 from corpusml.operators.text_models import compare_on_hashed_words
-from corpusml.operators.topics import WeightedCorpus
+from corpusml.operators.topics import TopicModel, WeightedCorpus
 from corpusml.operators.vocabulary import contrast_terms
 from corpusml.sources.tables import Source, read_table, spread
 
@@ -110,20 +110,34 @@ def tone_shift(spark: SparkSession, source: Source) -> DataFrame:
 
 def corpus_models(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from a sample which corpus a tweet is from, and compare naive Bayes with a forest."""
-    sample, n_rows = _cleaned_sample(spark, source)
-    holdout = Holdout.split(sample, "row_key", split_part("row_key", VALID_FRACTION))
+    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
+    sample = _cleaned_sample(tweets, lexicon)
+    holdout = Holdout.split(sample, "row_number", split_part("row_key", VALID_FRACTION))
     reporting.figure("sampled tweets", holdout.sizes.total())
     results = compare_on_hashed_words(holdout, {"random_forest": classifiers.random_forest()})
-    return results.withColumn("n_rows", n_rows)
+    return results.withColumn("n_rows", _n_cleaned(tweets, lexicon))
 
 
 def corpus_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Find six topics in a sample of the tweets and name each by its five heaviest terms."""
-    sample, n_rows = _cleaned_sample(spark, source)
-    corpus = WeightedCorpus.prepare(sample, "row_key")
-    reporting.figure("sampled tweets", corpus.vocabulary.n_docs)
-    sizes = {"n_rows": n_rows, "n_sample": F.lit(corpus.vocabulary.n_docs).cast("bigint")}
-    return corpus.fit_topics(N_TOPICS).ranked_terms().withColumns(sizes)
+    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
+    model = _sample_topics(tweets, lexicon)
+    n_sample = F.lit(model.corpus.vocabulary.n_docs).cast("bigint")
+    return model.ranked_terms().withColumns({"n_rows": _n_cleaned(tweets, lexicon), "n_sample": n_sample})
+
+
+def tweet_topics(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every tweet, sampled or not, its tone and the main one of the sample's six topics."""
+    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
+    model = _sample_topics(tweets, lexicon)
+    return model.mixtures(score_tweets(tweets, lexicon)).select(
+        "label",
+        "tweet_id",
+        "tone",
+        F.col("main_topic").alias("topic"),
+        F.array_max("shares").alias("share"),
+        model.terms_of(F.col("main_topic")).alias("terms"),
+    )
 
 
 def distinctive_terms(spark: SparkSession, source: Source) -> DataFrame:
@@ -189,12 +203,20 @@ def _sample(tweets: DataFrame) -> DataFrame:
     return keyed.where(in_sample("row_key", SAMPLE_FRACTION))
 
 
-def _cleaned_sample(spark: SparkSession, source: Source) -> tuple[DataFrame, Column]:
-    """The sampled tweets that have content words, and how many of all tweets have some."""
-    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
-    n_rows = content_documents(tweets, "tweet", lexicon).count()
+def _cleaned_sample(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The sampled tweets that have content words, numbered so that repeats go to different tasks."""
     sample = content_documents(_sample(tweets), "tweet", lexicon)
-    return sample.select("row_key", "label", "words"), F.lit(n_rows).cast("bigint")
+    return sample.select("row_key", F.monotonically_increasing_id().alias("row_number"), "label", "words")
+
+
+def _n_cleaned(tweets: DataFrame, lexicon: Lexicon) -> Column:
+    return F.lit(content_documents(tweets, "tweet", lexicon).count()).cast("bigint")
+
+
+def _sample_topics(tweets: DataFrame, lexicon: Lexicon) -> TopicModel:
+    corpus = WeightedCorpus.prepare(_cleaned_sample(tweets, lexicon), "row_number")
+    reporting.figure("sampled tweets", corpus.vocabulary.n_docs)
+    return corpus.fit_topics(N_TOPICS)
 
 
 JOBS = (
@@ -206,6 +228,7 @@ JOBS = (
     tone_shift,
     corpus_models,
     corpus_topics,
+    tweet_topics,
     distinctive_terms,
     cleaning_funnel,
     dictionary_gaps,

@@ -69,11 +69,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
+    def names_in(self, folder: str) -> Iterator[str]:
         """The entries of a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return (entry.getPath().getName() for entry in entries)
 
     def size_of(self, folder: str) -> int:
         return self._files.getContentSummary(self._path(folder)).getLength()

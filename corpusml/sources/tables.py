@@ -6,7 +6,9 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import product
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,6 +62,9 @@ OPTIONAL_COLUMNS = frozenset(
     "sensor_id lang".split()
 )
 
+BUILTIN = "builtin:"
+
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "enforceSchema": False}
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
 
@@ -70,7 +75,8 @@ class Inputs:
     Attributes:
         folder: holds ``<table>.parquet``, in the declared schema, for each table not in ``exports``.
         exports: paths of headed CSV or Parquet exports by table name. A training and a test file
-            are given as ``<table>.train`` and ``<table>.test``.
+            are given as ``<table>.train`` and ``<table>.test``. The path ``builtin:english``
+            selects Spark's own stop words.
         multiline: whether quoted CSV fields may hold line breaks. Such files cannot be split
             between tasks, so turn this off for large exports that have one record per line.
     """
@@ -117,16 +123,27 @@ def read_texts(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cores. Larger ones are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Deal out a small scan that would leave most cores idle. Larger ones are not shuffled."""
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if n_splits > 2 * cores:
+        return scan
+    if 2 * n_splits > cores:
+        # A Parquet row group is read by one split alone, so most splits of a file may be empty.
+        sizes = [n for _, n in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * cores < 2 * sum(sizes):
+            return scan
+    return scan.repartition(cores)
+
+
+def builtin_stop_words(spark: SparkSession, language: str) -> DataFrame:
+    """Spark's own stop words for a language, as both the basic and the extended list."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return spark.createDataFrame(product(set(words), ("basic", "extended")), WORD_LISTS["stop_words"])
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Headed CSV as strings, null where empty. Records of the wrong length are padded or cut."""
-    return spark.read.csv(
-        path, header=True, multiLine=multiline, escape='"', mode="PERMISSIVE", enforceSchema=False
-    )
+    return spark.read.csv(path, multiLine=multiline, **CSV_OPTIONS)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -142,13 +159,16 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path names CSV files, or a folder of them, rather than Parquet."""
     if _CSV_NAME.search(path):
         return True
-    return any(map(_CSV_NAME.search, FileSystem(spark, path).names_in(path)))
+    visible = (name for name in FileSystem(spark, path).names_in(path) if not name.startswith(("_", ".")))
+    return bool(_CSV_NAME.search(next(visible, "")))
 
 
 def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame | None:
     def read(name: str) -> DataFrame:
         path = inputs.exports[name]
-        if not is_csv(spark, path):
+        if table == "stop_words" and path.startswith(BUILTIN):
+            rows = builtin_stop_words(spark, path.removeprefix(BUILTIN))
+        elif not is_csv(spark, path):
             rows = spark.read.parquet(path)
         elif table == "tweet_files":
             rows = read_whole_files(spark, path)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusml.sources.storage import FileSystem
-from corpusml.sources.tables import SCHEMAS, Source, as_inputs, spread
+from corpusml.sources.tables import CSV_OPTIONS, SCHEMAS, Source, as_inputs, is_csv, spread
 from corpusml.streaming.sinks import BatchTable
 
 # Bounds the work that a stop can undo, while giving every core several tasks per batch.
@@ -17,16 +17,21 @@ BATCH_BYTES_PER_CORE = 2**30
 def read_feed(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a table, present and future, as a stream in its declared schema."""
-    path = as_inputs(source).path(table)
+    """A table's Parquet or CSV files, present and future, as a stream in its declared schema."""
+    inputs = as_inputs(source)
+    path = inputs.path(table)
+    reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
+    if is_csv(spark, path):
+        reader = reader.format("csv").options(multiLine=inputs.multiline, **CSV_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     if FileSystem(spark, path).is_file(path):
         # A stream accepts folders and patterns but no single file, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.load(path)
 
 
 def feed_into(

@@ -122,10 +122,10 @@ def stream_signal_monitor(
         holdout = split_readings(read_table(spark, source, "signals"))
         if holdout.can_train:
             with cached(holdout.train()) as train:
-                classifiers.gradient_boosting(N_BOOSTED_TREES).fit(train).save(path)
+                classifiers.gradient_boosting(N_BOOSTED_TREES).fit(train).save(f"{path}/trees")
 
-    saved = write_once(spark, output, "model", fit_and_save)
-    model = GBTClassificationModel.load(saved) if FileSystem(spark, saved).names_in(saved) else None
+    trees = write_once(spark, output, "model", fit_and_save) + "/trees"
+    model = GBTClassificationModel.load(trees) if FileSystem(spark, trees).exists(trees) else None
     table = MergedTable(spark, f"{output}/sensors", SENSOR_TALLIES, _sum_by("sensor_id"))
     feed = read_feed(spark, source, "signals").drop("reading_id")
     return feed_into(table, feed, lambda readings: sensor_tallies(readings, model), follow)

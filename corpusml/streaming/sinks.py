@@ -85,7 +85,8 @@ class MergedTable(BatchTable):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._always_rewrite_bytes = always_rewrite_bytes
-        self._own_snapshots: list[str] = []
+        self._own_folders: set[str] = set()
+        self._retired: list[list[str]] = []
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         if batch < self.next_batch():
@@ -94,13 +95,11 @@ class MergedTable(BatchTable):
         snapshot, pending = self._live_folders()
         snapshot_bytes, pending_bytes = (sum(map(self._files.size_of, f)) for f in (snapshot, pending))
         if snapshot_bytes > max(pending_bytes, self._always_rewrite_bytes):
-            super().commit(self._merge(rows), batch)
-            return
-        merged = self._merge(self._read(snapshot + pending).unionByName(rows))
-        self._own_snapshots.append(self._write(merged, f"snapshot={batch}"))
-        # A few superseded snapshots stay for readers under way. Those of earlier runs all stay.
-        if len(self._own_snapshots) > SNAPSHOTS_KEPT:
-            self._files.delete(self._own_snapshots.pop(0))
+            self._own_folders.add(self._write(self._merge(rows), f"batch={batch}"))
+        else:
+            merged = self._merge(self._read(snapshot + pending).unionByName(rows))
+            self._own_folders.add(self._write(merged, f"snapshot={batch}"))
+            self._retire(snapshot + pending)
 
     def read(self) -> DataFrame:
         snapshot, pending = self._live_folders()
@@ -110,6 +109,14 @@ class MergedTable(BatchTable):
     def next_batch(self) -> int:
         return max(super().next_batch(), max(self._numbers("snapshot"), default=-1) + 1)
 
+    def _retire(self, superseded: list[str]) -> None:
+        """Keep the last few versions for readers under way, and all that earlier runs wrote."""
+        self._retired.append(superseded)
+        if len(self._retired) >= SNAPSHOTS_KEPT:
+            for folder in self._own_folders.intersection(self._retired.pop(0)):
+                self._files.delete(folder)
+                self._own_folders.remove(folder)
+
     def _live_folders(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the batches that came after it."""
         latest = self._numbers("snapshot")[-1:]

@@ -19,7 +19,8 @@ def texts(spark, *values):
 
 def test_content_words_pass_all_four_tests(spark, lexicon):
     docs = texts(spark, "The FIRE, very good fire: cat Paris quickly kindly above smoke", "the cat", "", None)
-    assert_rows(content_documents(docs, "text", lexicon).select("words"), [(["fire", "good", "fire", "kindly"],)])
+    cleaned = content_documents(docs, "text", lexicon)
+    assert_rows(cleaned.select("words"), [(["fire", "good", "fire", "kindly"],)])
 
 
 def test_social_cleaning_keeps_empty_pieces(spark, lexicon):
@@ -65,7 +66,8 @@ def test_sentiment_rules(spark, lexicon):
 
 
 def test_neighbours_decide_an_ambiguous_word(spark):
-    counts = [("the", "DT", 9), ("we", "PRP", 9), ("cat", "NN", 9), ("eat", "VB", 9), ("fish", "NN", 6), ("fish", "VB", 4)]
+    counts = [("the", "DT", 9), ("we", "PRP", 9), ("cat", "NN", 9), ("eat", "VB", 9)]
+    counts += [("fish", "NN", 6), ("fish", "VB", 4)]
     tagger = Tagger(table(spark, SCHEMAS["word_tags"], *counts), table(spark, SCHEMAS["suffix_tags"]))
     docs = texts(spark, *["the cat", "we eat"] * 10, "we fish", "the fish", "fish", "xqz fish")
     tagged = tagger.tag_in_context(docs.withColumn("tokens", tokenize("text")), "tokens").collect()

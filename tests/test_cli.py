@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpusml import cli, reporting
-from corpusml.plans import articles, corpora
+from corpusml.plans import articles, corpora, labelled_tweets
 from corpusml.sources.tables import SCHEMAS, Inputs, read_table
 from tests.comparison import assert_rows
 from tests.samples import read_rows, write_tables
@@ -38,6 +38,10 @@ def export_table(folder, name, tmp_path):
     return export(tmp_path / f"{name}.csv", header, read_rows(folder, name))
 
 
+def as_options(exports):
+    return [f"--input={table}={path}" for table, path in exports.items()]
+
+
 def as_csv_gives(rows):
     """CSV does not tell an empty field from a missing one."""
     return [tuple(None if value == "" else value for value in row) for row in rows]
@@ -45,9 +49,9 @@ def as_csv_gives(rows):
 
 def test_articles_from_csv_get_the_same_tones(spark, run, odd_data, word_lists, tmp_path):
     as_parquet = write_tables(tmp_path, articles=as_csv_gives(read_rows(odd_data, "articles")), **word_lists)
-    path = export_table(odd_data, "articles", tmp_path)
-    report = run("article_sentiment", "--data", odd_data, "--input", f"articles={path}", "--output", tmp_path / "out")
-    assert_rows(spark.read.parquet(f"{tmp_path}/out"), articles.article_sentiment(spark, as_parquet).collect())
+    path, output = export_table(odd_data, "articles", tmp_path), f"{tmp_path}/out"
+    report = run("article_sentiment", "--data", odd_data, "--input", f"articles={path}", "--output", output)
+    assert_rows(spark.read.parquet(output), articles.article_sentiment(spark, as_parquet).collect())
     assert "title, description, content" in report
     assert report.partition("cleaned articles:")[2].count("\n  '") == 15
 
@@ -57,7 +61,7 @@ def test_corpora_from_csv_keep_their_texts_and_times(spark, run, odd_data, tmp_p
     expected = as_csv_gives(read_rows(odd_data, "tweets_a"))
     assert_rows(read_table(spark, Inputs(exports=exports), "tweets_a"), expected)
 
-    report = run("corpus_tone", "--data", odd_data, *(f"--input={name}={path}" for name, path in exports.items()))
+    report = run("corpus_tone", "--data", odd_data, *as_options(exports))
     assert f"tweets_b: {len(read_rows(odd_data, 'tweets_b'))} rows" in report
     assert "raw tweets" in report and "cleaned tweets" in report
 
@@ -65,8 +69,8 @@ def test_corpora_from_csv_keep_their_texts_and_times(spark, run, odd_data, tmp_p
 @pytest.mark.parametrize(
     ("job", "name", "expected"),
     [
-        ("authenticity_models", "authenticity_texts", ["without digits", "targets after filling", "'maybe' | 1"]),
-        ("indexed_tree_models", "labelled_tweets", ["training targets", "cleaned tweets", "'maybe' | 1"]),
+        ("authenticity_models", "authenticity_texts", ["without digits", "targets after filling"]),
+        ("indexed_tree_models", "labelled_tweets", ["training targets", "cleaned tweets"]),
     ],
 )
 def test_training_and_test_files_without_ids(spark, run, odd_data, tmp_path, job, name, expected):
@@ -77,10 +81,11 @@ def test_training_and_test_files_without_ids(spark, run, odd_data, tmp_path, job
     }
     table = read_table(spark, Inputs(exports=exports), name)
     assert len({row[0] for row in table.collect()}) == 5
-    assert_rows(table.select("subset", "text", "target"), [*(("train", *row) for row in rows), ("test", "tepid", None)])
+    both_files = [*(("train", *row) for row in rows), ("test", "tepid", None)]
+    assert_rows(table.select("subset", "text", "target"), both_files)
 
-    report = run(job, "--data", odd_data, *(f"--input={part}={path}" for part, path in exports.items()))
-    assert all(line in report for line in ["columns Text, TARGET", *expected])
+    report = run(job, "--data", odd_data, *as_options(exports))
+    assert all(line in report for line in ["columns Text, TARGET", "'maybe' | 1", *expected])
 
 
 def test_signals_in_other_types_and_capitals(spark, run, tmp_path):
@@ -110,3 +115,19 @@ def test_help_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.JOBS)
+
+
+def test_sparks_own_stop_words_can_stand_in(spark, tmp_path):
+    tweets = export(tmp_path / "train.csv", ["text", "target"], [("The harbour is ours", "1")])
+    inputs = Inputs(exports={"labelled_tweets.train": tweets, "stop_words": "builtin:english"})
+    assert labelled_tweets.remove_stop_words(spark, inputs).first().kept == ["harbour"]
+
+
+def test_a_stream_follows_a_folder_of_csv_files(spark, run, small_data, tmp_path):
+    feed, output = tmp_path / "feed", f"{tmp_path}/out"
+    feed.mkdir()
+    inputs = Inputs(small_data, {"articles": export_table(small_data, "articles", feed)})
+    for _ in range(2):
+        run("stream_article_tone", "--data", small_data, f"--input=articles={feed}", "--output", output)
+    stored = spark.read.parquet(output).select("article_id", "sentiment", "tone")
+    assert_rows(stored, articles.article_sentiment(spark, inputs).collect())

@@ -85,9 +85,11 @@ def test_scan_by_line_keeps_every_line(spark, odd_data):
     for row in (row for row in scanned if '"' not in row.line):
         header, fields = parse(lines[row.file_id][0])[0], row.line.split(",")
         assert row.is_malformed == (len(fields) != len(header))
-        assert [row[name] for name in FIELDS] == [dict(zip(header, fields)).get(name) or None for name in FIELDS]
+        assert all(row[name] == (dict(zip(header, fields)).get(name) or None) for name in FIELDS)
 
 
-@pytest.mark.parametrize("job", [intake.csv_load_validated, intake.csv_scan_by_line, intake.csv_header_listing])
+@pytest.mark.parametrize(
+    "job", [intake.csv_load_validated, intake.csv_scan_by_line, intake.csv_header_listing]
+)
 def test_no_files(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

@@ -39,7 +39,8 @@ def test_every_word_gets_its_own_vector_and_survives_saving(spark, sentences, ma
     for row in embedding.embed(embedding.count_known(probes, "words", "n_known"), "words").collect():
         known = [vectors[word] for word in row.words if word in vectors]
         assert row.n_known == len(known)
-        assert row.features.toArray() == pytest.approx(sum(known, np.zeros(16)) / max(len(row.words), 1), abs=1e-6)
+        mean = sum(known, np.zeros(16)) / max(len(row.words), 1)
+        assert row.features.toArray() == pytest.approx(mean, abs=1e-6)
 
     if max_trained_words:
         within = [cosine(vectors[a], vectors[b]) for theme in THEMES for a, b in combinations(theme, 2)]
@@ -49,7 +50,8 @@ def test_every_word_gets_its_own_vector_and_survives_saving(spark, sentences, ma
 
 
 def test_vector_jobs_cover_all_stems_and_tweets(spark, odd_data):
-    stems = {row.post_id: row.stems.split() for row in labelled_tweets.clean_stemmed_text(spark, odd_data).collect()}
+    cleaned = labelled_tweets.clean_stemmed_text(spark, odd_data).collect()
+    stems = {row.post_id: row.stems.split() for row in cleaned}
     train = [row[0] for row in read_rows(odd_data, "labelled_tweets") if row[1] == "train"]
     counts = Counter(stem for post_id in train for stem in stems.get(post_id, []))
 

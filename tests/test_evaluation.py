@@ -23,13 +23,15 @@ def test_groups_that_span_many_ranges(spark, many_partitions):
     rows += [(99, 1.0, 1)]
     groups = {group for group, *_ in rows}
     expected = [(group, brute_force.auc(row[1:] for row in rows if row[0] == group)) for group in groups]
-    result = area_under_roc(table(spark, "group int, score double, label int", *rows), "score", "label", ["group"])
+    scored = table(spark, "group int, score double, label int", *rows)
+    result = area_under_roc(scored, "score", "label", ["group"])
     assert_rows(result.select("group", "auc"), expected)
 
 
 def test_curve_of_a_single_class(spark, many_partitions):
     scored = table(spark, "score double, label int", (2.0, 1), (0.0, 1), (-0.0, 1))
-    assert_rows(roc_points(scored, "score", "label"), [(2.0, 1, 0, 1 / 3, None, 1.0), (0.0, 3, 0, 1.0, None, 1.0)])
+    expected = [(2.0, 1, 0, 1 / 3, None, 1.0), (0.0, 3, 0, 1.0, None, 1.0)]
+    assert_rows(roc_points(scored, "score", "label"), expected)
 
 
 def test_binned_area_survives_outliers_and_heavy_ties(spark):
@@ -52,5 +54,6 @@ def test_binned_area_survives_outliers_and_heavy_ties(spark):
 @pytest.mark.parametrize("data", ["odd_data", "medium_data", "one_class_data", "empty_data"])
 def test_binned_job_is_close_to_the_exact_one(spark, request, data):
     folder = request.getfixturevalue(data)
-    exact, binned = (sorted(job(spark, folder).collect()) for job in (signals.roc_auc, signals.roc_auc_binned))
+    exact = sorted(signals.roc_auc(spark, folder).collect())
+    binned = sorted(signals.roc_auc_binned(spark, folder).collect())
     assert [tuple(row) for row in binned] == [pytest.approx(tuple(row), abs=0.005) for row in exact]

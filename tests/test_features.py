@@ -48,8 +48,8 @@ def test_a_limited_vocabulary_keeps_the_most_frequent_terms(spark):
 def test_feature_vectors_have_a_slot_for_each_weighted_term(spark, use_idf, expected):
     docs = table(spark, "id int, words array<string>", *DOCS)
     weights = TermWeights.of(Vocabulary.fit(docs, "words").terms, len(DOCS), use_idf)
-    features = weights.vectorize(docs.where("id = 1")).first().features
-    assert dict(zip(weights.slots, features.toArray())) == pytest.approx(expected)
+    features = weights.vectorizer.transform(docs.where("id = 1")).first().features
+    assert dict(zip(weights.vectorizer.slots, features.toArray())) == pytest.approx(expected)
 
 
 def test_buckets_are_those_of_standard_murmur3(spark):
@@ -60,7 +60,9 @@ def test_buckets_are_those_of_standard_murmur3(spark):
 
 def test_hashed_term_counts(spark, odd_data, statement_words):
     counts = Counter(
-        (text_id, brute_force.bucket(word, 262_144)) for text_id, words in statement_words.items() for word in words
+        (text_id, brute_force.bucket(word, 262_144))
+        for text_id, words in statement_words.items()
+        for word in words
     )
     assert_rows(authenticity.hashed_term_counts(spark, odd_data), [(*key, n) for key, n in counts.items()])
 
@@ -76,7 +78,11 @@ def test_hash_collisions(spark, odd_data, empty_data, statement_words):
 
 
 def test_compact_features_and_their_categories(spark, odd_data):
-    labelled = {row[0] for row in read_rows(odd_data, "labelled_tweets") if row[1] == "train" and row[5] in ("0", "1")}
+    labelled = {
+        post_id
+        for post_id, subset, *_, target in read_rows(odd_data, "labelled_tweets")
+        if subset == "train" and target in ("0", "1")
+    }
     counts = {}
     for row in labelled_tweets.clean_social_text(spark, odd_data).collect():
         if row.post_id in labelled:
@@ -90,7 +96,8 @@ def test_compact_features_and_their_categories(spark, odd_data):
         for post_id, tf in counts.items():
             weight, is_categorical = tf[bucket] * idf, len(levels) <= 20
             features.append((post_id, bucket, tf[bucket], weight))
-            slots.append((post_id, bucket, is_categorical, float(levels.index(weight)) if is_categorical else weight))
+            value = float(levels.index(weight)) if is_categorical else weight
+            slots.append((post_id, bucket, is_categorical, value))
     assert_rows(labelled_tweets.compact_tweet_features(spark, odd_data), features)
     assert_rows(labelled_tweets.index_vector_slots(spark, odd_data), slots)
 
@@ -111,5 +118,6 @@ def test_hashed_naive_bayes_equals_the_spark_ml_pipeline(spark, small_data):
     expected = Pipeline(stages=stages).fit(rows).transform(rows).select("text_id", "rawPrediction").collect()
 
     hashed = hashing.hash_words(rows, "words")
-    margins = TermBayes.fit(hashed, "words", hashing.WIDE).predict(hashed, "words").select("text_id", "margin")
+    model = TermBayes.fit(hashed, "words", hashing.WIDE)
+    margins = model.predict(hashed, "words").select("text_id", "margin")
     assert_rows(margins, [(text_id, float(raw[1] - raw[0])) for text_id, raw in expected])

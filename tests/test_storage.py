@@ -2,6 +2,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusml.sources.storage import CHECKPOINT_SETTING, shared_folder
 from corpusml.sources.tables import spread
@@ -26,6 +27,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_only_scans_that_leave_cores_idle_are_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
+    wide = spark.range(10_000, numPartitions=cores)
     assert spread(wide) is wide
-    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
+    for lopsided in (wide.coalesce(1), wide.where(f"id < {10_000 // cores}")):
+        assert spread(lopsided).select(F.spark_partition_id()).distinct().count() == cores

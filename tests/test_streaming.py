@@ -50,7 +50,9 @@ def stop_at_publish(patch: pytest.MonkeyPatch, after: bool, n_allowed: int = 0)
     ],
     ids=["article_tone", "hourly_tone", "term_idf", "authenticity_scores"],
 )
-def test_shuffled_arrivals_and_crashes_leave_the_batch_result(spark, odd_data, word_lists, tmp_path, job, sql, names):
+def test_shuffled_arrivals_and_crashes_leave_the_batch_result(
+    spark, odd_data, word_lists, tmp_path, job, sql, names
+):
     folder, output, draw = tmp_path / "feed", str(tmp_path / "output"), random.Random(7)
     source = write_tables(folder, **word_lists)
     late = {}
@@ -81,7 +83,8 @@ def test_monitor_keeps_its_first_model_and_adds_later_readings(spark, odd_data,
     for sensor, tally in first.items():
         ids = [row[0] for row in readings if row[1] == sensor]
         own = [statuses[reading_id] for reading_id in ids]
-        assert tally[1:4] == (len(own) - own.count("bad_features"), own.count("bad_features"), own.count("ok"))
+        n_rejected = own.count("bad_features")
+        assert tally[1:4] == (len(own) - n_rejected, n_rejected, own.count("ok"))
         assert tally.n_correct == len(correct.intersection(ids))
 
     # The same readings with their classes swapped: the old model gets each pair half right.

@@ -67,7 +67,8 @@ def test_corpus_models_learn_from_a_fifth_of_the_tweets(spark, medium_data):
 
 def test_tree_models_and_word_modes_share_one_split(spark, medium_data):
     models = {row.model: row for row in labelled_tweets.indexed_tree_models(spark, medium_data).collect()}
-    modes = {row.word_mode: row for row in labelled_tweets.dictionary_mode_comparison(spark, medium_data).collect()}
+    compared = labelled_tweets.dictionary_mode_comparison(spark, medium_data).collect()
+    modes = {row.word_mode: row for row in compared}
     assert set(models) == {"random_forest", "gradient_boosting"} and set(modes) == {"unknown", "known", "all"}
     assert {row.positive_target for row in models.values()} == {"1"}
     assert modes["unknown"].auc == models["random_forest"].auc
@@ -111,12 +112,17 @@ def test_areas_are_null_without_both_classes(spark, request, data, job, n_models
 
 @pytest.mark.parametrize(
     "job",
-    [authenticity.authenticity_test_scores, labelled_tweets.tweet_test_predictions, labelled_tweets.tweet_mlp_scores],
+    [
+        authenticity.authenticity_test_scores,
+        labelled_tweets.tweet_test_predictions,
+        labelled_tweets.tweet_mlp_scores,
+    ],
 )
 def test_predictions_are_null_without_both_classes(spark, one_class_data, job):
     assert {row[-2:] for row in job(spark, one_class_data).collect()} == {(None, None)}
 
 
 def test_no_term_is_important_without_both_classes(spark, one_class_data, empty_data):
-    assert {row.importance for row in authenticity.forest_term_importance(spark, one_class_data).collect()} == {0}
+    terms = authenticity.forest_term_importance(spark, one_class_data).collect()
+    assert {row.importance for row in terms} == {0}
     assert authenticity.forest_term_importance(spark, empty_data).collect() == []

@@ -8,6 +8,7 @@ import pytest
 from corpusml.operators.topics import WeightedCorpus
 from corpusml.plans import articles, corpora
 from tests.brute_force import is_plausible_share
+from tests.comparison import assert_rows
 from tests.samples import table, write_tables
 
 THEMES = (["sail", "mast", "keel", "deck", "helm"], ["oven", "loaf", "yeast", "crust", "flour"])
@@ -42,6 +43,9 @@ def test_planted_themes_are_recovered(spark):
         else:
             assert terms[row.main_topic] == set(THEMES[row.id % 2])
 
+    unseen = model.mixtures(table(spark, "words array<string>", *((theme[:2],) for theme in THEMES)))
+    assert all(set(row.words) < terms[row.main_topic] for row in unseen.collect())
+
 
 def test_article_topics_name_weighted_vocabulary_terms(spark, odd_data, article_words):
     rows = articles.article_topics(spark, odd_data).collect()
@@ -55,7 +59,9 @@ def test_article_topics_name_weighted_vocabulary_terms(spark, odd_data, article_
 def test_topic_shares_and_tones_cover_all_articles(spark, odd_data, article_words):
     shares = sorted(articles.article_topic_mix(spark, odd_data).collect())
     assert [row[:3] for row in shares] == [
-        (article_id, topic, len(words)) for article_id, words in sorted(article_words.items()) for topic in (0, 1)
+        (article_id, topic, len(words))
+        for article_id, words in sorted(article_words.items())
+        for topic in (0, 1)
     ]
     for first, second in zip(shares[::2], shares[1::2]):
         assert first.share + second.share == pytest.approx(1)
@@ -85,12 +91,21 @@ def test_corpus_topics_use_a_fifth_of_the_cleaned_tweets(spark, odd_data):
     assert is_plausible_share(rows[0].n_sample, rows[0].n_rows, 0.2)
 
 
+def test_every_cleaned_tweet_gets_a_topic(spark, odd_data):
+    rows = corpora.tweet_topics(spark, odd_data).collect()
+    tones = corpora.corpus_tone(spark, odd_data).select("label", "tweet_id", "tone")
+    assert_rows(tones, [row[:3] for row in rows])
+    assert all(1 / 6 - 1e-9 <= row.share <= 1 and len(row.terms) == 5 for row in rows)
+    assert len({(row.topic, *row.terms) for row in rows}) == len({row.topic for row in rows}) > 1
+
+
 def test_articles_without_any_weight(spark, word_lists, tmp_path):
     folder = write_tables(tmp_path, articles=[(1, None, None, None, "harbour", "", "")], **word_lists)
     for job in (articles.article_topics, articles.topic_tone, articles.topic_coherence):
         assert job(spark, folder).collect() == []
-    assert sorted(articles.article_topic_mix(spark, folder).collect()) == [(1, 0, 1, 0.5, True), (1, 1, 1, 0.5, False)]
+    assert_rows(articles.article_topic_mix(spark, folder), [(1, 0, 1, 0.5, True), (1, 1, 1, 0.5, False)])
 
 
 def test_no_tweets_give_no_topics(spark, empty_data):
     assert corpora.corpus_topics(spark, empty_data).collect() == []
+    assert corpora.tweet_topics(spark, empty_data).collect() == []
