@@ -5,8 +5,11 @@ stays small, is code-generated, and needs neither a vocabulary nor a shuffle. Th
 amendments apply: words of up to two characters stay as they are, ``bli`` replaces ``abli``, and
 ``logi`` becomes ``log``.
 
+The text is reversed while the steps run. A rule then finds its suffix right after a space and fails
+at once on most words, and its condition on the stem is a plain lookahead.
+
 The input is lower case, which leaves capitals free to serve as markers: ``Y`` is a y that acts as
-a consonant, ``K`` ends a word that is kept as it is, and ``X`` stands where a suffix starts.
+a consonant, ``K`` ends a word that is kept as it is, and ``X`` ends one that awaits a second rule.
 """
 
 from __future__ import annotations
@@ -57,68 +60,52 @@ FINAL_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti
 
 _VOWEL = "[aeiouy]"
 _CONSONANT = "[^aeiouy ]"
-_END = "(?= )"
-
-# Stems from the start of a word. The measure of a stem counts its vowel-consonant sequences.
-_WITH_VOWEL = f" {_CONSONANT}*+{_VOWEL}[^ ]*?"
-_MEASURE_1_UP = f" {_CONSONANT}*+{_VOWEL}++{_CONSONANT}[^ ]*?"
-_MEASURE_2_UP = f" {_CONSONANT}*+{_VOWEL}++{_CONSONANT}++{_VOWEL}++{_CONSONANT}[^ ]*?"
-_SHORT_SYLLABLE = f" {_CONSONANT}++{_VOWEL}[^aeiouywxY ]"
-
-_MARKING = [
-    (f"( [^ ]{{1,2}}){_END}", "$1K"),
-    ("([ aeiouy])y", "$1Y"),
-]
-
-# Step 1: plurals, past tenses and participles, the repair of what they leave, and a final y.
-_INFLECTIONS = [
-    (f"(?:(ss|i)es|([^s ])s){_END}", "$1$2"),
-    (f"({_MEASURE_1_UP}ee)d{_END}", "$1"),
-    (f"({_WITH_VOWEL})(?:(?<!e)ed|ing){_END}", "$1X"),
-    (f"(at|bl|iz|{_SHORT_SYLLABLE})X", "$1e"),
-    (r"(?:([^aeiouylsz ])\1|(y)Y)?X", "$1$2"),
-    (f"({_WITH_VOWEL})[yY]{_END}", "$1i"),
-]
-
-# Step 5: a final e, and a final double l.
-_TIDYING = [
-    (f"(?!{_SHORT_SYLLABLE}e )({_MEASURE_1_UP})e{_END}", "$1"),
-    (f"({_MEASURE_2_UP})(?<=l)l{_END}", "$1"),
-]
+
+# Conditions on a stem, read from its end. Its measure counts its vowel-consonant sequences.
+_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
+_MEASURE_1_UP = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
+_MEASURE_2_UP = _MEASURE_1_UP * 2
+_SHORT_SYLLABLE = f"[^aeiouywxY ]{_VOWEL}{_CONSONANT}++ "
 
 
 def stem_text(text: Column | str) -> Column:
     """Lower-case a word, or words with spaces between them, and reduce each to its stem."""
-    words = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-    words = _substitute(words, _MARKING + _INFLECTIONS)
+    padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+    words = F.reverse(F.regexp_replace(padded, "([ aeiouy])y", "$1Y"))
+    words = _replace_suffix(words, [""], "K", "[^ ]{1,2} ")
+
+    words = _drop_inflections(words)
     words = _reduce_suffixes(words, DOUBLE_SUFFIXES)
     words = _reduce_suffixes(words, DERIVATIONAL_SUFFIXES)
-    final_suffix = f"({_MEASURE_2_UP})(?:{_longest_of(FINAL_SUFFIXES)}|(?<=[st])ion){_END}"
-    words = _substitute(words, [(final_suffix, "$1"), *_TIDYING])
+    words = F.regexp_replace(words, f" (?:{_longest_of(FINAL_SUFFIXES)}|noi(?=[st]))(?={_MEASURE_2_UP})", " ")
+    words = _replace_suffix(words, ["e"], "", f"(?!{_SHORT_SYLLABLE}){_MEASURE_1_UP}")
+    words = _replace_suffix(words, ["l"], "", f"(?=l){_MEASURE_2_UP}")
+
     unmarked = F.replace(F.replace(words, F.lit("Y"), F.lit("y")), F.lit("K"), F.lit(""))
-    return F.trim(unmarked)
+    return F.trim(F.reverse(unmarked))
 
 
-def _substitute(words: Column, rules: list[tuple[str, str]]) -> Column:
-    for pattern, replacement in rules:
-        words = F.regexp_replace(words, pattern, replacement)
-    return words
+def _drop_inflections(words: Column) -> Column:
+    """Step 1: plurals, past tenses and participles, the repair of what those leave, and a final y."""
+    words = F.regexp_replace(words, " s(?:e(?=ss|i)|(?!s))", " ")
+    words = _replace_suffix(words, ["eed"], "ee", _MEASURE_1_UP)
+    words = F.regexp_replace(words, f" (?:de(?!e)|gni)(?={_HAS_VOWEL})", " X")
+    words = _replace_suffix(words, ["X"], "e", f"{_longest_of(['at', 'bl', 'iz'])}|{_SHORT_SYLLABLE}")
+    words = F.regexp_replace(words, r" X(?:([^aeiouylsz ])(?=\1)|Y(?=y))?", " ")
+    return _replace_suffix(words, ["y", "Y"], "i", _HAS_VOWEL)
+
+
+def _replace_suffix(words: Column, suffixes: Collection[str], replacement: str, stem: str) -> Column:
+    return F.regexp_replace(words, f" {_longest_of(suffixes)}(?={stem})", f" {replacement[::-1]}")
 
 
 def _reduce_suffixes(words: Column, reductions: Mapping[str, str]) -> Column:
-    words = F.regexp_replace(words, f"({_MEASURE_1_UP})({_longest_of(reductions)}){_END}", "$1X$2")
-    for suffix, reduced in reductions.items():
-        words = F.replace(words, F.lit(f"X{suffix} "), F.lit(f"{reduced} "))
+    words = _replace_suffix(words, [""], "X", _longest_of(reductions) + _MEASURE_1_UP)
+    for suffix, reduced in sorted(reductions.items(), key=lambda rule: -len(rule[0])):
+        words = F.replace(words, F.lit(f" X{suffix[::-1]}"), F.lit(f" {reduced[::-1]}"))
     return words
 
 
 def _longest_of(suffixes: Collection[str]) -> str:
-    """A pattern for any of the suffixes, unless it is merely the end of a longer one.
-
-    A step considers only the longest suffix: if that leaves too short a stem, nothing changes.
-    """
-    alternatives = []
-    for suffix in suffixes:
-        longer = [other for other in suffixes if other != suffix and other.endswith(suffix)]
-        alternatives.append(suffix + "".join(f"(?<!{other})" for other in longer))
-    return "|".join(alternatives)
+    """A pattern for the longest suffix that a word has. If its stem is too short, no other is tried."""
+    return f"(?>{'|'.join(suffix[::-1] for suffix in sorted(suffixes, key=len, reverse=True))})"

@@ -76,7 +76,7 @@ def content_funnel(docs: DataFrame, text: str, lexicon: Lexicon, by: str) -> Dat
     def last_stage(word: Column) -> Column:
         return (
             F.when(word["is_stop_word"], 0)
-            .when(~is_content_tag(word["tags"]["tag"]), 1)
+            .when(~is_content_tag(word["tags"]), 1)
             .when(word["is_listed"].isNull(), 2)
             .when(F.length(word["token"]) < MIN_CONTENT_WORD_LENGTH, 3)
             .otherwise(4)

@@ -44,7 +44,7 @@ class Tagger:
         self._suffixes = WordTable(suffix_tags, "suffix", F.col("tag"), max_inline_words)
 
     def tag_documents(self, docs: DataFrame, tokens: str) -> DataFrame:
-        """Add ``tags``, an array with each token's ``(tag, tag_source)``."""
+        """Add the tokens' ``tags``, and their ``tag_sources``: ``word``, ``suffix`` or ``default``."""
         return self._fill_unlisted(self._usual_tags.look_up(docs, tokens, "_listed"), tokens)
 
     def tag_vocabulary(self, vocabulary: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class Tagger:
         readings = vocabulary.join(self._word_tags.withColumnRenamed("n", "_n"), "word", "left")
         listed = readings.groupBy(*vocabulary.columns).agg(F.array(_most_frequent_tag("_n")).alias("_listed"))
         tagged = self._fill_unlisted(listed, F.array("word"))
-        return tagged.select(*vocabulary.columns, F.col("tags")[0]["tag"].alias("tag"))
+        return tagged.select(*vocabulary.columns, F.col("tags")[0].alias("tag"))
 
     def tag_in_context(self, docs: DataFrame, tokens: str) -> DataFrame:
         """Add ``usual_tags`` and ``tags``, in which an ambiguous word follows its neighbours.
@@ -81,26 +81,24 @@ class Tagger:
 
             return F.coalesce(F.array_min(F.transform(readings, ranked))["tag"], F.get("usual_tags", i))
 
-        docs = self._fill_unlisted(docs, tokens).withColumn("usual_tags", F.col("tags.tag"))
+        docs = self._fill_unlisted(docs, tokens).withColumnRenamed("tags", "usual_tags").drop("tag_sources")
         return pinned(docs).withColumn("tags", F.transform("_readings", choose)).drop("_readings", "_certain")
 
     def _fill_unlisted(self, docs: DataFrame, words: Column | str) -> DataFrame:
-        """Complete ``_listed`` into ``tags``. All endings of a row's words are looked up as one array."""
-        lengths = sorted(self._suffixes.word_lengths, reverse=True) or [0]
-        n_endings = len(lengths)
-
-        def endings(word: Column, listed: Column) -> Column:
-            longest_first = F.array(*(F.substring(word, -n, n) for n in lengths))
-            return F.when(listed.isNull(), longest_first).otherwise(F.array_repeat(F.lit(None), n_endings))
-
-        def tagged(listed: Column, i: Column) -> Column:
-            suggested = F.coalesce(*(F.get("_suggested", i * n_endings + k) for k in range(n_endings)))
-            source = F.when(listed.isNotNull(), "word").when(suggested.isNotNull(), "suffix")
-            tag = F.coalesce(listed, suggested, F.lit(DEFAULT_TAG))
-            return F.struct(tag.alias("tag"), source.otherwise("default").alias("tag_source"))
-
-        docs = self._suffixes.look_up(docs, F.flatten(F.zip_with(words, "_listed", endings)), "_suggested")
-        return pinned(docs).withColumn("tags", F.transform("_listed", tagged)).drop("_listed", "_suggested")
+        unlisted = F.zip_with(words, "_listed", lambda word, listed: F.when(listed.isNull(), word))
+
+        def tag(listed: Column, suggested: Column) -> Column:
+            return F.coalesce(listed, suggested, F.lit(DEFAULT_TAG))
+
+        def source(listed: Column, suggested: Column) -> Column:
+            return F.when(listed.isNotNull(), "word").when(suggested.isNull(), "default").otherwise("suffix")
+
+        return (
+            self._suffixes.look_up_ending(docs, unlisted, "_suggested")
+            .withColumn("tags", F.zip_with("_listed", "_suggested", tag))
+            .withColumn("tag_sources", F.zip_with("_listed", "_suggested", source))
+            .drop("_listed", "_suggested")
+        )
 
 
 def _most_frequent_tag(count: str) -> Column:

@@ -39,18 +39,26 @@ class WordTable:
         self._entries = entries.select(F.col(word).alias("word"), value.alias("value"))
         self._max_inline_words = max_inline_words
 
-    @cached_property
-    def word_lengths(self) -> set[int]:
-        if self._inline is None:
-            return {row[0] for row in self._entries.select(F.length("word")).distinct().collect()}
-        return self._inline.word_lengths
-
     def look_up(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array with the value of each word, or null where the table lacks the word."""
         if self._inline is None:
             return self._join(docs, words, into, F.col("_matches.value"))
         return docs.withColumn(into, F.transform(words, self._inline.value_of))
 
+    def look_up_ending(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
+        """Add an array with the value of each word's longest ending that the table holds, or null."""
+        if self._inline is not None:
+            return docs.withColumn(into, F.transform(words, self._inline.value_of_ending))
+
+        def endings(length: int) -> Column:
+            return F.transform(words, lambda word: _ending(word, length))
+
+        docs = docs.withColumn("_longest", F.array_repeat(F.lit(None), F.array_size(words)))
+        for (length,) in sorted(self._entries.select(F.length("word")).distinct().collect()):
+            docs = self.look_up(docs, endings(length), "_longer")
+            docs = docs.withColumn("_longest", F.zip_with("_longer", "_longest", F.ifnull)).drop("_longer")
+        return docs.withColumnRenamed("_longest", into)
+
     def keep(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table holds."""
         if self._inline is None:
@@ -106,12 +114,13 @@ class WordTable:
 class _InlineTable:
     """A hash table made of two constant arrays, because Spark searches a map entry by entry.
 
-    Each bucket holds its two to four words as one comma-separated string for ``find_in_set``.
+    Each bucket holds its few words as one comma-separated string for ``find_in_set``. A small table
+    can afford to leave most buckets empty, which ends most lookups early.
     """
 
     def __init__(self, words: Sequence[str], hashes: Sequence[int], values: Sequence, value_type: str):
-        self.word_lengths = set(map(len, words))
-        self._n_buckets = 2 ** (len(words) // 4).bit_length()
+        self._lengths = sorted(set(map(len, words)), reverse=True)
+        self._n_buckets = 2 ** max(len(words) // 4, min(4 * len(words), 2048)).bit_length()
         self._in_hex = any("," in word for word in words)
         self._value_type = value_type
 
@@ -128,6 +137,10 @@ class _InlineTable:
     def value_of(self, word: Column) -> Column:
         return F.get(F.get(self._values, self._bucket(word)), self._place(word) - 1)
 
+    def value_of_ending(self, word: Column) -> Column:
+        longest_first = (self.value_of(_ending(word, length)) for length in self._lengths or [0])
+        return F.when(word.isNotNull(), F.coalesce(*longest_first))
+
     @cached_property
     def _values(self) -> Column:
         by_bucket = [self._bucket_values.get(bucket) for bucket in range(self._n_buckets)]
@@ -141,5 +154,9 @@ class _InlineTable:
         return F.find_in_set(F.hex(word) if self._in_hex else word, F.get(self._sets, self._bucket(word)))
 
 
+def _ending(word: Column, length: int) -> Column:
+    return F.substring(word, -length, length)
+
+
 def _matched_words(is_wanted: Callable[[Column], Column]) -> Column:
     return F.filter("_matches", lambda match: is_wanted(match["value"]))["word"]

@@ -57,9 +57,10 @@ def pos_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Tag every token by word class, and mark the nouns, adjectives and verbs."""
     tweets = read_texts(spark, source, TABLE).select("post_id", tokenize("text").alias("token"))
     tagged = Lexicon.read(spark, source).tagger.tag_documents(tweets, "token")
+    words = F.arrays_zip("token", F.col("tags").alias("tag"), F.col("tag_sources").alias("tag_source"))
     return (
-        tagged.select("post_id", F.posexplode(F.arrays_zip("token", "tags")).alias("position", "word"))
-        .select("post_id", "position", "word.token", "word.tags.*")
+        tagged.select("post_id", F.posexplode(words).alias("position", "word"))
+        .select("post_id", "position", "word.*")
         .withColumn("is_content", is_content_tag("tag"))
     )
 

@@ -43,7 +43,7 @@ def test_tags_come_from_the_word_then_its_longest_ending(spark, lexicon):
         ("y", "NN", "default"),
     ]
     docs = table(spark, "tokens array<string>", ([token for token, *_ in expected],))
-    assert lexicon.tagger.tag_documents(docs, "tokens").first().tags == [row[1:] for row in expected]
+    assert list(zip(*lexicon.tagger.tag_documents(docs, "tokens").first())) == expected
 
 
 def test_sentiment_rules(spark, lexicon):
