@@ -11,7 +11,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import MaxAbsScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ Name = TypeVar("Name", bound=Hashable)
 Fitted = TypeVar("Fitted")
 
 
-def logistic_regression(max_iterations: int = 10, tolerance: float = 1e-6) -> LogisticRegression:
-    return LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=0.0)
+def logistic_regression(max_iterations: int = 10) -> Pipeline:
+    """Scaling first leaves the fit as it is, but keeps huge values from overflowing its variances."""
+    scaler = MaxAbsScaler(inputCol="features", outputCol="_scaled")
+    return Pipeline(stages=[scaler, LogisticRegression(featuresCol="_scaled", maxIter=max_iterations)])
 
 
 def decision_tree(depth: int = TREE_DEPTH) -> DecisionTreeClassifier:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -22,6 +23,9 @@ WINDOW = 5
 # Training broadcasts and collects two float matrices of this many rows: 400 MB at 500 dimensions.
 MAX_TRAINED_WORDS = 100_000
 
+# The tasks' vectors are averaged, so many barely trained copies would only dilute them.
+MIN_TOKENS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class WordEmbedding:
@@ -51,20 +55,25 @@ class WordEmbedding:
         sentences = sentences.select(words)
         tokens = sentences.select(each(words).alias("word"))
         counts = materialize(tokens.groupBy("word").agg(F.count("*").alias("n")))
-        min_count, n_trained, n_rare = _frequency_cutoff(counts, max_trained_words)
+        # A corpus of T tokens has fewer than sqrt(2T) distinct counts, so their histogram is small.
+        histogram = dict(counts.groupBy("n").count().collect())
+        min_count = _frequency_cutoff(histogram, max_trained_words)
+        n_trained_tokens = sum(n * n_words for n, n_words in histogram.items() if n >= min_count)
+        cores = sentences.sparkSession.sparkContext.defaultParallelism
         estimator = Word2Vec(
             vectorSize=dimensions,
             windowSize=WINDOW,
             maxIter=1,
             minCount=min_count,
-            numPartitions=sentences.sparkSession.sparkContext.defaultParallelism,
+            numPartitions=min(cores, n_trained_tokens // MIN_TOKENS_PER_TASK + 1),
             seed=SEED,
             inputCol="_sentence",
             outputCol="_mean",
         )
         trained = counts.where(F.col("n") >= min_count).withColumn("vector", F.lit(None).cast("array<float>"))
-        model = cls(trained, estimator.fit(sentences.toDF("_sentence")) if n_trained else None, dimensions)
-        if not n_rare:
+        skip_gram = estimator.fit(sentences.toDF("_sentence")) if n_trained_tokens else None
+        model = cls(trained, skip_gram, dimensions)
+        if min_count == 0:
             return model
         return replace(model, words=materialize(trained.union(model._place_rare(sentences, words))))
 
@@ -135,15 +144,11 @@ class WordEmbedding:
         return placed.select("word", "n", vector.cast("array<float>").alias("vector"))
 
 
-def _frequency_cutoff(counts: DataFrame, max_words: int) -> tuple[int, int, int]:
-    """The lowest count that at most ``max_words`` words reach, and how many words do and do not.
-
-    A corpus of T tokens has fewer than sqrt(2T) distinct counts, so their histogram is small.
-    """
-    histogram = sorted(counts.groupBy("n").count().collect(), reverse=True)
-    n_words, n_frequent = sum(size for _, size in histogram), 0
-    for count, size in histogram:
-        if n_frequent + size > max_words:
-            return count + 1, n_frequent, n_words - n_frequent
-        n_frequent += size
-    return 0, n_words, 0
+def _frequency_cutoff(words_by_count: Mapping[int, int], max_words: int) -> int:
+    """The lowest count that at most ``max_words`` words reach; 0 if that takes in all of them."""
+    n_words = 0
+    for count in sorted(words_by_count, reverse=True):
+        n_words += words_by_count[count]
+        if n_words > max_words:
+            return count + 1
+    return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -11,18 +12,21 @@ from pyspark.sql import functions as F
 from corpusml.functions.sampling import TRAIN, VALID
 from corpusml.sources.storage import materialize
 
-ROWS_PER_FITTING_TASK = 200_000
+MIN_ROWS_PER_TASK = 500
+MAX_ROWS_PER_TASK = 200_000
 
 
 def arrange_for_fitting(
-    rows: DataFrame, key: str, n_rows: int, rows_per_task: int = ROWS_PER_FITTING_TASK
+    rows: DataFrame, key: str, n_rows: int, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Deal the rows out evenly, in an order that depends on their keys alone.
 
     An iterative fit waits for its slowest partition in every pass, and draws its random numbers
     by position. One shuffle beforehand balances it and makes it independent of the file layout.
+    Every task also exchanges a whole model in each pass, so few rows get few tasks.
     """
-    n_partitions = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task)
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK + 1)
+    n_partitions = max(busy_cores, math.ceil(n_rows / max_rows_per_task))
     return rows.repartition(n_partitions, key).sortWithinPartitions(F.xxhash64(key))
 
 
@@ -45,29 +49,32 @@ class Holdout:
     def train_only(cls, labelled: DataFrame, key: str, label: str = "label") -> Holdout:
         return cls.split(labelled, key, F.lit(TRAIN), label)
 
-    def train(self, rows_per_task: int = ROWS_PER_FITTING_TASK) -> DataFrame:
+    def train(self, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
         rows = self.rows.where(F.col("part") == TRAIN)
-        return arrange_for_fitting(rows, self.key, self.size(TRAIN), rows_per_task)
+        return arrange_for_fitting(rows, self.key, self.size(TRAIN), max_rows_per_task)
 
     def valid(self) -> DataFrame:
         return self.rows.where(F.col("part") == VALID)
 
     def size(self, part: str) -> int:
-        return sum(self._class_sizes(part))
+        return sum(self._sizes_in(part))
+
+    def class_size(self, wanted: object) -> int:
+        return sum(n for (_, label), n in self.sizes.items() if label == wanted)
 
     @property
     def can_train(self) -> bool:
         """Whether the training part holds both classes."""
-        return len(self._class_sizes(TRAIN)) == 2
+        return len(self._sizes_in(TRAIN)) == 2
 
     @property
     def can_validate(self) -> bool:
         """Whether both parts hold both classes."""
-        return self.can_train and len(self._class_sizes(VALID)) == 2
+        return self.can_train and len(self._sizes_in(VALID)) == 2
 
     def size_columns(self) -> dict[str, Column]:
         sizes = {"n_rows": self.sizes.total(), "n_train": self.size(TRAIN), "n_valid": self.size(VALID)}
         return {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
 
-    def _class_sizes(self, wanted: str) -> list[int]:
+    def _sizes_in(self, wanted: str) -> list[int]:
         return [n for (part, _), n in self.sizes.items() if part == wanted]

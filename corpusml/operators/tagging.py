@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +37,7 @@ class Tagger:
         self, word_tags: DataFrame, suffix_tags: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
     ):
         self._word_tags = word_tags
-        usual = word_tags.groupBy("word").agg(_most_frequent_tag("n").alias("tag"))
-        self._usual_tags = WordTable(usual, "word", F.col("tag"), max_inline_words)
-        readings = word_tags.groupBy("word").agg(F.collect_list(F.struct("tag", "n")).alias("readings"))
-        ambiguous = readings.where(F.size("readings") > 1)
-        self._readings = WordTable(ambiguous, "word", F.col("readings"), max_inline_words)
+        self._max_inline_words = max_inline_words
         self._suffixes = WordTable(suffix_tags, "suffix", F.col("tag"), max_inline_words)
 
     def tag_documents(self, docs: DataFrame, tokens: str) -> DataFrame:
@@ -84,6 +81,17 @@ class Tagger:
         docs = self._fill_unlisted(docs, tokens).withColumnRenamed("tags", "usual_tags").drop("tag_sources")
         return pinned(docs).withColumn("tags", F.transform("_readings", choose)).drop("_readings", "_certain")
 
+    @cached_property
+    def _usual_tags(self) -> WordTable:
+        usual = self._word_tags.groupBy("word").agg(_most_frequent_tag("n").alias("tag"))
+        return WordTable(usual, "word", F.col("tag"), self._max_inline_words)
+
+    @cached_property
+    def _readings(self) -> WordTable:
+        """The tags and counts of each word that has more than one tag."""
+        readings = self._word_tags.groupBy("word").agg(F.collect_list(F.struct("tag", "n")).alias("tags"))
+        return WordTable(readings.where(F.size("tags") > 1), "word", F.col("tags"), self._max_inline_words)
+
     def _fill_unlisted(self, docs: DataFrame, words: Column | str) -> DataFrame:
         unlisted = F.zip_with(words, "_listed", lambda word, listed: F.when(listed.isNull(), word))
 

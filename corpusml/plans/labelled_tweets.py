@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -112,10 +111,11 @@ def indexed_tree_models(spark: SparkSession, source: Source) -> DataFrame:
         reporting.preview("predictions", scored.select("model", "post_id", "target", "predicted_target"))
         return scored
 
+    rarer_target = min("1", "0", key=holdout.class_size)
     return classifiers.compare(_trees(), holdout, score_validation).select(
         "model",
         F.round("auc", AUC_DECIMALS).alias("auc"),
-        F.lit(_rarer_target(holdout)).alias("positive_target"),
+        F.lit(rarer_target).alias("positive_target"),
         *holdout.size_columns(),
     )
 
@@ -235,13 +235,6 @@ def _validate(model: CompactTrees | EmbeddingNetwork, holdout: Holdout) -> DataF
     return model.predict(model.target_index.transform(holdout.valid()))
 
 
-def _rarer_target(holdout: Holdout) -> str:
-    sizes = Counter()
-    for (_, target), n in holdout.sizes.items():
-        sizes[target] += n
-    return "0" if sizes["0"] < sizes["1"] else "1"
-
-
 def _unpredicted(tweets: DataFrame, *models: str) -> DataFrame:
     unscored = classifiers.score_with_none(models, tweets)
     return unscored.withColumn("predicted_target", F.lit(None).cast("string"))

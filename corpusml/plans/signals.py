@@ -12,6 +12,7 @@ from corpusml.functions.validation import is_finite
 from corpusml.operators import classifiers, evaluation, tree_reports
 from corpusml.operators.frames import report_rows, small_table
 from corpusml.operators.holdout import Holdout
+from corpusml.operators.logistic import logistic_coefficients
 from corpusml.operators.readings import (
     AXES,
     has_class,
@@ -96,12 +97,9 @@ def signal_holdout_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def signal_logistic_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     """Fit logistic regression to all usable readings until it converges, and list its coefficients."""
-    examples = Holdout.train_only(_examples(read_table(spark, source, TABLE)), "reading_id")
+    examples = Holdout.train_only(usable_readings(read_table(spark, source, TABLE)), "reading_id")
     terms = ("intercept", *AXES)
-    coefficients = [None] * len(terms)
-    if examples.can_train:
-        model = classifiers.logistic_regression(max_iterations=500, tolerance=1e-14).fit(examples.rows)
-        coefficients = [model.intercept, *model.coefficients]
+    coefficients = logistic_coefficients(examples.rows, AXES) if examples.can_train else [None] * len(terms)
     report = small_table(spark, zip(terms, coefficients), "term string, coefficient double")
     return report.withColumn("n_rows", examples.size_columns()["n_rows"])
 

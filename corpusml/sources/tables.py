@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -190,15 +190,20 @@ def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame |
 
 
 def _conform(export: DataFrame, table: str) -> DataFrame:
-    """Cast an export to the declared schema, numbering its rows if it brings no id."""
-    fields = StructType.fromDDL(SCHEMAS[table]).fields
-    stand_ins = dict.fromkeys(OPTIONAL_COLUMNS, F.lit(None))
-    lacks_id = table in DATA_TABLES and fields[0].name not in export.columns
-    if lacks_id:
-        stand_ins[fields[0].name] = F.monotonically_increasing_id()
-    columns = stand_ins | {f.name: F.col(f.name) for f in fields if f.name in export.columns}
-    if missing := [f.name for f in fields if f.name not in columns]:
-        raise ValueError(f"The export of {table} lacks the columns: {', '.join(missing)}")
-    rows = export.select(*(columns[f.name].try_cast(f.dataType).alias(f.name) for f in fields))
-    # Stored once, so that generated ids cannot change when a task is retried.
-    return materialize(rows) if lacks_id else rows
+    """Cast an export to the declared schema, and see that every row has an id."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    ids = schema.names[:1] if table in DATA_TABLES else []
+    absent = [name for name in schema.names if name not in export.columns]
+    if needed := [name for name in absent if name not in OPTIONAL_COLUMNS and name not in ids]:
+        raise ValueError(f"The export of {table} lacks the columns: {', '.join(needed)}")
+
+    def column(name: str) -> Column:
+        if name in absent:
+            return F.monotonically_increasing_id() if name in ids else F.lit(None)
+        if name in ids:
+            return F.coalesce(F.col(name).try_cast("bigint"), F.xxhash64("*"))
+        return F.col(name)
+
+    rows = export.select(*(column(name).try_cast(schema[name].dataType).alias(name) for name in schema.names))
+    # Generated row numbers are stored once, so that they cannot change when a task is retried.
+    return materialize(rows) if set(ids) & set(absent) else rows

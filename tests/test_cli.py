@@ -101,6 +101,13 @@ def test_single_line_reading_takes_each_line_as_a_record(spark, tmp_path):
     assert read_table(spark, Inputs(exports={"tweets_a": path}, multiline=False), "tweets_a").count() == 3
 
 
+def test_rows_with_broken_ids_get_distinct_ones(spark, tmp_path):
+    path = export(tmp_path / "tweets.csv", ["tweet_id", "tweet"], [("7", "a"), ("1.3e18", "b"), (None, "c")])
+    tweets = read_table(spark, Inputs(exports={"tweets_a": path}), "tweets_a")
+    ids = {row.tweet_id for row in tweets.collect()}
+    assert len(ids - {None}) == 3 and 7 in ids
+
+
 def test_unusable_inputs_are_explained(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown input tables: artikles"):
         Inputs(exports={"artikles": "a.csv"})
