@@ -26,13 +26,9 @@ def content_documents(docs: DataFrame, text: Column | str, lexicon: Lexicon) ->
 
 
 def mark_content(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataFrame:
-    """Add each text's ``tokens``, its content ``words`` and whether it ``has_content``.
-
-    The last stops at the first content word, so it is cheap when ``words`` is not used.
-    """
+    """Add each text's ``tokens``, its content ``words`` and whether it ``has_content``."""
     docs = docs.withColumn("tokens", T.tokenize(text))
-    docs = lexicon.content_words.keep(docs, "tokens", "words")
-    return lexicon.content_words.holds_any(docs, "tokens", "has_content")
+    return lexicon.content_words.keep(docs, "tokens", "words", any_into="has_content")
 
 
 def with_social_words(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataFrame:

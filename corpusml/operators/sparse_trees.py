@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpusml.functions.arrays import array_sum, constant, term_counts
 from corpusml.functions.sampling import times_drawn, uniform
 from corpusml.operators.classifiers import TREE_BINS
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import working_table
 
 # Two sides whose mean targets differ by less than this are equal but for rounding.
 _MIN_CONTRAST = 1e-9
@@ -93,9 +93,10 @@ def fit_forest(train: DataFrame, key: str, n_terms: int, n_trees: int, depth: in
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(n_trees)), lambda tree: times_drawn(F.xxhash64(key, tree))
     )
-    bagged = materialize(train.select("marks", F.col("label").alias("target"), draws.alias("draws")))
-    examples = bagged.select("*", F.posexplode("draws").alias("tree", "weight")).where("weight > 0")
-    trees = [tree for tree in _grow(examples, depth, 1 / math.sqrt(n_terms)) if tree]
+    with working_table(train.sparkSession, "forest") as store:
+        bagged = store(train.select("marks", F.col("label").alias("target"), draws.alias("draws")))
+        examples = bagged.select("*", F.posexplode("draws").alias("tree", "weight")).where("weight > 0")
+        trees = [tree for tree in _grow(examples, depth, 1 / math.sqrt(n_terms)) if tree]
     return TreeEnsemble(trees, [1 / len(trees) for _ in trees], depth)
 
 
@@ -107,22 +108,26 @@ def fit_boosting(train: DataFrame, n_trees: int, depth: int, step: float) -> Tre
     """
     sign = 2.0 * F.col("label") - 1
     gradient = 4 * sign / (1 + F.exp(sign * F.col("log_odds")))
-    rows = materialize(train.select("marks", "label", F.lit(0.0).alias("log_odds")))
+    # Stored as a column, the tree number keeps the splits out of the generated code, so that the
+    # code compiled for one tree serves all of them.
+    rows = train.select("marks", "label", F.lit(0).alias("tree"), F.lit(0.0).alias("log_odds"))
     trees, weights = [], []
-    for _ in range(n_trees):
-        if trees:
-            rows = _add_tree(rows, trees[-1], weights[-1], depth)
-        target, weight = (gradient, 2 * step) if trees else (sign, 2.0)
-        trees += _grow(rows.withColumns({"tree": F.lit(0), "weight": F.lit(1), "target": target}), depth)
-        weights.append(weight)
+    with working_table(train.sparkSession, "boosting") as store:
+        for _ in range(n_trees):
+            rows = store(rows)
+            target, weight = (gradient, 2 * step) if trees else (sign, 2.0)
+            (tree,) = _grow(rows.withColumns({"weight": F.lit(1), "target": target}), depth)
+            trees.append(tree)
+            weights.append(weight)
+            rows = _add_tree(rows, tree, weight, depth)
     return TreeEnsemble(trees, weights, depth)
 
 
 def _add_tree(rows: DataFrame, tree: Tree, weight: float, depth: int) -> DataFrame:
-    """Add a tree's share to the stored ``log_odds``, so that no later pass walks the tree again."""
-    nodes = _as_constant([tree])[0]
+    """Add a tree's share to the rows' ``log_odds``, so that no later pass walks the tree again."""
+    nodes = _as_constant([tree])[F.col("tree")]
     log_odds = F.col("log_odds") + weight * nodes[F.col("node")]["mean"]
-    return materialize(_route(rows, nodes, depth).select("marks", "label", log_odds.alias("log_odds")))
+    return _route(rows, nodes, depth).withColumn("log_odds", log_odds).drop("node")
 
 
 def _grow(examples: DataFrame, depth: int, term_share: float = 1.0) -> list[Tree]:

@@ -59,11 +59,16 @@ class WordTable:
             docs = docs.withColumn("_longest", F.zip_with("_longer", "_longest", F.ifnull)).drop("_longer")
         return docs.withColumnRenamed("_longest", into)
 
-    def keep(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
-        """Add an array of the words that the table holds."""
+    def keep(self, docs: DataFrame, words: Column | str, into: str, any_into: str | None = None) -> DataFrame:
+        """Add an array of the words that the table holds and, as ``any_into``, whether there are any.
+
+        The latter stops at the first such word, so it is cheap when the array goes unused.
+        """
         if self._inline is None:
-            return self._join(docs, words, into, _matched_words(F.isnotnull))
-        return docs.withColumn(into, F.filter(words, self._inline.holds))
+            kept = self._join(docs, words, into, _matched_words(F.isnotnull))
+            return kept.withColumn(any_into, F.array_size(into) > 0) if any_into else kept
+        flag = {any_into: F.exists(words, self._inline.holds)} if any_into else {}
+        return docs.withColumns({into: F.filter(words, self._inline.holds), **flag})
 
     def drop(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
         """Add an array of the words that the table lacks."""
@@ -71,12 +76,6 @@ class WordTable:
             return self._join(docs, words, into, _matched_words(F.isnull))
         return docs.withColumn(into, F.filter(words, lambda word: ~self._inline.holds(word)))
 
-    def holds_any(self, docs: DataFrame, words: Column | str, into: str) -> DataFrame:
-        """Add whether the table holds at least one of the words."""
-        if self._inline is None:
-            return self._join(docs, words, into, F.exists("_matches.value", F.isnotnull))
-        return docs.withColumn(into, F.exists(words, self._inline.holds))
-
     @cached_property
     def _inline(self) -> _InlineTable | None:
         """The table as a constant, or None if it is too large. The limits also bound this probe."""

@@ -190,7 +190,8 @@ def approx_frequent_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Find the words that make up a thousandth of all tokens, as candidates for the stop list."""
     tokens = _tweets(spark, source).select(F.explode(tokenize("tweet")).alias("term"))
     frequent = sketches.frequent_terms(tokens, FREQUENT_SHARE, FREQUENT_TOLERANCE)
-    return Lexicon.read(spark, source).stop_words.holds_any(frequent, F.array("term"), "is_stop_word")
+    stop_words = Lexicon.read(spark, source).stop_list().distinct().toDF("term")
+    return frequent.join(stop_words.withColumn("is_stop_word", F.lit(True)), "term", "left").fillna(False)
 
 
 def _tweets(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,29 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_table(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores each new version of the rows that a loop keeps rewriting.
+
+    Unlike checkpoints, the versions do not pile up: each is removed once the next is written, and
+    the last when the block ends.
+    """
+    folder = new_run_folder(spark, job)
+    files, versions = FileSystem(spark, folder), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        version = next(versions)
+        stored = write_table(rows, f"{folder}/{version}")
+        if version:
+            files.delete(f"{folder}/{version - 1}")
+        return stored
+
+    try:
+        yield store
+    finally:
+        files.delete(folder)
+
+
 class FileSystem:
     """The few file operations that DataFrames lack, on whatever storage holds ``root``."""
 

@@ -6,7 +6,6 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import product
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,8 +74,8 @@ class Inputs:
     Attributes:
         folder: holds ``<table>.parquet``, in the declared schema, for each table not in ``exports``.
         exports: paths of headed CSV or Parquet exports by table name. A training and a test file
-            are given as ``<table>.train`` and ``<table>.test``. The path ``builtin:english``
-            selects Spark's own stop words.
+            are given as ``<table>.train`` and ``<table>.test``. Stop words and the dictionary may
+            also be ``.txt`` files with a word per line, and ``builtin:english`` gives Spark's stop words.
         multiline: whether quoted CSV fields may hold line breaks. Such files cannot be split
             between tasks, so turn this off for large exports that have one record per line.
     """
@@ -135,10 +134,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def builtin_stop_words(spark: SparkSession, language: str) -> DataFrame:
-    """Spark's own stop words for a language, as both the basic and the extended list."""
-    words = StopWordsRemover.loadDefaultStopWords(language)
-    return spark.createDataFrame(product(set(words), ("basic", "extended")), WORD_LISTS["stop_words"])
+def read_plain_words(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct words of a file with one per line, or of ``builtin:<language>``."""
+    if path.startswith(BUILTIN):
+        builtin = StopWordsRemover.loadDefaultStopWords(path.removeprefix(BUILTIN))
+        lines = spark.range(1).select(F.explode(F.lit(builtin)).alias("value"))
+    else:
+        lines = spark.read.text(path)
+    return lines.select(F.trim("value").alias("word")).where(F.col("word") != "").distinct()
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -165,15 +168,7 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame | None:
     def read(name: str) -> DataFrame:
-        path = inputs.exports[name]
-        if table == "stop_words" and path.startswith(BUILTIN):
-            rows = builtin_stop_words(spark, path.removeprefix(BUILTIN))
-        elif not is_csv(spark, path):
-            rows = spark.read.parquet(path)
-        elif table == "tweet_files":
-            rows = read_whole_files(spark, path)
-        else:
-            rows = read_csv(spark, path, inputs.multiline)
+        rows = _read_by_format(spark, inputs.exports[name], table, inputs.multiline)
         reporting.columns(name, rows)
         return rows.toDF(*(column.lower() for column in rows.columns))
 
@@ -189,6 +184,16 @@ def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame |
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _read_by_format(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
+    if table == "stop_words" and (path.endswith(".txt") or path.startswith(BUILTIN)):
+        return read_plain_words(spark, path).withColumn("list_name", F.explode(F.lit(["basic", "extended"])))
+    if table == "dictionary_words" and path.endswith(".txt"):
+        return read_plain_words(spark, path)
+    if not is_csv(spark, path):
+        return spark.read.parquet(path)
+    return read_whole_files(spark, path) if table == "tweet_files" else read_csv(spark, path, multiline)
+
+
 def _conform(export: DataFrame, table: str) -> DataFrame:
     """Cast an export to the declared schema, and see that every row has an id."""
     schema = StructType.fromDDL(SCHEMAS[table])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import math
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,7 +17,10 @@ from corpusml.sources.storage import new_run_folder
 from corpusml.sources.tables import Source, spread
 from corpusml.streaming.sinks import BatchTable, MergedTable
 
+# More batches lose less work to a stop, but each scans the input: Parquet statistics of timestamps
+# without a zone are not used to skip rows. A long backlog therefore gets longer batches.
 DAYS_PER_BATCH = 10
+MAX_BATCHES = 4
 
 CURRENT_TWEETS = (
     "label int, tweet_id bigint, collected_at timestamp_ntz, likes bigint, tweet string, "
@@ -26,23 +30,22 @@ RECEIPTS = "day date, n_rows bigint, checksum decimal(38,0)"
 
 
 def tweet_tone_upsert(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    days_per_batch: int = DAYS_PER_BATCH,
+    spark: SparkSession, source: Source, output: str | None = None, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
     """Keep a table of each tweet's latest likes and tone, merging in the days not yet merged.
 
     A day's receipt, with a checksum of its rows, is stored after they are merged. Only days without
     a matching receipt are scored, so a run resumes after a stop and notices rows added to an old
-    day. Merging a day again is harmless, because an older row never replaces a newer one.
+    day. Merging a day again is harmless, because an older row never replaces a newer one. The
+    input may hold the whole history or only the latest delivery.
     """
     output = output or new_run_folder(spark, "current-tweets")
     table = MergedTable(spark, f"{output}/tweets", CURRENT_TWEETS, latest_versions)
     receipts = BatchTable(spark, f"{output}/receipts", RECEIPTS)
     tweets, lexicon = read_corpora(spark, source), Lexicon.read(spark, source)
 
-    for days in batched(_pending_days(tweets, receipts.read()), days_per_batch):
+    pending = _pending_days(tweets, receipts.read())
+    for days in batched(pending, max(days_per_batch, math.ceil(len(pending) / MAX_BATCHES))):
         batch = tweets.where(_collected_on([receipt["day"] for receipt in days]))
         table.commit(score_tweets(spread(batch), lexicon), table.next_batch())
         receipts.commit(small_table(spark, days, RECEIPTS), receipts.next_batch())
@@ -68,14 +71,8 @@ def _pending_days(tweets: DataFrame, receipts: DataFrame) -> list[Row]:
 
 
 def _collected_on(days: list[date | None]) -> Column:
-    """Whether a row belongs to one of the days. The time range lets the scan skip other files."""
-    collected, dated = F.col("collected_at"), [day for day in days if day is not None]
-    condition = collected.isNull() & F.lit(None in days)
-    if dated:
-        start, end = min(dated), max(dated) + timedelta(days=1)
-        in_range = collected.between(*(F.lit(day).cast("timestamp_ntz") for day in (start, end)))
-        condition |= in_range & F.to_date(collected).isin(dated)
-    return condition
+    day = F.to_date("collected_at")
+    return F.when(day.isNull(), None in days).otherwise(day.isin([known for known in days if known]))
 
 
 JOBS = (tweet_tone_upsert,)

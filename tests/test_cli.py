@@ -124,10 +124,15 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in cli.JOBS)
 
 
-def test_sparks_own_stop_words_can_stand_in(spark, tmp_path):
-    tweets = export(tmp_path / "train.csv", ["text", "target"], [("The harbour is ours", "1")])
-    inputs = Inputs(exports={"labelled_tweets.train": tweets, "stop_words": "builtin:english"})
-    assert labelled_tweets.remove_stop_words(spark, inputs).first().kept == ["harbour"]
+def test_builtin_stop_words_and_a_plain_dictionary(spark, tmp_path):
+    (tmp_path / "words.txt").write_text("harbour\n\nours \nharbour\n")
+    exports = {
+        "labelled_tweets.train": export(tmp_path / "a.csv", ["text", "target"], [("Our xqz harbour", "1")]),
+        "stop_words": "builtin:english",
+        "dictionary_words": f"{tmp_path}/words.txt",
+    }
+    cleaned = labelled_tweets.clean_social_text(spark, Inputs(exports=exports)).first()
+    assert (cleaned.known_words, cleaned.unknown_words) == ("harbour", "xqz")
 
 
 def test_a_stream_follows_a_folder_of_csv_files(spark, run, small_data, tmp_path):

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from corpusml.sources.storage import CHECKPOINT_SETTING, shared_folder
+from corpusml.sources.storage import CHECKPOINT_SETTING, FileSystem, shared_folder, working_table
 from corpusml.sources.tables import spread
 
 
@@ -31,3 +31,15 @@ def test_only_scans_that_leave_cores_idle_are_shuffled(spark):
     assert spread(wide) is wide
     for lopsided in (wide.coalesce(1), wide.where(f"id < {10_000 // cores}")):
         assert spread(lopsided).select(F.spark_partition_id()).distinct().count() == cores
+
+
+def test_a_working_table_keeps_only_its_latest_version(spark):
+    def exists(rows):
+        return [FileSystem(spark, file).exists(file) for file in rows.inputFiles()]
+
+    with working_table(spark, "test") as store:
+        first = store(spark.range(3, numPartitions=1))
+        second = store(first.select((F.col("id") * 2).alias("id")))
+        assert (exists(first), exists(second)) == ([False], [True])
+        assert sorted(row.id for row in second.collect()) == [0, 2, 4]
+    assert exists(second) == [False]
