@@ -14,7 +14,7 @@ a consonant, ``K`` ends a word that is kept as it is, and ``X`` ends one that aw
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,20 +66,19 @@ _HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
 _MEASURE_1_UP = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
 _MEASURE_2_UP = _MEASURE_1_UP * 2
 _SHORT_SYLLABLE = f"[^aeiouywxY ]{_VOWEL}{_CONSONANT}++ "
+_DOUBLED_CONSONANT = r"([^aeiouylsz ])(?=\1)|Y(?=y)"
 
 
 def stem_text(text: Column | str) -> Column:
     """Lower-case a word, or words with spaces between them, and reduce each to its stem."""
     padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
     words = F.reverse(F.regexp_replace(padded, "([ aeiouy])y", "$1Y"))
-    words = _replace_suffix(words, [""], "K", "[^ ]{1,2} ")
+    words = _mark(words, "K", "[^ ]{1,2} ")
 
     words = _drop_inflections(words)
     words = _reduce_suffixes(words, DOUBLE_SUFFIXES)
     words = _reduce_suffixes(words, DERIVATIONAL_SUFFIXES)
-    words = F.regexp_replace(words, f" (?:{_longest_of(FINAL_SUFFIXES)}|noi(?=[st]))(?={_MEASURE_2_UP})", " ")
-    words = _replace_suffix(words, ["e"], "", f"(?!{_SHORT_SYLLABLE}){_MEASURE_1_UP}")
-    words = _replace_suffix(words, ["l"], "", f"(?=l){_MEASURE_2_UP}")
+    words = _drop_endings(words)
 
     unmarked = F.replace(F.replace(words, F.lit("Y"), F.lit("y")), F.lit("K"), F.lit(""))
     return F.trim(F.reverse(unmarked))
@@ -87,25 +86,39 @@ def stem_text(text: Column | str) -> Column:
 
 def _drop_inflections(words: Column) -> Column:
     """Step 1: plurals, past tenses and participles, the repair of what those leave, and a final y."""
-    words = F.regexp_replace(words, " s(?:e(?=ss|i)|(?!s))", " ")
-    words = _replace_suffix(words, ["eed"], "ee", _MEASURE_1_UP)
-    words = F.regexp_replace(words, f" (?:de(?!e)|gni)(?={_HAS_VOWEL})", " X")
-    words = _replace_suffix(words, ["X"], "e", f"{_longest_of(['at', 'bl', 'iz'])}|{_SHORT_SYLLABLE}")
-    words = F.regexp_replace(words, r" X(?:([^aeiouylsz ])(?=\1)|Y(?=y))?", " ")
-    return _replace_suffix(words, ["y", "Y"], "i", _HAS_VOWEL)
-
-
-def _replace_suffix(words: Column, suffixes: Collection[str], replacement: str, stem: str) -> Column:
-    return F.regexp_replace(words, f" {_longest_of(suffixes)}(?={stem})", f" {replacement[::-1]}")
+    words = _rewrite(words, _suffix("es", stem=_suffix("ss", "i")), _suffix("s", stem="(?!s)"))
+    words = _rewrite(words, _suffix("eed", stem=_MEASURE_1_UP), to="ee")
+    words = _rewrite(words, _suffix("ed", stem=f"(?!e){_HAS_VOWEL}"), _suffix("ing", stem=_HAS_VOWEL), to="X")
+    words = _rewrite(words, _suffix("X", stem=f"{_suffix('at', 'bl', 'iz')}|{_SHORT_SYLLABLE}"), to="e")
+    words = _rewrite(words, f"X(?:{_DOUBLED_CONSONANT})?")
+    return _rewrite(words, _suffix("y", "Y", stem=_HAS_VOWEL), to="i")
 
 
 def _reduce_suffixes(words: Column, reductions: Mapping[str, str]) -> Column:
-    words = _replace_suffix(words, [""], "X", _longest_of(reductions) + _MEASURE_1_UP)
-    for suffix, reduced in sorted(reductions.items(), key=lambda rule: -len(rule[0])):
-        words = F.replace(words, F.lit(f" X{suffix[::-1]}"), F.lit(f" {reduced[::-1]}"))
+    """Steps 2 and 3. One pattern marks the words to change, and plain replacements do the rest."""
+    words = _mark(words, "X", _suffix(*reductions, stem=_MEASURE_1_UP))
+    for suffix in sorted(reductions, key=len, reverse=True):
+        words = F.replace(words, F.lit(f" X{suffix[::-1]}"), F.lit(f" {reductions[suffix][::-1]}"))
     return words
 
 
-def _longest_of(suffixes: Collection[str]) -> str:
-    """A pattern for the longest suffix that a word has. If its stem is too short, no other is tried."""
-    return f"(?>{'|'.join(suffix[::-1] for suffix in sorted(suffixes, key=len, reverse=True))})"
+def _drop_endings(words: Column) -> Column:
+    """Steps 4 and 5: the last suffix of a long stem, a final e, and half of a final ll."""
+    ion = _suffix("ion", stem=f"(?=[st]){_MEASURE_2_UP}")
+    words = _rewrite(words, _suffix(*FINAL_SUFFIXES, stem=_MEASURE_2_UP), ion)
+    words = _rewrite(words, _suffix("e", stem=f"(?!{_SHORT_SYLLABLE}){_MEASURE_1_UP}"))
+    return _rewrite(words, _suffix("l", stem=f"(?=l){_MEASURE_2_UP}"))
+
+
+def _suffix(*suffixes: str, stem: str = "") -> str:
+    """A pattern for a word's longest suffix of these. If its stem does not match, no other is tried."""
+    longest_first = sorted(suffixes, key=len, reverse=True)
+    return f"(?>{'|'.join(suffix[::-1] for suffix in longest_first)})(?={stem})"
+
+
+def _rewrite(words: Column, *suffixes: str, to: str = "") -> Column:
+    return F.regexp_replace(words, f" (?:{'|'.join(suffixes)})", f" {to[::-1]}")
+
+
+def _mark(words: Column, marker: str, pattern: str) -> Column:
+    return _rewrite(words, f"(?={pattern})", to=marker)

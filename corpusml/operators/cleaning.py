@@ -35,8 +35,8 @@ def with_social_words(docs: DataFrame, text: Column | str, lexicon: Lexicon) ->
     """Strip links, symbols and digits, drop stop words and sort the rest by the dictionary.
 
     Adds the ``stripped`` text and three lower-case texts: ``all_words``, ``known_words`` and
-    ``unknown_words``. Texts are cut at every single space and the empty pieces are kept, because
-    the gaps that links and symbols leave behind tell classes apart too.
+    ``unknown_words``. Texts are cut at every single space and the empty pieces are kept, so that
+    the gaps that links and symbols leave behind become features too.
     """
     docs = docs.withColumn("stripped", T.strip_digits(T.strip_symbols(T.strip_links(text))))
     docs = lexicon.stop_words.drop(docs, F.split(F.lower("stripped"), " "), "all_words")

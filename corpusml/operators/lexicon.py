@@ -22,7 +22,7 @@ class Lexicon:
     """Stop words, dictionary, word classes and opinion words. Each is read when first needed.
 
     Args:
-        word_list: gives a table by name, in its schema of ``corpusml.sources.tables.WORD_LISTS``.
+        word_list: gives a table by name, in its schema of ``corpusml.sources.schemas.WORD_LISTS``.
         max_inline_words: the size from which a list is joined rather than carried in the plan.
     """
 

@@ -14,7 +14,7 @@ from corpusml.operators.classifiers import decision_tree, run_together, score_al
 from corpusml.operators.evaluation import area_under_roc
 from corpusml.operators.frames import small_table, stack
 from corpusml.operators.holdout import arrange_for_fitting
-from corpusml.sources.storage import cached, materialize, new_run_folder
+from corpusml.sources.storage import cached, materialize, scratch_folder
 
 NODE_SCHEMA = (
     "node_id int, feature string, threshold double, n_rows bigint, n_positive bigint, prediction int"
@@ -31,9 +31,9 @@ def tree_nodes(
     if tree is None:
         return small_table(spark, [], NODE_SCHEMA)
     # PySpark exposes a tree's nodes only through the table that it saves.
-    path = new_run_folder(spark, "tree")
-    tree.save(path)
-    nodes = {node["id"]: node for node in spark.read.parquet(f"{path}/data").collect()}
+    with scratch_folder(spark, "tree") as folder:
+        tree.save(f"{folder}/model")
+        nodes = {node["id"]: node for node in spark.read.parquet(f"{folder}/model/data").collect()}
 
     def describe(node: Row, number: int) -> Iterator[tuple]:
         n_rows, n_positive = round(sum(node["impurityStats"])), round(sum(node["impurityStats"][1:]))

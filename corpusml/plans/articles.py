@@ -17,7 +17,7 @@ from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.sentiment import TONES, opinion_contributions, tone_counts, with_sentiment
 from corpusml.operators.topics import WeightedCorpus
 from corpusml.operators.vocabulary import Vocabulary, heaviest_terms, index_terms, term_statistics
-from corpusml.sources.tables import Source, read_texts
+from corpusml.sources.tables import Source, read_spread
 
 N_TOPICS = 2
 COMPARED_TOPIC_COUNTS = (2, 6)
@@ -51,7 +51,7 @@ def article_sentiment(spark: SparkSession, source: Source) -> DataFrame:
 def source_tone(spark: SparkSession, source: Source) -> DataFrame:
     """Compare outlets by the tone of their articles, counting those that cannot be scored too."""
     lexicon = Lexicon.read(spark, source)
-    articles = mark_content(read_texts(spark, source, "articles"), article_text(), lexicon)
+    articles = mark_content(read_spread(spark, source, "articles"), article_text(), lexicon)
     scored = with_sentiment(articles, F.when(F.col("has_content"), F.col("tokens")), lexicon.opinions)
     return scored.groupBy("source_name").agg(
         F.count("*").alias("n_articles"),
@@ -64,7 +64,7 @@ def source_tone(spark: SparkSession, source: Source) -> DataFrame:
 def sentiment_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Show what each opinion word adds to article sentiment, and how often it is turned or scaled."""
     lexicon = Lexicon.read(spark, source)
-    articles = content_documents(read_texts(spark, source, "articles"), article_text(), lexicon)
+    articles = content_documents(read_spread(spark, source, "articles"), article_text(), lexicon)
     return opinion_contributions(articles, "tokens", lexicon.opinions)
 
 
@@ -124,13 +124,13 @@ def topic_coherence(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, source: Source) -> DataFrame:
-    articles = read_texts(spark, source, "articles")
+    articles = read_spread(spark, source, "articles")
     cleaned = content_documents(articles, article_text(), Lexicon.read(spark, source))
     return cleaned.select("article_id", "words")
 
 
 def _scored(spark: SparkSession, source: Source) -> DataFrame:
-    return score_articles(read_texts(spark, source, "articles"), Lexicon.read(spark, source))
+    return score_articles(read_spread(spark, source, "articles"), Lexicon.read(spark, source))
 
 
 def _weighted(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,8 +11,9 @@ from corpusml.operators import deliveries
 from corpusml.operators.frames import stack
 from corpusml.operators.lexicon import derive_word_list
 from corpusml.operators.profiling import text_profile, value_shares
+from corpusml.sources.schemas import SPLIT_TABLES
 from corpusml.sources.storage import new_run_folder, write_table
-from corpusml.sources.tables import SPLIT_TABLES, Source, read_table, read_texts
+from corpusml.sources.tables import Source, read_spread, read_table
 
 TEXT_COLUMNS = {
     "articles": ("title", "description", "content"),
@@ -30,7 +31,7 @@ def csv_load_validated(spark: SparkSession, source: Source, output: str | None =
     their status, file and raw text, to ``<output>/verdict=quarantined``. Both are returned.
     """
     is_sound = F.col("status") == deliveries.OK
-    records = deliveries.validated_records(read_texts(spark, source, "tweet_files")).withColumns(
+    records = deliveries.validated_records(read_spread(spark, source, "tweet_files")).withColumns(
         {
             "record": F.when(~is_sound, F.col("record")),
             "verdict": F.when(is_sound, "accepted").otherwise("quarantined"),
@@ -43,7 +44,7 @@ def csv_load_validated(spark: SparkSession, source: Source, output: str | None =
 
 def csv_scan_by_line(spark: SparkSession, source: Source) -> DataFrame:
     """Read delivered CSV files leniently, one record per physical line, keeping malformed lines."""
-    return deliveries.records_by_line(read_texts(spark, source, "tweet_files")).select(
+    return deliveries.records_by_line(read_spread(spark, source, "tweet_files")).select(
         "file_id", "record_number", *deliveries.FIELDS, "is_malformed", F.col("record").alias("line")
     )
 
@@ -74,12 +75,12 @@ def class_distribution(spark: SparkSession, source: Source) -> DataFrame:
 def strip_markup(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the HTML tags from raw pages and collapse their white space."""
     plain = collapse_whitespace(strip_tags("html"))
-    return read_texts(spark, source, "pages").select("page_id", plain.alias("plain"))
+    return read_spread(spark, source, "pages").select("page_id", plain.alias("plain"))
 
 
 def corpus_word_list(spark: SparkSession, source: Source) -> DataFrame:
     """Derive a dictionary per language from a corpus, for use where none is supplied."""
-    return derive_word_list(read_texts(spark, source, "documents"), tokenize("text"), "lang")
+    return derive_word_list(read_spread(spark, source, "documents"), tokenize("text"), "lang")
 
 
 JOBS = (

@@ -23,7 +23,7 @@ from corpusml.operators.lexicon import MIN_CONTENT_WORD_LENGTH, Lexicon
 from corpusml.operators.tagging import is_content_tag
 from corpusml.operators.text_models import CompactTrees, EmbeddingNetwork, compact_feature_table
 from corpusml.sources.storage import materialize, new_run_folder, write_table
-from corpusml.sources.tables import Source, read_table, read_texts
+from corpusml.sources.tables import Source, read_spread, read_table
 
 TABLE = "labelled_tweets"
 
@@ -39,7 +39,7 @@ AUC_DECIMALS = 3
 
 def remove_stop_words(spark: SparkSession, source: Source) -> DataFrame:
     """List each tweet's tokens without stop words, and without short words too, in order."""
-    tweets = read_texts(spark, source, TABLE).withColumn("tokens", tokenize("text"))
+    tweets = read_spread(spark, source, TABLE).withColumn("tokens", tokenize("text"))
     return (
         Lexicon.read(spark, source)
         .stop_words.drop(tweets, "tokens", "kept")
@@ -54,7 +54,7 @@ def remove_stop_words(spark: SparkSession, source: Source) -> DataFrame:
 
 def pos_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Tag every token by word class, and mark the nouns, adjectives and verbs."""
-    tweets = read_texts(spark, source, TABLE).select("post_id", tokenize("text").alias("token"))
+    tweets = read_spread(spark, source, TABLE).select("post_id", tokenize("text").alias("token"))
     tagged = Lexicon.read(spark, source).tagger.tag_documents(tweets, "token")
     words = F.arrays_zip("token", F.col("tags").alias("tag"), F.col("tag_sources").alias("tag_source"))
     return (
@@ -66,7 +66,7 @@ def pos_tags(spark: SparkSession, source: Source) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     """Map every distinct token to its stem."""
-    tokens = read_texts(spark, source, TABLE).select(F.explode(tokenize("text")).alias("word"))
+    tokens = read_spread(spark, source, TABLE).select(F.explode(tokenize("text")).alias("word"))
     counts = tokens.groupBy("word").agg(F.count("*").alias("n"))
     return counts.select("word", stem_text("word").alias("stem"), "n")
 
@@ -193,7 +193,7 @@ def tweet_mlp_scores(spark: SparkSession, source: Source, output: str | None = N
 
 
 def _tweets(spark: SparkSession, source: Source) -> DataFrame:
-    tweets = read_texts(spark, source, TABLE)
+    tweets = read_spread(spark, source, TABLE)
     reporting.value_counts("training targets", _subset(tweets, "train"), "target")
     return tweets.where(F.col("text").isNotNull())
 

@@ -23,7 +23,7 @@ from corpusml.operators.readings import (
 )
 from corpusml.operators.sketches import equal_depth_bins
 from corpusml.sources.storage import cached
-from corpusml.sources.tables import Source, read_table
+from corpusml.sources.tables import Source, read_spread, read_table, spread
 
 TABLE = "signals"
 VIEW = "signal_readings"
@@ -83,13 +83,13 @@ def signal_models(spark: SparkSession, source: Source) -> DataFrame:
     reporting.preview("readings per class", spark.sql(CLASS_COUNTS), reporting.MAX_LISTED_GROUPS)
     reporting.value_counts("readings by status", readings.select(reading_status().alias("status")), "status")
 
-    holdout = split_readings(readings)
+    holdout = split_readings(spread(readings))
     return classifiers.compare(signal_estimators(), holdout, lambda: _score(holdout, holdout.valid()))
 
 
 def signal_holdout_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every usable reading with all three classifiers, so their errors can be inspected."""
-    holdout = split_readings(read_table(spark, source, TABLE))
+    holdout = split_readings(read_spread(spark, source, TABLE))
     return _score(holdout, holdout.rows).select(
         "model", "reading_id", F.col("label").alias("class"), "part", "probability", "prediction"
     )
@@ -97,7 +97,7 @@ def signal_holdout_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def signal_logistic_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     """Fit logistic regression to all usable readings until it converges, and list its coefficients."""
-    examples = Holdout.train_only(usable_readings(read_table(spark, source, TABLE)), "reading_id")
+    examples = Holdout.train_only(usable_readings(read_spread(spark, source, TABLE)), "reading_id")
     terms = ("intercept", *AXES)
     coefficients = logistic_coefficients(examples.rows, AXES) if examples.can_train else [None] * len(terms)
     report = small_table(spark, zip(terms, coefficients), "term string, coefficient double")
@@ -106,7 +106,7 @@ def signal_logistic_coefficients(spark: SparkSession, source: Source) -> DataFra
 
 def signal_tree_nodes(spark: SparkSession, source: Source) -> DataFrame:
     """Fit one decision tree to all usable readings, and list its rules node by node."""
-    examples = Holdout.train_only(_examples(read_table(spark, source, TABLE)), "reading_id")
+    examples = Holdout.train_only(_examples(read_spread(spark, source, TABLE)), "reading_id")
     with cached(examples.train()) as train:
         tree = classifiers.decision_tree().fit(train) if examples.sizes else None
     return tree_reports.tree_nodes(spark, tree, AXES)
@@ -114,7 +114,7 @@ def signal_tree_nodes(spark: SparkSession, source: Source) -> DataFrame:
 
 def boosting_round_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Show the boosted model's training and validation loss after each added tree."""
-    holdout = split_readings(read_table(spark, source, TABLE))
+    holdout = split_readings(read_spread(spark, source, TABLE))
     losses = [[None] * N_BOOSTED_TREES] * 2
     if holdout.can_validate:
         with cached(holdout.train()) as train:
@@ -127,7 +127,7 @@ def boosting_round_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 def signal_cross_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Choose the decision tree's depth by three-fold cross-validated AUC."""
-    examples = _examples(read_table(spark, source, TABLE))
+    examples = _examples(read_spread(spark, source, TABLE))
     return tree_reports.cross_validate_depth(examples, "reading_id", COMPARED_DEPTHS, N_FOLDS)
 
 

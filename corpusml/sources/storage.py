@@ -57,6 +57,18 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Makes a new folder in shared storage, and removes it when the block ends."""
+    folder = new_run_folder(spark, job)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files.delete(folder)
+
+
 @contextmanager
 def working_table(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that stores each new version of the rows that a loop keeps rewriting.
@@ -64,20 +76,17 @@ def working_table(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame
     Unlike checkpoints, the versions do not pile up: each is removed once the next is written, and
     the last when the block ends.
     """
-    folder = new_run_folder(spark, job)
-    files, versions = FileSystem(spark, folder), count()
+    with scratch_folder(spark, job) as folder:
+        versions = count()
 
-    def store(rows: DataFrame) -> DataFrame:
-        version = next(versions)
-        stored = write_table(rows, f"{folder}/{version}")
-        if version:
-            files.delete(f"{folder}/{version - 1}")
-        return stored
+        def store(rows: DataFrame) -> DataFrame:
+            version = next(versions)
+            stored = write_table(rows, f"{folder}/{version}")
+            if version:
+                FileSystem(spark, folder).delete(f"{folder}/{version - 1}")
+            return stored
 
-    try:
         yield store
-    finally:
-        files.delete(folder)
 
 
 class FileSystem:

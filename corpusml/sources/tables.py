@@ -1,70 +1,17 @@
-"""The input tables: their schemas, where they lie and how they are read."""
+"""Finding and reading the input tables."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from corpusml import reporting
-from corpusml.sources.storage import FileSystem, materialize
-
-# Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
-_TWEETS = (
-    "tweet_id bigint, user_id bigint, created_at timestamp_ntz, tweet string, likes bigint, "
-    "collected_at timestamp_ntz"
-)
-
-# Tables that grow with the data. The first column of each is its id.
-DATA_TABLES = {
-    "articles": (
-        "article_id bigint, source_name string, published_at timestamp_ntz, url string, "
-        "title string, description string, content string"
-    ),
-    "authenticity_texts": "text_id bigint, subset string, text string, target string",
-    "labelled_tweets": (
-        "post_id bigint, subset string, keyword string, place string, text string, target string"
-    ),
-    "tweets_a": _TWEETS,
-    "tweets_b": _TWEETS,
-    "tweet_files": "file_id bigint, file_name string, body string",
-    "signals": "reading_id bigint, sensor_id bigint, x double, y double, z double, class int",
-    "documents": "doc_id bigint, text string, lang string",
-    "pages": "page_id bigint, url string, html string",
-}
-
-WORD_LISTS = {
-    "stop_words": "word string, list_name string",
-    "dictionary_words": "word string",
-    "word_tags": "word string, tag string, n bigint",
-    "suffix_tags": "suffix string, tag string",
-    "sentiment_words": (
-        "word string, polarity decimal(4,3), intensity decimal(4,3), negator boolean"
-    ),
-}
-
-SCHEMAS = {**DATA_TABLES, **WORD_LISTS}
-
-# Tables that may be exported as a training file and a test file.
-SPLIT_TABLES = ("authenticity_texts", "labelled_tweets")
-SUBSETS = ("train", "test")
-
-# Descriptive columns that an export may lack; they are then null.
-OPTIONAL_COLUMNS = frozenset(
-    "source_name published_at url keyword place user_id created_at likes collected_at "
-    "sensor_id lang".split()
-)
-
-BUILTIN = "builtin:"
-
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "enforceSchema": False}
-_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
+from corpusml.sources.exports import conform, read_export
+from corpusml.sources.schemas import DATA_TABLES, SCHEMAS, SPLIT_TABLES, SUBSETS
 
 
 @dataclass(frozen=True)
@@ -107,17 +54,17 @@ def as_inputs(source: Source) -> Inputs:
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table in its declared schema, from the data folder or from its export."""
     inputs = as_inputs(source)
-    export = _read_export(spark, inputs, table)
+    export = _exported(spark, inputs, table)
     if export is not None:
-        return _conform(export, table)
+        return conform(export, table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(inputs.path(table))
     if table in DATA_TABLES:
         reporting.columns(table, rows)
     return rows
 
 
-def read_texts(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A table whose texts are about to be cleaned, spread over all cores."""
+def read_spread(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table that is about to get costly work on each row, spread over all cores."""
     return spread(read_table(spark, source, table))
 
 
@@ -134,41 +81,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def read_plain_words(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct words of a file with one per line, or of ``builtin:<language>``."""
-    if path.startswith(BUILTIN):
-        builtin = StopWordsRemover.loadDefaultStopWords(path.removeprefix(BUILTIN))
-        lines = spark.range(1).select(F.explode(F.lit(builtin)).alias("value"))
-    else:
-        lines = spark.read.text(path)
-    return lines.select(F.trim("value").alias("word")).where(F.col("word") != "").distinct()
-
-
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Headed CSV as strings, null where empty. Records of the wrong length are padded or cut."""
-    return spark.read.csv(path, multiLine=multiline, **CSV_OPTIONS)
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file in a folder, as ``(file_id, file_name, body)``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("body"),
-    )
-
-
-def is_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a path names CSV files, or a folder of them, rather than Parquet."""
-    if _CSV_NAME.search(path):
-        return True
-    visible = (name for name in FileSystem(spark, path).names_in(path) if not name.startswith(("_", ".")))
-    return bool(_CSV_NAME.search(next(visible, "")))
-
-
-def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame | None:
+def _exported(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame | None:
     def read(name: str) -> DataFrame:
-        rows = _read_by_format(spark, inputs.exports[name], table, inputs.multiline)
+        rows = read_export(spark, inputs.exports[name], table, inputs.multiline)
         reporting.columns(name, rows)
         return rows.toDF(*(column.lower() for column in rows.columns))
 
@@ -182,33 +97,3 @@ def _read_export(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame |
     if not parts:
         return None
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _read_by_format(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
-    if table == "stop_words" and (path.endswith(".txt") or path.startswith(BUILTIN)):
-        return read_plain_words(spark, path).withColumn("list_name", F.explode(F.lit(["basic", "extended"])))
-    if table == "dictionary_words" and path.endswith(".txt"):
-        return read_plain_words(spark, path)
-    if not is_csv(spark, path):
-        return spark.read.parquet(path)
-    return read_whole_files(spark, path) if table == "tweet_files" else read_csv(spark, path, multiline)
-
-
-def _conform(export: DataFrame, table: str) -> DataFrame:
-    """Cast an export to the declared schema, and see that every row has an id."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    ids = schema.names[:1] if table in DATA_TABLES else []
-    absent = [name for name in schema.names if name not in export.columns]
-    if needed := [name for name in absent if name not in OPTIONAL_COLUMNS and name not in ids]:
-        raise ValueError(f"The export of {table} lacks the columns: {', '.join(needed)}")
-
-    def column(name: str) -> Column:
-        if name in absent:
-            return F.monotonically_increasing_id() if name in ids else F.lit(None)
-        if name in ids:
-            return F.coalesce(F.col(name).try_cast("bigint"), F.xxhash64("*"))
-        return F.col(name)
-
-    rows = export.select(*(column(name).try_cast(schema[name].dataType).alias(name) for name in schema.names))
-    # Generated row numbers are stored once, so that they cannot change when a task is retried.
-    return materialize(rows) if set(ids) & set(absent) else rows

@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusml.sources.exports import CSV_OPTIONS, is_csv
+from corpusml.sources.schemas import SCHEMAS
 from corpusml.sources.storage import FileSystem
-from corpusml.sources.tables import CSV_OPTIONS, SCHEMAS, Source, as_inputs, is_csv, spread
+from corpusml.sources.tables import Source, as_inputs, spread
 from corpusml.streaming.sinks import BatchTable
 
 # Bounds the work that a stop can undo, while giving every core several tasks per batch.

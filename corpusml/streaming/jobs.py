@@ -25,7 +25,7 @@ from corpusml.plans.authenticity import score_test_statements, training_statemen
 from corpusml.plans.corpora import CORPORA, score_tweets
 from corpusml.plans.signals import N_BOOSTED_TREES, split_readings
 from corpusml.sources.storage import FileSystem, cached, new_run_folder
-from corpusml.sources.tables import Source, read_table, read_texts
+from corpusml.sources.tables import Source, read_spread
 from corpusml.streaming.feeds import feed_into, read_feed
 from corpusml.streaming.sinks import BatchTable, MergedTable, write_once
 
@@ -99,7 +99,7 @@ def stream_authenticity_scores(
     lexicon = Lexicon.read(spark, source)
 
     def fit_and_save(path: str) -> None:
-        train = training_statements(read_texts(spark, source, "authenticity_texts"), lexicon)
+        train = training_statements(read_spread(spark, source, "authenticity_texts"), lexicon)
         TermBayes.fit(train, "words").save(path)
 
     model = TermBayes.load(spark, write_once(spark, output, "model", fit_and_save))
@@ -119,7 +119,7 @@ def stream_signal_monitor(
     output = output or new_run_folder(spark, "signal-monitor")
 
     def fit_and_save(path: str) -> None:
-        holdout = split_readings(read_table(spark, source, "signals"))
+        holdout = split_readings(read_spread(spark, source, "signals"))
         if holdout.can_train:
             with cached(holdout.train()) as train:
                 classifiers.gradient_boosting(N_BOOSTED_TREES).fit(train).save(f"{path}/trees")

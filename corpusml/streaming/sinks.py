@@ -35,8 +35,8 @@ class BatchTable:
     """An append-only table with one folder ``batch=<n>`` per batch; any Parquet reader can use it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
         self.path = path
+        self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._files = FileSystem(spark, path)
 
@@ -54,12 +54,12 @@ class BatchTable:
         return sorted(int(number) for prefix, _, number in names if prefix == kind)
 
     def _write(self, rows: DataFrame, name: str) -> str:
-        return write_once(self.spark, self.path, name, rows.to(self._schema).write.parquet)
+        return write_once(self._spark, self.path, name, rows.to(self._schema).write.parquet)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return small_table(self.spark, [], self._schema.toDDL())
-        return self.spark.read.schema(self._schema).parquet(*folders)
+            return small_table(self._spark, [], self._schema.toDDL())
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class MergedTable(BatchTable):

@@ -8,7 +8,7 @@ import pytest
 from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.word_table import MAX_INLINE_WORDS
 from corpusml.session import build_session
-from corpusml.sources.tables import DATA_TABLES, SCHEMAS, WORD_LISTS
+from corpusml.sources.schemas import DATA_TABLES, SCHEMAS, WORD_LISTS
 from tests import samples
 
 pytest.register_assert_rewrite("tests.comparison")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusml.operators.frames import small_table
-from corpusml.sources.tables import SCHEMAS
+from corpusml.sources.schemas import SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
 

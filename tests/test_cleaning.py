@@ -7,7 +7,7 @@ from corpusml.operators.cleaning import content_documents, with_social_words, wi
 from corpusml.operators.sentiment import with_sentiment
 from corpusml.operators.tagging import Tagger
 from corpusml.plans import corpora
-from corpusml.sources.tables import SCHEMAS
+from corpusml.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.samples import read_rows, table

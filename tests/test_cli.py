@@ -9,7 +9,8 @@ import pytest
 
 from corpusml import cli, reporting
 from corpusml.plans import articles, corpora, labelled_tweets
-from corpusml.sources.tables import SCHEMAS, Inputs, read_table
+from corpusml.sources.schemas import SCHEMAS
+from corpusml.sources.tables import Inputs, read_table
 from tests.comparison import assert_rows
 from tests.samples import read_rows, write_tables
 

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 
 from corpusml.operators.deliveries import FIELDS, validated_records
 from corpusml.plans import intake
-from corpusml.sources.tables import SCHEMAS, Inputs
+from corpusml.sources.schemas import SCHEMAS
+from corpusml.sources.tables import Inputs
 from tests.comparison import assert_rows
 from tests.samples import ODD_FILES, read_rows, table
 
