@@ -15,6 +15,7 @@ from corpusml.functions.validation import is_binary_target
 
 FIELDS = ("post_id", "keyword", "place", "text", "target")
 OK = "ok"
+LARGE_FILE_BYTES = 2**20
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -58,13 +59,19 @@ def records_by_line(files: DataFrame) -> DataFrame:
 
 
 def _under_header(files: DataFrame, records: Column) -> DataFrame:
-    """One row per record after the first, numbered from 1, with its file's header."""
-    with_header = files.select("file_id", "file_name", records.alias("records")).withColumn(
-        "header", csv_text.split_fields(F.get("records", 0))
-    )
-    numbered = each_with_position("records").alias("record_number", "record")
-    return (
-        with_header.select("file_id", "file_name", "header", numbered)
-        .where(F.col("record_number") > 0)
-        .withColumn("fields", csv_text.split_fields("record"))
-    )
+    """One row per record after the first, numbered from 1, with its fields and its file's header.
+
+    Only one task can find where a file's records end. Those of a large file are then dealt out, so
+    that many tasks parse, check and write them.
+    """
+
+    def cut(some_files: DataFrame) -> DataFrame:
+        with_header = some_files.select("file_id", "file_name", records.alias("records")).withColumn(
+            "header", csv_text.split_fields(F.get("records", 0))
+        )
+        numbered = each_with_position("records").alias("record_number", "record")
+        return with_header.select("file_id", "file_name", "header", numbered).where("record_number > 0")
+
+    is_large = F.octet_length("body") > LARGE_FILE_BYTES
+    dealt_out = cut(files.where(is_large)).repartition("file_id", "record_number")
+    return cut(files.where(~is_large)).union(dealt_out).withColumn("fields", csv_text.split_fields("record"))

@@ -30,6 +30,7 @@ def area_under_roc(scored: DataFrame, score: str, label: str, by: Sequence[str]
     """
     counts = in_ranges(_class_counts(scored, label, *by, score), [*by, score])
     ranges = _merge_in_order(counts, score, [*by, RANGE])
+    # A group now has at most one row per range, however many scores it had.
     return _share_of_wins(_merge_in_order(ranges, RANGE, by), by)
 
 

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from corpusml.operators.deliveries import FIELDS, validated_records
+from corpusml.operators.deliveries import FIELDS, LARGE_FILE_BYTES, validated_records
 from corpusml.plans import intake
 from corpusml.sources.schemas import SCHEMAS
 from corpusml.sources.tables import Inputs
@@ -68,6 +69,15 @@ def test_broken_quoting_does_not_cost_the_other_records(spark):
     assert_rows(records.select("post_id", "text"), expected)
 
 
+def test_the_records_of_a_large_file_are_shared_among_tasks(spark, many_partitions):
+    n_records = LARGE_FILE_BYTES // 100
+    body = "post_id,text\n" + "".join(f'{i},"two\nlines{"!" * 100}"\n' for i in range(n_records))
+    records = validated_records(table(spark, SCHEMAS["tweet_files"], (1, "a.csv", body)))
+    rows = records.select("post_id", "status", F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:2] for row in rows], [(str(i), "ok") for i in range(n_records)])
+    assert max(Counter(row.task for row in rows).values()) < n_records / 4
+
+
 def test_header_listing(spark, odd_data):
     headers = [header for *_, body in read_rows(odd_data, "tweet_files") for header in parse(body)[:1]]
     counts = Counter(column for header in headers for column in enumerate(header))
