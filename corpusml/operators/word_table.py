@@ -114,7 +114,8 @@ class _InlineTable:
     """A hash table made of two constant arrays, because Spark searches a map entry by entry.
 
     Each bucket holds its few words as one comma-separated string for ``find_in_set``. A small table
-    can afford to leave most buckets empty, which ends most lookups early.
+    can afford to leave most buckets empty, which ends most lookups early. If a word has a comma of
+    its own, all words are compared in hexadecimal.
     """
 
     def __init__(self, words: Sequence[str], hashes: Sequence[int], values: Sequence, value_type: str):

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITIONS_PER_CORE = 4
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +27,16 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    Unless it is configured, the number of shuffle partitions grows with the cluster. Adaptive
+    execution merges them again where a shuffle turns out small.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        for_cluster = PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS, max(for_cluster, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    return spark

@@ -13,6 +13,7 @@ from corpusml.operators import hashing
 from corpusml.operators.cleaning import content_documents
 from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.naive_bayes import TermBayes
+from corpusml.operators.text_models import compact_feature_table
 from corpusml.operators.vocabulary import TermWeights, Vocabulary
 from corpusml.plans import authenticity, labelled_tweets
 from corpusml.sources.storage import materialize
@@ -102,6 +103,14 @@ def test_compact_features_and_their_categories(spark, odd_data):
     assert_rows(labelled_tweets.index_vector_slots(spark, odd_data), slots)
 
 
+def test_a_bucket_with_over_twenty_distinct_weights_stays_numeric(spark):
+    docs = table(spark, "id bigint, text string", *((n, "a " * n + "b " * min(n, 19)) for n in range(21)))
+    longest = compact_feature_table(docs, "id", "text").where("id = 20 AND tf > 0")
+    idf = math.log(22 / 21)
+    expected = [(20, False, 20 * idf), (19, True, 19.0)]
+    assert_rows(longest.select("tf", "categorical", "value"), expected)
+
+
 @pytest.mark.parametrize("job", [labelled_tweets.compact_tweet_features, labelled_tweets.index_vector_slots])
 def test_compact_features_of_no_tweets(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

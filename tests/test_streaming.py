@@ -1,6 +1,8 @@
 """Incremental jobs give the batch result however their rows arrive and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -108,6 +110,27 @@ def test_a_backlog_is_taken_in_several_batches_into_a_plain_table(spark, tmp_pat
     assert sorted(row.page_id for row in stored) == sorted(row.batch for row in stored) == [0, 1, 2]
 
 
+def test_a_followed_feed_takes_files_that_arrive_later(spark, tmp_path):
+    deliver(tmp_path, "pages", 0, [(0, None, None)])
+    write_rows(tmp_path / "finished.parquet", "pages", [(1, None, None)])
+    pages = BatchTable(spark, f"{tmp_path}/output", "page_id bigint")
+    feed = read_feed(spark, str(tmp_path), "pages")
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(feed_into, pages, feed, lambda rows: rows, follow=True)
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "finished.parquet").rename(tmp_path / "pages.parquet" / "part-1.parquet")
+            deadline = time.monotonic() + 60
+            while pages.next_batch() < 2 and time.monotonic() < deadline:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(following.result(), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("always_rewrite_bytes", [2**20, 0], ids=["small", "large"])
 def test_merged_table_counts_each_batch_once(spark, tmp_path, always_rewrite_bytes):
     def add_up(rows):
