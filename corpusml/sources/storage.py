@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +99,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, with the scheme that the cluster takes by default."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
@@ -115,6 +119,11 @@ class FileSystem:
         if self.exists(target) or not self._files.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"Cannot publish {target}; is another writer running?")
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small new file. An existing one is an error."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(content)
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
