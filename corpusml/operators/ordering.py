@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusml.functions.arrays import constant
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import materialize, n_summary_files
 
 RANGE = "_range"
 
@@ -30,7 +30,7 @@ def with_running_totals(
     Each stretch of the order is summed by its own task. Only one subtotal per stretch is
     collected, to tell the later stretches where they start.
     """
-    ranged = materialize(in_ranges(rows, order))
+    ranged = materialize(in_ranges(rows, order).coalesce(n_summary_files(rows.sparkSession)))
     sums = [F.sum(count).alias(name) for name, count in totals.items()]
     subtotals = {row[RANGE]: row for row in ranged.groupBy(RANGE).agg(*sums).collect()}
     ranges = range(max(subtotals, default=0))

@@ -14,8 +14,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusml.session import SHUFFLE_PARTITIONS
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Shuffles are sized for whole texts. A table of ids, counts or hashes is at least this much smaller.
+SUMMARY_SHRINKAGE = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may do without naming one."""
@@ -41,6 +46,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def n_summary_files(spark: SparkSession) -> int:
+    """How many files suit a summary of the input: enough for all cores, but not one per shuffle partition."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)) // SUMMARY_SHRINKAGE)
+
+
+def compacted(summary: DataFrame) -> DataFrame:
+    """Deal out a summary that is about to be stored, so that it does not become a heap of tiny files."""
+    return summary.repartition(n_summary_files(summary.sparkSession))
+
+
+def store_summary(summary: DataFrame) -> DataFrame:
+    """Materialise a table that is much smaller than the input, in few files."""
+    return materialize(compacted(summary))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs."""
