@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from corpusml.llm.arrays import ranges, run_bounds, slices, to_numpy
 from corpusml.llm.tasks import Columns, map_partitions
-from corpusml.sources.storage import materialize
 
 BLOCK_ROWS = 512
 TILE = ("bucket", "low", "high")
@@ -27,10 +26,10 @@ _PAIRS_AT_ONCE = 2**15
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key.
 
-    Adaptive execution splits a hot key among tasks only if both sides come straight from a shuffle,
-    so the aggregate is stored first.
+    Adaptive execution splits a hot key among tasks only if both sides come straight from a shuffle.
+    Passing the aggregate through a generator hides its partitioning, so that it is shuffled anew.
     """
-    return rows.join(materialize(summary), on, how)
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), on, how)
 
 
 def first_of_each(rows: DataFrame, key: str, order: Column | str) -> DataFrame:

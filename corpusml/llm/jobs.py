@@ -21,7 +21,7 @@ from corpusml.llm.site_templates import extract_main_text
 from corpusml.llm.token_store import TokenStore
 from corpusml.llm.tokens import Encoder
 from corpusml.llm.toxicity import THRESHOLD, ToxicityModel
-from corpusml.sources.storage import new_run_folder
+from corpusml.sources.storage import compacted, new_run_folder
 from corpusml.sources.tables import spread
 
 STORE_END_ID = 2
@@ -84,7 +84,7 @@ def secrets(spark: SparkSession, folder: str, store: str | None = None) -> DataF
     """Locate the secrets in every document. A ledger from an earlier run spares the texts that it has seen."""
     ledger = SecretLedger(spark, store or new_run_folder(spark, "secret-ledger"))
     found = ledger.scan(read(spark, folder, "documents").select("doc_id", "text"))
-    return _span_report(found, ["assign", "access", "hex"])
+    return _span_report(compacted(found), ["assign", "access", "hex"])
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

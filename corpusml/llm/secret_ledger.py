@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from corpusml.llm.groups import join_summary
 from corpusml.llm.secret_rules import DEFAULT_RULES, Rule
 from corpusml.operators.frames import small_table
-from corpusml.sources.storage import FileSystem, materialize
+from corpusml.sources.storage import FileSystem, compacted, materialize, store_summary
 
-# Up to this many new blobs, at 8 bytes each, are announced to all tasks so that no other text is shuffled.
+# If most versions are known, up to this many new blobs are announced to all tasks by an 8-byte key, so
+# that no other text is shuffled.
 MAX_ANNOUNCED_BLOBS = 2_000_000
 
 _SCHEMA = (
@@ -55,14 +56,14 @@ class SecretLedger:
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))
         addressed = versions.drop("spans").withColumns({"text": text, "blob": F.sha2(text, 256)})
         paths = materialize(addressed.drop("text"))
-        pending = materialize(self._unscanned(paths.select("blob").distinct()))
+        pending = store_summary(self._unscanned(paths.select("blob").distinct()))
         if n_pending := pending.count():
             contents = addressed.select("blob", "text")
-            if n_pending <= max_announced_blobs:
+            if n_pending <= min(max_announced_blobs, paths.count() // 2):
                 announced = F.broadcast(pending.select(F.xxhash64("blob").alias("key")))
                 contents = contents.join(announced, F.xxhash64("blob") == F.col("key"), "left_semi")
             blobs = contents.dropDuplicates(["blob"]).join(pending, "blob")
-            self._scanned(blobs).write.parquet(self._path, mode="append")
+            compacted(self._scanned(blobs)).write.parquet(self._path, mode="append")
         found = join_summary(paths, self._spans(), "blob", "left")
         return found.withColumn("spans", F.coalesce("spans", F.array()))
 

@@ -39,7 +39,7 @@ def test_findings_equal_plain_matching(spark, tmp_path, many_partitions, max_ann
     chance = random.Random(1)
     mixed = ["".join(chance.choices(FRAGMENTS, k=30)) for _ in range(600)]
     long = [prose(1, 100_000) + " passwd='abcdefghijkl'", "0123456789abcdef é " * 20_000]
-    rows = [*enumerate([*ODD_TEXTS, *mixed, *long]), (None, mixed[0]), (9, mixed[1]), (9, mixed[1])]
+    rows = [*enumerate([*ODD_TEXTS, *mixed, *long]), (None, mixed[0]), *[(9, mixed[1])] * 700]
     found = SecretLedger(spark, str(tmp_path / "ledger")).scan(documents(spark, rows), max_announced_blobs)
     listed = [(row.doc_id, list(map(tuple, row.spans))) for row in found.collect()]
     assert sorted(listed, key=repr) == sorted(((one, match_everywhere(text)) for one, text in rows), key=repr)
