@@ -20,7 +20,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKEN = np.dtype("<u4")
 
 # Text to encode at once. The more there is, the more of its words are repeats.
-ENCODING_BYTES = 12 * 2**20
+ENCODING_BYTES = 2**22
 MAX_REMEMBERED_WORDS = 2**20
 
 _LIBRARY_CALL_BYTES = 2**15
@@ -48,6 +48,8 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, each followed by ``end_id``, and their bounds. Null counts as empty."""
         ids, bounds = _loaded(self).encode(texts.cast(pa.string()).fill_null(""))
+        # Arrow's allocator would otherwise keep several times the memory that is in use.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id).astype(TOKEN, copy=False), bounds + np.arange(len(bounds))
 
 
@@ -79,11 +81,16 @@ class _RememberingTokenizer:
             # Frequent words tend to be met first, so the earlier ones are worth keeping.
             kept = slice(MAX_REMEMBERED_WORDS * 3 // 4)
             self._words, self._word_ids = self._words[kept], self._word_ids[kept]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(coded.dictionary[n_known:])])
-        self._words, self._word_ids = coded.dictionary, word_ids
-        return word_ids.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        # Hashing the chunk's words and probing with the remembered ones keeps the hash table small.
+        wanted_at = to_numpy(pc.index_in(self._words, coded.dictionary).fill_null(-1))
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        unseen = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(unseen)])
+        self._words = pa.concat_arrays([self._words, unseen])
+        return self._word_ids.take(places[to_numpy(coded.indices)])
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         id_lists, encoded = pa.list_(pa.uint32()), []
