@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpusml.llm.arrays import to_numpy
 from corpusml.llm.groups import join_summary, map_groups
 from corpusml.llm.tasks import Columns, map_partitions
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import store_summary
 
 LINKS = "id bigint, parent bigint"
 
@@ -49,7 +49,7 @@ def _contract(edges: pa.RecordBatch) -> Columns:
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Bring the parents of each id together. Contracting before the shuffle too keeps hubs from being hot."""
     combined = map_partitions(edges, lambda batches: map(_contract, batches), LINKS)
-    return materialize(map_groups(combined, ["id"], _contract, LINKS))
+    return store_summary(map_groups(combined, ["id"], _contract, LINKS))
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from corpusml.llm.arrays import GOLDEN, mix, run_bounds, to_numpy
 from corpusml.llm.groups import map_groups
 from corpusml.llm.tasks import Columns, text_chunks
 from corpusml.llm.words import ALPHANUMERIC, Words
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import materialize, n_summary_files
 
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -82,7 +82,8 @@ class Tagger:
         each pass, every shard of about ``shard_bytes`` of text takes AdaGrad steps, and the results are
         averaged. Shards are drawn by text, so neither file layout nor cluster size affects the fit.
         """
-        distinct = materialize(examples.select("text", "spans").distinct())
+        n_files = n_summary_files(examples.sparkSession)
+        distinct = materialize(examples.select("text", "spans").distinct().coalesce(n_files))
         n_shards = (distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
         order = F.xxhash64("text", "spans")
         shards = distinct.withColumns({"order": order, "shard": F.pmod(order, F.lit(n_shards))})

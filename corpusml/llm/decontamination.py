@@ -19,7 +19,7 @@ from corpusml.llm.arrays import list_array, ranges, to_numpy
 from corpusml.llm.tasks import Columns, id_and_text, map_texts
 from corpusml.llm.words import ALPHANUMERIC, Words, gram_hashes
 from corpusml.operators.joins import LookupJoin
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import materialize, store_summary
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 7
@@ -48,7 +48,7 @@ def find_contamination(
     nothing. Repeated rows and null ids each get their own result. Repeated items are listed once, and
     items without an id give spans but are not listed. Other columns are ignored.
     """
-    wanted = materialize(_item_anchors(benchmark, window_words, gram_words))
+    wanted = store_summary(_item_anchors(benchmark, window_words, gram_words))
     windows = [window for (window,) in wanted.select("item.window").distinct().collect()]
     sieve = _Sieve.of(wanted)
 
@@ -69,7 +69,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
     """The rows, with all their columns, whose own text holds no window of the benchmark."""
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
     found = find_contamination(keyed.select("doc_id", "row.text"), benchmark, window_words)
-    contaminated = materialize(found.where(F.size("spans") > 0).select("doc_id").distinct())
+    contaminated = store_summary(found.where(F.size("spans") > 0).select("doc_id").distinct())
     return LookupJoin(contaminated, "doc_id").attach(keyed, "doc_id", "left_anti").select("row.*")
 
 

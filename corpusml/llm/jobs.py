@@ -119,7 +119,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The place of each piece, with a checksum for its ids so that the ids themselves are not shuffled."""
     pieces = cut_pieces(documents, Encoder.from_file(), PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return compacted(pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def _is_held_out() -> Column:

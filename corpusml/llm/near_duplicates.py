@@ -33,10 +33,12 @@ from corpusml.llm.groups import (
 )
 from corpusml.llm.signatures import MinHash, ShingleSets
 from corpusml.llm.tasks import Columns, id_and_text, map_texts
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import store_summary
 
 # In a block of texts, a document takes the room of one row for every so many shingles.
 _SHINGLES_PER_ROW = 1024
+# Each further tile of a hub repeats only the hub's own text, so these tiles can be small.
+_FOLLOWERS_PER_TILE = 32
 
 _SKETCHES = (
     "id bigint, text_hash bigint, n_shingles bigint, digest binary, signature array<bigint>, bands array<bigint>"
@@ -56,15 +58,15 @@ def near_duplicate_groups(
     texts = id_and_text(documents).where(F.col("doc_id").isNotNull()).toDF("id", "text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = map_texts(texts, partial(_sketch, minhash), _SKETCHES)
-    sketches = materialize(first_of_each(sketched, "id", "text_hash"))
+    sketches = store_summary(first_of_each(sketched, "id", "text_hash"))
 
     filled = sketches.where(F.col("n_shingles") > 0)
-    distinct = materialize(filled.groupBy("digest").agg(F.min("id").alias("id")))
+    distinct = store_summary(filled.groupBy("digest").agg(F.min("id").alias("id")))
     crowded = _shared_buckets(sketches.select("id", "bands").join(distinct, "id", "left_semi"))
     described = crowded.join(sketches.select("id", "n_shingles", "signature"), "id").join(texts, "id")
-    candidates = materialize(first_of_each(described, "id", "text_hash"))
+    candidates = store_summary(first_of_each(described, "id", "text_hash"))
 
-    hub_links = _confirmed(_hub_tiles(candidates, block_rows), candidates, minhash)
+    hub_links = _confirmed(_hub_tiles(candidates, min(block_rows, _FOLLOWERS_PER_TILE)), candidates, minhash)
     other_links = _confirmed(_open_tiles(candidates, hub_links, minhash, block_rows), candidates, minhash)
     components = distinct.join(connected_components(hub_links.union(other_links)), "id", "left")
     by_digest = components.select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -79,9 +81,10 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group, with all its columns. Rows without an id all stay."""
+    n_partitions = max(documents.rdd.getNumPartitions(), 1)
     kept = near_duplicate_groups(documents, minhash).where("kept").select("doc_id")
     chosen = first_of_each(documents.join(kept, "doc_id", "left_semi"), "doc_id", F.xxhash64("text"))
-    return documents.where(F.col("doc_id").isNull()).unionByName(chosen)
+    return documents.where(F.col("doc_id").isNull()).unionByName(chosen.coalesce(n_partitions))
 
 
 def _sketch(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
@@ -97,7 +100,7 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
     entries = banded.select("id", F.explode("bands").alias("bucket"))
     shared = join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
     buckets = F.collect_list("bucket").alias("buckets")
-    crowded = materialize(shared.groupBy("id").agg(F.sum("count").alias("centrality"), buckets))
+    crowded = store_summary(shared.groupBy("id").agg(F.sum("count").alias("centrality"), buckets))
     members = crowded.select("id", "centrality", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by("id", F.struct(-F.col("centrality"), "id")).alias("hub"))
     usual_hub = F.mode("hub", deterministic=True).alias("hub")
@@ -129,7 +132,7 @@ def _open_tiles(candidates: DataFrame, hub_links: DataFrame, minhash: MinHash, b
     """
     label = F.coalesce("parent", "id")
     starred = candidates.drop("text").join(hub_links, "id", "left")
-    labelled = materialize(starred.withColumns({"label": label, "is_settled": label == F.col("hub")}))
+    labelled = store_summary(starred.withColumns({"label": label, "is_settled": label == F.col("hub")}))
     members = _with_cell(labelled, ["hub", "is_settled"], block_rows).select(
         "id", "label", "cell", "n_shingles", "signature", F.explode("buckets").alias("bucket")
     )
@@ -147,7 +150,7 @@ def _open_tiles(candidates: DataFrame, hub_links: DataFrame, minhash: MinHash, b
 
 def _confirmed(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     with_texts = tiles.join(candidates.select("id", "n_shingles", "signature", "text"), "id")
-    return materialize(map_tiles(with_texts, partial(_confirm, minhash), LINKS))
+    return store_summary(map_tiles(with_texts, partial(_confirm, minhash), LINKS))
 
 
 def _promising_pairs(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

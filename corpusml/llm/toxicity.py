@@ -13,7 +13,7 @@ from corpusml.llm.arrays import row_sums
 from corpusml.llm.crf import Tagger, split_words
 from corpusml.llm.tasks import Columns, id_and_text, text_function
 from corpusml.llm.weak_labels import SPANS, label_words, spans_of
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import materialize, n_summary_files
 
 MAX_TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
@@ -53,7 +53,8 @@ class ToxicityModel:
         verdicts = judged.agg((F.max(F.col("toxic").cast("int")) == 1).alias("flagged"))
         drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
         texts = id_and_text(documents).join(F.broadcast(drawn), "doc_id")
-        sample = materialize(texts.groupBy("text").agg(F.max("flagged").alias("flagged")))
+        distinct = texts.groupBy("text").agg(F.max("flagged").alias("flagged"))
+        sample = materialize(distinct.coalesce(n_summary_files(documents.sparkSession)))
         return cls.from_spans(label_words(sample))._calibrated(sample)
 
     def score(self, documents: DataFrame) -> DataFrame:

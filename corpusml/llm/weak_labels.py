@@ -17,7 +17,7 @@ from corpusml.llm.arrays import bounds_of, list_array, rows_of, to_numpy
 from corpusml.llm.crf import same_text, spelling_keys, split_words
 from corpusml.llm.tasks import Columns, map_texts
 from corpusml.llm.words import Words
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import store_summary
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -73,7 +73,7 @@ def _significant_cues(labelled: DataFrame, max_cues: int) -> dict[int, int]:
     """The keys that chance does not explain, strongest first, with their counts in unflagged documents."""
     partial = map_texts(labelled, _count_keys, "key bigint, hits bigint, misses bigint", _COUNTING_BYTES)
     sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
-    counts = materialize(partial.groupBy("key").agg(*sums))
+    counts = store_summary(partial.groupBy("key").agg(*sums))
     hits, misses = F.col("hits"), F.col("misses")
     all_hits, all_misses, n_tested = counts.agg(*sums, F.count_if(hits >= MIN_DOCUMENTS)).first()
     if not (n_tested and all_misses):
