@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import corpusml
 from corpusml.llm.arrays import slices, to_numpy
-from corpusml.sources.storage import FileSystem, new_run_folder
+from corpusml.sources.shipping import ship_library
 
 # Text handled at once. The arrays derived from this much stay in the processor's caches.
 CHUNK_BYTES = 2**19
@@ -83,22 +78,6 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it already came as an archive."""
-    package = Path(corpusml.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_run_folder(spark, package.name)}.zip"
-    files = FileSystem(spark, path)
-    files.write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.uri(path))
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
