@@ -1,21 +1,22 @@
 """Reading and checking delivered CSV files of labelled tweets.
 
-Each function takes one row per file, as ``(file_id, file_name, body)``, and reads every file by
-its own header.
+``files`` have one row per file, as ``(file_id, file_name, body)``. Every file is read by its own header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusml.functions import csv_text
-from corpusml.functions.arrays import each_with_position
+from corpusml.functions.arrays import bind, each_with_position
 from corpusml.functions.validation import is_binary_target
+from corpusml.operators.joins import LookupJoin
+from corpusml.sources.storage import materialize
 
 FIELDS = ("post_id", "keyword", "place", "text", "target")
 OK = "ok"
-LARGE_FILE_BYTES = 2**20
+RECORDS_PER_PARCEL = 64
 
 
 def header_columns(files: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def validated_records(files: DataFrame) -> DataFrame:
     null. ``record`` holds every record as delivered.
     """
     records = _under_header(files, csv_text.split_records("body"))
+    records = records.withColumn("fields", csv_text.split_fields("record"))
     fits_header = F.size("fields") == F.size("header")
     named = {name: F.when(fits_header, csv_text.field_named("fields", "header", name)) for name in FIELDS}
     status = (
@@ -52,26 +54,59 @@ def records_by_line(files: DataFrame) -> DataFrame:
     Missing fields are null and surplus ones are ignored; ``is_malformed`` marks both. A text with
     a line break therefore comes apart into several rows.
     """
-    lines = _under_header(files, csv_text.split_lines("body"))
-    named = {name: csv_text.field_named("fields", "header", name) for name in FIELDS}
-    is_malformed = F.size("fields") != F.size("header")
-    return lines.withColumns({**named, "is_malformed": is_malformed}).drop("header", "fields")
+    headers = files.select(csv_text.split_fields(csv_text.first_line("body")).alias("header"))
+    return _parsed_leniently(_under_header(files, csv_text.split_lines("body")), headers)
 
 
-def _under_header(files: DataFrame, records: Column) -> DataFrame:
-    """One row per record after the first, numbered from 1, with its fields and its file's header.
+def split_file_records(lines: DataFrame) -> DataFrame:
+    """Like :func:`records_by_line`, for the lines of files that several tasks share.
 
-    Only one task can find where a file's records end. Those of a large file are then dealt out, so
-    that many tasks parse, check and write them.
+    A first pass notes each stretch's first line and number of lines. That gives every stretch its
+    file's header and its starting number, so the lines themselves need not be sorted.
     """
+    lines = lines.withColumn("stretch", F.struct("file_id", "split"))
+    stretches = lines.groupBy("stretch").agg(
+        F.count("*").alias("n"), F.min("place").alias("first"), F.min_by("record", "place").alias("opening")
+    )
+    so_far = Window.partitionBy("stretch.file_id").orderBy("stretch.split")
+    origin = F.col("first") + F.col("n") - F.sum("n").over(so_far)
+    starts = stretches.select("stretch", origin.alias("origin"), F.first("opening").over(so_far).alias("header"))
+    starts = materialize(starts.withColumn("header", csv_text.split_fields("header")))
+    placed = LookupJoin(starts, "stretch").attach(lines, "stretch")
+    numbered = placed.withColumn("record_number", F.col("place") - F.col("origin")).where("record_number > 0")
+    return _parsed_leniently(numbered.drop("stretch", "split", "place", "origin"), starts)
+
+
+def _parsed_leniently(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Apply Spark's permissive CSV parser to each ``record``, with as many columns as its ``header`` has."""
+
+    def parsed_with(width: int) -> Column:
+        names = [f"field{place}" for place in range(width)]
+        schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
+
+        def summary(row: Column) -> Column:
+            fields = F.array(*(row[name] for name in names))
+            return F.struct(fields.alias("fields"), row["misfit"].isNotNull().alias("is_malformed"))
 
-    def cut(some_files: DataFrame) -> DataFrame:
-        with_header = some_files.select("file_id", "file_name", records.alias("records")).withColumn(
-            "header", csv_text.split_fields(F.get("records", 0))
-        )
-        numbered = each_with_position("records").alias("record_number", "record")
-        return with_header.select("file_id", "file_name", "header", numbered).where("record_number > 0")
+        parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+        return F.when(F.size("header") == width, bind(parsed, summary))
 
-    is_large = F.octet_length("body") > LARGE_FILE_BYTES
-    dealt_out = cut(files.where(is_large)).repartition("file_id", "record_number")
-    return cut(files.where(~is_large)).union(dealt_out).withColumn("fields", csv_text.split_fields("record"))
+    widths = [width for (width,) in headers.select(F.array_size("header")).dropna().distinct().collect()]
+    parsed = lines.select("*", F.inline(F.array(F.coalesce(*map(parsed_with, widths or [1])))))
+    named = {name: csv_text.field_named("fields", "header", name) for name in FIELDS}
+    return parsed.withColumns(named).drop("header", "fields")
+
+
+def _under_header(files: DataFrame, records: Column) -> DataFrame:
+    """One row per ``record`` after the first, numbered from 1, with its file's ``header``.
+
+    Only one task can find where a file's records end. They are then dealt out in parcels, so that
+    many tasks parse, check and write those of a large file.
+    """
+    with_header = files.select("file_id", "file_name", records.alias("records")).withColumn(
+        "header", csv_text.split_fields(F.get("records", 0))
+    )
+    numbered = each_with_position("records").alias("record_number", "record")
+    cut = with_header.select("file_id", "file_name", "header", numbered).where("record_number > 0")
+    dealt = cut.repartition("file_id", F.floor(F.col("record_number") / RECORDS_PER_PARCEL))
+    return dealt.withColumn("record_number", F.col("record_number").cast("bigint"))

@@ -11,9 +11,10 @@ from corpusml.operators import deliveries
 from corpusml.operators.frames import stack
 from corpusml.operators.lexicon import derive_word_list
 from corpusml.operators.profiling import text_profile, value_shares
+from corpusml.sources.exports import is_csv, read_lines
 from corpusml.sources.schemas import SPLIT_TABLES
 from corpusml.sources.storage import new_run_folder, write_table
-from corpusml.sources.tables import Source, read_spread, read_table
+from corpusml.sources.tables import Source, as_inputs, read_spread, read_table
 
 TEXT_COLUMNS = {
     "articles": ("title", "description", "content"),
@@ -31,7 +32,7 @@ def csv_load_validated(spark: SparkSession, source: Source, output: str | None =
     their status, file and raw text, to ``<output>/verdict=quarantined``. Both are returned.
     """
     is_sound = F.col("status") == deliveries.OK
-    records = deliveries.validated_records(read_spread(spark, source, "tweet_files")).withColumns(
+    records = deliveries.validated_records(read_table(spark, source, "tweet_files")).withColumns(
         {
             "record": F.when(~is_sound, F.col("record")),
             "verdict": F.when(is_sound, "accepted").otherwise("quarantined"),
@@ -44,7 +45,12 @@ def csv_load_validated(spark: SparkSession, source: Source, output: str | None =
 
 def csv_scan_by_line(spark: SparkSession, source: Source) -> DataFrame:
     """Read delivered CSV files leniently, one record per physical line, keeping malformed lines."""
-    return deliveries.records_by_line(read_spread(spark, source, "tweet_files")).select(
+    path = as_inputs(source).exports.get("tweet_files")
+    if path and is_csv(spark, path):
+        records = deliveries.split_file_records(read_lines(spark, path))
+    else:
+        records = deliveries.records_by_line(read_table(spark, source, "tweet_files"))
+    return records.select(
         "file_id", "record_number", *deliveries.FIELDS, "is_malformed", F.col("record").alias("line")
     )
 

@@ -30,23 +30,31 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool) ->
 
 
 def conform(export: DataFrame, table: str) -> DataFrame:
-    """Cast an export to the declared schema, and see that every row has an id."""
+    """Cast an export to the declared schema, and see that every row has an id.
+
+    A stream's rows cannot be numbered, so without ids they get a hash of their values.
+    """
+    export = with_lower_case_names(export)
     schema = StructType.fromDDL(SCHEMAS[table])
     ids = schema.names[:1] if table in DATA_TABLES else []
     absent = [name for name in schema.names if name not in export.columns]
     if needed := [name for name in absent if name not in OPTIONAL_COLUMNS and name not in ids]:
         raise ValueError(f"The export of {table} lacks the columns: {', '.join(needed)}")
+    is_numbered = bool(set(ids) & set(absent)) and not export.isStreaming
 
     def column(name: str) -> Column:
-        if name in absent:
-            return F.monotonically_increasing_id() if name in ids else F.lit(None)
-        if name in ids:
-            return F.coalesce(F.col(name).try_cast("bigint"), F.xxhash64("*"))
-        return F.col(name)
+        given = F.lit(None) if name in absent else F.col(name)
+        if name not in ids:
+            return given
+        return F.monotonically_increasing_id() if is_numbered else F.coalesce(given.try_cast("bigint"), F.xxhash64("*"))
 
     rows = export.select(*(column(name).try_cast(schema[name].dataType).alias(name) for name in schema.names))
     # Generated row numbers are stored once, so that they cannot change when a task is retried.
-    return materialize(rows) if set(ids) & set(absent) else rows
+    return materialize(rows) if is_numbered else rows
+
+
+def with_lower_case_names(export: DataFrame) -> DataFrame:
+    return export.toDF(*(column.lower() for column in export.columns))
 
 
 def read_plain_words(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +67,29 @@ def read_plain_words(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.trim("value").alias("word")).where(F.col("word") != "").distinct()
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
     """Headed CSV as strings, null where empty. Records of the wrong length are padded or cut."""
     return spark.read.csv(path, multiLine=multiline, **CSV_OPTIONS)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file in a folder, as ``(file_id, file_name, body)``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("body"),
+    """One row per text file in a folder, as ``(file_id, file_name, body)`` without a byte-order mark."""
+    body = F.regexp_replace("value", r"\A\uFEFF", "")
+    return spark.read.text(path, wholetext=True).select(*_file_columns(), body.alias("body"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of text files, as ``(file_id, file_name, split, place, record)``.
+
+    Large files are shared among tasks. ``split`` is the offset of a task's stretch in its file, and
+    ``place`` rises by one from line to line within a stretch.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
+    return lines.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("record"),
     )
 
 
@@ -79,3 +99,7 @@ def is_csv(spark: SparkSession, path: str) -> bool:
         return True
     visible = (name for name in FileSystem(spark, path).names_in(path) if not name.startswith(("_", ".")))
     return bool(_CSV_NAME.search(next(visible, "")))
+
+
+def _file_columns() -> list[Column]:
+    return [F.xxhash64("_metadata.file_path").alias("file_id"), F.col("_metadata.file_name").alias("file_name")]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
-from corpusml.sources.exports import conform, read_export
+from corpusml.sources.exports import conform, is_csv, read_csv, read_export, with_lower_case_names
 from corpusml.sources.schemas import DATA_TABLES, SCHEMAS, SPLIT_TABLES, SUBSETS
 
 
@@ -54,7 +55,7 @@ def as_inputs(source: Source) -> Inputs:
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table in its declared schema, from the data folder or from its export."""
     inputs = as_inputs(source)
-    export = _exported(spark, inputs, table)
+    export = exported(inputs, table, lambda path: read_export(spark, path, table, inputs.multiline))
     if export is not None:
         return conform(export, table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(inputs.path(table))
@@ -63,6 +64,21 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return rows
 
 
+def list_files(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """``(path, length, modified)`` for each file of a table, without opening any."""
+    listing = spark.read.format("binaryFile").load(as_inputs(source).path(table), recursiveFileLookup=True)
+    return listing.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def read_files(spark: SparkSession, source: Source, table: str, paths: list[str]) -> DataFrame:
+    """Some of the files that :func:`list_files` names, in the table's declared schema."""
+    inputs, patterns = as_inputs(source), [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    if table not in inputs.exports:
+        return spark.read.schema(SCHEMAS[table]).parquet(*patterns)
+    as_csv = is_csv(spark, paths[0])
+    return conform(read_csv(spark, patterns, inputs.multiline) if as_csv else spark.read.parquet(*patterns), table)
+
+
 def read_spread(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table that is about to get costly work on each row, spread over all cores."""
     return spread(read_table(spark, source, table))
@@ -81,11 +97,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def _exported(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame | None:
+def exported(inputs: Inputs, table: str, open_export: Callable[[str], DataFrame]) -> DataFrame | None:
+    """A table's export, or its training and test exports stacked; None if it has none."""
+
     def read(name: str) -> DataFrame:
-        rows = read_export(spark, inputs.exports[name], table, inputs.multiline)
+        rows = open_export(inputs.exports[name])
         reporting.columns(name, rows)
-        return rows.toDF(*(column.lower() for column in rows.columns))
+        return with_lower_case_names(rows)
 
     if table in inputs.exports:
         return read(table)

@@ -5,35 +5,53 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from corpusml.sources.exports import CSV_OPTIONS, is_csv
+from corpusml.sources.exports import CSV_OPTIONS, conform, is_csv, read_export
 from corpusml.sources.schemas import SCHEMAS
 from corpusml.sources.storage import FileSystem
-from corpusml.sources.tables import Source, as_inputs, spread
+from corpusml.sources.tables import Source, as_inputs, exported, spread
 from corpusml.streaming.sinks import BatchTable
 
 # Bounds the work that a stop can undo, while giving every core several tasks per batch.
 BATCH_BYTES_PER_CORE = 2**30
 
+# By default Spark skips files dated a week before the newest, as moved or restored files often are.
+# In exchange, it must remember the name of every file of the feed.
+MAX_FILE_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table's Parquet or CSV files, present and future, as a stream in its declared schema."""
-    inputs = as_inputs(source)
-    path = inputs.path(table)
-    reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
-    if is_csv(spark, path):
-        reader = reader.format("csv").options(multiLine=inputs.multiline, **CSV_OPTIONS)
+    """A table's Parquet or CSV files, present and future, as a stream in its declared schema.
+
+    Exports are found and conformed as for batch jobs. Later files must have the columns of the first.
+    """
+    inputs, cores = as_inputs(source), spark.sparkContext.defaultParallelism
+    options = {"maxFileAge": MAX_FILE_AGE}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options["maxFilesPerTrigger"] = files_per_batch
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
-    if FileSystem(spark, path).is_file(path):
-        # A stream accepts folders and patterns but no single file, so name the file by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.load(path)
+        options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * cores
+
+    def open_stream(path: str, schema: StructType | str, **format_options: object) -> DataFrame:
+        if FileSystem(spark, path).is_file(path):
+            # A stream accepts folders and patterns but no single file, so name the file by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return spark.readStream.load(path, schema=schema, **options, **format_options)
+
+    def open_export(path: str) -> DataFrame:
+        has_files = bool(spark.read.format("binaryFile").load(path).inputFiles())
+        schema = read_export(spark, path, table, inputs.multiline).schema if has_files else SCHEMAS[table]
+        if is_csv(spark, path):
+            return open_stream(path, schema, format="csv", multiLine=inputs.multiline, **CSV_OPTIONS)
+        return open_stream(path, schema, format="parquet")
+
+    export = exported(inputs, table, open_export)
+    if export is None:
+        return open_stream(inputs.path(table), SCHEMAS[table], format="parquet")
+    return conform(export, table)
 
 
 def feed_into(

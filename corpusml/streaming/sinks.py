@@ -18,6 +18,7 @@ from corpusml.sources.storage import FileSystem
 
 ALWAYS_REWRITE_BYTES = 256 * 2**20
 SNAPSHOTS_KEPT = 5
+INHERITED_SNAPSHOT_GROWTH = 4
 
 
 def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
@@ -70,6 +71,10 @@ class MergedTable(BatchTable):
     are as large as the snapshot itself; so a batch costs in proportion to its own size on average,
     not to the table's.
 
+    A run removes only folders that it wrote itself. So that scheduled runs do not each leave a copy
+    of the table, an earlier run's snapshot is replaced only once the batches beside it are several
+    times its size. ``superseded_folders`` lists what a retention job may remove.
+
     Args:
         merge: reduces rows to one per key. Applying it in stages must give the same result.
     """
@@ -94,7 +99,11 @@ class MergedTable(BatchTable):
         rows = rows.to(self._schema)
         snapshot, pending = self._live_folders()
         snapshot_bytes, pending_bytes = (sum(map(self._files.size_of, f)) for f in (snapshot, pending))
-        if snapshot_bytes > max(pending_bytes, self._always_rewrite_bytes):
+        if self._own_folders.issuperset(snapshot):
+            keeps_snapshot = snapshot_bytes > max(pending_bytes, self._always_rewrite_bytes)
+        else:
+            keeps_snapshot = INHERITED_SNAPSHOT_GROWTH * snapshot_bytes > pending_bytes
+        if keeps_snapshot:
             self._own_folders.add(self._write(self._merge(rows), f"batch={batch}"))
         else:
             merged = self._merge(self._read(snapshot + pending).unionByName(rows))
@@ -109,6 +118,12 @@ class MergedTable(BatchTable):
     def next_batch(self) -> int:
         return max(super().next_batch(), max(self._numbers("snapshot"), default=-1) + 1)
 
+    def superseded_folders(self) -> list[str]:
+        """The snapshots and batches that the latest snapshot has absorbed."""
+        snapshot, pending = self._live_folders()
+        folders = (f"{self.path}/{kind}={number}" for kind in ("snapshot", "batch") for number in self._numbers(kind))
+        return [folder for folder in folders if folder not in snapshot + pending]
+
     def _retire(self, superseded: list[str]) -> None:
         """Keep the last few versions for readers under way, and all that earlier runs wrote."""
         self._retired.append(superseded)

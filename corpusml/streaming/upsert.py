@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+import hashlib
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -10,46 +11,40 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
-from corpusml.operators.frames import small_table
+from corpusml.operators.frames import small_table, stack
 from corpusml.operators.lexicon import Lexicon
-from corpusml.plans.corpora import read_corpora, score_tweets
-from corpusml.sources.storage import new_run_folder
-from corpusml.sources.tables import Source, spread
+from corpusml.plans.corpora import CORPORA, score_tweets
+from corpusml.sources.storage import new_run_folder, scratch_folder, write_table
+from corpusml.sources.tables import Source, list_files, read_files, spread
 from corpusml.streaming.sinks import BatchTable, MergedTable
 
-# More batches lose less work to a stop, but each scans the input: Parquet statistics of timestamps
-# without a zone are not used to skip rows. A long backlog therefore gets longer batches.
 DAYS_PER_BATCH = 10
-MAX_BATCHES = 4
 
 CURRENT_TWEETS = (
     "label int, tweet_id bigint, collected_at timestamp_ntz, likes bigint, tweet string, "
     "sentiment float, tone string"
 )
-RECEIPTS = "day date, n_rows bigint, checksum decimal(38,0)"
+MERGED_FILES = "label int, path string, length bigint, modified bigint"
+MERGED_DAYS = "delivery string, day date"
 
 
 def tweet_tone_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, days_per_batch: int = DAYS_PER_BATCH
+    spark: SparkSession, source: Source, output: str | None = None, *, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
-    """Keep a table of each tweet's latest likes and tone, merging in the days not yet merged.
+    """Keep a table of each tweet's latest likes and tone, merging in the files not yet merged.
 
-    A day's receipt, with a checksum of its rows, is stored after they are merged. Only days without
-    a matching receipt are scored, so a run resumes after a stop and notices rows added to an old
-    day. Merging a day again is harmless, because an older row never replaces a newer one. The
-    input may hold the whole history or only the latest delivery.
+    New and changed files are found from the listing alone. They are read once and laid out by day of
+    collection, so that each batch reads only its own days. Finished days and files are recorded, and
+    a stopped run resumes there. Merging rows again is harmless: an older row never replaces a newer one.
     """
     output = output or new_run_folder(spark, "current-tweets")
     table = MergedTable(spark, f"{output}/tweets", CURRENT_TWEETS, latest_versions)
-    receipts = BatchTable(spark, f"{output}/receipts", RECEIPTS)
-    tweets, lexicon = read_corpora(spark, source), Lexicon.read(spark, source)
-
-    pending = _pending_days(tweets, receipts.read())
-    for days in batched(pending, max(days_per_batch, math.ceil(len(pending) / MAX_BATCHES))):
-        batch = tweets.where(_collected_on([receipt["day"] for receipt in days]))
-        table.commit(score_tweets(spread(batch), lexicon), table.next_batch())
-        receipts.commit(small_table(spark, days, RECEIPTS), receipts.next_batch())
-        reporting.figure("merged the days", ", ".join(str(receipt["day"]) for receipt in days))
+    merged_files = BatchTable(spark, f"{output}/merged_files", MERGED_FILES)
+    listing = stack({label: list_files(spark, source, name) for label, name in CORPORA.items()}, "label")
+    if new_files := sorted(listing.subtract(merged_files.read()).collect()):
+        merged_days = BatchTable(spark, f"{output}/merged_days", MERGED_DAYS)
+        _merge(spark, source, new_files, table, merged_days, days_per_batch)
+        merged_files.commit(small_table(spark, new_files, MERGED_FILES), merged_files.next_batch())
     return table.read().select("label", "tweet_id", "likes", "sentiment", "tone")
 
 
@@ -60,18 +55,33 @@ def latest_versions(tweets: DataFrame) -> DataFrame:
     return latest.select("label", "tweet_id", "version.*")
 
 
-def _pending_days(tweets: DataFrame, receipts: DataFrame) -> list[Row]:
-    """The receipts still to be earned, one per day of collection; the null day comes first."""
-    days = tweets.groupBy(F.to_date("collected_at").alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.xxhash64(*tweets.columns).cast("decimal(28,0)")).alias("checksum"),
-    )
-    pending = days.subtract(receipts).collect()
-    return sorted(pending, key=lambda receipt: receipt["day"] or date.min)
-
-
-def _collected_on(days: list[date | None]) -> Column:
-    day = F.to_date("collected_at")
+def _merge(
+    spark: SparkSession,
+    source: Source,
+    files: list[Row],
+    table: MergedTable,
+    merged_days: BatchTable,
+    days_per_batch: int,
+) -> None:
+    delivery, lexicon = hashlib.sha256(repr(files).encode()).hexdigest(), Lexicon.read(spark, source)
+    paths = {label: [file.path for file in files if file.label == label] for label in CORPORA}
+    corpora = {label: read_files(spark, source, CORPORA[label], own) for label, own in paths.items() if own}
+    tweets = stack(corpora, "label").where(F.col("tweet").isNotNull()).drop("user_id", "created_at")
+
+    with scratch_folder(spark, "tweets-by-day") as folder:
+        dated = tweets.withColumn("day", F.to_date("collected_at"))
+        by_day = write_table(dated, f"{folder}/tweets", partition_by="day")
+        done = merged_days.read().where(F.col("delivery") == delivery).select("day")
+        pending = [day for (day,) in by_day.select("day").subtract(done).orderBy("day").collect()]
+        for days in batched(pending, days_per_batch):
+            table.commit(score_tweets(spread(by_day.where(_is_one_of(days))), lexicon), table.next_batch())
+            receipts = small_table(spark, [(delivery, day) for day in days], MERGED_DAYS)
+            merged_days.commit(receipts.coalesce(1), merged_days.next_batch())
+            reporting.figure("merged the days", ", ".join(map(str, days)))
+
+
+def _is_one_of(days: Sequence[date | None]) -> Column:
+    day = F.col("day")
     return F.when(day.isNull(), None in days).otherwise(day.isin([known for known in days if known]))
 
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from corpusml.operators.deliveries import FIELDS, LARGE_FILE_BYTES, validated_records
+from corpusml.operators.deliveries import FIELDS, records_by_line, validated_records
 from corpusml.plans import intake
 from corpusml.sources.schemas import SCHEMAS
 from corpusml.sources.tables import Inputs
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.samples import ODD_FILES, read_rows, table
 
 
@@ -70,7 +70,7 @@ def test_broken_quoting_does_not_cost_the_other_records(spark):
 
 
 def test_the_records_of_a_large_file_are_shared_among_tasks(spark, many_partitions):
-    n_records = LARGE_FILE_BYTES // 100
+    n_records = 10_000
     body = "post_id,text\n" + "".join(f'{i},"two\nlines{"!" * 100}"\n' for i in range(n_records))
     records = validated_records(table(spark, SCHEMAS["tweet_files"], (1, "a.csv", body)))
     rows = records.select("post_id", "status", F.spark_partition_id().alias("task")).collect()
@@ -104,3 +104,35 @@ def test_scan_by_line_keeps_every_line(spark, odd_data):
 )
 def test_no_files(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
+
+
+def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("post_id,text\n1,fine\n", encoding="utf-8-sig")
+    inputs = Inputs(exports={"tweet_files": str(tmp_path)})
+    assert_rows(intake.csv_load_validated(spark, inputs).select("post_id", "status"), [("1", "ok")])
+    assert_rows(intake.csv_scan_by_line(spark, inputs).select("post_id", "is_malformed"), [("1", False)])
+
+
+def test_records_come_from_one_scan(spark, small_data):
+    files = spark.read.parquet(f"{small_data}/tweet_files.parquet")
+    assert plan_of(validated_records(files)).count("FileScan") == 1
+    assert plan_of(intake.csv_scan_by_line(spark, small_data)).count("FileScan") == 1
+
+
+def test_a_large_file_is_scanned_by_line_in_several_tasks(spark, tmp_path):
+    large = "\ntext,post_id\r\n" + "".join(f'"a, ""b""",{i}\r\n\n' for i in range(20_000))
+    bodies = [large, *ODD_FILES]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    whole = records_by_line(table(spark, SCHEMAS["tweet_files"], *((0, "", body) for body in bodies)))
+    compared = ["record_number", *FIELDS, "is_malformed"]
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        scanned = intake.csv_scan_by_line(spark, Inputs(exports={"tweet_files": str(tmp_path)}))
+        assert plan_of(scanned).count("FileScan") == 1 and "hashpartitioning" not in plan_of(scanned)
+        rows = scanned.select(*compared, F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows([row[:-1] for row in rows], whole.select(compared).collect())
+    assert len({row.task for row in rows if row.text == 'a, "b"'}) > 4

@@ -1,5 +1,6 @@
 """Incremental jobs give the batch result however their rows arrive and wherever they stop."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +25,10 @@ class Stopped(Exception):
 
 
 def deliver(folder: Path, name: str, part: int, rows: list[tuple]) -> None:
-    write_rows(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows)
+    """Each part is dated 30 days before the one before it, as files from a backfill may be."""
+    path, modified = folder / f"{name}.parquet" / f"part-{part}.parquet", time.time() - part * 30 * 86_400
+    write_rows(path, name, rows)
+    os.utime(path, (modified, modified))
 
 
 def stop_at_publish(patch: pytest.MonkeyPatch, after: bool, n_allowed: int = 0) -> None:
@@ -158,7 +162,7 @@ def test_upsert_resumes_after_a_stop(spark, odd_data, tmp_path, n_published):
     assert_matches_sql(result, tables_sql.TWEET_TONE_UPSERT, odd_data)
 
 
-def test_upsert_scores_only_new_days_and_never_goes_back(spark, word_lists, tmp_path, monkeypatch):
+def test_upsert_scores_only_new_rows_and_never_goes_back(spark, word_lists, tmp_path, monkeypatch):
     def tweet(tweet_id, likes, day):
         return tweet_id, None, None, "splendid", likes, datetime(2024, 3, day, 23, 59)
 
@@ -175,4 +179,29 @@ def test_upsert_scores_only_new_days_and_never_goes_back(spark, word_lists, tmp_
         deliver(tmp_path, "tweets_a", part, rows)
         result = upsert.tweet_tone_upsert(spark, source, f"{tmp_path}/output")
     assert_rows(result.select("tweet_id", "likes"), [(1, 10), (2, 2), (3, 30)])
-    assert scored_likes == [[10, 20], [2, 11], [2, 30]]
+    assert scored_likes == [[10, 20], [2, 11], [30]]
+
+
+def test_upsert_takes_one_batch_per_day_and_never_reopens_a_merged_file(spark, word_lists, tmp_path):
+    source, output = write_tables(tmp_path, tweets_b=[], **word_lists), tmp_path / "output"
+    times = [None, *(datetime(2024, 3, day) for day in range(1, 6))]
+    deliver(tmp_path, "tweets_a", 0, [(i, None, None, "splendid", 0, when) for i, when in enumerate(times)])
+    merged = upsert.tweet_tone_upsert(spark, source, str(output), days_per_batch=1).collect()
+    assert len(merged) == len(list(output.glob("merged_days/batch=*"))) == len(times)
+
+    # Deliberately corrupted, with size and date unchanged: reading any of it would now fail.
+    (file,) = tmp_path.glob("tweets_a.parquet/*")
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_rows(upsert.tweet_tone_upsert(spark, source, str(output)), merged)
+
+
+def test_scheduled_runs_do_not_each_leave_a_snapshot(spark, tmp_path):
+    for _ in range(10):
+        counts = MergedTable(spark, str(tmp_path), "n bigint", lambda rows: rows.agg(F.sum("n").alias("n")))
+        counts.commit(table(spark, "n bigint", (1,)), counts.next_batch())
+    assert_rows(counts.read(), [(10,)])
+    assert len(list(tmp_path.glob("snapshot=*"))) <= 3
+    assert f"{tmp_path}/snapshot=0" in counts.superseded_folders()
+    assert not any(folder + "/" in file for folder in counts.superseded_folders() for file in counts.read().inputFiles())
