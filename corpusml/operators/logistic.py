@@ -7,6 +7,7 @@ depend on the features' scale, and each of its few steps is a single aggregation
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -27,7 +28,8 @@ def logistic_coefficients(rows: DataFrame, features: Sequence[str]) -> list[floa
     """The intercept and each feature's coefficient, for finite features and a ``label`` of 0 or 1.
 
     The rows are read once per step, so they should be stored. If no unique maximum exists, the
-    result is one of the coefficient sets that come close to the best likelihood.
+    result is one of the coefficient sets that come close to the best likelihood. Running out of
+    passes gives a warning.
     """
     largest = rows.agg(*(F.max(F.abs(feature)) for feature in features)).first()
     scales = np.array([1.0, *(value or 1.0 for value in largest)])
@@ -44,6 +46,8 @@ def logistic_coefficients(rows: DataFrame, features: Sequence[str]) -> list[floa
         step = _solve(curvature, -slope)
         if -slope @ step < _NEGLIGIBLE_GAIN or loss < _NEGLIGIBLE_LOSS:
             break
+    else:
+        warnings.warn(f"The coefficients had not converged after {MAX_PASSES} passes", stacklevel=2)
     return (best / scales).tolist()
 
 

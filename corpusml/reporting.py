@@ -30,14 +30,19 @@ def row_count(title: str, table: DataFrame) -> None:
 
 
 def preview(title: str, table: DataFrame, n_rows: int = 5) -> None:
-    """Show any ``n_rows`` rows, untruncated."""
+    """Show any ``n_rows`` rows, untruncated, and an ellipsis if there are more."""
     if logger.isEnabledFor(logging.INFO):
-        lines = [" | ".join(map(repr, row)) for row in table.take(n_rows)]
+        lines = [" | ".join(map(repr, row)) for row in table.take(n_rows + 1)]
+        lines[n_rows:] = ["..."] * len(lines[n_rows:])
         logger.info("%s:\n  %s", title, "\n  ".join([" | ".join(table.columns), *lines]))
 
 
 def value_counts(title: str, table: DataFrame, column: str) -> None:
-    """Show the most common values of a column with their row counts; null is a value."""
+    """Show the most common values of a column with their row counts; null is a value. The rest are summed."""
     if logger.isEnabledFor(logging.INFO):
         counts = table.groupBy(column).count().orderBy(F.desc("count"), column)
         preview(title, counts, MAX_LISTED_GROUPS)
+        n_values, n_rows = counts.agg(F.count("*"), F.sum("count")).first()
+        if n_values > MAX_LISTED_GROUPS:
+            n_listed = sum(n for _, n in counts.take(MAX_LISTED_GROUPS))
+            logger.info("  %d other values | %d", n_values - MAX_LISTED_GROUPS, n_rows - n_listed)
