@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         reporting.logger.setLevel(logging.INFO)
 
     spark = build_session(f"corpusml {options.job}", options.master)
-    settings = {name: getattr(options, name) for name in ("output", "follow") if _takes(job, name)}
+    settings = {name: getattr(options, name) for name in ("output", "follow", *_settings(job)) if _takes(job, name)}
     result = job(spark, inputs, **settings)
     if options.output and "output" not in settings:
         result = write_table(result, options.output)
@@ -71,9 +71,26 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=summary, description=purpose)
         if _takes(job, "follow"):
             command.add_argument("--follow", action="store_true", help="keep waiting for new files")
+        for setting, default in _settings(job).items():
+            flag = f"--{setting.replace('_', '-')}"
+            command.add_argument(flag, default=default, help="default: %(default)s", **_option_form(default))
     return parser
 
 
+def _settings(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """A job's keyword-only parameters with their defaults. Each becomes an option."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+
+
+def _option_form(default: object) -> dict[str, object]:
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "+"}
+    return {"type": type(default)}
+
+
 def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 

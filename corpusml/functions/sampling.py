@@ -7,14 +7,9 @@ its own salt, so splitting a sample is independent of drawing it even under one
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusml.functions.arrays import bind, constant
-
 SEED = 100
 TRAIN = "train"
 VALID = "valid"
@@ -35,27 +30,18 @@ def split_part(key: Column | str, valid_fraction: float, seed: int = SEED) -> Co
     return F.when(uniform(key, "split", seed) < valid_fraction, VALID).otherwise(TRAIN)
 
 
-def portable_split_part(key: Column | str, valid_fraction: float, seed: int = SEED) -> Column:
-    """Like :func:`split_part`, but reproducible in any system that has MD5.
-
-    The first eight hex digits of ``md5('split:<seed>:<key>')``, modulo 10,000, place the key; the
-    highest places validate.
-    """
+def portable_draw(key: Column | str, seed: int = SEED) -> Column:
+    """The first eight hex digits of ``md5('split:<seed>:<key>')`` as a number, which any system can redo."""
     digest = F.md5(F.concat_ws(":", F.lit("split"), F.lit(seed), key))
-    place = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10_000
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def portable_split_part(key: Column | str, valid_fraction: float, seed: int = SEED) -> Column:
+    """Like :func:`split_part`, but by :func:`portable_draw` modulo 10,000; the highest places validate."""
+    place = portable_draw(key, seed) % 10_000
     return F.when(place < round(10_000 * (1 - valid_fraction)), TRAIN).otherwise(VALID)
 
 
 def fold_number(key: Column | str, n_folds: int, seed: int = SEED) -> Column:
     """One of ``n_folds`` equally likely folds, numbered from 0."""
     return F.floor(uniform(key, "fold", seed) * n_folds).cast("int")
-
-
-def times_drawn(key: Column | str, seed: int = SEED) -> Column:
-    """How often a key occurs in a full-size sample with replacement: Poisson with mean 1."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
-    bounds = constant(list(cumulative), "array<double>")
-    return bind(
-        uniform(key, "bootstrap", seed),
-        lambda draw: F.size(F.filter(bounds, lambda bound: draw >= bound)),
-    )

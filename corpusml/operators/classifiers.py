@@ -51,21 +51,25 @@ def decision_tree(depth: int = TREE_DEPTH) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(impurity="gini", maxDepth=depth, maxBins=TREE_BINS, seed=SEED)
 
 
-def random_forest(n_trees: int = N_TREES) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=SEED)
+def random_forest(n_trees: int = N_TREES, seed: int = SEED) -> RandomForestClassifier:
+    return RandomForestClassifier(numTrees=n_trees, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed)
 
 
-def gradient_boosting(n_trees: int = N_TREES) -> GBTClassifier:
+def gradient_boosting(n_trees: int = N_TREES, seed: int = SEED) -> GBTClassifier:
     return GBTClassifier(
-        maxIter=n_trees, stepSize=BOOSTING_STEP, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=SEED
+        maxIter=n_trees, stepSize=BOOSTING_STEP, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed
     )
 
 
+def tree_ensembles(seed: int = SEED) -> dict[str, Estimator]:
+    return {"random_forest": random_forest(seed=seed), "gradient_boosting": gradient_boosting(seed=seed)}
+
+
 def perceptron(
-    n_inputs: int, hidden_layers: Iterable[int] = HIDDEN_LAYERS, max_iterations: int = 100
+    n_inputs: int, hidden_layers: Iterable[int] = HIDDEN_LAYERS, max_iterations: int = 100, seed: int = SEED
 ) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
-        layers=[n_inputs, *hidden_layers, 2], maxIter=max_iterations, blockSize=128, seed=SEED
+        layers=[n_inputs, *hidden_layers, 2], maxIter=max_iterations, blockSize=128, seed=seed
     )
 
 

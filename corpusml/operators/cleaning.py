@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpusml.functions import text as T
 from corpusml.functions.arrays import each_with_position
 from corpusml.functions.stemming import stem_text
-from corpusml.operators.frames import where_computed
+from corpusml.operators.frames import pinned, where_computed
 from corpusml.operators.lexicon import MIN_CONTENT_WORD_LENGTH, Lexicon
 from corpusml.operators.tagging import is_content_tag
 from corpusml.operators.vocabulary import term_statistics
@@ -31,6 +31,24 @@ def mark_content(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataF
     return lexicon.content_words.keep(docs, "tokens", "words", any_into="has_content")
 
 
+def mark_content_in_context(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataFrame:
+    """Add the ``candidates`` that pass every test but the tag's, and those ``words`` whose tag in context does.
+
+    Stop words are removed first, so a word's neighbours are the nearest other words on either side.
+    """
+
+    def is_candidate(token: Column, place: Column) -> Column:
+        return F.get("_is_listed", place) & (F.length(token) >= MIN_CONTENT_WORD_LENGTH)
+
+    def is_content(token: Column, place: Column) -> Column:
+        return is_candidate(token, place) & is_content_tag(F.get("tags", place))
+
+    remaining = lexicon.stop_words.drop(docs, T.tokenize(text), "_tokens")
+    tagged = lexicon.dictionary.look_up(lexicon.tagger.tag_in_context(remaining, "_tokens"), "_tokens", "_is_listed")
+    candidates, words = F.filter("_tokens", is_candidate), F.filter("_tokens", is_content)
+    return pinned(tagged).select(*docs.columns, candidates.alias("candidates"), words.alias("words"))
+
+
 def with_social_words(docs: DataFrame, text: Column | str, lexicon: Lexicon) -> DataFrame:
     """Strip links, symbols and digits, drop stop words and sort the rest by the dictionary.
 

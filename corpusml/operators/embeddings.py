@@ -1,47 +1,40 @@
-"""Skip-gram word vectors, and documents embedded as the mean of their words' vectors."""
+"""Skip-gram word vectors, and documents embedded as the mean of their words' vectors.
+
+The vectors live in a table keyed by word. A task gets a block of sentences with the vectors of their
+words alone, so no machine ever holds the vocabulary, and every word is trained however rare it is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from corpusml.functions.arrays import each
-from corpusml.functions.sampling import SEED, uniform
-from corpusml.operators.word_table import WordTable
-from corpusml.sources.storage import FileSystem, materialize, write_table
+from corpusml.functions.sampling import SEED
+from corpusml.operators.frames import small_table
+from corpusml.operators.skip_gram import as_lists, mean_vectors, train_block
+from corpusml.sources.shipping import ship_library
+from corpusml.sources.storage import materialize, working_table, write_table
 
 DIMENSIONS = 500
-WINDOW = 5
-
-# Training broadcasts and collects two float matrices of this many rows: 400 MB at 500 dimensions.
-MAX_TRAINED_WORDS = 100_000
+BLOCK_TOKENS = 2**15
+MAX_WAVES = 16
 
-# The tasks' vectors are averaged, so many barely trained copies would only dilute them.
-MIN_TOKENS_PER_TASK = 10_000
+# Embedded rows are wide, so a block has fewer of them.
+_EMBEDDING_BLOCK_TOKENS = 2**14
+_STATES = "word string, n bigint, state array<float>"
 
 
 @dataclass(frozen=True)
 class WordEmbedding:
-    """A vector for every word of the training sentences, however rare.
-
-    Skip-gram training broadcasts its whole vocabulary, so that is measured first. If it exceeds
-    the limit, the most frequent words are trained, and each rarer word is placed at the mean of
-    the sentences that it occurs in. Those vectors stay in a distributed table.
+    """A vector for every word of the training sentences, as the table ``(word, n, vector)``."""
 
-    Attributes:
-        words: ``(word, n, vector)`` for all words; ``vector`` is null for the trained ones.
-        skip_gram: the vectors of the trained words; None if there are none.
-    """
-
-    words: DataFrame
-    skip_gram: Word2VecModel | None
+    vectors: DataFrame
     dimensions: int
 
     @classmethod
@@ -49,106 +42,69 @@ class WordEmbedding:
         cls,
         sentences: DataFrame,
         words: str,
+        key: str,
         dimensions: int = DIMENSIONS,
-        max_trained_words: int = MAX_TRAINED_WORDS,
+        seed: int = SEED,
+        block_tokens: int = BLOCK_TOKENS,
+        max_waves: int = MAX_WAVES,
     ) -> WordEmbedding:
-        sentences = sentences.select(words)
-        tokens = sentences.select(each(words).alias("word"))
-        counts = materialize(tokens.groupBy("word").agg(F.count("*").alias("n")))
-        # A corpus of T tokens has fewer than sqrt(2T) distinct counts, so their histogram is small.
-        histogram = dict(counts.groupBy("n").count().collect())
-        min_count = _frequency_cutoff(histogram, max_trained_words)
-        n_trained_tokens = sum(n * n_words for n, n_words in histogram.items() if n >= min_count)
-        cores = sentences.sparkSession.sparkContext.defaultParallelism
-        estimator = Word2Vec(
-            vectorSize=dimensions,
-            windowSize=WINDOW,
-            maxIter=1,
-            minCount=min_count,
-            numPartitions=min(cores, n_trained_tokens // MIN_TOKENS_PER_TASK + 1),
-            seed=SEED,
-            inputCol="_sentence",
-            outputCol="_mean",
-        )
-        trained = counts.where(F.col("n") >= min_count).withColumn("vector", F.lit(None).cast("array<float>"))
-        skip_gram = estimator.fit(sentences.toDF("_sentence")) if n_trained_tokens else None
-        model = cls(trained, skip_gram, dimensions)
-        if min_count == 0:
-            return model
-        return replace(model, words=materialize(trained.union(model._place_rare(sentences, words))))
+        """Train on each sentence once.
+
+        Sentences are dealt by ``key`` into blocks of about ``block_tokens``, and the blocks into at
+        most ``max_waves`` waves. A wave's blocks train side by side. Each word then takes the mean
+        of its results, weighted by its occurrences. Neither file layout nor cluster size matters.
+        """
+        spark = sentences.sparkSession
+        stored = materialize(sentences.select(F.xxhash64(key).alias("order"), F.col(words).alias("words")))
+        blocks, n_blocks = _in_blocks(stored.where(F.size("words") > 0), block_tokens)
+
+        def train(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
+            return train_block(block, vocabulary, dimensions, seed)
+
+        mean = vector_to_array(Summarizer.mean(array_to_vector("state"), F.col("n").cast("double")), "float32")
+        with working_table(spark, "skip-gram") as store:
+            states = small_table(spark, [], _STATES)
+            for wave in range(min(n_blocks, max_waves)):
+                due = blocks.where(F.col("block") % max_waves == wave)
+                trained = _with_their_words(due, states.drop("n")).applyInArrow(train, _STATES)
+                merged = trained.groupBy("word").agg(F.sum("n").alias("n_new"), mean.alias("moved"))
+                updated = states.join(merged, "word", "full").fillna(0)
+                states = store(updated.selectExpr("word", "n + n_new AS n", "coalesce(moved, state) AS state"))
+            vector = F.slice("state", 1, dimensions).alias("vector")
+            return cls(materialize(states.select("word", "n", vector)), dimensions)
 
     def save(self, path: str) -> None:
-        write_table(self.words.withMetadata("vector", {"dimensions": self.dimensions}), f"{path}/words")
-        if self.skip_gram is not None:
-            self.skip_gram.save(f"{path}/skip_gram")
+        write_table(self.vectors.withMetadata("vector", {"dimensions": self.dimensions}), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEmbedding:
-        words = spark.read.parquet(f"{path}/words")
-        was_trained = FileSystem(spark, path).exists(f"{path}/skip_gram")
-        skip_gram = Word2VecModel.load(f"{path}/skip_gram") if was_trained else None
-        return cls(words, skip_gram, words.schema["vector"].metadata["dimensions"])
-
-    def vectors(self) -> DataFrame:
-        """``(word, n, vector)`` for every word."""
-        if self.skip_gram is None:
-            return self._rare_words
-        trained = self.words.drop("vector").join(self.skip_gram.getVectors(), "word")
-        return trained.withColumn("vector", vector_to_array("vector", "float32")).union(self._rare_words)
-
-    def embed(self, docs: DataFrame, words: str, into: str = "features") -> DataFrame:
-        """Add the sum of the known words' vectors, divided by the number of all words."""
-        if self._rare_words.isEmpty():
-            return self._with_trained_mean(docs, words).withColumnRenamed("_mean", into)
-
-        def add_share(mean: Column, vector: Column) -> Column:
-            return F.zip_with(mean, vector, lambda so_far, value: so_far + value / F.size(words))
-
-        rare_vectors = WordTable(self._rare_words, value=F.col("vector"), max_inline_words=0)
-        docs = rare_vectors.look_up(self._trained_words.drop(docs, words, "_rare"), "_rare", "_rare")
-        trained_share = vector_to_array("_mean").cast("array<double>")
-        mean = F.aggregate(F.array_compact("_rare"), trained_share, add_share)
-        embedded = self._with_trained_mean(docs, words).withColumn(into, array_to_vector(mean))
-        return embedded.drop("_mean", "_rare")
-
-    def count_known(self, docs: DataFrame, words: str, into: str) -> DataFrame:
-        """Add how many of a document's words have a vector."""
-        return WordTable(self.words).keep(docs, words, into).withColumn(into, F.size(into))
-
-    @cached_property
-    def _trained_words(self) -> WordTable:
-        return WordTable(self.words.where(F.col("vector").isNull()))
-
-    @property
-    def _rare_words(self) -> DataFrame:
-        return self.words.where(F.col("vector").isNotNull())
-
-    def _with_trained_mean(self, docs: DataFrame, words: str) -> DataFrame:
-        if self.skip_gram is None:
-            return docs.withColumn("_mean", array_to_vector(F.array_repeat(F.lit(0.0), self.dimensions)))
-        return self.skip_gram.transform(docs.withColumn("_sentence", F.col(words))).drop("_sentence")
-
-    def _place_rare(self, sentences: DataFrame, words: str) -> DataFrame:
-        contexts = self._with_trained_mean(self._trained_words.drop(sentences, words, "_rare"), words)
-        placed = (
-            contexts.select(each("_rare").alias("word"), "_mean")
-            .groupBy("word")
-            .agg(F.count("*").alias("n"), Summarizer.mean(F.col("_mean")).alias("context"))
-        )
-
-        def offset(i: Column) -> Column:
-            """Skip-gram's random start, which keeps words apart that share all their sentences."""
-            return (uniform(F.struct("word", i), "start") - 0.5) / self.dimensions
-
-        vector = F.transform(vector_to_array("context"), lambda value, i: value + offset(i))
-        return placed.select("word", "n", vector.cast("array<float>").alias("vector"))
-
-
-def _frequency_cutoff(words_by_count: Mapping[int, int], max_words: int) -> int:
-    """The lowest count that at most ``max_words`` words reach; 0 if that takes in all of them."""
-    n_words = 0
-    for count in sorted(words_by_count, reverse=True):
-        n_words += words_by_count[count]
-        if n_words > max_words:
-            return count + 1
-    return 0
+        vectors = spark.read.parquet(path)
+        return cls(vectors, vectors.schema["vector"].metadata["dimensions"])
+
+    def embed(self, docs: DataFrame, words: str, key: str) -> DataFrame:
+        """Add ``features``, the sum of the ``n_known`` known words' vectors over the number of all words."""
+        dimensions, sentence = self.dimensions, F.coalesce(words, F.array()).alias("words")
+        stored = materialize(docs.select(F.xxhash64(key).alias("order"), sentence, F.struct("*").alias("row")))
+        blocks, _ = _in_blocks(stored, _EMBEDDING_BLOCK_TOKENS)
+
+        def average(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
+            means, n_known = mean_vectors(block, vocabulary, dimensions)
+            return pa.table({"row": block["row"], "mean": as_lists(means), "n_known": n_known.astype("int32")})
+
+        schema = StructType([stored.schema["row"], *StructType.fromDDL("mean array<double>, n_known int")])
+        embedded = _with_their_words(blocks, self.vectors.drop("n")).applyInArrow(average, schema)
+        return embedded.select("row.*", array_to_vector("mean").alias("features"), "n_known")
+
+
+def _in_blocks(sentences: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
+    """Add a ``block`` number. An empty sentence takes the room of one token."""
+    n_tokens = sentences.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
+    n_blocks = n_tokens // block_tokens + 1
+    return sentences.withColumn("block", F.pmod("order", F.lit(n_blocks))), n_blocks
+
+
+def _with_their_words(blocks: DataFrame, table: DataFrame) -> PandasCogroupedOps:
+    """Each block beside its words' rows. A frequent word is fetched once per block, not once per use."""
+    ship_library(blocks.sparkSession)
+    needed = blocks.select(F.col("block").alias("needed_by"), F.explode("words").alias("word")).distinct()
+    return blocks.groupBy("block").cogroup(needed.join(table, "word", "left").groupBy("needed_by"))

@@ -50,11 +50,14 @@ class Holdout:
         return cls.split(labelled, key, F.lit(TRAIN), label)
 
     def train(self, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
-        rows = self.rows.where(F.col("part") == TRAIN)
-        return arrange_for_fitting(rows, self.key, self.size(TRAIN), max_rows_per_task)
+        return arrange_for_fitting(self.part(TRAIN), self.key, self.size(TRAIN), max_rows_per_task)
 
     def valid(self) -> DataFrame:
-        return self.rows.where(F.col("part") == VALID)
+        return self.part(VALID)
+
+    def part(self, *names: str) -> DataFrame:
+        """The rows of these parts, in no particular order."""
+        return self.rows.where(F.col("part").isin(*names))
 
     def size(self, part: str) -> int:
         return sum(self._sizes_in(part))

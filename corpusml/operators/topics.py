@@ -39,12 +39,12 @@ class WeightedCorpus:
         vocabulary = Vocabulary.fit(docs, "words")
         return cls(docs, key, vocabulary, TermWeights.of(vocabulary.terms, vocabulary.n_docs, use_idf))
 
-    def fit_topics(self, n_topics: int) -> TopicModel:
+    def fit_topics(self, n_topics: int, seed: int = SEED) -> TopicModel:
         """Fit by expectation maximisation, which keeps documents and terms distributed."""
         if not self.weights.n_terms:
             return TopicModel(self, n_topics, None)
         docs = arrange_for_fitting(self.docs, self.key, self.vocabulary.n_docs)
-        estimator = LDA(k=n_topics, optimizer="em", maxIter=EM_ITERATIONS, seed=SEED)
+        estimator = LDA(k=n_topics, optimizer="em", maxIter=EM_ITERATIONS, seed=seed)
         return TopicModel(self, n_topics, estimator.fit(self.weights.vectorizer.transform(docs)))
 
 
@@ -90,16 +90,18 @@ class TopicModel:
         """Documents with their topic ``shares`` and ``main_topic``, the first of the largest.
 
         These are the model's own documents, or any others with ``words``. A document without
-        weight is shared equally.
+        weight is shared equally, and ``has_weight`` is false for it.
         """
         docs = self.corpus.docs if docs is None else docs
-        shares = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics)
+        shares, has_weight = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics), F.lit(False)
         if self.lda is not None:
             inferred = self.lda.transform(self.corpus.weights.vectorizer.transform(docs))
             docs = inferred.select(*docs.columns, vector_to_array("topicDistribution").alias("shares"))
-            shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(shares)
+            has_weight = F.array_max("shares") > 0
+            shares = F.when(has_weight, F.col("shares")).otherwise(shares)
         main_topic = F.array_position("shares", F.array_max("shares")) - 1
-        return docs.withColumn("shares", shares).withColumn("main_topic", main_topic.cast("int"))
+        mixed = docs.withColumns({"shares": shares, "has_weight": has_weight})
+        return mixed.withColumn("main_topic", main_topic.cast("int"))
 
     def coherence(self) -> DataFrame:
         """``(topic, terms, coherence)``, by :func:`umass_coherence` over the model's documents."""

@@ -6,6 +6,7 @@ and weighed inside their rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,7 +25,7 @@ MAX_TERMS = 262_144
 MIN_DOCS = 3
 
 
-def inverse_document_frequency(df: Column, n_docs: Column | int, min_docs: int = MIN_DOCS) -> Column:
+def inverse_document_frequency(df: Column, n_docs: Column | int, min_docs: Column | int = MIN_DOCS) -> Column:
     """``ln((n_docs + 1) / (df + 1))``, or 0 for a term in fewer than ``min_docs`` documents."""
     return F.when(df >= min_docs, F.log((n_docs + 1) / (df + 1))).otherwise(0.0)
 
@@ -91,6 +92,14 @@ class Vocabulary:
         """``(term, term_index, n, n_docs)``, numbered from 0 by falling frequency."""
         return index_terms(self.statistics, self.max_terms)
 
+    def indices_of(self, terms: Collection[str]) -> DataFrame:
+        """``(term, term_index)`` for a few terms, by counting the terms ahead of each rather than sorting all."""
+        wanted = dict(self.statistics.where(F.col("term").isin(*terms)).select("term", "n").collect())
+        place = F.struct((-F.col("n")).alias("n"), "term")
+        ahead = [F.count_if(place < F.struct(F.lit(-n).alias("n"), F.lit(t).alias("term"))) for t, n in wanted.items()]
+        indices = self.statistics.agg(*ahead).first() if wanted else []
+        return small_table(self.statistics.sparkSession, zip(wanted, indices), "term string, term_index int")
+
     def with_count_vectors(self, docs: DataFrame, words: Column | str) -> DataFrame:
         """Add a sparse count vector as ``size``, ascending ``indices`` and their ``counts``."""
         indices = WordTable(self.indexed_terms, "term", F.col("term_index"))
@@ -123,23 +132,17 @@ class TermWeights:
 
     terms: DataFrame
     n_terms: int
-    n_docs: int
 
     @classmethod
     def of(cls, statistics: DataFrame, n_docs: int, use_idf: bool = True) -> TermWeights:
         """Weigh ``(term, n_docs)`` by inverse document frequency, or else all alike."""
         weight = inverse_document_frequency(F.col("n_docs"), n_docs) if use_idf else F.lit(1.0)
         terms = statistics.select("term", weight.alias("weight")).where("weight > 0")
-        return cls(terms, terms.count(), n_docs)
-
-    @property
-    def can_vectorize(self) -> bool:
-        """Whether there are terms, and few enough for every task to hold their list."""
-        return 0 < self.n_terms <= MAX_TERMS
+        return cls(terms, terms.count())
 
     @cached_property
     def vectorizer(self) -> Vectorizer:
-        if not self.can_vectorize:
+        if not 0 < self.n_terms <= MAX_TERMS:
             raise ValueError(f"A feature vector needs 1 to {MAX_TERMS} terms, not {self.n_terms}")
         weights = dict(zip(*self.terms.toArrow().to_pydict().values()))
         # Fitted to the list as one document, since from_vocabulary makes a JVM call for each term.
@@ -151,9 +154,6 @@ class TermWeights:
         )
         return Vectorizer(slots, PipelineModel([counter, scaler]))
 
-    def drop_weightless(self, docs: DataFrame) -> DataFrame:
-        return WordTable(self.terms, "term").keep(docs, "words", "words")
-
 
 @dataclass(frozen=True)
 class Vectorizer:

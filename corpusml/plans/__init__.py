@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, source)`` and returns a DataFrame. ``source`` is a folder of Parquet
 tables or a :class:`corpusml.sources.tables.Inputs`. Jobs that store something also take an
-``output`` folder, which defaults to a new one in the session's shared storage.
+``output`` folder, which defaults to a new one in the session's shared storage. Keyword-only
+parameters are settings, which the command line offers as options.
 
 Each ``*_sql`` module restates the exact jobs of its neighbour in DuckDB SQL, for the tests.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpusml import reporting
 from corpusml.functions.arrays import each, each_with_position
+from corpusml.functions.sampling import SEED
 from corpusml.functions.text import join_fields, join_words
 from corpusml.operators.classifiers import run_together
 from corpusml.operators.cleaning import content_documents, mark_content
@@ -86,27 +88,32 @@ def article_keywords(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.select("article_id", (F.col("place") + 1).alias("rank"), "entry.*")
 
 
-def article_topics(spark: SparkSession, source: Source) -> DataFrame:
+def article_topics(
+    spark: SparkSession, source: Source, *, n_topics: int = N_TOPICS, use_idf: bool = True, seed: int = SEED
+) -> DataFrame:
     """Find two topics in the articles and name each by its five heaviest terms."""
-    corpus = WeightedCorpus.prepare(_cleaned(spark, source), "article_id")
-    terms = corpus.fit_topics(N_TOPICS).ranked_terms().join(corpus.vocabulary.indexed_terms, "term")
+    corpus = WeightedCorpus.prepare(_cleaned(spark, source), "article_id", use_idf)
+    model = corpus.fit_topics(n_topics, seed)
+    terms = model.ranked_terms().join(corpus.vocabulary.indices_of(set().union(*model.top_terms)), "term")
     return terms.select("topic", "rank", "term_index", "term", "weight", _n_docs(corpus))
 
 
-def article_topic_mix(spark: SparkSession, source: Source) -> DataFrame:
+def article_topic_mix(
+    spark: SparkSession, source: Source, *, n_topics: int = N_TOPICS, use_idf: bool = True, seed: int = SEED
+) -> DataFrame:
     """Give each article its share of each of the two topics, and mark its main one."""
-    corpus = WeightedCorpus.prepare(_cleaned(spark, source), "article_id")
-    mixtures = corpus.fit_topics(N_TOPICS).mixtures().withColumn("n_words", F.size("words"))
+    corpus = WeightedCorpus.prepare(_cleaned(spark, source), "article_id", use_idf)
+    mixtures = corpus.fit_topics(n_topics, seed).mixtures().withColumn("n_words", F.size("words"))
     shares = mixtures.select("*", each_with_position("shares").alias("topic", "share"))
     is_main = F.col("topic") == F.col("main_topic")
     return shares.select("article_id", "topic", "n_words", "share", is_main.alias("is_main"))
 
 
-def topic_tone(spark: SparkSession, source: Source) -> DataFrame:
+def topic_tone(spark: SparkSession, source: Source, *, n_topics: int = N_TOPICS, seed: int = SEED) -> DataFrame:
     """Count the articles of each main topic by tone, to see which subject is written of warmly."""
     articles = _scored(spark, source).select("article_id", "words", "tone")
-    model = WeightedCorpus.prepare(articles, "article_id").fit_topics(N_TOPICS)
-    by_topic = F.array(*(F.count_if(F.col("main_topic") == topic) for topic in range(N_TOPICS)))
+    model = WeightedCorpus.prepare(articles, "article_id").fit_topics(n_topics, seed)
+    by_topic = F.array(*(F.count_if(F.col("main_topic") == topic) for topic in range(n_topics)))
     counts = model.mixtures().groupBy("tone").agg(by_topic.alias("n"), F.count("*").alias("n_tone"))
     cells = model.describe().withColumn("tone", F.explode(F.lit(list(TONES))))
     return (
@@ -116,10 +123,12 @@ def topic_tone(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def topic_coherence(spark: SparkSession, source: Source) -> DataFrame:
+def topic_coherence(
+    spark: SparkSession, source: Source, *, topic_counts: Sequence[int] = COMPARED_TOPIC_COUNTS, seed: int = SEED
+) -> DataFrame:
     """Compare models of two and six topics by how often each topic's top terms share an article."""
     corpus = WeightedCorpus.prepare(_cleaned(spark, source), "article_id")
-    models = run_together(spark, {k: partial(corpus.fit_topics, k) for k in COMPARED_TOPIC_COUNTS})
+    models = run_together(spark, {k: partial(corpus.fit_topics, k, seed) for k in topic_counts})
     return stack({k: model.coherence() for k, model in models.items()}, "k").select("*", _n_docs(corpus))
 
 

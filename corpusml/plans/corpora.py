@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
 from corpusml.functions.arrays import each_with_position
-from corpusml.functions.sampling import in_sample, split_part
+from corpusml.functions.sampling import SEED, TRAIN, in_sample, split_part
 from corpusml.functions.text import join_words, tokenize
 from corpusml.operators import classifiers, sketches
+from corpusml.operators.bayes_trials import backtest_by_day
 from corpusml.operators.cleaning import (
     FUNNEL_STAGES,
     content_documents,
     content_funnel,
     mark_content,
+    mark_content_in_context,
     missing_from_dictionary,
 )
+from corpusml.operators.copies import with_copy_key
 from corpusml.operators.frames import report_rows, stack
+from corpusml.operators.hashing import WIDE
 from corpusml.operators.holdout import Holdout
 from corpusml.operators.lexicon import Lexicon
 from corpusml.operators.sentiment import tone_counts, with_sentiment
 from corpusml.operators.tagging import is_content_tag
-from corpusml.operators.text_models import compare_on_hashed_words
-from corpusml.operators.topics import TopicModel, WeightedCorpus
+from corpusml.operators.term_trees import MAX_TREE_ROWS
+from corpusml.operators.text_models import HashedModels
+from corpusml.operators.topics import WeightedCorpus
 from corpusml.operators.vocabulary import contrast_terms
 from corpusml.sources.tables import Source, read_table, spread
 
 # The tables of the corpora, by the label that their tweets get.
 CORPORA = {0: "tweets_a", 1: "tweets_b"}
 
+UNSAMPLED = "unsampled"
 SAMPLE_FRACTION = 0.2
 VALID_FRACTION = 0.2
 N_TOPICS = 6
@@ -55,9 +61,12 @@ def union_corpora(spark: SparkSession, source: Source) -> DataFrame:
     return read_corpora(spark, source).select("label", "tweet_id", "tweet")
 
 
-def corpus_sample(spark: SparkSession, source: Source) -> DataFrame:
-    """Draw a fifth of the tweets at random, the same in every run."""
-    return _sample(read_corpora(spark, source)).select("label", "tweet_id", "tweet")
+def corpus_sample(
+    spark: SparkSession, source: Source, *, sample_fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Draw a fifth of the tweets at random, each repeat on its own, the same in every run."""
+    tweets = with_copy_key(read_corpora(spark, source), "row_key")
+    return tweets.where(in_sample("row_key", sample_fraction, seed)).select("label", "tweet_id", "tweet")
 
 
 def corpus_tone(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,6 +80,22 @@ def corpus_tone(spark: SparkSession, source: Source) -> DataFrame:
     return scored
 
 
+def clean_words_in_context(spark: SparkSession, source: Source) -> DataFrame:
+    """Reduce each tweet to its content words, judging ambiguous ones by their neighbours, and give its tone."""
+    lexicon = Lexicon.read(spark, source)
+    cleaned = mark_content_in_context(_tweets(spark, source), "tweet", lexicon)
+    scored = with_sentiment(cleaned, F.when(F.size("words") > 0, F.col("words")), lexicon.opinions).select(
+        "label",
+        "tweet_id",
+        join_words("candidates").alias("candidates"),
+        join_words("words").alias("content_words"),
+        "sentiment",
+        "tone",
+    )
+    reporting.preview("cleaned tweets", scored.select("content_words"), 15)
+    return scored
+
+
 def daily_corpus_tone(spark: SparkSession, source: Source) -> DataFrame:
     """Track each corpus's tone by the UTC day on which its tweets were posted."""
     scored = score_tweets(_tweets(spark, source), Lexicon.read(spark, source))
@@ -108,35 +133,84 @@ def tone_shift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def corpus_models(spark: SparkSession, source: Source) -> DataFrame:
+def corpus_models(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sample_fraction: float = SAMPLE_FRACTION,
+    valid_fraction: float = VALID_FRACTION,
+    hash_width: int = WIDE,
+    max_tree_rows: int = MAX_TREE_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Learn from a sample which corpus a tweet is from, and compare naive Bayes with a forest."""
-    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
-    sample = _cleaned_sample(tweets, lexicon)
-    holdout = Holdout.split(sample, "row_number", split_part("row_key", VALID_FRACTION))
-    reporting.figure("sampled tweets", holdout.sizes.total())
-    results = compare_on_hashed_words(holdout, {"random_forest": classifiers.random_forest()})
-    return results.withColumn("n_rows", _n_cleaned(tweets, lexicon))
-
-
-def corpus_topics(spark: SparkSession, source: Source) -> DataFrame:
+    parted = _parted_tweets(spark, source, sample_fraction, valid_fraction, seed)
+    return _corpus_classifiers(hash_width, max_tree_rows, seed).compare(_stored_sample(parted))
+
+
+def corpus_holdout_scores(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sample_fraction: float = SAMPLE_FRACTION,
+    valid_fraction: float = VALID_FRACTION,
+    hash_width: int = WIDE,
+    max_tree_rows: int = MAX_TREE_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Score every tweet, sampled or not, with both classifiers, to show which corpus it resembles."""
+    parted = _parted_tweets(spark, source, sample_fraction, valid_fraction, seed)
+    holdout = Holdout.split(parted, "row_key", F.col("part"))
+    tweets = holdout.rows.withColumn("content_words", join_words("words"))
+    scored = _corpus_classifiers(hash_width, max_tree_rows, seed).fit_and_score(holdout, tweets)
+    return scored.select("model", "label", "tweet_id", "content_words", "part", "margin", "probability", "prediction")
+
+
+def corpus_model_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """Test each day's tweets with a which-corpus model of earlier days only, to see if it holds up over time."""
+    dated = _tweets(spark, source).withColumn("day", F.to_date("created_at")).dropna(subset="created_at")
+    return backtest_by_day(content_documents(dated, "tweet", Lexicon.read(spark, source)))
+
+
+def corpus_topics(
+    spark: SparkSession,
+    source: Source,
+    *,
+    n_topics: int = N_TOPICS,
+    sample_fraction: float = SAMPLE_FRACTION,
+    use_idf: bool = True,
+    seed: int = SEED,
+) -> DataFrame:
     """Find six topics in a sample of the tweets and name each by its five heaviest terms."""
-    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
-    model = _sample_topics(tweets, lexicon)
-    n_sample = F.lit(model.corpus.vocabulary.n_docs).cast("bigint")
-    return model.ranked_terms().withColumns({"n_rows": _n_cleaned(tweets, lexicon), "n_sample": n_sample})
-
-
-def tweet_topics(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every tweet, sampled or not, its tone and the main one of the sample's six topics."""
-    tweets, lexicon = _tweets(spark, source), Lexicon.read(spark, source)
-    model = _sample_topics(tweets, lexicon)
-    return model.mixtures(score_tweets(tweets, lexicon)).select(
+    sample = _stored_sample(_parted_tweets(spark, source, sample_fraction, 0.0, seed))
+    model = WeightedCorpus.prepare(sample.part(TRAIN), "row_key", use_idf).fit_topics(n_topics, seed)
+    sizes = sample.size_columns()
+    return model.ranked_terms().withColumns({"n_rows": sizes["n_rows"], "n_sample": sizes["n_train"]})
+
+
+def tweet_topics(
+    spark: SparkSession,
+    source: Source,
+    *,
+    n_topics: int = N_TOPICS,
+    sample_fraction: float = SAMPLE_FRACTION,
+    use_idf: bool = True,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give every tweet, sampled or not, its tone and the main one of the sample's six topics.
+
+    Topic, share and terms are null for a tweet that has no term with any weight.
+    """
+    sample = _stored_sample(_parted_tweets(spark, source, sample_fraction, 0.0, seed))
+    model = WeightedCorpus.prepare(sample.part(TRAIN), "row_key", use_idf).fit_topics(n_topics, seed)
+    topic = F.when(F.col("has_weight"), F.col("main_topic"))
+    return model.mixtures(score_tweets(_tweets(spark, source), Lexicon.read(spark, source))).select(
         "label",
         "tweet_id",
         "tone",
-        F.col("main_topic").alias("topic"),
-        F.array_max("shares").alias("share"),
-        model.terms_of(F.col("main_topic")).alias("terms"),
+        topic.alias("topic"),
+        F.get("shares", topic).alias("share"),
+        model.terms_of(topic).alias("terms"),
     )
 
 
@@ -198,36 +272,40 @@ def _tweets(spark: SparkSession, source: Source) -> DataFrame:
     return spread(read_corpora(spark, source))
 
 
-def _sample(tweets: DataFrame) -> DataFrame:
-    """Ids repeat, so rows are drawn by all their values; only exact repeats share their fate."""
-    keyed = tweets.withColumn("row_key", F.xxhash64(*tweets.columns))
-    return keyed.where(in_sample("row_key", SAMPLE_FRACTION))
-
-
-def _cleaned_sample(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The sampled tweets that have content words, numbered so that repeats go to different tasks."""
-    sample = content_documents(_sample(tweets), "tweet", lexicon)
-    return sample.select("row_key", F.monotonically_increasing_id().alias("row_number"), "label", "words")
+def _parted_tweets(
+    spark: SparkSession, source: Source, sample_fraction: float, valid_fraction: float, seed: int
+) -> DataFrame:
+    """The tweets with content ``words``, each in a ``part`` of the sample or else unsampled."""
+    keyed = with_copy_key(read_corpora(spark, source), "row_key")
+    is_sampled = in_sample("row_key", sample_fraction, seed)
+    part = F.when(is_sampled, split_part("row_key", valid_fraction, seed)).otherwise(UNSAMPLED)
+    cleaned = content_documents(keyed, "tweet", Lexicon.read(spark, source))
+    return cleaned.select("row_key", "label", "tweet_id", "words", part.alias("part"))
 
 
-def _n_cleaned(tweets: DataFrame, lexicon: Lexicon) -> Column:
-    return F.lit(content_documents(tweets, "tweet", lexicon).count()).cast("bigint")
+def _stored_sample(parted: DataFrame) -> Holdout:
+    """Store the sampled tweets. The others leave an empty row, so that the same pass counts them."""
+    if_sampled = {name: F.when(F.col("part") != UNSAMPLED, F.col(name)) for name in ("row_key", "words")}
+    sample = Holdout.split(parted.drop("tweet_id").withColumns(if_sampled), "row_key", F.col("part"))
+    reporting.figure("sampled tweets", sample.sizes.total() - sample.size(UNSAMPLED))
+    return sample
 
 
-def _sample_topics(tweets: DataFrame, lexicon: Lexicon) -> TopicModel:
-    corpus = WeightedCorpus.prepare(_cleaned_sample(tweets, lexicon), "row_number")
-    reporting.figure("sampled tweets", corpus.vocabulary.n_docs)
-    return corpus.fit_topics(N_TOPICS)
+def _corpus_classifiers(hash_width: int, max_tree_rows: int, seed: int) -> HashedModels:
+    return HashedModels({"random_forest": classifiers.random_forest(seed=seed)}, hash_width, max_tree_rows)
 
 
 JOBS = (
     union_corpora,
     corpus_sample,
     corpus_tone,
+    clean_words_in_context,
     daily_corpus_tone,
     user_tone,
     tone_shift,
     corpus_models,
+    corpus_holdout_scores,
+    corpus_model_backtest,
     corpus_topics,
     tweet_topics,
     distinctive_terms,

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
-from corpusml.functions.sampling import split_part
+from corpusml.functions.sampling import SEED, split_part
 from corpusml.functions.stemming import stem_text
 from corpusml.functions.text import drop_short_words, join_words, tokenize
 from corpusml.operators import classifiers
 from corpusml.operators.cleaning import with_social_words, with_stems
-from corpusml.operators.embeddings import WordEmbedding
+from corpusml.operators.embeddings import DIMENSIONS, WordEmbedding
 from corpusml.operators.frames import stack
 from corpusml.operators.holdout import Holdout
 from corpusml.operators.labels import binary_targets_only, with_frequency_index
 from corpusml.operators.lexicon import MIN_CONTENT_WORD_LENGTH, Lexicon
+from corpusml.operators.neighbours import with_nearest_words
 from corpusml.operators.tagging import is_content_tag
 from corpusml.operators.text_models import CompactTrees, EmbeddingNetwork, compact_feature_table
 from corpusml.sources.storage import materialize, new_run_folder, write_table
@@ -35,6 +36,7 @@ MISSING_TARGET = "0"
 TREE_VALID_FRACTION = 0.3
 NETWORK_VALID_FRACTION = 0.2
 AUC_DECIMALS = 3
+N_NEIGHBOURS = 5
 
 
 def remove_stop_words(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,18 +103,21 @@ def index_vector_slots(spark: SparkSession, source: Source) -> DataFrame:
     return _compact_features(spark, source).select("post_id", "bucket", "categorical", "value")
 
 
-def indexed_tree_models(spark: SparkSession, source: Source) -> DataFrame:
+def indexed_tree_models(
+    spark: SparkSession, source: Source, *, valid_fraction: float = TREE_VALID_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Compare a forest with boosted trees, both on the 20 indexed features, by hold-out AUC."""
-    holdout = _tree_holdout(_social(spark, source), FEATURE_TEXT)
+    ensembles = classifiers.tree_ensembles(seed)
+    holdout = _tree_holdout(_social(spark, source), FEATURE_TEXT, valid_fraction=valid_fraction, seed=seed)
     reporting.preview("cleaned tweets", holdout.rows.select(FEATURE_TEXT))
 
     def score_validation() -> DataFrame:
-        scored = _validate(CompactTrees.fit(holdout, FEATURE_TEXT, _trees()), holdout)
+        scored = _validate(CompactTrees.fit(holdout, FEATURE_TEXT, ensembles), holdout)
         reporting.preview("predictions", scored.select("model", "post_id", "target", "predicted_target"))
         return scored
 
     rarer_target = min("1", "0", key=holdout.class_size)
-    return classifiers.compare(_trees(), holdout, score_validation).select(
+    return classifiers.compare(ensembles, holdout, score_validation).select(
         "model",
         F.round("auc", AUC_DECIMALS).alias("auc"),
         F.lit(rarer_target).alias("positive_target"),
@@ -142,49 +147,75 @@ def tweet_test_predictions(spark: SparkSession, source: Source, output: str | No
     holdout = Holdout.train_only(_labelled(tweets, FEATURE_TEXT), "post_id", "target")
     test = _subset(tweets, "test").select("post_id", FEATURE_TEXT)
     if holdout.can_train:
-        predicted = CompactTrees.fit(holdout, FEATURE_TEXT, _trees()).predict(test)
+        predicted = CompactTrees.fit(holdout, FEATURE_TEXT, classifiers.tree_ensembles()).predict(test)
     else:
-        predicted = _unpredicted(test, *_trees())
+        predicted = _unpredicted(test, *classifiers.tree_ensembles())
     predictions = predicted.select("model", "post_id", "probability", "predicted_target")
     return write_table(predictions, f"{output or new_run_folder(spark, 'tweet-trees')}/predictions")
 
 
-def word_vectors(spark: SparkSession, source: Source) -> DataFrame:
+def word_vectors(spark: SparkSession, source: Source, *, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
     """Learn a 500-dimensional skip-gram vector for every stem of the training tweets."""
-    sentences = materialize(_subset(_stemmed(spark, source), "train").select("stems"))
-    return WordEmbedding.fit(sentences, "stems").vectors().withColumnRenamed("word", "stem")
+    return _fit_stems(_stemmed(spark, source), dimensions, seed).vectors.withColumnRenamed("word", "stem")
 
 
-def tweet_vectors(spark: SparkSession, source: Source) -> DataFrame:
-    """Embed every training and test tweet as the mean vector of its stems."""
-    tweets = materialize(_stemmed(spark, source).select("post_id", "subset", "stems"))
-    embedding = WordEmbedding.fit(_subset(tweets, "train"), "stems")
-    return embedding.embed(embedding.count_known(tweets, "stems", "n_known"), "stems").select(
-        "post_id",
-        F.size("stems").alias("n_stems"),
-        "n_known",
-        vector_to_array("features", "float32").alias("vector"),
-    )
+def similar_stems(
+    spark: SparkSession,
+    source: Source,
+    *,
+    n_neighbours: int = N_NEIGHBOURS,
+    dimensions: int = DIMENSIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """List each stem's five nearest stems by their learned vectors, to find related words."""
+    vectors = _fit_stems(_stemmed(spark, source), dimensions, seed).vectors
+    return with_nearest_words(vectors, n_neighbours).withColumnRenamed("word", "stem")
 
 
-def embedding_mlp(spark: SparkSession, source: Source) -> DataFrame:
+def tweet_vectors(spark: SparkSession, source: Source, *, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
+    """Embed every training and test tweet as the mean vector of its stems."""
+    tweets = materialize(_stemmed(spark, source).select("post_id", "subset", "stems"))
+    embedded = _fit_stems(tweets, dimensions, seed).embed(tweets, "stems", "post_id")
+    vector = vector_to_array("features", "float32").alias("vector")
+    return embedded.select("post_id", F.size("stems").alias("n_stems"), "n_known", vector)
+
+
+def embedding_mlp(
+    spark: SparkSession,
+    source: Source,
+    *,
+    valid_fraction: float = NETWORK_VALID_FRACTION,
+    dimensions: int = DIMENSIONS,
+    hidden_layers: Sequence[int] = classifiers.HIDDEN_LAYERS,
+    seed: int = SEED,
+) -> DataFrame:
     """Train word vectors and a neural network on them, and measure it by hold-out AUC."""
     rows = _labelled(_stemmed(spark, source), "stems", missing=MISSING_TARGET)
-    holdout = Holdout.split(rows, "post_id", split_part("post_id", NETWORK_VALID_FRACTION), "target")
-    results = classifiers.compare(
-        [EmbeddingNetwork.NAME], holdout, lambda: _validate(EmbeddingNetwork.fit(holdout), holdout)
-    )
+    holdout = Holdout.split(rows, "post_id", split_part("post_id", valid_fraction, seed), "target")
+
+    def score_validation() -> DataFrame:
+        return _validate(EmbeddingNetwork.fit(holdout, dimensions, hidden_layers, seed), holdout)
+
+    results = classifiers.compare([EmbeddingNetwork.NAME], holdout, score_validation)
     return results.withColumn("auc", F.round("auc", AUC_DECIMALS))
 
 
-def tweet_mlp_scores(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def tweet_mlp_scores(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    dimensions: int = DIMENSIONS,
+    hidden_layers: Sequence[int] = classifiers.HIDDEN_LAYERS,
+    seed: int = SEED,
+) -> DataFrame:
     """Save word vectors and a network, score the test tweets with the saved copy and store that."""
     output = output or new_run_folder(spark, "tweet-network")
     tweets = _stemmed(spark, source)
     holdout = Holdout.train_only(_labelled(tweets, "stems", missing=MISSING_TARGET), "post_id", "target")
     test = _subset(tweets, "test").select("post_id", "stems", F.size("stems").alias("n_stems"))
     if holdout.can_train:
-        EmbeddingNetwork.fit(holdout).save(f"{output}/model")
+        EmbeddingNetwork.fit(holdout, dimensions, hidden_layers, seed).save(f"{output}/model")
         predicted = EmbeddingNetwork.load(spark, f"{output}/model").predict(test)
     else:
         predicted = _unpredicted(test, EmbeddingNetwork.NAME)
@@ -219,16 +250,14 @@ def _compact_features(spark: SparkSession, source: Source) -> DataFrame:
     return compact_feature_table(tweets, "post_id", FEATURE_TEXT)
 
 
-def _trees() -> dict[str, Estimator]:
-    return {
-        "random_forest": classifiers.random_forest(),
-        "gradient_boosting": classifiers.gradient_boosting(),
-    }
+def _fit_stems(tweets: DataFrame, dimensions: int, seed: int) -> WordEmbedding:
+    return WordEmbedding.fit(_subset(tweets, "train"), "stems", "post_id", dimensions, seed)
 
 
-def _tree_holdout(tweets: DataFrame, *texts: str) -> Holdout:
-    part = split_part("post_id", TREE_VALID_FRACTION)
-    return Holdout.split(_labelled(tweets, *texts), "post_id", part, "target")
+def _tree_holdout(
+    tweets: DataFrame, *texts: str, valid_fraction: float = TREE_VALID_FRACTION, seed: int = SEED
+) -> Holdout:
+    return Holdout.split(_labelled(tweets, *texts), "post_id", split_part("post_id", valid_fraction, seed), "target")
 
 
 def _validate(model: CompactTrees | EmbeddingNetwork, holdout: Holdout) -> DataFrame:
@@ -253,6 +282,7 @@ JOBS = (
     dictionary_mode_comparison,
     tweet_test_predictions,
     word_vectors,
+    similar_stems,
     tweet_vectors,
     embedding_mlp,
     tweet_mlp_scores,

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml import reporting
-from corpusml.functions.sampling import split_part
+from corpusml.functions.sampling import SEED, split_part
 from corpusml.functions.validation import is_finite
 from corpusml.operators import classifiers, evaluation, tree_reports
+from corpusml.operators.clusters import with_clusters
 from corpusml.operators.frames import report_rows, small_table
 from corpusml.operators.holdout import Holdout
 from corpusml.operators.logistic import logistic_coefficients
@@ -32,6 +33,7 @@ VALID_FRACTION = 0.3
 N_BOOSTED_TREES = 10
 COMPARED_DEPTHS = (3, 5, 7)
 N_FOLDS = 3
+N_CLUSTERS = 2
 
 CLASS_COUNTS = f"""
     SELECT class, count(class) AS n_labelled, count(*) AS n_rows
@@ -48,9 +50,9 @@ def signal_estimators() -> dict[str, Estimator]:
     }
 
 
-def split_readings(readings: DataFrame) -> Holdout:
-    """The usable readings as ``features`` and ``label``, split 70/30."""
-    return Holdout.split(_examples(readings), "reading_id", split_part("reading_id", VALID_FRACTION))
+def split_readings(readings: DataFrame, valid_fraction: float = VALID_FRACTION, seed: int = SEED) -> Holdout:
+    """The usable readings as ``features`` and ``label``, by default split 70/30."""
+    return Holdout.split(_examples(readings), "reading_id", split_part("reading_id", valid_fraction, seed))
 
 
 def signal_class_counts_sql(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +77,9 @@ def train_valid_split(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, TABLE).select("reading_id", part.alias("part"))
 
 
-def signal_models(spark: SparkSession, source: Source) -> DataFrame:
+def signal_models(
+    spark: SparkSession, source: Source, *, valid_fraction: float = VALID_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Compare logistic regression, a decision tree and boosted trees by hold-out AUC."""
     readings = read_table(spark, source, TABLE)
     readings.createOrReplaceTempView(VIEW)
@@ -83,7 +87,7 @@ def signal_models(spark: SparkSession, source: Source) -> DataFrame:
     reporting.preview("readings per class", spark.sql(CLASS_COUNTS), reporting.MAX_LISTED_GROUPS)
     reporting.value_counts("readings by status", readings.select(reading_status().alias("status")), "status")
 
-    holdout = split_readings(spread(readings))
+    holdout = split_readings(spread(readings), valid_fraction, seed)
     return classifiers.compare(signal_estimators(), holdout, lambda: _score(holdout, holdout.valid()))
 
 
@@ -131,6 +135,16 @@ def signal_cross_validation(spark: SparkSession, source: Source) -> DataFrame:
     return tree_reports.cross_validate_depth(examples, "reading_id", COMPARED_DEPTHS, N_FOLDS)
 
 
+def signal_clusters(
+    spark: SparkSession, source: Source, *, n_clusters: int = N_CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    """Group the readings by k-means without their classes, and show each one's cluster beside its class."""
+    readings = read_table(spark, source, TABLE).drop("sensor_id")
+    reporting.row_count("readings rejected for unusable features", readings.where(~has_features()))
+    clustered = with_clusters(readings.where(has_features()), AXES, "reading_id", n_clusters, seed)
+    return clustered.select("reading_id", "class", "cluster", "centre", "distance")
+
+
 def roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """Measure exactly how well each axis, taken as a score, ranks the two classes."""
     scores = _finite_axes(spark, source).where(has_class()).unpivot("class", AXES, "feature", "score")
@@ -193,6 +207,7 @@ JOBS = (
     signal_tree_nodes,
     boosting_round_curve,
     signal_cross_validation,
+    signal_clusters,
     roc_auc,
     roc_auc_binned,
     roc_auc_by_sensor,

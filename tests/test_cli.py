@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpusml import cli, reporting
-from corpusml.plans import articles, corpora, labelled_tweets
+from corpusml.plans import articles, authenticity, corpora, labelled_tweets
 from corpusml.sources.schemas import SCHEMAS
 from corpusml.sources.tables import Inputs, read_table
+from corpusml.streaming import jobs as streams
 from tests.comparison import assert_rows
 from tests.samples import read_rows, write_tables
 
@@ -144,3 +145,38 @@ def test_a_stream_follows_a_folder_of_csv_files(spark, run, small_data, tmp_path
         run("stream_article_tone", "--data", small_data, f"--input=articles={feed}", "--output", output)
     stored = spark.read.parquet(output).select("article_id", "sentiment", "tone")
     assert_rows(stored, articles.article_sentiment(spark, inputs).collect())
+
+
+def test_stream_and_batch_agree_on_a_csv_with_few_and_reordered_columns(spark, odd_data, tmp_path):
+    rows = [("splendid", "harbour", "a"), ("dour", "harbour", "b"), (None, "harbour", "c")]
+    inputs = Inputs(odd_data, {"articles": export(tmp_path / "a.csv", ["Content", "title", "description"], rows)})
+    expected = articles.article_sentiment(spark, inputs).select("sentiment", "tone").collect()
+    assert len(expected) == 2
+    assert_rows(streams.stream_article_tone(spark, inputs).select("sentiment", "tone"), expected)
+
+
+def test_stream_and_batch_agree_on_training_and_test_exports(spark, odd_data, tmp_path):
+    train = [(i, ("dour harbour", "splendid")[i % 2], i % 2) for i in range(8)]
+    exports = {
+        "authenticity_texts.train": export(tmp_path / "train.csv", ["text_id", "text", "target"], train),
+        "authenticity_texts.test": export(tmp_path / "test.csv", ["text", "text_id"], [("dour", 8), ("splendid", 9)]),
+    }
+    expected = authenticity.authenticity_test_scores(spark, Inputs(odd_data, exports)).collect()
+    assert sorted((row.text_id, row.prediction) for row in expected) == [(8, 0), (9, 1)]
+    assert_rows(streams.stream_authenticity_scores(spark, Inputs(odd_data, exports)), expected)
+
+
+def test_settings_are_options(spark, run, small_data, tmp_path):
+    run("corpus_topics", "--data", small_data, "--output", tmp_path / "a", "--n-topics=3", "--sample-fraction=1")
+    topics = spark.read.parquet(f"{tmp_path}/a").collect()
+    assert {row.topic for row in topics} == {0, 1, 2} and topics[0].n_sample == topics[0].n_rows
+
+    options = cli._parser().parse_args(["embedding_mlp", "--hidden-layers", "8", "4", "--seed=1"])
+    assert (options.hidden_layers, options.seed, options.dimensions) == ([8, 4], 1, 500)
+    assert not cli._parser().parse_args(["article_topics", "--no-use-idf"]).use_idf
+
+
+def test_a_cut_report_counts_the_rest(spark, caplog):
+    with caplog.at_level(logging.INFO, reporting.logger.name):
+        reporting.value_counts("values", spark.range(120).selectExpr("id % 60 AS value"), "value")
+    assert "10 other values | 20" in caplog.text

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from corpusml.operators.embeddings import WordEmbedding
+from corpusml.operators.neighbours import with_nearest_words
 from corpusml.plans import labelled_tweets
+from tests.comparison import assert_rows
 from tests.samples import read_rows, table
 
 THEMES = (["sail", "mast", "keel", "deck"], ["oven", "loaf", "yeast", "crust"])
@@ -23,30 +25,59 @@ def cosine(a, b):
     return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
 
 
-@pytest.mark.parametrize("max_trained_words", [100, 9, 0], ids=["all", "frequent", "none"])
-def test_every_word_gets_its_own_vector_and_survives_saving(spark, sentences, max_trained_words, tmp_path):
-    docs = table(spark, "words array<string>", *zip(sentences))
-    WordEmbedding.fit(docs, "words", 16, max_trained_words).save(f"{tmp_path}/model")
+def numbered(spark, sentences):
+    return table(spark, "id int, words array<string>", *enumerate(sentences))
+
+
+@pytest.mark.parametrize("blocks", [{}, {"block_tokens": 2000, "max_waves": 3}], ids=["one block", "waves"])
+def test_every_word_gets_its_own_vector_and_survives_saving(spark, sentences, blocks, tmp_path):
+    WordEmbedding.fit(numbered(spark, sentences), "words", "id", 200, **blocks).save(f"{tmp_path}/model")
     embedding = WordEmbedding.load(spark, f"{tmp_path}/model")
 
-    rows = embedding.vectors().collect()
+    rows = embedding.vectors.collect()
     vectors = {row.word: np.array(row.vector) for row in rows}
     assert sorted(row[:2] for row in rows) == sorted(Counter(sum(sentences, [])).items())
     assert len({tuple(vector) for vector in vectors.values()}) == len(vectors)
-    assert all(vector.shape == (16,) and vector.any() for vector in vectors.values())
+    assert all(vector.shape == (200,) and vector.any() for vector in vectors.values())
 
-    probes = table(spark, "words array<string>", ([],), (["unseen"],), (["sail", "jib", "jib", "unseen"],))
-    for row in embedding.embed(embedding.count_known(probes, "words", "n_known"), "words").collect():
+    probes = embedding.embed(numbered(spark, [[], ["unseen"], ["sail", "jib", "jib", "unseen"]]), "words", "id")
+    for row in probes.collect():
         known = [vectors[word] for word in row.words if word in vectors]
         assert row.n_known == len(known)
-        mean = sum(known, np.zeros(16)) / max(len(row.words), 1)
+        mean = sum(known, np.zeros(200)) / max(len(row.words), 1)
         assert row.features.toArray() == pytest.approx(mean, abs=1e-6)
 
-    if max_trained_words:
-        within = [cosine(vectors[a], vectors[b]) for theme in THEMES for a, b in combinations(theme, 2)]
-        across = [cosine(vectors[a], vectors[b]) for a in THEMES[0] for b in THEMES[1]]
-        assert min(within) > max(across)
-        assert cosine(vectors["bilge"], vectors["keel"]) > cosine(vectors["scone"], vectors["keel"])
+    within = [cosine(vectors[a], vectors[b]) for theme in THEMES for a, b in combinations(theme, 2)]
+    across = [cosine(vectors[a], vectors[b]) for a in THEMES[0] for b in THEMES[1]]
+    assert min(within) > max(across)
+    assert cosine(vectors["bilge"], vectors["keel"]) > cosine(vectors["scone"], vectors["keel"])
+
+
+def test_over_a_hundred_thousand_words_that_occur_once_are_all_trained(spark):
+    draw = random.Random(6)
+    sentences = [[*draw.choices(THEMES[i % 2], k=2), str(i), *draw.choices(THEMES[i % 2], k=2)] for i in range(100_010)]
+    embedding = WordEmbedding.fit(numbered(spark, sentences), "words", "id", 32, max_waves=2)
+    vectors = {row.word: np.array(row.vector) for row in embedding.vectors.collect()}
+    contrast = vectors["oven"] - vectors["sail"]
+    assert np.mean([(vectors[str(i)] @ contrast > 0) == i % 2 for i in range(100_010)]) > 0.9
+
+
+def test_vectors_do_not_depend_on_the_layout(spark, sentences):
+    layouts = numbered(spark, sentences).coalesce(1), numbered(spark, sentences).repartition(5)
+    one, many = (WordEmbedding.fit(rows, "words", "id", 8, block_tokens=9000).vectors for rows in layouts)
+    assert_rows(one, many.collect())
+
+
+@pytest.mark.parametrize("n_words", [1, 4, 300])
+def test_nearest_words_equal_a_full_comparison(spark, n_words):
+    matrix = np.random.default_rng(1).normal(size=(n_words, 12)).astype(np.float32)
+    vectors = table(spark, "word string, vector array<float>", *((str(i), row) for i, row in enumerate(matrix)))
+    found = with_nearest_words(vectors, 5, block_words=max(n_words // 4, 1)).collect()
+    assert len(found) == n_words
+    for row in found:
+        others = {str(i): cosine(other, row.vector) for i, other in enumerate(matrix) if str(i) != row.word}
+        assert row.neighbours == sorted(others, key=others.get, reverse=True)[:5]
+        assert row.similarities == pytest.approx([others[word] for word in row.neighbours], abs=1e-5)
 
 
 def test_vector_jobs_cover_all_stems_and_tweets(spark, odd_data):
@@ -67,6 +98,8 @@ def test_vector_jobs_cover_all_stems_and_tweets(spark, odd_data):
     assert all(len(row.vector) == 500 and np.isfinite(row.vector).all() for row in words + tweets)
 
 
-@pytest.mark.parametrize("job", [labelled_tweets.word_vectors, labelled_tweets.tweet_vectors])
+@pytest.mark.parametrize(
+    "job", [labelled_tweets.word_vectors, labelled_tweets.tweet_vectors, labelled_tweets.similar_stems]
+)
 def test_no_tweets_give_no_vectors(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

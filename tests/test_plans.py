@@ -1,17 +1,17 @@
 """The properties of query plans that let jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from corpusml.cli import JOBS
+from tests.comparison import plan_of
 
 ROW_BY_ROW_JOBS = [
     "article_keywords",
     "article_sentiment",
     "clean_content_words",
+    "clean_words_in_context",
     "corpus_tone",
     "count_vectors",
     "hashed_term_counts",
@@ -32,12 +32,6 @@ AGGREGATING_JOBS = [
 ]
 
 
-def plan_of(result) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("job", ROW_BY_ROW_JOBS + AGGREGATING_JOBS)
 def test_texts_are_tokenised_once_in_the_jvm_and_never_regrouped(spark, small_data, job):
     plan = plan_of(JOBS[job](spark, small_data))

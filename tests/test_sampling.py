@@ -1,12 +1,15 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpusml.functions.sampling import fold_number, in_sample, split_part, times_drawn
+from corpusml.functions.sampling import fold_number, in_sample, split_part
+from corpusml.operators.copies import with_copy_key
 from corpusml.plans import corpora, signals
+from corpusml.sources.tables import Inputs
 from tests.brute_force import is_plausible_share
 from tests.comparison import assert_rows
-from tests.samples import read_rows, write_tables
+from tests.samples import read_rows, write_rows, write_tables
 
 
 def test_sample_is_a_fifth_of_each_corpus_in_any_row_order(spark, medium_data, tmp_path):
@@ -46,7 +49,27 @@ def test_splits_and_folds_of_a_sample_are_independent_of_it(spark):
     assert all(is_plausible_share(n, total, {"train": 0.8, "valid": 0.2}[part] / 3) for part, _, n in cells)
 
 
-def test_draws_with_replacement_have_mean_and_variance_one(spark):
-    draws = spark.range(50_000).select(times_drawn("id").alias("n"))
-    mean, variance = draws.agg(F.avg("n"), F.variance("n")).first()
-    assert abs(mean - 1) < 0.02 and abs(variance - 1) < 0.04
+def test_copies_get_distinct_keys_and_a_hot_row_is_shared_among_tasks(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 2000).alias("value"))
+    keyed = with_copy_key(rows, "key", copies_per_block=70).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.value for row in keyed) == Counter(row.value for row in rows.collect())
+    assert len({row.key for row in keyed}) == 9000
+    assert len({row.task for row in keyed if row.value is None}) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_sample_sizes_hold_when_a_third_of_the_rows_are_one(spark, small_data, word_lists, tmp_path):
+    tweets_a, tweets_b = (read_rows(small_data, name) for name in corpora.CORPORA.values())
+    copies = [(1, 1, None, "splendid harbour", 0, None)] * (len(tweets_a + tweets_b) // 2)
+    folder = write_tables(tmp_path, tweets_a=tweets_a + copies, tweets_b=tweets_b, **word_lists)
+    assert is_plausible_share(corpora.corpus_sample(spark, folder).where("tweet_id = 1").count(), len(copies), 0.2)
+    *_, n_rows, n_train, n_valid = corpora.corpus_models(spark, folder).first()
+    assert is_plausible_share(n_train + n_valid, n_rows, 0.2) and is_plausible_share(n_valid, n_train + n_valid, 0.2)
+
+
+@pytest.mark.parametrize("job", [corpora.corpus_models, corpora.corpus_topics])
+def test_models_of_the_sample_agree_between_one_file_and_three(spark, small_data, tmp_path, job):
+    for name in corpora.CORPORA.values():
+        for part in range(3):
+            write_rows(tmp_path / name / f"{part}.parquet", name, read_rows(small_data, name)[::-1][part::3])
+    in_parts = Inputs(small_data, {name: str(tmp_path / name) for name in corpora.CORPORA.values()})
+    assert_rows(job(spark, in_parts, sample_fraction=0.6), job(spark, small_data, sample_fraction=0.6).collect())

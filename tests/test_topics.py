@@ -91,10 +91,12 @@ def test_corpus_topics_use_a_fifth_of_the_cleaned_tweets(spark, odd_data):
     assert is_plausible_share(rows[0].n_sample, rows[0].n_rows, 0.2)
 
 
-def test_every_cleaned_tweet_gets_a_topic(spark, odd_data):
+def test_every_cleaned_tweet_with_weight_gets_a_topic(spark, odd_data):
     rows = corpora.tweet_topics(spark, odd_data).collect()
     tones = corpora.corpus_tone(spark, odd_data).select("label", "tweet_id", "tone")
     assert_rows(tones, [row[:3] for row in rows])
+    assert {row[3:] for row in rows if row.topic is None} == {(None, None, None)}
+    rows = [row for row in rows if row.topic is not None]
     assert all(1 / 6 - 1e-9 <= row.share <= 1 and len(row.terms) == 5 for row in rows)
     assert len({(row.topic, *row.terms) for row in rows}) == len({row.topic for row in rows}) > 1
 
