@@ -1,4 +1,4 @@
-"""What the models achieve on the largest tables. These take minutes, so select them with ``-m slow``."""
+"""What the models achieve on the largest tables. To skip these, pass ``-m "not slow"``."""
 
 from collections import Counter
 from itertools import combinations
@@ -58,3 +58,10 @@ def test_tree_leaves_classify_most_readings(spark, large_data):
     leaves = signals.signal_tree_nodes(spark, large_data).where("feature IS NULL").collect()
     n_correct = sum(max(leaf.n_positive, leaf.n_rows - leaf.n_positive) for leaf in leaves)
     assert n_correct > 0.75 * sum(leaf.n_rows for leaf in leaves)
+
+
+def test_clusters_explain_a_quarter_of_the_spread(spark, large_data):
+    clustered = signals.signal_clusters(spark, large_data).collect()
+    points = {row[0]: row[2:5] for row in read_rows(large_data, "signals")}
+    spread = np.var([points[row.reading_id] for row in clustered], axis=0).sum()
+    assert np.mean([row.distance**2 for row in clustered]) < 0.75 * spread
