@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Set
+from collections.abc import Callable, Hashable, Iterable, Set
 from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
@@ -20,13 +20,15 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor "
+    "sponsored subscribe topbar".split()
 )
-# What an article is made of, and what a site may insert into each of its articles.
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# What an article is made of, what a site may insert into each of its articles, and what may list links.
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 _INSERT_TAGS = frozenset("div figure ol p section table ul".split())
+_LIST_TAGS = frozenset("div ol section table ul".split())
 
 MAX_LINK_SHARE = 0.8
 
@@ -45,28 +47,48 @@ class Template(NamedTuple):
 def main_text(page: Page, template: Template, use_markup: bool = True) -> str:
     """The text that is left without the template and, if ``use_markup``, without declared furniture.
 
-    Articles quote each other and share licence lines, so within the article a subtree must be
+    Articles quote each other and share licence lines, so a paragraph of the article must be
     ubiquitous to count as template, and an article is never removed whole.
     """
     furniture = _declared_furniture(page) if use_markup else set()
     declared = _declared_article(page, furniture)
     article = _with_descendants(page, (declared or _likely_article(page, template, furniture)).__contains__)
+    spared = _with_ancestors(article)
+    recurring = {e for e in page.elements if e.digest in template.recurring and e.tag in BLOCK_TAGS}
+    inserts = {e for e in recurring if e.digest in template.ubiquitous and e.tag in _INSERT_TAGS}
 
-    def recurs(element: Element) -> bool:
-        return element.tag in BLOCK_TAGS and element not in spared and element.digest in template.recurring
+    removed = recurring - spared
+    if use_markup:
+        removed |= furniture
+        removed |= _surroundings(page, article, spared, removed)
+        inserts |= _interruptions(page, recurring)
+    kept = (article if declared and use_markup else set(page.elements)) - _with_descendants(page, removed.__contains__)
+    return _text_of(page, kept - _with_descendants(page, inserts.__contains__)) or _text_of(page, kept)
 
-    def is_insert(element: Element) -> bool:
-        return element.tag in _INSERT_TAGS and element.digest in template.ubiquitous
 
-    def is_link_list(element: Element) -> bool:
-        is_linked = element.n_link_chars > MAX_LINK_SHARE * element.n_chars
-        return is_linked and element.tag in BLOCK_TAGS and element not in spared
+def _surroundings(page: Page, article: Set[Element], spared: Set[Element], removed: Set[Element]) -> set[Element]:
+    """The boxes beside the article that go whole, such as comments under a recurring heading.
 
-    spared = _with_ancestors(article)
-    kept = set(page.elements) - _with_descendants(page, recurs) - furniture
-    if use_markup:
-        kept = kept & article if declared else kept - _with_descendants(page, is_link_list)
-    return _text_of(page, kept - _with_descendants(page, is_insert)) or _text_of(page, kept)
+    If the article has its own heading, nothing beyond its container belongs to it. Otherwise a box
+    goes only if some of it is template or furniture.
+    """
+    if not any(element.tag == "p" for element in article):
+        return set()
+    titles = {element for element in page.elements if element.tag == "h1"} - removed
+    containers = {element.parent for element in article}
+    boxes = {element for element in page.elements if element.parent in spared and element.tag in BLOCK_TAGS}
+    suspects = _with_ancestors(removed)
+    if titles & article:
+        suspects |= {box for box in boxes if box.parent not in containers}
+    return (boxes & suspects) - spared - _with_ancestors(titles)
+
+
+def _interruptions(page: Page, recurring: Set[Element]) -> set[Element]:
+    """Lists of links, and small recurring boxes among paragraphs that do not recur with them."""
+    holders = {element.parent for element in page.elements if element.tag == "p"} - recurring
+    boxes = {e for e in recurring if e.tag == "div" and e.parent in holders and 2 * e.n_chars < e.parent.n_chars}
+    lists = {e for e in page.elements if e.n_link_chars > MAX_LINK_SHARE * e.n_chars and e.tag in _LIST_TAGS}
+    return (boxes | lists) - _with_ancestors(element for element in page.elements if element.tag == "h1")
 
 
 def _text_of(page: Page, kept: Set[Element]) -> str:
@@ -104,14 +126,20 @@ def _declared_article(page: Page, furniture: Set[Element]) -> set[Element]:
 
 
 def _likely_article(page: Page, template: Template, furniture: Set[Element]) -> set[Element]:
-    """The prose in the element that has most prose of its own."""
+    """The prose of the container that has most. Sibling sections that are styled alike count as one."""
+
+    def container(element: Element) -> Hashable:
+        parent = element.parent
+        is_styled = parent.tag == "section" or "class" in parent.attributes
+        return (parent.parent, parent.tag, parent.attributes) if is_styled else parent
+
     prose = [element for element in page.elements if element.tag in _PROSE_TAGS and element not in furniture]
     weights: Counter[Element] = Counter()
     for element in prose:
-        if element.digest not in template.ubiquitous:
+        if element.digest not in template.ubiquitous and element.tag not in _LIST_TAGS:
             weights[element.parent] += _n_plain_chars(element)
-    holder = max(weights, key=weights.get, default=None)
-    return {element for element in prose if element.parent is holder}
+    heaviest = max(prose, key=lambda element: weights[element.parent], default=None)
+    return {element for element in prose if container(element) == container(heaviest)}
 
 
 def _is_landmark(element: Element) -> bool:

@@ -59,6 +59,33 @@ def test_recurrence_alone_removes_an_unnamed_template_host_by_host(spark, many_p
     assert other_host.startswith("Home\n\nAbout")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a>{menu}</div><div class=b>{title}{first}{advert}{second}</div><div class=c>{remark}</div>",
+        "{menu}<div class=a>{title}<div class=b>{first}{second}</div><div class=c><h3>Voices</h3>{remark}</div></div>",
+        "<table><tr><td>{menu}<td>{title}{first}{second}<td>{remark}{advert}</table>",
+        "{menu}{title}{first}{second}<div><h3>Voices</h3>{remark}</div>{advert}",
+        "{menu}<div><section>{title}{first}</section><section>{advert}{second}</section></div>{remark}",
+        "{menu}{title}<div><div>{plain}</div><div>{plain}</div></div>{advert}",
+    ],
+)
+def test_layouts_without_telling_names(spark, layout):
+    def page(n: int) -> str:
+        return layout.format(
+            menu=f"<ul><li><a href=/>Home</a><li><a href=/{n}>{prose(n + 100, 2)}</a></ul>",
+            title=f"<h1>Title {n}</h1>",
+            first=f"<p>{prose(n, 40)}</p>",
+            second=f"<p><em>{prose(n, 40)}</em></p>",
+            plain=prose(n, 40),
+            advert=f"<div>Offer {n % 3}</div>",
+            remark=f"<div><p>{prose(n + 200, 25)}</p></div>",
+        )
+
+    texts = extracted(spark, [(n, f"//a.example/{n}", page(n)) for n in range(9)])
+    assert texts == [f"Title {n}\n\n{prose(n, 40)}\n\n{prose(n, 40)}" for n in range(9)]
+
+
 def test_copied_articles_and_shared_paragraphs_are_no_template(spark):
     texts = [f"{prose(n, 9)}\n\nA shared licence line" if n < 8 else prose(n, 9) for n in range(20)]
     rows = [(n, "//a.example", "<article><p>{}".format(text.replace("\n\n", "<p>"))) for n, text in enumerate(texts)]
