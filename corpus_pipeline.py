@@ -6,6 +6,8 @@ lost executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from corpusml.llm.decontamination import drop_contaminated
 from corpusml.llm.jobs import fit_toxicity, packing_plan, read
 from corpusml.llm.near_duplicates import drop_near_duplicates
 from corpusml.llm.pii import mask_personal_data
+from corpusml.session import build_session
 from corpusml.sources.storage import new_run_folder, write_table
 from corpusml.sources.tables import spread
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="new folder for the tables of the stages")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
