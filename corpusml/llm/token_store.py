@@ -29,7 +29,7 @@ from corpusml.llm.tasks import Columns, id_and_text, map_partitions, map_rows, t
 from corpusml.llm.tokens import ENCODING_BYTES, TOKEN, Encoder
 from corpusml.llm.wavelet import WaveletMatrix, plane_bytes
 from corpusml.operators.ordering import with_running_totals
-from corpusml.sources.storage import FileSystem, materialize
+from corpusml.sources.storage import FileSystem, compacted, store_summary
 
 SHARD_TOKENS = 2**22
 
@@ -111,8 +111,8 @@ class TokenStore:
         keyed = id_and_text(documents).withColumn("tie_break", F.xxhash64("text"))
         ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
         written = map_partitions(ordered, write_shards, "file string, n_documents bigint, n_tokens bigint")
-        listed = with_running_totals(materialize(written), ["file"], {"start": F.col("n_tokens")})
-        listed.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(f"{path}/manifest")
+        listed = with_running_totals(store_summary(written), ["file"], {"start": F.col("n_tokens")})
+        compacted(listed.withColumn("start", F.col("start") - F.col("n_tokens"))).write.parquet(f"{path}/manifest")
         return cls(spark, path)
 
     def documents(self) -> DataFrame:
