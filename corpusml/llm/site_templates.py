@@ -13,7 +13,7 @@ from corpusml.llm.html_tree import BLOCK_TAGS, Page
 from corpusml.llm.page_text import Template, main_text
 from corpusml.llm.tasks import Columns, map_texts
 from corpusml.operators.joins import LookupJoin
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import store_summary
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -47,7 +47,7 @@ def learn_templates(
 
     hosted = _with_host(pages).select("host", "text").dropna(subset="host")
     hashed = map_texts(hosted, hash_subtrees, "host string, page bigint, subtrees array<bigint>")
-    distinct = materialize(hashed.distinct())
+    distinct = store_summary(hashed.distinct())
     counts = distinct.select("host", F.explode("subtrees").alias("digest")).groupBy("host", "digest").count()
     sizes = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
     repeated = join_summary(counts.where(F.col("count") >= recurring.min_pages), sizes, "host")
@@ -80,7 +80,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, use_
         texts = [main_text(page, site, use_markup) for page, site in zip(parsed, sites, strict=True)]
         return chunk["page_id"], chunk["url"], texts
 
-    by_host = LookupJoin(materialize(learn_templates(pages)) if templates is None else templates, "host")
+    by_host = LookupJoin(store_summary(learn_templates(pages)) if templates is None else templates, "host")
     rows = by_host.attach(_with_host(pages), "host")
     return map_texts(rows, extract, "page_id bigint, url string, text string")
 
