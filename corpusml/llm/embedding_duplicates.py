@@ -15,7 +15,7 @@ from corpusml.llm.components import connected_components, merge
 from corpusml.llm.groups import BLOCK_ROWS, first_of_each, into_tiles, join_summary, map_tiles, tile_pairs
 from corpusml.llm.lattice import LatticeHash
 from corpusml.llm.tasks import Columns, map_partitions
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import materialize, store_summary
 
 THRESHOLD = 0.95
 
@@ -44,15 +44,15 @@ def embedding_duplicate_groups(
         raise ValueError("The threshold must lie between 0 and 1")
     usable = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), usable.alias("vector"))
-    vectors = materialize(first_of_each(rows.dropna(subset="id"), "id", F.xxhash64("vector")))
+    vectors = store_summary(first_of_each(rows.dropna(subset="id"), "id", F.xxhash64("vector")))
     copies = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-    distinct = materialize(copies)
+    distinct = store_summary(copies)
 
     schema = "id bigint, cells array<bigint>"
     hashed = materialize(map_partitions(distinct, partial(_hash, lattice, threshold), schema))
     tiles = _tiles(hashed, lattice, block_rows).join(hashed.join(distinct, "id"), "id")
     link = partial(_link, lattice, threshold)
-    found = materialize(map_tiles(tiles, link, "id bigint, parent bigint, n_links bigint"))
+    found = store_summary(map_tiles(tiles, link, "id bigint, parent bigint, n_links bigint"))
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     by_vector = distinct.join(degrees, "id", "left").join(connected_components(found), "id", "left").select(

@@ -63,7 +63,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings whose cosine is 0.95 or more."""
-    return embedding_duplicate_groups(read(spark, folder, "embeddings"))
+    return compacted(embedding_duplicate_groups(read(spark, folder, "embeddings")))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
