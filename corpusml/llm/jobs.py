@@ -70,7 +70,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words of each document that lie in ten-word passages of the benchmark."""
     found = find_contamination(spread(read(spark, folder, "documents")), read(spark, folder, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
-    return found.select(
+    return compacted(found).select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
