@@ -52,7 +52,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose four-word shingles have a Jaccard similarity of 0.8 or more."""
-    return near_duplicate_groups(spread(read(spark, folder, "documents")), MinHash(REPORT_SHINGLE_WORDS))
+    documents = spread(read(spark, folder, "documents"))
+    return compacted(near_duplicate_groups(documents, MinHash(REPORT_SHINGLE_WORDS)))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
