@@ -6,7 +6,8 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache
 
 from corpusml.functions.stemming import DERIVATIONAL_SUFFIXES, DOUBLE_SUFFIXES, FINAL_SUFFIXES
 
@@ -40,6 +41,7 @@ def stem(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
+@cache
 def bucket(word: str, width: int) -> int:
     """The non-negative remainder of the signed 32-bit MurmurHash3 with seed 42."""
     mask = 2**32 - 1
@@ -69,6 +71,34 @@ def auc(scores_and_labels: Iterable[tuple[float, int]]) -> float | None:
     return wins / sum(m for _, m in positives) / sum(n for _, n in negatives)
 
 
+def bayes_model(
+    train: Sequence[tuple[list, int]], min_df: int = 3, width: int | None = None
+) -> tuple[Callable[[list], float], int]:
+    """Naive Bayes on TF-IDF weights of ``(words, label)``, hashed if a width is given: a margin and a size."""
+
+    def terms(words: list) -> list:
+        return [bucket(word, width) for word in words] if width else words
+
+    df = Counter(term for words, _ in train for term in set(terms(words)))
+    counts = [Counter(term for words, label in train if label == side for term in terms(words)) for side in (0, 1)]
+
+    def idf(term: object) -> float:
+        return math.log((len(train) + 1) / (df[term] + 1)) * (df[term] >= min_df)
+
+    n_terms = width or sum(n >= min_df for n in df.values())
+    totals = [sum(n * idf(term) for term, n in side.items()) + n_terms for side in counts]
+    n_ones = sum(label for _, label in train)
+
+    def evidence(term: object) -> float:
+        zero, one = ((side[term] * idf(term) + 1) / total for side, total in zip(counts, totals))
+        return idf(term) * math.log(one / zero)
+
+    def margin(words: list) -> float:
+        return math.log((n_ones + 1) / (len(train) - n_ones + 1)) + sum(map(evidence, terms(words)))
+
+    return margin, n_terms
+
+
 def is_plausible_share(count: int, total: int, share: float) -> bool:
     return abs(count - share * total) <= 2 * math.sqrt(total)
 
