@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from corpusml.llm.arrays import slices, to_numpy
+from corpusml.llm.arrays import list_array, slices, to_numpy
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -24,6 +25,8 @@ ENCODING_BYTES = 2**22
 MAX_REMEMBERED_WORDS = 2**20
 
 _LIBRARY_CALL_BYTES = 2**15
+_WORDS_PER_PHRASE = 100
+_MARK = "\x01"
 _SPACING_PROBE = " One two\tthree's,\n\n4 5  é.\r\n(six)\x0b-\x0c- "
 
 
@@ -88,10 +91,20 @@ class _RememberingTokenizer:
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         unseen = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(unseen)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unseen)])
         self._words = pa.concat_arrays([self._words, unseen])
         return self._word_ids.take(places[to_numpy(coded.indices)])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each text has a fixed cost, so encode many words as one, with a mark after each."""
+        phrases = [f" {_MARK} ".join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_PHRASE)]
+        encoded = self._encode_each(pa.array([_MARK, *phrases]))
+        mark, ids = encoded[0].as_py(), to_numpy(encoded[1:].flatten())
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(marks) != len(words):
+            return self._encode_each(words)
+        return list_array(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         id_lists, encoded = pa.list_(pa.uint32()), []
         for some in slices(to_numpy(pc.binary_length(texts)), _LIBRARY_CALL_BYTES):

@@ -33,7 +33,7 @@ def test_encoding_equals_the_library_also_after_forgetting_words(vocabulary, mon
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aΣ'sé́ \n\x1c .1"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aΣ'sé́ \n\x01\x1c .1"), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(texts):
     assert encoded(Encoder.from_file(), texts) == [[*token_ids(text), END] for text in texts]
 
