@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusml.llm.arrays import binary_array, from_matrix, run_bounds, to_matrix, to_numpy
@@ -33,7 +33,7 @@ from corpusml.llm.groups import (
 )
 from corpusml.llm.signatures import MinHash, ShingleSets
 from corpusml.llm.tasks import Columns, id_and_text, map_texts
-from corpusml.sources.storage import store_summary
+from corpusml.sources.storage import materialize, store_summary
 
 # In a block of texts, a document takes the room of one row for every so many shingles.
 _SHINGLES_PER_ROW = 1024
@@ -58,13 +58,13 @@ def near_duplicate_groups(
     texts = id_and_text(documents).where(F.col("doc_id").isNotNull()).toDF("id", "text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = map_texts(texts, partial(_sketch, minhash), _SKETCHES)
-    sketches = store_summary(first_of_each(sketched, "id", "text_hash"))
+    sketches = materialize(_one_per_id(sketched, "id", documents))
 
     filled = sketches.where(F.col("n_shingles") > 0)
     distinct = store_summary(filled.groupBy("digest").agg(F.min("id").alias("id")))
     crowded = _shared_buckets(sketches.select("id", "bands").join(distinct, "id", "left_semi"))
     described = crowded.join(sketches.select("id", "n_shingles", "signature"), "id").join(texts, "id")
-    candidates = store_summary(first_of_each(described, "id", "text_hash"))
+    candidates = materialize(_one_per_id(described, "id", documents))
 
     hub_links = _confirmed(_hub_tiles(candidates, min(block_rows, _FOLLOWERS_PER_TILE)), candidates, minhash)
     other_links = _confirmed(_open_tiles(candidates, hub_links, minhash, block_rows), candidates, minhash)
@@ -81,10 +81,14 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group, with all its columns. Rows without an id all stay."""
-    n_partitions = max(documents.rdd.getNumPartitions(), 1)
     kept = near_duplicate_groups(documents, minhash).where("kept").select("doc_id")
-    chosen = first_of_each(documents.join(kept, "doc_id", "left_semi"), "doc_id", F.xxhash64("text"))
-    return documents.where(F.col("doc_id").isNull()).unionByName(chosen.coalesce(n_partitions))
+    chosen = _one_per_id(documents.join(kept, "doc_id", "left_semi"), "doc_id", documents, F.xxhash64("text"))
+    return documents.where(F.col("doc_id").isNull()).unionByName(chosen)
+
+
+def _one_per_id(rows: DataFrame, key: str, documents: DataFrame, text_hash: Column | str = "text_hash") -> DataFrame:
+    """The row of each id whose text has the least hash, in no more partitions than ``documents`` has."""
+    return first_of_each(rows, key, text_hash).coalesce(max(documents.rdd.getNumPartitions(), 1))
 
 
 def _sketch(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
