@@ -20,7 +20,8 @@ from tests.samples import table, write_tables
 
 @pytest.fixture(scope="module")
 def statements(spark, odd_data):
-    rows = authenticity.training_statements(read_table(spark, odd_data, authenticity.TABLE), Lexicon.read(spark, odd_data))
+    lexicon = Lexicon.read(spark, odd_data)
+    rows = authenticity.training_statements(read_table(spark, odd_data, authenticity.TABLE), lexicon)
     return {text_id: (words, label) for text_id, words, label in rows.collect()}
 
 

@@ -203,5 +203,6 @@ def test_scheduled_runs_do_not_each_leave_a_snapshot(spark, tmp_path):
         counts.commit(table(spark, "n bigint", (1,)), counts.next_batch())
     assert_rows(counts.read(), [(10,)])
     assert len(list(tmp_path.glob("snapshot=*"))) <= 3
-    assert f"{tmp_path}/snapshot=0" in counts.superseded_folders()
-    assert not any(folder + "/" in file for folder in counts.superseded_folders() for file in counts.read().inputFiles())
+    superseded = counts.superseded_folders()
+    assert f"{tmp_path}/snapshot=0" in superseded
+    assert not any(folder + "/" in file for folder in superseded for file in counts.read().inputFiles())

@@ -130,12 +130,14 @@ def test_confusion_counts(spark, tmp_path):
         "valid": [("good", "1")] * 4 + [("good", "0")] + [("fire", "0")] * 3 + [("fire", "1")] * 2,
     }
     rows = [(text_id, "train", *examples[part].pop()) for text_id, part in parts if examples[part]]
-    result = JOBS["naive_bayes_keyed_holdout"](spark, write_tables(tmp_path, authenticity_texts=rows, **TINY_WORD_LISTS))
+    source = write_tables(tmp_path, authenticity_texts=rows, **TINY_WORD_LISTS)
+    result = JOBS["naive_bayes_keyed_holdout"](spark, source)
     assert_rows(result, [((4 * 3 + (4 * 1 + 2 * 3) / 2) / (6 * 4), 6, 10, 4, 1, 3, 2)])
 
 
 def test_an_ambiguous_word_is_kept_in_one_sentence_and_dropped_in_another(spark, tmp_path):
-    tags = [("well", "NN", 5), ("well", "RB", 5), ("good", "JJ", 1), ("fire", "NN", 1), ("sing", "VB", 1), ("now", "RB", 1)]
+    unambiguous = [("good", "JJ", 1), ("fire", "NN", 1), ("sing", "VB", 1), ("now", "RB", 1)]
+    tags = [("well", "NN", 5), ("well", "RB", 5), *unambiguous]
     texts = ["A good well", "Sing very well", "the", *["good fire", "sing now"] * 10]
     word_lists = TINY_WORD_LISTS | {"word_tags": tags, "dictionary_words": [("well",), ("good",), ("sing",)]}
     tweets = [(tweet_id, None, None, text, None, None) for tweet_id, text in enumerate(texts)]
