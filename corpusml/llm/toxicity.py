@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpusml.llm.arrays import row_sums
 from corpusml.llm.crf import Tagger, split_words
 from corpusml.llm.tasks import Columns, id_and_text, text_function
 from corpusml.llm.weak_labels import SPANS, label_words, spans_of
+from corpusml.operators.classifiers import run_together
 from corpusml.sources.storage import materialize, n_summary_files
 
 MAX_TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
 
+_CALIBRATION_FOLDS = 2
 _NEWTON_STEPS = 50
 
 
@@ -48,6 +51,9 @@ class ToxicityModel:
         At most ``max_documents`` labelled documents are used, drawn by a hash of their ids. Labels
         with nulls are ignored, and a document with conflicting labels counts as toxic. Without
         examples of both classes, the model finds nothing toxic.
+
+        A tagger remembers the harmless uses of a cue in its own training texts. The curve is therefore
+        fitted to what taggers make of the folds that they have not seen.
         """
         judged = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
         verdicts = judged.agg((F.max(F.col("toxic").cast("int")) == 1).alias("flagged"))
@@ -55,7 +61,16 @@ class ToxicityModel:
         texts = id_and_text(documents).join(F.broadcast(drawn), "doc_id")
         distinct = texts.groupBy("text").agg(F.max("flagged").alias("flagged"))
         sample = materialize(distinct.coalesce(n_summary_files(documents.sparkSession)))
-        return cls.from_spans(label_words(sample))._calibrated(sample)
+        examples = label_words(sample)
+
+        fold = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(_CALIBRATION_FOLDS))
+
+        def unseen_evidence(number: int) -> list[Row]:
+            return cls.from_spans(examples.where(fold != number))._evidence_levels(sample.where(fold == number))
+
+        trials = {number: partial(unseen_evidence, number) for number in range(_CALIBRATION_FOLDS)}
+        fitted = run_together(documents.sparkSession, {"all": partial(cls.from_spans, examples), **trials})
+        return fitted["all"]._calibrated([level for number in trials for level in fitted[number]])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row of ``(doc_id, score, spans)`` per row, repeats and null ids included.
@@ -82,14 +97,16 @@ class ToxicityModel:
         schema = f"evidence double, score double, spans {SPANS}"
         return text_function(documents.sparkSession, judge, schema)(F.col("text").cast("string"))
 
-    def _calibrated(self, sample: DataFrame) -> ToxicityModel:
-        """Fit the curve to a histogram of the sample's evidence, with the present curve as its prior."""
+    def _evidence_levels(self, sample: DataFrame) -> list[Row]:
+        """A histogram of the evidence, as ``(level, documents, flagged documents)``."""
         level = F.round(self._judgement(sample)["evidence"], 1).alias("level")
-        levels = sample.select(level, "flagged").groupBy("level").agg(F.count("*"), F.count_if("flagged"))
-        histogram = np.array(sorted(levels.collect()))
-        if len(histogram) < 2:
+        return sample.select(level, "flagged").groupBy("level").agg(F.count("*"), F.count_if("flagged")).collect()
+
+    def _calibrated(self, levels: list[Row]) -> ToxicityModel:
+        """Fit the curve to a histogram of evidence, with the present curve as its prior."""
+        if len({row.level for row in levels}) < 2:
             return self
-        evidence, n_documents, n_toxic = histogram.T
+        evidence, n_documents, n_toxic = np.array(sorted(levels)).T
         design = np.column_stack([evidence, np.ones_like(evidence)])
         curve = prior = np.array([self.slope, self.intercept])
         for _ in range(_NEWTON_STEPS):

@@ -71,6 +71,21 @@ def test_clean_and_odd_texts_are_kept_with_all_their_columns(spark, model):
     assert all(0 < row.score < 0.5 and row.spans == [] for row in model.score(kept).collect())
 
 
+def test_one_stray_cue_is_no_offence_where_clean_documents_have_those_too(spark):
+    def with_cues(seed: int, n_cues: int) -> str:
+        chance, words = random.Random(seed), prose(seed, 80).split()
+        for _ in range(n_cues):
+            words.insert(chance.randrange(80), f"{STEM}{chance.randrange(40)}")
+        return " ".join(words)
+
+    cue_counts = [4] * 200 + [1] * 40 + [0] * 1000
+    texts = documents(spark, [(seed, with_cues(seed, n)) for seed, n in enumerate(cue_counts)])
+    labels = small_table(spark, [(seed, int(n > 1)) for seed, n in enumerate(cue_counts)], LABELS)
+    unseen = documents(spark, [(seed, with_cues(seed, 4 if seed % 2 else 1)) for seed in range(5000, 5060)])
+    kept = ToxicityModel.from_labels(texts, labels).drop_toxic(unseen)
+    assert [row.doc_id for row in kept.select("doc_id").collect()] == list(range(5000, 5060, 2))
+
+
 def test_annotated_spans_teach_context(spark):
     def example(seed: int) -> tuple[str, list[dict]]:
         lead, phrase = prose(seed, 12), ("sour grapes", "sour cream", "red grapes")[seed % 3]
