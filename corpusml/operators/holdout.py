@@ -14,6 +14,8 @@ from corpusml.sources.storage import materialize
 
 MIN_ROWS_PER_TASK = 500
 MAX_ROWS_PER_TASK = 200_000
+# The rows fill this many tasks before any task gets more than its minimum.
+USUAL_TASKS = 8
 
 
 def arrange_for_fitting(
@@ -23,10 +25,11 @@ def arrange_for_fitting(
 
     An iterative fit waits for its slowest partition in every pass, and draws its random numbers
     by position. One shuffle beforehand balances it and makes it independent of the file layout.
-    Every task also exchanges a whole model in each pass, so few rows get few tasks.
+    Every task also exchanges a whole model in each pass, so few rows get few tasks. Their number
+    follows from the rows alone, so that another cluster learns the same model.
     """
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK + 1)
-    n_partitions = max(busy_cores, math.ceil(n_rows / max_rows_per_task))
+    fewest = min(USUAL_TASKS, n_rows // MIN_ROWS_PER_TASK + 1)
+    n_partitions = max(fewest, math.ceil(n_rows / max_rows_per_task))
     return rows.repartition(n_partitions, key).sortWithinPartitions(F.xxhash64(key))
 
 
