@@ -27,6 +27,16 @@ def with_bucket_counts(docs: DataFrame, words: Column | str, into: str, width: i
     return hashed.withColumn(into, counts).drop("_terms", "_hashed")
 
 
+def bucket_occurrences(docs: DataFrame, words: Column | str, width: int, *keep: str) -> DataFrame:
+    """One row ``(term, tf)`` for each document and bucket, with the bucket's number as the term.
+
+    Each document also gets one row with a null term, by which an aggregation counts the documents.
+    """
+    whole_document = F.struct(F.lit(None).cast("int").alias("bucket"), F.lit(1).alias("n"))
+    counted = with_bucket_counts(docs, words, "_counts", width)
+    return counted.select(*keep, F.inline(F.array_append("_counts", whole_document)).alias("term", "tf"))
+
+
 def hash_words(docs: DataFrame, words: str, width: int = WIDE) -> DataFrame:
     """Replace a document's words by the numbers of their buckets, written as terms."""
     buckets = F.transform(words, lambda count: F.array_repeat(count["bucket"].cast("string"), count["n"]))

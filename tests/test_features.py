@@ -127,6 +127,6 @@ def test_hashed_naive_bayes_equals_the_spark_ml_pipeline(spark, small_data):
     expected = Pipeline(stages=stages).fit(rows).transform(rows).select("text_id", "rawPrediction").collect()
 
     hashed = hashing.hash_words(rows, "words")
-    model = TermBayes.fit(hashed, "words", hashing.WIDE)
+    model = TermBayes.fit_hashed(rows, "words", hashing.WIDE)
     margins = model.predict(hashed, "words").select("text_id", "margin")
     assert_rows(margins, [(text_id, float(raw[1] - raw[0])) for text_id, raw in expected])
