@@ -15,12 +15,14 @@ from corpusml.llm.components import connected_components, merge
 from corpusml.llm.groups import BLOCK_ROWS, first_of_each, into_tiles, join_summary, map_tiles, tile_pairs
 from corpusml.llm.lattice import LatticeHash
 from corpusml.llm.tasks import Columns, map_partitions
-from corpusml.sources.storage import materialize, store_summary
+from corpusml.sources.storage import compacted, materialize, store_summary
 
 THRESHOLD = 0.95
 
 _HASHED_AT_ONCE = 64
 _COMPONENTS_AT_ONCE = 2**20
+# A matrix product gives about this many cosines in the time that fetching one pair's vectors takes.
+_PRODUCT_SPEEDUP = 16
 
 
 def embedding_duplicate_groups(
@@ -33,35 +35,38 @@ def embedding_duplicate_groups(
 
     Two vectors are linked if one lies in a cell that the other lies in or probes, and their cosine
     in double precision reaches ``threshold``. ``component_id`` is the smallest id that a chain of
-    links reaches, and that vector is ``kept``. Equal vectors are hashed once. Links are counted
-    inside bounded tiles and never listed.
+    links reaches, and that vector is ``kept``. Equal vectors are told by a 128-bit digest and hashed
+    once. Links are counted inside bounded tiles and never listed.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do
-    vectors of different lengths. Rows that repeat an id are one vector, that whose hash is least.
-    Rows without an id give no result, and other columns are ignored.
+    vectors of different lengths. Rows that repeat an id are one vector, the usable one whose hash
+    is least. Rows without an id give no result, and other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    usable = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
-    rows = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), usable.alias("vector"))
-    vectors = store_summary(first_of_each(rows.dropna(subset="id"), "id", F.xxhash64("vector")))
-    copies = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-    distinct = store_summary(copies)
-
-    schema = "id bigint, cells array<bigint>"
-    hashed = materialize(map_partitions(distinct, partial(_hash, lattice, threshold), schema))
-    tiles = _tiles(hashed, lattice, block_rows).join(hashed.join(distinct, "id"), "id")
+    vector = F.col("embedding")
+    digest = F.when(_has_direction(vector), F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    columns = F.col("vec_id").cast("bigint").alias("id"), digest.alias("digest"), vector.alias("vector")
+    rows = embeddings.select(*columns).dropna(subset="id")
+    digests = store_summary(first_of_each(rows.drop("vector"), "id", F.asc_nulls_last("digest")))
+    equals = digests.dropna().groupBy("digest")
+    copies = store_summary(equals.agg(F.min("id").alias("id"), F.count("*").alias("n_copies")))
+    distinct = rows.join(copies, ["id", "digest"]).dropDuplicates(["id", "digest"]).drop("digest")
+
+    schema = f"id bigint, n_copies bigint, vector {rows.schema['vector'].dataType.simpleString()}, cells array<bigint>"
+    hashed = materialize(map_partitions(compacted(distinct), partial(_hash, lattice, threshold), schema))
+    tiles = _tiles(hashed, lattice, block_rows).join(hashed.drop("cells"), "id")
     link = partial(_link, lattice, threshold)
     found = store_summary(map_tiles(tiles, link, "id bigint, parent bigint, n_links bigint"))
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    by_vector = distinct.join(degrees, "id", "left").join(connected_components(found), "id", "left").select(
-        "vector",
+    by_digest = copies.join(degrees, "id", "left").join(connected_components(found), "id", "left").select(
+        "digest",
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "id")
-    return vectors.join(by_vector, "vector", "left").select(
+    return digests.join(by_digest, "digest", "left").select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -73,11 +78,14 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
 
 
+def _by_length(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = to_numpy(rows["vector"].value_lengths())
+    return (rows.filter(lengths == length) for length in np.unique(lengths))
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors at length 1 in double precision, padded with zeros to the longest."""
-    lengths = to_numpy(vectors.value_lengths())
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = to_numpy(vectors.flatten())
+    """Equally long vectors at length 1, in double precision."""
+    matrix = to_matrix(vectors).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -85,12 +93,10 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 def _hash(lattice: LatticeHash, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        lengths = to_numpy(batch["vector"].value_lengths())
-        for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
+        for rows in _by_length(batch):
             parts = (rows["vector"][at : at + _HASHED_AT_ONCE] for at in range(0, len(rows), _HASHED_AT_ONCE))
             cells = np.concatenate([lattice.cells(_units(part), threshold) for part in parts])
-            yield rows["id"], from_matrix(cells.reshape(len(rows), -1))
+            yield rows["id"], rows["n_copies"], rows["vector"], from_matrix(cells.reshape(len(rows), -1))
 
 
 def _tiles(hashed: DataFrame, lattice: LatticeHash, block_rows: int) -> DataFrame:
@@ -106,28 +112,59 @@ def _tiles(hashed: DataFrame, lattice: LatticeHash, block_rows: int) -> DataFram
 
 def _link(lattice: LatticeHash, threshold: float, tiles: pa.RecordBatch) -> Columns:
     """For each vector with links here, a vector that it is connected to and the number of links."""
-    units, n_copies, buckets = _units(tiles["vector"]), to_numpy(tiles["n_copies"]), to_numpy(tiles["bucket"])
-    cells = to_matrix(tiles["cells"]).reshape(len(tiles), lattice.n_tables, -1).transpose(1, 2, 0).copy()
-    roots, n_links = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-    for left, right in tile_pairs(tiles):
-        pairs = np.stack([left, right])[:, _first_meeting(cells, left, right) == buckets[left]]
-        parts = np.array_split(pairs, pairs.size * units.shape[1] // _COMPONENTS_AT_ONCE + 1, axis=1)
-        cosines = np.concatenate([np.vecdot(*units[part]) for part in parts])
-        links = pairs[:, cosines >= threshold]
-        np.add.at(n_links, links.ravel(), n_copies[links[::-1].ravel()])
-        roots = merge(roots, *links)
-    ids, linked = to_numpy(tiles["id"]), n_links > 0
-    return ids[linked], ids[roots[linked]], n_links[linked]
-
-
-def _first_meeting(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The one cell that answers for each pair, so that a pair that meets in many is counted once."""
-    meeting, undecided = np.zeros(len(left), np.int64), np.arange(len(left))
-    never = np.iinfo(np.int64).max
-    for table in cells:
-        ours, theirs = table.take(left[undecided], axis=1), table.take(right[undecided], axis=1)
-        at_ours = np.where((theirs == ours[0]).any(axis=0), ours[0], never)
-        at_theirs = np.where((ours == theirs[0]).any(axis=0), theirs[0], never)
-        meeting[undecided] = np.minimum(at_ours, at_theirs)
-        undecided = undecided[meeting[undecided] == never]
-    return meeting
+    found = []
+    for rows in _by_length(tiles):
+        ids, n_copies, buckets = (to_numpy(rows[name]) for name in ("id", "n_copies", "bucket"))
+        units = _units(rows["vector"])
+        meetings = _Meetings(lattice, threshold, units)
+        roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        for left, right in tile_pairs(rows):
+            close = np.stack([left, right])[:, _cosines(units, left, right) >= threshold]
+            links = close[:, meetings.first(*close) == buckets[close[0]]]
+            np.add.at(n_links, links.ravel(), n_copies[links[::-1].ravel()])
+            roots = merge(roots, *links)
+        found.append(np.stack([ids, ids[roots], n_links])[:, n_links > 0])
+    return list(np.hstack(found))
+
+
+def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of rows, by one matrix product where the pairs fill much of a rectangle."""
+    if len(left) and (np.ptp(left) + 1) * (np.ptp(right) + 1) <= _PRODUCT_SPEEDUP * len(left):
+        products = units[left.min() : left.max() + 1] @ units[right.min() : right.max() + 1].T
+        return products[left - left.min(), right - right.min()]
+    pairs = np.stack([left, right])
+    parts = np.array_split(pairs, pairs.size * units.shape[1] // _COMPONENTS_AT_ONCE + 1, axis=1)
+    return np.concatenate([np.vecdot(*units[part]) for part in parts])
+
+
+class _Meetings:
+    """Finds the one cell that answers for a pair, so that a pair that meets in many is counted once.
+
+    A vector's cell keys can outweigh the vector, so tiles do not carry them. They are worked out
+    again, a table at a time, and close pairs seldom need more than the first few.
+    """
+
+    def __init__(self, lattice: LatticeHash, threshold: float, units: np.ndarray):
+        self._lattice, self._threshold, self._units = lattice, threshold, units
+        self._cells = np.zeros((lattice.n_tables, 1 + lattice.n_probes, len(units)), np.int64)
+        self._is_known = np.zeros((lattice.n_tables, len(units)), bool)
+
+    def first(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of rows, the least cell in which they meet in the first table that has any."""
+        meeting, undecided = np.zeros(len(left), np.int64), np.arange(len(left))
+        never = np.iinfo(np.int64).max
+        for table in range(self._lattice.n_tables):
+            ours, theirs = self._cells_of(left[undecided], table), self._cells_of(right[undecided], table)
+            at_ours = np.where((theirs == ours[0]).any(axis=0), ours[0], never)
+            at_theirs = np.where((ours == theirs[0]).any(axis=0), theirs[0], never)
+            meeting[undecided] = np.minimum(at_ours, at_theirs)
+            undecided = undecided[meeting[undecided] == never]
+        return meeting
+
+    def _cells_of(self, rows: np.ndarray, table: int) -> np.ndarray:
+        new = np.unique(rows[~self._is_known[table, rows]])
+        if len(new):
+            cells = self._lattice.cells(self._units[new], self._threshold, slice(table, table + 1))
+            self._cells[table][:, new] = cells[:, 0].T
+            self._is_known[table, new] = True
+        return self._cells[table].take(rows, axis=1)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
 from itertools import product
 
 import numpy as np
 
-from corpusml.llm.arrays import hash_last_axis
+from corpusml.llm.arrays import GOLDEN, hash_last_axis, mix
 
 _RANK = 8
 
@@ -28,8 +30,30 @@ def nearest_point(points: np.ndarray) -> np.ndarray:
     E8 is the integer vectors of even sum together with their copies shifted by a half in every coordinate.
     """
     whole, shifted = _nearest_of_even_sum(points), _nearest_of_even_sum(points - 0.5) + 0.5
-    to_whole, to_shifted = (((points - near) ** 2).sum(axis=-1, keepdims=True) for near in (whole, shifted))
-    return np.where(to_whole <= to_shifted, whole, shifted)
+    to_whole, to_shifted = (np.square(points - near) @ np.ones(_RANK) for near in (whole, shifted))
+    return np.where((to_whole <= to_shifted)[..., None], whole, shifted)
+
+
+def nearest_faces(offsets: np.ndarray, n_faces: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For points given by their blocks' offsets from the lattice, the block and step to each nearest face.
+
+    All faces of a cell are equally far from its centre, so a point is nearest to those it leans to.
+    Permuting coordinates and flipping an even number of signs maps E8 onto itself, so each offset is
+    sorted first. That leaves a handful of the 240 steps to try.
+    """
+    order = np.argsort(-np.abs(offsets), axis=-1)
+    ordered = np.take_along_axis(offsets, order, axis=-1)
+    signs = np.copysign(1.0, ordered)
+    signs[..., -1] *= signs.prod(axis=-1)
+    steps, rows = _leading_steps(n_faces), np.arange(len(offsets))
+    leaning = ((ordered * signs).reshape(-1, _RANK) @ steps.T).reshape(len(offsets), -1)
+    for _ in range(n_faces):
+        face = leaning.argmax(axis=1)
+        leaning[rows, face] = -np.inf
+        block, choice = np.divmod(face, len(steps))
+        step = np.empty((len(offsets), _RANK))
+        np.put_along_axis(step, order[rows, block], steps[choice] * signs[rows, block], axis=1)
+        yield block, step
 
 
 @dataclass(frozen=True)
@@ -53,31 +77,48 @@ class LatticeHash:
     width: float = 6.0
     seed: int = 0
 
-    def cells(self, units: np.ndarray, threshold: float) -> np.ndarray:
+    def cells(self, units: np.ndarray, threshold: float, tables: slice = slice(None)) -> np.ndarray:
         """Cell keys by vector and table: first the vector's own cell, then those that it probes."""
         n_vectors, n_dimensions = units.shape
-        random = np.random.default_rng([self.seed, n_dimensions])
-        directions = random.standard_normal((n_dimensions, self.n_tables * self.n_blocks * _RANK))
+        directions = _directions(self, n_dimensions)[:, tables].reshape(n_dimensions, -1)
         scale = self.width * np.sqrt(2 - 2 * threshold)
         points = (units @ directions / scale).reshape(-1, self.n_blocks, _RANK)
         homes = nearest_point(points)
 
-        # All faces of a cell are equally far from its centre, so the point is nearest to those it leans to.
-        leaning = ((points - homes).reshape(-1, _RANK) @ NEIGHBOUR_STEPS.T).reshape(len(points), -1)
-        visited, rows = np.repeat(homes[:, None], 1 + self.n_probes, axis=1), np.arange(len(points))
-        for probe in range(1, 1 + self.n_probes):
-            face = leaning.argmax(axis=1)
-            leaning[rows, face] = -np.inf
-            block, step = np.divmod(face, len(NEIGHBOUR_STEPS))
-            visited[rows, probe, block] += NEIGHBOUR_STEPS[step]
+        # A cell's number is linear in its coordinates, so a neighbour's follows from the step alone.
+        factors = mix(np.arange(1, self.n_blocks * _RANK + 1, dtype=np.uint64) * GOLDEN).view(np.int64)
+        own = (2 * homes).astype(np.int64).reshape(len(points), -1) @ factors
+        probed = (
+            own + np.vecdot((2 * step).astype(np.int64), factors.reshape(-1, _RANK)[block])
+            for block, step in nearest_faces(points - homes, self.n_probes)
+        )
+        seeds = n_dimensions * self.n_tables + np.arange(self.n_tables)[tables, None]
+        return hash_last_axis(np.column_stack([own, *probed]).reshape(n_vectors, len(seeds), -1, 1), seeds)
+
 
-        coordinates = (2 * visited).astype(np.int64).reshape(n_vectors, self.n_tables, 1 + self.n_probes, -1)
-        return hash_last_axis(coordinates, n_dimensions * self.n_tables + np.arange(self.n_tables)[:, None])
+@lru_cache(maxsize=8)
+def _directions(lattice: LatticeHash, n_dimensions: int) -> np.ndarray:
+    random = np.random.default_rng([lattice.seed, n_dimensions])
+    return random.standard_normal((n_dimensions, lattice.n_tables, lattice.n_blocks * _RANK))
+
+
+@cache
+def _leading_steps(n_faces: int) -> np.ndarray:
+    """The steps that can be among the best ``n_faces`` for an offset with ``x1 >= ... >= x7 >= |x8|``.
+
+    Those offsets form a cone. A step that does at least as well as another on each edge does so throughout.
+    """
+    edges = np.vstack([np.tri(_RANK), np.append(np.ones(_RANK - 1), -1)])
+    leaning = NEIGHBOUR_STEPS @ edges.T
+    n_as_good = (leaning[:, None] <= leaning).all(axis=-1).sum(axis=1)
+    return NEIGHBOUR_STEPS[n_as_good <= n_faces]
 
 
 def _nearest_of_even_sum(points: np.ndarray) -> np.ndarray:
     """Take the nearest integers. If their sum is odd, move the worst coordinate the other way."""
-    nearest = np.rint(points)
-    errors = points - nearest
-    is_worst = np.arange(_RANK) == np.abs(errors).argmax(axis=-1, keepdims=True)
-    return nearest + is_worst * (nearest.sum(axis=-1, keepdims=True) % 2) * np.where(errors < 0, -1, 1)
+    nearest = np.rint(points).reshape(-1, _RANK)
+    odd = np.flatnonzero((nearest @ np.ones(_RANK)).astype(np.int64) & 1)
+    errors = points.reshape(-1, _RANK)[odd] - nearest[odd]
+    worst = np.abs(errors).argmax(axis=1)
+    nearest[odd, worst] += np.copysign(1, errors[np.arange(len(odd)), worst])
+    return nearest.reshape(points.shape)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from corpusml.llm.embedding_duplicates import embedding_duplicate_groups
-from corpusml.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_point
+from corpusml.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_faces, nearest_point
 from corpusml.operators.frames import small_table
 from tests.llm.helpers import components, with_clashes
 
@@ -29,6 +29,20 @@ def test_decoded_points_are_in_the_lattice_and_no_neighbour_is_nearer():
     assert np.all((points - nearest) @ NEIGHBOUR_STEPS.T <= 1 + 1e-9)
 
 
+@pytest.mark.parametrize("n_faces", [1, 3, 12])
+def test_probed_faces_are_the_nearest_of_all(n_faces):
+    points = np.random.default_rng(4).normal(0, 3, (2000, 3, 8))
+    offsets = points - nearest_point(points)
+    best = np.argsort(-(offsets @ NEIGHBOUR_STEPS.T).reshape(len(points), -1), axis=1).T[:n_faces]
+    for (block, step), face in zip(nearest_faces(offsets, n_faces), best, strict=True):
+        assert np.array_equal(block, face // 240) and np.array_equal(step, NEIGHBOUR_STEPS[face % 240])
+
+
+def test_a_table_alone_gives_the_same_cells():
+    vectors, lattice = units(np.random.default_rng(5).normal(size=(500, 64))), LatticeHash()
+    assert np.array_equal(lattice.cells(vectors[7:], 0.95, slice(5, 6)), lattice.cells(vectors, 0.95)[7:, 5:6])
+
+
 @pytest.mark.parametrize("n_dimensions", [16, 64, 768])
 def test_recall_on_the_threshold(n_dimensions):
     vectors = units(np.random.default_rng(1).normal(size=(1000, n_dimensions)))
@@ -62,5 +76,11 @@ def test_odd_vectors_and_ids(spark):
     ]
 
 
+def test_an_id_with_several_vectors_counts_once_with_a_usable_one(spark):
+    rows = [(1, None), (1, [1.0, 2.0]), (1, [1.0, 2.01]), (2, [1.0, 2.0]), (3, [1.0, 2.01]), (4, [0.0]), (4, None)]
+    found = embedding_duplicate_groups(embeddings(spark, rows))
+    assert sorted(found.collect()) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+
+
 def test_empty_table(spark):
     assert embedding_duplicate_groups(embeddings(spark, [])).count() == 0
