@@ -13,11 +13,11 @@ from itertools import cycle, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusml.llm.arrays import GOLDEN, mix, run_bounds, to_numpy
-from corpusml.llm.groups import map_groups
+from corpusml.llm.groups import map_grouped
 from corpusml.llm.tasks import Columns, text_chunks
 from corpusml.llm.words import ALPHANUMERIC, Words
 from corpusml.sources.storage import materialize, n_summary_files
@@ -68,31 +68,48 @@ def forward_backward(emissions: np.ndarray, couplings: np.ndarray) -> tuple[np.n
 
 
 @dataclass(frozen=True)
-class Tagger:
-    """A fitted field. Its weights take 4 MB, whatever it was trained on."""
+class Examples:
+    """Distinct labelled texts, stored shard by shard, so that no pass of any fit has to shuffle them."""
 
-    weights: np.ndarray
+    rows: DataFrame
+    n_shards: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, shard_bytes: int = SHARD_BYTES, n_passes: int = 3) -> Tagger:
-        """Maximise the likelihood of labelled words, by iterative parameter mixing.
+    def of(cls, examples: DataFrame, shard_bytes: int = SHARD_BYTES) -> Examples:
+        """Deal rows of ``text`` and ``spans``, an array of ``(start, end)`` in code points, into shards.
 
-        ``examples`` has ``text`` and ``spans``, an array of ``(start, end)`` in code points. Words
-        that overlap a span count as marked and all others as unmarked; null spans mark nothing. In
-        each pass, every shard of about ``shard_bytes`` of text takes AdaGrad steps, and the results are
-        averaged. Shards are drawn by text, so neither file layout nor cluster size affects the fit.
+        Words that overlap a span count as marked and all others as unmarked; null spans mark nothing.
+        Shards are drawn by text, so neither file layout nor cluster size affects a fit.
         """
         n_files = n_summary_files(examples.sparkSession)
         distinct = materialize(examples.select("text", "spans").distinct().coalesce(n_files))
         n_shards = (distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
         order = F.xxhash64("text", "spans")
-        shards = distinct.withColumns({"order": order, "shard": F.pmod(order, F.lit(n_shards))})
+        dealt = distinct.withColumns({"order": order, "shard": F.pmod(order, F.lit(n_shards)).cast("int")})
+        return cls(materialize(dealt.repartitionById(n_shards, "shard").sortWithinPartitions("order")), n_shards)
+
+    def where(self, condition: Column) -> Examples:
+        return Examples(self.rows.where(condition), self.n_shards)
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """A fitted field. Its weights take 4 MB, whatever it was trained on."""
+
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Examples, n_passes: int = 3) -> Tagger:
+        """Maximise the likelihood of labelled words, by iterative parameter mixing.
+
+        In each pass, every shard takes AdaGrad steps, and the results are averaged.
+        """
         weights = np.zeros(_N_WEIGHTS, np.float32)
         weights[_BIAS] = _INITIAL_BIAS
         for _ in range(n_passes):
-            changes = map_groups(shards, ["shard"], partial(_train, weights), "slot int, change float", ["order"])
+            changes = map_grouped(examples.rows, ["shard"], partial(_train, weights), "slot int, change float")
             slots, totals = changes.groupBy("slot").sum("change").toArrow().columns
-            weights[to_numpy(slots)] += to_numpy(totals) / n_shards
+            weights[to_numpy(slots)] += to_numpy(totals) / examples.n_shards
         return cls(weights)
 
     def marginals(self, words: Words) -> np.ndarray:

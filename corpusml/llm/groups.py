@@ -46,7 +46,13 @@ def map_groups(
     order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Give ``work`` sorted batches of whole groups. Many small groups share one call."""
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_grouped(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, work, schema)
+
+
+def map_grouped(
+    grouped: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups` without the shuffle, for rows whose groups already lie together."""
     return map_partitions(grouped, lambda batches: map(work, _whole_groups(batches, keys)), schema)
 
 

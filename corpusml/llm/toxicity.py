@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpusml.llm.arrays import row_sums
-from corpusml.llm.crf import Tagger, split_words
+from corpusml.llm.crf import Examples, Tagger, split_words
 from corpusml.llm.tasks import Columns, id_and_text, text_function
 from corpusml.llm.weak_labels import SPANS, label_words, spans_of
 from corpusml.operators.classifiers import run_together
@@ -40,7 +40,7 @@ class ToxicityModel:
     @classmethod
     def from_spans(cls, examples: DataFrame) -> ToxicityModel:
         """Learn from rows of ``text`` and ``spans``, in which annotators marked the toxic words."""
-        return cls(Tagger.fit(examples))
+        return cls(Tagger.fit(Examples.of(examples)))
 
     @classmethod
     def from_labels(
@@ -61,16 +61,15 @@ class ToxicityModel:
         texts = id_and_text(documents).join(F.broadcast(drawn), "doc_id")
         distinct = texts.groupBy("text").agg(F.max("flagged").alias("flagged"))
         sample = materialize(distinct.coalesce(n_summary_files(documents.sparkSession)))
-        examples = label_words(sample)
-
+        examples = Examples.of(label_words(sample))
         fold = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(_CALIBRATION_FOLDS))
 
         def unseen_evidence(number: int) -> list[Row]:
-            return cls.from_spans(examples.where(fold != number))._evidence_levels(sample.where(fold == number))
+            return cls(Tagger.fit(examples.where(fold != number)))._evidence_levels(sample.where(fold == number))
 
         trials = {number: partial(unseen_evidence, number) for number in range(_CALIBRATION_FOLDS)}
-        fitted = run_together(documents.sparkSession, {"all": partial(cls.from_spans, examples), **trials})
-        return fitted["all"]._calibrated([level for number in trials for level in fitted[number]])
+        fitted = run_together(documents.sparkSession, {"all": partial(Tagger.fit, examples), **trials})
+        return cls(fitted["all"])._calibrated([level for number in trials for level in fitted[number]])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row of ``(doc_id, score, spans)`` per row, repeats and null ids included.
