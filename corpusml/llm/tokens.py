@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ TOKEN = np.dtype("<u4")
 ENCODING_BYTES = 2**22
 MAX_REMEMBERED_WORDS = 2**20
 
+_ID_LISTS = pa.list_(pa.uint32())
 _LIBRARY_CALL_BYTES = 2**15
 _WORDS_PER_PHRASE = 100
 _MARK = "\x01"
+_PUNCTUATION = ".,;:!?"
 _SPACING_PROBE = " One two\tthree's,\n\n4 5  é.\r\n(six)\x0b-\x0c- "
 
 
@@ -70,6 +73,7 @@ class _RememberingTokenizer:
         self._word_ids = self._encode_each(self._words)
         whole, by_word = (self._encode_each(pa.array(x)) for x in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         self._ignores_spacing = whole.flatten().equals(by_word.flatten())
+        self._passes_plain_words = _passes_plain_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._ignores_spacing:
@@ -96,8 +100,26 @@ class _RememberingTokenizer:
         return self._word_ids.take(places[to_numpy(coded.indices)])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is ASCII letters and any closing punctuation. It needs only the tokenizer's model."""
+        is_plain = to_numpy(pc.ascii_is_alpha(pc.ascii_rtrim(words, _PUNCTUATION))) & self._passes_plain_words
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode_phrases(words.take(others))])
+        return ids.take(np.argsort(np.append(plain, others), kind="stable"))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for word in to_numpy(pc.ascii_lower(words)):
+            letters = word.rstrip(_PUNCTUATION)
+            ids += [token.id for token in tokenize(letters)]
+            if punctuation := word[len(letters) :]:
+                ids += [token.id for token in tokenize(punctuation)]
+            bounds.append(len(ids))
+        return list_array(np.array(ids, TOKEN), np.array(bounds))
+
+    def _encode_phrases(self, words: pa.Array) -> pa.ListArray:
         """Each text has a fixed cost, so encode many words as one, with a mark after each."""
-        phrases = [f" {_MARK} ".join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_PHRASE)]
+        phrases = [f" {_MARK} ".join([*some, ""]) for some in batched(to_numpy(words), _WORDS_PER_PHRASE)]
         encoded = self._encode_each(pa.array([_MARK, *phrases]))
         mark, ids = encoded[0].as_py(), to_numpy(encoded[1:].flatten())
         marks = np.flatnonzero(np.isin(ids, mark))
@@ -106,11 +128,24 @@ class _RememberingTokenizer:
         return list_array(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        id_lists, encoded = pa.list_(pa.uint32()), []
+        encoded = []
         for some in slices(to_numpy(pc.binary_length(texts)), _LIBRARY_CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-        return pa.chunked_array(encoded, id_lists).combine_chunks()
+            encoded.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
+
+
+def _passes_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether the steps before the model only lower-case a plain word and part it from its punctuation."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    if any(set(token) <= set(ascii_letters + _PUNCTUATION) for token in added):
+        return False
+    endings = ["", *_PUNCTUATION, _PUNCTUATION * 2]
+    probe = tokenizer.normalizer.normalize_str(" ".join(ascii_letters + ending for ending in endings))
+    expected = [piece for ending in endings for piece in (ascii_letters.lower(), ending) if piece]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)] == expected
 
 
 _loaded = lru_cache(maxsize=1)(_RememberingTokenizer)

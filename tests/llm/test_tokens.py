@@ -7,6 +7,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from corpusml.llm import jobs, tokens
 from corpusml.llm.token_counts import count_tokens
@@ -38,6 +39,30 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert encoded(Encoder.from_file(), texts) == [[*token_ids(text), END] for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("sStThHeİ.,;:!?' "), min_size=1, max_size=5))
+def test_case_and_closing_punctuation_change_no_id(texts):
+    assert encoded(Encoder.from_file(), texts) == [[*token_ids(text), END] for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.BertPreTokenizer()),
+        lambda tokenizer: tokenizer.add_tokens(["etc."]),
+    ],
+    ids=["cased", "punctuation kept on", "punctuation split up", "plain added token"],
+)
+def test_tokenizers_that_treat_plain_words_otherwise_keep_their_ids(change):
+    tokenizer = Tokenizer.from_file(vocabulary_path(tokens.DEFAULT_VOCABULARY))
+    change(tokenizer)
+    text = "Plain words, Loud WORDS?! and so on, etc."
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(Encoder(tokenizer.to_str()), [text]) == [[*expected, END]]
+
+
 @pytest.mark.parametrize(("length", "n_distinct"), [(1, 1), (9, 1), (511, 2), (512, 3), (4096, 256), (3000, 70_000)])
 def test_wavelet_matrix_answers_like_a_plain_array(length, n_distinct):
     ids = np.random.default_rng(length).integers(0, n_distinct, length).astype(TOKEN)
