@@ -7,17 +7,19 @@ cues' occurrences in flagged documents become the marked words.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusml.llm.arrays import bounds_of, list_array, rows_of, to_numpy
+from corpusml.llm.arrays import list_array, rows_of, run_bounds, to_numpy
 from corpusml.llm.crf import same_text, spelling_keys, split_words
-from corpusml.llm.tasks import Columns, map_texts
+from corpusml.llm.tasks import Columns, map_partitions, map_texts
 from corpusml.llm.words import Words
-from corpusml.sources.storage import store_summary
+from corpusml.sources.storage import materialize, store_summary
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -27,15 +29,18 @@ MIN_DOCUMENTS = 2
 MAX_OVERLAP = 0.85
 
 _COUNTING_BYTES = 2**22
+_CANDIDATES = "key bigint, evidence double, misses bigint, holders binary"
 
 
-def label_words(labelled: DataFrame, max_cues: int = 4096) -> DataFrame:
-    """Turn a training sample of ``(text, flagged)`` into examples of ``(text, spans)``.
+def label_words(labelled: DataFrame, cues_at_once: int = 4096) -> DataFrame:
+    """Turn a training sample of distinct ``(text, flagged)`` into examples of ``(text, spans)``.
 
-    The ``max_cues`` most significant cues are weighed against each other in memory, which takes a
-    bit per cue and flagged document. The sample must therefore be bounded.
+    All significant cues are weighed, ``cues_at_once`` at a time; that number does not affect the
+    result. A cue takes a bit per flagged document, so the sample must be bounded.
     """
-    cues = _independent_cues(labelled, _significant_cues(labelled, max_cues))
+    significant = _significant_cues(labelled)
+    keys = [] if significant is None else _independent_cues(_with_holders(significant, labelled), cues_at_once)
+    cues = np.array(keys, np.int64).view(np.uint64)
 
     def label(chunk: pa.RecordBatch) -> Columns:
         words = split_words(chunk["text"])
@@ -69,15 +74,15 @@ def _count_keys(chunk: pa.RecordBatch) -> Columns:
     return found.view(np.int64), n_flagged, n_all - n_flagged
 
 
-def _significant_cues(labelled: DataFrame, max_cues: int) -> dict[int, int]:
-    """The keys that chance does not explain, strongest first, with their counts in unflagged documents."""
-    partial = map_texts(labelled, _count_keys, "key bigint, hits bigint, misses bigint", _COUNTING_BYTES)
+def _significant_cues(labelled: DataFrame) -> DataFrame | None:
+    """``(key, evidence, misses)`` of the keys that chance does not explain; None if a class has nothing to test."""
+    by_chunk = map_texts(labelled, _count_keys, "key bigint, hits bigint, misses bigint", _COUNTING_BYTES)
     sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
-    counts = store_summary(partial.groupBy("key").agg(*sums))
+    counts = store_summary(by_chunk.groupBy("key").agg(*sums))
     hits, misses = F.col("hits"), F.col("misses")
     all_hits, all_misses, n_tested = counts.agg(*sums, F.count_if(hits >= MIN_DOCUMENTS)).first()
     if not (n_tested and all_misses):
-        return {}
+        return None
 
     def deviance(count: Column, total: int) -> Column:
         expected = (hits + misses) * (total / (all_hits + all_misses))
@@ -85,35 +90,74 @@ def _significant_cues(labelled: DataFrame, max_cues: int) -> dict[int, int]:
 
     evidence = deviance(hits, all_hits) + deviance(misses, all_misses)
     is_typical = hits / all_hits >= MIN_RATE_RATIO * misses / all_misses
-    cues = counts.where(is_typical & (evidence > math.log(n_tested))).orderBy(evidence.desc(), "key")
-    return dict(cues.limit(max_cues).select("key", "misses").collect())
+    cues = counts.where(is_typical & (evidence > math.log(n_tested)))
+    return cues.select("key", evidence.alias("evidence"), "misses")
 
 
-def _independent_cues(labelled: DataFrame, misses: dict[int, int]) -> np.ndarray:
-    """Drop cues that only accompany a stronger one, as the rare words of a much copied document do."""
-    keys = np.array(list(misses), np.int64).view(np.uint64)
-    by_key = np.argsort(keys)
+def _with_holders(cues: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add ``holders``, which has a bit set for each flagged document that holds the cue."""
+    flagged = labelled.where("flagged").select("text", F.xxhash64("text").alias("digest"))
+    digests = np.unique(to_numpy(flagged.select("digest").toArrow()["digest"]))
 
-    def cues_present(chunk: pa.RecordBatch) -> Columns:
+    def list_holders(chunk: pa.RecordBatch) -> Columns:
         words = split_words(chunk["text"])
         spelling = spelling_keys(words)
-        kind, word = np.nonzero(np.isin(spelling, keys))
-        present = np.zeros((len(chunk), len(keys)), bool)
-        present[words.text_of(word), by_key[np.searchsorted(keys[by_key], spelling[kind, word])]] = True
-        return [list_array(np.nonzero(present)[1], bounds_of(present.sum(axis=1)))]
-
-    # Sets of documents are the bits of integers.
-    holders = [0] * len(keys)
-    for number, row in enumerate(map_texts(labelled.where("flagged"), cues_present, "cues array<int>").collect()):
-        for cue in row.cues:
-            holders[cue] |= 1 << number
-
-    accepted, explained = [], 0
-    for cue, (documents, n_misses) in enumerate(zip(holders, misses.values(), strict=True)):
-        overlap = max(((documents & holders[other]).bit_count() for other in accepted), default=0)
-        explains_more = (documents & ~explained).bit_count() >= MIN_DOCUMENTS + n_misses
-        stands_alone = overlap < MAX_OVERLAP * documents.bit_count()
-        if documents.bit_count() >= MIN_DOCUMENTS and (stands_alone or explains_more):
-            accepted.append(cue)
-            explained |= documents
-    return keys[accepted]
+        of_word = np.repeat(np.searchsorted(digests, to_numpy(chunk["digest"])), words.counts)
+        keys, numbers = spelling.ravel().view(np.int64), np.tile(of_word.astype(np.int32), len(spelling))
+        order = np.lexsort((numbers, keys))
+        distinct = order[run_bounds(keys[order], numbers[order])[:-1]]
+        bounds = run_bounds(keys[distinct])
+        return keys[distinct[bounds[:-1]]], list_array(numbers[distinct], bounds)
+
+    def as_bits(numbers: pa.ListScalar) -> bytes:
+        held = np.zeros(len(digests), bool)
+        held[to_numpy(numbers.values)] = True
+        return np.packbits(held).tobytes()
+
+    def pack_holders(batch: pa.RecordBatch) -> Columns:
+        return batch["key"], batch["evidence"], batch["misses"], list(map(as_bits, batch["numbers"]))
+
+    listed = map_texts(flagged, list_holders, "key bigint, numbers array<int>").join(cues, "key")
+    gathered = listed.groupBy(*cues.columns).agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+    return store_summary(map_partitions(gathered, partial(map, pack_holders), _CANDIDATES))
+
+
+@dataclass
+class _Accepted:
+    """The documents of each accepted cue, and of all of them. Sets of documents are the bits of integers."""
+
+    holders: dict[int, int] = field(default_factory=dict)
+    explained: int = 0
+
+    def admits(self, holders: bytes, n_misses: int) -> bool:
+        documents = int.from_bytes(holders)
+        if (documents & ~self.explained).bit_count() >= MIN_DOCUMENTS + n_misses:
+            return True
+        n_documents = documents.bit_count()
+        overlaps = ((documents & other).bit_count() for other in self.holders.values())
+        return n_documents >= MIN_DOCUMENTS and all(overlap < MAX_OVERLAP * n_documents for overlap in overlaps)
+
+    def add(self, key: int, holders: bytes) -> None:
+        self.holders[key] = int.from_bytes(holders)
+        self.explained |= self.holders[key]
+
+
+def _independent_cues(candidates: DataFrame, cues_at_once: int) -> list[int]:
+    """Drop cues that only accompany a stronger one, as the rare words of a much copied document do.
+
+    A cue that is refused once stays refused, whatever is accepted later. So after each batch of the
+    strongest, the tasks discard all that is now refused, which includes the batch itself.
+    """
+    accepted = _Accepted()
+
+    def still_admitted(cues: pa.RecordBatch) -> Columns:
+        return cues.filter(list(map(accepted.admits, cues["holders"].to_pylist(), cues["misses"].to_pylist()))).columns
+
+    while strongest := candidates.orderBy(F.desc("evidence"), "key").take(cues_at_once):
+        for cue in strongest:
+            if accepted.admits(cue.holders, cue.misses):
+                accepted.add(cue.key, cue.holders)
+        if len(strongest) < cues_at_once:
+            break
+        candidates = materialize(map_partitions(candidates, partial(map, still_admitted), _CANDIDATES))
+    return list(accepted.holders)

@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from corpusml.llm import jobs
 from corpusml.llm.crf import forward_backward
 from corpusml.llm.toxicity import ToxicityModel
-from corpusml.llm.weak_labels import SPANS
+from corpusml.llm.weak_labels import SPANS, label_words
 from corpusml.operators.frames import small_table
 from tests.llm.helpers import ODD_TEXTS, documents, edited, prose
 
@@ -86,6 +87,28 @@ def test_one_stray_cue_is_no_offence_where_clean_documents_have_those_too(spark)
     assert [row.doc_id for row in kept.select("doc_id").collect()] == list(range(5000, 5060, 2))
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    # The long text of rare words and its edited copies are made up for the test.
+    chance = random.Random(0)
+    rant = " ".join("".join(chance.choices(ascii_lowercase, k=10)) for _ in range(900))
+    toxic = [insulting(seed) for seed in range(90)] + [edited(rant, 3, seed) for seed in range(200)]
+    texts = toxic + [prose(seed, 80) for seed in range(1000, 4000)]
+    labels = small_table(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    unseen = documents(spark, [(seed, insulting(seed) if seed % 2 else prose(seed, 80)) for seed in range(5000, 5060)])
+    kept = ToxicityModel.from_labels(documents(spark, enumerate(texts)), labels).drop_toxic(unseen)
+    assert [row.doc_id for row in kept.select("doc_id").collect()] == list(range(5000, 5060, 2))
+
+
+@pytest.mark.parametrize("cues_at_once", [2, 1000])
+def test_every_independent_cue_is_marked_whatever_the_batch_size(spark, cues_at_once):
+    insults = [*INSULTS, STEM]
+    toxic = {f"{insults[n % 3]} {n}": [(0, len(insults[n % 3]))] for n in range(60)}
+    rows = [*((text, True) for text in toxic), ("", True), *((prose(seed, 40), False) for seed in range(50))]
+    rows += [(str(n), False) for n in range(60)] * 2
+    examples = label_words(small_table(spark, rows, "text string, flagged boolean").distinct(), cues_at_once)
+    assert {text: spans for text, spans in examples.collect() if spans} == toxic
+
+
 def test_annotated_spans_teach_context(spark):
     def example(seed: int) -> tuple[str, list[dict]]:
         lead, phrase = prose(seed, 12), ("sour grapes", "sour cream", "red grapes")[seed % 3]
