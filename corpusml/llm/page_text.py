@@ -38,9 +38,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Template(NamedTuple):
-    """The digests of the subtrees that recur on a site, and of those that are on nearly all its pages."""
+    """The digests of the subtrees that recur on a site, that are on a fair share of its pages, and on nearly all."""
 
     recurring: Set[int] = frozenset()
+    common: Set[int] = frozenset()
     ubiquitous: Set[int] = frozenset()
 
 
@@ -48,7 +49,7 @@ def main_text(page: Page, template: Template, use_markup: bool = True) -> str:
     """The text that is left without the template and, if ``use_markup``, without declared furniture.
 
     Articles quote each other and share licence lines, so a paragraph of the article must be
-    ubiquitous to count as template, and an article is never removed whole.
+    ubiquitous to count as template, a box in it must be common, and an article is never removed whole.
     """
     furniture = _declared_furniture(page) if use_markup else set()
     declared = _declared_article(page, furniture)
@@ -61,7 +62,7 @@ def main_text(page: Page, template: Template, use_markup: bool = True) -> str:
     if use_markup:
         removed |= furniture
         removed |= _surroundings(page, article, spared, removed)
-        inserts |= _interruptions(page, recurring)
+        inserts |= _interruptions(page, {e for e in recurring if e.digest in template.common})
     kept = (article if declared and use_markup else set(page.elements)) - _with_descendants(page, removed.__contains__)
     return _text_of(page, kept - _with_descendants(page, inserts.__contains__)) or _text_of(page, kept)
 

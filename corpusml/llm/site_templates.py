@@ -26,39 +26,23 @@ class Recurrence:
     min_share: float
 
 
-RECURRING = Recurrence(min_pages=3, min_share=0.005)
+MIN_RECURRING_PAGES = 3
+COMMON = Recurrence(min_pages=3, min_share=0.005)
 UBIQUITOUS = Recurrence(min_pages=10, min_share=0.8)
 
 
 def learn_templates(
-    pages: DataFrame, recurring: Recurrence = RECURRING, ubiquitous: Recurrence = UBIQUITOUS
+    pages: DataFrame,
+    min_pages: int = MIN_RECURRING_PAGES,
+    common: Recurrence = COMMON,
+    ubiquitous: Recurrence = UBIQUITOUS,
 ) -> DataFrame:
-    """``(host, recurring, ubiquitous)``: the digests of the block subtrees that make up each host's template.
+    """``(host, digest, is_common, is_ubiquitous)`` of each block subtree that is on ``min_pages`` pages of a host.
 
     All pages are counted, and copies of a page count once. Counts are combined within each task, so
-    a huge host is no hot key. A host's list cannot exceed the subtrees of its average page divided
-    by ``recurring.min_share``.
+    a huge host is no hot key. The two flags serve the stricter rules that hold inside an article.
     """
-
-    def hash_subtrees(chunk: pa.RecordBatch) -> Columns:
-        trees = [Page(html or "").elements for html in chunk["text"].to_pylist()]
-        blocks = [list({e.digest for e in tree if e.n_chars and e.tag in BLOCK_TAGS}) for tree in trees]
-        return chunk["host"], [tree[0].digest for tree in trees], blocks
-
-    hosted = _with_host(pages).select("host", "text").dropna(subset="host")
-    hashed = map_texts(hosted, hash_subtrees, "host string, page bigint, subtrees array<bigint>")
-    distinct = store_summary(hashed.distinct())
-    counts = distinct.select("host", F.explode("subtrees").alias("digest")).groupBy("host", "digest").count()
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
-    repeated = join_summary(counts.where(F.col("count") >= recurring.min_pages), sizes, "host")
-    is_recurring, is_ubiquitous = (
-        F.col("count") >= F.greatest(F.lit(rule.min_pages), F.col("n_pages") * rule.min_share)
-        for rule in (recurring, ubiquitous)
-    )
-    return repeated.where(is_recurring).groupBy("host").agg(
-        F.collect_list("digest").alias("recurring"),
-        F.collect_list(F.when(is_ubiquitous, F.col("digest"))).alias("ubiquitous"),
-    )
+    return _recurring_subtrees(_subtrees(pages), min_pages, common, ubiquitous)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, use_markup: bool = True) -> DataFrame:
@@ -74,21 +58,67 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, use_
     """
 
     def extract(chunk: pa.RecordBatch) -> Columns:
-        lists = zip(chunk["recurring"], chunk["ubiquitous"], strict=True)
-        sites = (Template(*map(_digests, of_host)) for of_host in lists)
+        lists = zip(*(map(_digests, chunk[name]) for name in ("uncommon", "common", "ubiquitous")), strict=True)
+        sites = (Template(uncommon | common, common, ubiquitous) for uncommon, common, ubiquitous in lists)
         parsed = (Page(html or "") for html in chunk["text"].to_pylist())
         texts = [main_text(page, site, use_markup) for page, site in zip(parsed, sites, strict=True)]
         return chunk["page_id"], chunk["url"], texts
 
-    by_host = LookupJoin(store_summary(learn_templates(pages)) if templates is None else templates, "host")
-    rows = by_host.attach(_with_host(pages), "host")
+    subtrees = _subtrees(pages)
+    if templates is None:
+        templates = store_summary(_recurring_subtrees(subtrees, MIN_RECURRING_PAGES, COMMON, UBIQUITOUS))
+    rows = _with_templates(_with_host(pages), subtrees, templates)
     return map_texts(rows, extract, "page_id bigint, url string, text string")
 
 
+def _subtrees(pages: DataFrame) -> DataFrame:
+    """``(host, source, page, subtrees)``: the digests of each distinct source's whole tree and of its blocks."""
+
+    def hash_subtrees(chunk: pa.RecordBatch) -> Columns:
+        trees = [Page(html or "").elements for html in chunk["text"].to_pylist()]
+        blocks = [list({e.digest for e in tree if e.n_chars and e.tag in BLOCK_TAGS}) for tree in trees]
+        return chunk["host"], chunk["source"], [tree[0].digest for tree in trees], blocks
+
+    hosted = _with_host(pages).select("host", "source", "text").dropna(subset="host")
+    hashed = map_texts(hosted, hash_subtrees, "host string, source bigint, page bigint, subtrees array<bigint>")
+    return store_summary(hashed.distinct())
+
+
+def _recurring_subtrees(subtrees: DataFrame, min_pages: int, common: Recurrence, ubiquitous: Recurrence) -> DataFrame:
+    distinct = subtrees.drop("source").distinct()
+    counts = distinct.select("host", F.explode("subtrees").alias("digest")).groupBy("host", "digest").count()
+    sizes = subtrees.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
+    repeated = join_summary(counts.where(F.col("count") >= min_pages), sizes, "host")
+    is_common, is_ubiquitous = (
+        F.col("count") >= F.greatest(F.lit(rule.min_pages), F.col("n_pages") * rule.min_share)
+        for rule in (common, ubiquitous)
+    )
+    flags = is_common.alias("is_common"), (is_common & is_ubiquitous).alias("is_ubiquitous")
+    return repeated.select("host", "digest", *flags)
+
+
+def _with_templates(rows: DataFrame, subtrees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the host's ``common`` and ``ubiquitous`` digests, and the page's own ``uncommon`` ones that recur.
+
+    A host's common subtrees cannot exceed those of its average page divided by their least share. The
+    others have no such bound, so they stay rows and are matched with the subtrees of each page.
+    """
+    by_host = templates.where("is_common").groupBy("host").agg(
+        F.collect_list("digest").alias("common"),
+        F.collect_list(F.when(F.col("is_ubiquitous"), F.col("digest"))).alias("ubiquitous"),
+    )
+    held = subtrees.select("host", "source", F.explode("subtrees").alias("digest"))
+    matched = join_summary(held, templates.where("NOT is_common").select("host", "digest"), ["host", "digest"])
+    by_source = store_summary(matched.groupBy("source").agg(F.collect_list("digest").alias("uncommon")))
+    return LookupJoin(by_host, "host").attach(LookupJoin(by_source, "source").attach(rows, "source"), "host")
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
+    """The pages with their ``host`` and ``source``, a hash that tells them apart where ids repeat or are null."""
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
-    return pages.select(F.col("page_id").cast("bigint"), url, host.alias("host"), html.alias("text"))
+    hosted = pages.select(F.col("page_id").cast("bigint"), url, host.alias("host"), html.alias("text"))
+    return hosted.withColumn("source", F.xxhash64("host", "text"))
 
 
 def _digests(listed: pa.ListScalar) -> set[int]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from corpusml.llm import jobs
 from corpusml.llm.html_tree import Page
 from corpusml.llm.page_text import Template, main_text
-from corpusml.llm.site_templates import extract_main_text
+from corpusml.llm.site_templates import extract_main_text, learn_templates
 from corpusml.operators.frames import small_table
 from tests.llm.helpers import prose, with_clashes
 
@@ -93,6 +93,23 @@ def test_copied_articles_and_shared_paragraphs_are_no_template(spark):
     assert extracted(spark, rows) == texts + ["Same story"] * 15
 
 
+def test_blocks_on_a_tiny_share_of_a_large_host_go_unless_in_the_article(spark, many_partitions):
+    def page(n: int) -> str:
+        story = f"<h1>Title {n}</h1><p>{prose(n, 20)}</p>"
+        if n < 3:
+            return f"<article>{story}<div>A shared quote</div></article>"
+        return f"<div>Section {(n - 3) // 4}</div>{story}"
+
+    rows = [(n, "//a.example", page(n)) for n in range(1003)]
+    stories = [f"Title {n}\n\n{prose(n, 20)}" + "\n\nA shared quote" * (n < 3) for n in range(1003)]
+    others = [(None, "//a.example", page(3)), (2000, "//b.example", page(3))]
+    expected = [stories[3], *stories, f"Section 0\n\n{stories[3]}"]
+    assert extracted(spark, rows + others) == expected
+
+    templates = learn_templates(small_table(spark, rows, "page_id bigint, url string, html string"))
+    assert extracted(spark, [(1, "//a.example", "<div>Section 7</div><p>New")], templates=templates) == ["New"]
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [
