@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to the packed tokens of training sequences.
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read back, so a
 lost executor never costs more than part of one stage.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml.llm.decontamination import drop_contaminated
-from corpusml.llm.jobs import fit_toxicity, packing_plan, read
+from corpusml.llm.jobs import fit_toxicity, packed_tokens, read
 from corpusml.llm.near_duplicates import drop_near_duplicates
 from corpusml.llm.pii import mask_personal_data
 from corpusml.session import build_session
@@ -51,8 +51,11 @@ def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null text counts as empty."""
-    return packing_plan(spread(docs))
+    """Place every row's tokens in sequences of 2,048. A null text counts as empty.
+
+    Each piece comes with its place and its token ``ids``; ``packing.assemble`` makes one row per sequence of them.
+    """
+    return packed_tokens(spread(docs))
 
 
 STAGES = [

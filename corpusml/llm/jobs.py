@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpusml.llm.decontamination import find_contamination
 from corpusml.llm.embedding_duplicates import embedding_duplicate_groups
 from corpusml.llm.near_duplicates import near_duplicate_groups
-from corpusml.llm.packing import cut_pieces, pack
+from corpusml.llm.packing import cut_pieces, pack, pack_with_ids
 from corpusml.llm.pii import find_personal_data
 from corpusml.llm.secret_ledger import SecretLedger
 from corpusml.llm.signatures import MinHash
@@ -123,6 +123,12 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return compacted(pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
+def packed_tokens(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`packing_plan` with each piece's ``ids``, from which sequences can be assembled."""
+    pieces = cut_pieces(documents, Encoder.from_file(), PACKING_END_ID)
+    return pack_with_ids(pieces.withColumn("ids_crc32", F.crc32("ids")))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
 

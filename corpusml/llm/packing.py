@@ -20,6 +20,7 @@ from corpusml.sources.storage import materialize
 
 CAPACITY = 2048
 
+_NUMBER = "_piece_number"
 _SLOTS = (
     "length bigint, first bigint, stop bigint, repeats bigint, first_sequence bigint, first_offset bigint"
 )
@@ -73,6 +74,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: Sequence[str] = ("doc
     )
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Like :func:`pack`, but the bulky ``ids`` skip the ranking, so they are stored once and shuffled once."""
+    stored = materialize(pieces.withColumn(_NUMBER, F.monotonically_increasing_id()))
+    return pack(stored.drop("ids"), capacity).join(stored.select(_NUMBER, "ids"), _NUMBER).drop(_NUMBER)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """Join packed pieces into ``(sequence_id, doc_ids, lengths, ids)``, the rows that a trainer reads."""
     piece = F.struct("offset", "doc_id", "length", "ids")
