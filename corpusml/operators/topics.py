@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from corpusml.functions.arrays import constant
 from corpusml.functions.sampling import SEED
 from corpusml.operators.frames import small_table
 from corpusml.operators.holdout import arrange_for_fitting
+from corpusml.operators.lda import fit_term_counts, topic_shares
 from corpusml.operators.vocabulary import TermWeights, Vocabulary
 from corpusml.sources.storage import materialize
 
@@ -40,31 +40,31 @@ class WeightedCorpus:
         return cls(docs, key, vocabulary, TermWeights.of(vocabulary.terms, vocabulary.n_docs, use_idf))
 
     def fit_topics(self, n_topics: int, seed: int = SEED) -> TopicModel:
-        """Fit by expectation maximisation, which keeps documents and terms distributed."""
+        """Fit by expectation maximisation, which keeps the documents distributed."""
         if not self.weights.n_terms:
             return TopicModel(self, n_topics, None)
         docs = arrange_for_fitting(self.docs, self.key, self.vocabulary.n_docs)
-        estimator = LDA(k=n_topics, optimizer="em", maxIter=EM_ITERATIONS, seed=seed)
-        return TopicModel(self, n_topics, estimator.fit(self.weights.vectorizer.transform(docs)))
+        vectors = self.weights.vectorizer.transform(docs)
+        return TopicModel(self, n_topics, fit_term_counts(vectors, self.weights.n_terms, n_topics, EM_ITERATIONS, seed))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Fitted topics. ``lda`` is None, and the topics have no terms, if no term carries weight."""
+    """Fitted topics. ``term_counts`` is None, and the topics have no terms, if no term carries weight."""
 
     corpus: WeightedCorpus
     n_topics: int
-    lda: LDAModel | None
+    term_counts: np.ndarray | None
 
     @cached_property
     def top_terms(self) -> list[dict[str, float]]:
         """Each topic's heaviest terms with their probabilities in the topic, heaviest first."""
-        if self.lda is None:
+        if self.term_counts is None:
             return []
         terms = self.corpus.weights.vectorizer.slots
         return [
-            {terms[slot]: weight for slot, weight in zip(slots, weights)}
-            for _, slots, weights in sorted(self.lda.describeTopics(TERMS_PER_TOPIC).collect())
+            {terms[slot]: float(weights[slot]) for slot in np.argsort(-weights, kind="stable")[:TERMS_PER_TOPIC]}
+            for weights in self.term_counts / self.term_counts.sum(axis=1, keepdims=True)
         ]
 
     def terms_of(self, topic: Column) -> Column:
@@ -94,9 +94,9 @@ class TopicModel:
         """
         docs = self.corpus.docs if docs is None else docs
         shares, has_weight = F.array_repeat(F.lit(1 / self.n_topics), self.n_topics), F.lit(False)
-        if self.lda is not None:
-            inferred = self.lda.transform(self.corpus.weights.vectorizer.transform(docs))
-            docs = inferred.select(*docs.columns, vector_to_array("topicDistribution").alias("shares"))
+        if self.term_counts is not None:
+            vectors = self.corpus.weights.vectorizer.transform(docs)
+            docs = vectors.select(*docs.columns, topic_shares("features", self.term_counts).alias("shares"))
             has_weight = F.array_max("shares") > 0
             shares = F.when(has_weight, F.col("shares")).otherwise(shares)
         main_topic = F.array_position("shares", F.array_max("shares")) - 1
