@@ -1,33 +1,39 @@
 """Skip-gram word vectors, and documents embedded as the mean of their words' vectors.
 
-The vectors live in a table keyed by word. A task gets a block of sentences with the vectors of their
+The vectors live in a table keyed by word. A task gets a few blocks of sentences with the vectors of their
 words alone, so no machine ever holds the vocabulary, and every word is trained however rare it is.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from corpusml.functions.sampling import SEED
 from corpusml.operators.frames import small_table
-from corpusml.operators.skip_gram import as_lists, mean_vectors, train_block
+from corpusml.operators.skip_gram import as_lists, mean_vectors, stored_states, train_blocks, with_mean_states
 from corpusml.sources.shipping import ship_library
-from corpusml.sources.storage import materialize, working_table, write_table
+from corpusml.sources.storage import materialize, scratch_folder, write_table
 
 DIMENSIONS = 500
 BLOCK_TOKENS = 2**15
 MAX_WAVES = 16
 
+# A wave's blocks fill this many teams before any team gets a second one.
+_USUAL_TEAMS = 4
+_MAX_BLOCKS_PER_TEAM = 32
+_STATES = "word string, n bigint, teams array<int>, due int, state binary"
+
 # Embedded rows are wide, so a block has fewer of them.
 _EMBEDDING_BLOCK_TOKENS = 2**14
-_STATES = "word string, n bigint, state array<float>"
 
 
 @dataclass(frozen=True)
@@ -53,25 +59,50 @@ class WordEmbedding:
         Sentences are dealt by ``key`` into blocks of about ``block_tokens``, and the blocks into at
         most ``max_waves`` waves. A wave's blocks train side by side. Each word then takes the mean
         of its results, weighted by its occurrences. Neither file layout nor cluster size matters.
+
+        Vectors far outweigh the text, so they move as seldom as they can. A team of blocks shares a
+        task, which fetches and returns each of its words once. A word's new state is then filed under
+        the next wave that uses it, and the waves between leave it alone.
         """
         spark = sentences.sparkSession
+        ship_library(spark)
         stored = materialize(sentences.select(F.xxhash64(key).alias("order"), F.col(words).alias("words")))
-        blocks, n_blocks = _in_blocks(stored.where(F.size("words") > 0), block_tokens)
-
-        def train(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
-            return train_block(block, vocabulary, dimensions, seed)
-
-        mean = vector_to_array(Summarizer.mean(array_to_vector("state"), F.col("n").cast("double")), "float32")
-        with working_table(spark, "skip-gram") as store:
+        stored = stored.where(F.size("words") > 0)
+        n_blocks = _count_tokens(stored) // block_tokens + 1
+        n_waves, per_wave = min(n_blocks, max_waves), math.ceil(n_blocks / max_waves)
+        n_teams = max(min(per_wave, _USUAL_TEAMS), math.ceil(per_wave / _MAX_BLOCKS_PER_TEAM))
+        block = _one_of(n_blocks, "order")
+        team = _one_of(n_teams, F.floor(block / max_waves))
+        blocks = stored.withColumns({"block": block, "wave": block % max_waves, "team": team})
+        routes, shard = materialize(_routes(blocks, n_waves)), _one_of(n_teams, F.xxhash64("word"))
+        layout = to_arrow_schema(StructType.fromDDL(_STATES))
+
+        def tasks(rows: DataFrame, number: str) -> GroupedData:
+            return rows.repartitionById(n_teams, number).groupBy(number)
+
+        def train(own: pa.Table, known: pa.Table) -> pa.Table:
+            return train_blocks(own, known, dimensions, seed)
+
+        def merge(routed: pa.Table, trained: pa.Table) -> pa.Table:
+            return with_mean_states(routed, trained, dimensions).select(layout.names).cast(layout)
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = stored_states(batch["state"], dimensions)[:, :dimensions]
+                yield batch.select(["word", "n"]).append_column("vector", as_lists(vectors))
+
+        with scratch_folder(spark, "skip-gram") as folder:
             states = small_table(spark, [], _STATES)
-            for wave in range(min(n_blocks, max_waves)):
-                due = blocks.where(F.col("block") % max_waves == wave)
-                trained = _with_their_words(due, states.drop("n")).applyInArrow(train, _STATES)
-                merged = trained.groupBy("word").agg(F.sum("n").alias("n_new"), mean.alias("moved"))
-                updated = states.join(merged, "word", "full").fillna(0)
-                states = store(updated.selectExpr("word", "n + n_new AS n", "coalesce(moved, state) AS state"))
-            vector = F.slice("state", 1, dimensions).alias("vector")
-            return cls(materialize(states.select("word", "n", vector)), dimensions)
+            for wave in range(n_waves):
+                known = states.where(F.col("due") == wave).select(F.explode("teams").alias("user"), "word", "state")
+                teams = tasks(blocks.where(F.col("wave") == wave), "team").cogroup(tasks(known, "user"))
+                trained = teams.applyInArrow(train, "team int, word string, n bigint, state binary")
+                routed = tasks(routes.where(F.col("wave") == wave).withColumn("shard", shard), "shard")
+                merged = routed.cogroup(tasks(trained.withColumn("shard", shard), "shard")).applyInArrow(merge, _STATES)
+                merged.write.parquet(folder, mode="append", partitionBy="due")
+                states = spark.read.schema(_STATES).parquet(folder)
+            final = states.where(F.col("due") == n_waves).select("word", "n", "state")
+            return cls(materialize(final.mapInArrow(finish, "word string, n bigint, vector array<float>")), dimensions)
 
     def save(self, path: str) -> None:
         write_table(self.vectors.withMetadata("vector", {"dimensions": self.dimensions}), path)
@@ -108,3 +139,29 @@ def _with_their_words(blocks: DataFrame, table: DataFrame) -> PandasCogroupedOps
     ship_library(blocks.sparkSession)
     needed = blocks.select(F.col("block").alias("needed_by"), F.explode("words").alias("word")).distinct()
     return blocks.groupBy("block").cogroup(needed.join(table, "word", "left").groupBy("needed_by"))
+
+
+def _count_tokens(sentences: DataFrame) -> int:
+    """An empty sentence takes the room of one token."""
+    return sentences.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
+
+
+def _one_of(n_choices: int, number: Column | str) -> Column:
+    return F.pmod(number, F.lit(n_choices)).cast("int")
+
+
+def _routes(blocks: DataFrame, n_waves: int) -> DataFrame:
+    """For each ``word`` of each ``wave``, the wave in which it is next ``due`` and the ``teams`` that use it there.
+
+    After its last use a word is due in wave ``n_waves``. ``n`` counts it in all waves.
+    """
+    by_team = blocks.select("wave", "team", F.explode("words").alias("word")).groupBy("word", "wave", "team").count()
+    uses = by_team.groupBy("word", "wave").agg(F.sum("count").alias("n"), F.collect_list("team").alias("teams"))
+    of_word = Window.partitionBy("word")
+    return uses.select(
+        "word",
+        "wave",
+        F.sum("n").over(of_word).alias("n"),
+        F.lead("teams").over(of_word.orderBy("wave")).alias("teams"),
+        F.lead("wave", 1, n_waves).over(of_word.orderBy("wave")).alias("due"),
+    )

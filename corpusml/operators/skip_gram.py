@@ -1,4 +1,4 @@
-"""What one task does with a block of sentences and the vectors of just their words."""
+"""What one task does with blocks of sentences and the vectors of just their words."""
 
 from __future__ import annotations
 
@@ -27,21 +27,55 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def train_block(sentences: pa.Table, vocabulary: pa.Table, dimensions: int, seed: int) -> pa.Table:
-    """One pass of skip-gram with negative sampling, giving ``(word, n, state)``.
+def stored_states(states: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of states as the rows of a matrix."""
+    return np.frombuffer(b"".join(states.to_pylist()), np.float32).reshape(-1, 2 * dimensions)
+
+
+def train_blocks(sentences: pa.Table, known: pa.Table, dimensions: int, seed: int) -> pa.Table:
+    """Train each ``block`` of one ``team`` from the same ``known`` states, giving ``(team, word, n, state)``.
+
+    A ``state`` holds the bytes of a word's vector followed by its vector as a context. The one that is
+    returned is the mean of the blocks' results, weighted by the word's occurrences.
+    """
+    sentences = sentences.sort_by([("block", "ascending"), ("order", "ascending")])
+    vocabulary = pa.table({"word": pc.unique(pc.list_flatten(sentences["words"]))}).sort_by("word")
+    tokens, sentence_of = _tokens(sentences, vocabulary)
+    block_of, totals = sentences["block"].to_numpy()[sentence_of], np.bincount(tokens)
+    starts = _starting_states(vocabulary["word"], known, dimensions, seed)
+    means = np.zeros_like(starts)
+    for block in np.unique(block_of):
+        rows, own_tokens, counts = np.unique(tokens[block_of == block], return_inverse=True, return_counts=True)
+        states = starts[rows]
+        _train_block(states, own_tokens, sentence_of[block_of == block], seed)
+        states *= (counts / totals[rows]).astype(np.float32)[:, None]
+        means[rows] += states
+    team = pa.repeat(sentences["team"][0], len(vocabulary))
+    return pa.table({"team": team, "word": vocabulary["word"], "n": totals, "state": _as_bytes(means)})
+
+
+def with_mean_states(words: pa.Table, trained: pa.Table, dimensions: int) -> pa.Table:
+    """Add to each ``word`` the mean ``state`` of the teams that trained it, weighted by its occurrences."""
+    rows, counts = pc.index_in(trained["word"], words["word"]).to_numpy(), trained["n"].to_numpy()
+    shares = (counts / np.bincount(rows, counts)[rows]).astype(np.float32)
+    means, team_of = np.zeros((len(words), 2 * dimensions), np.float32), trained["team"].to_numpy()
+    for team in np.unique(team_of):
+        own = team_of == team
+        means[rows[own]] += stored_states(trained["state"].filter(own), dimensions) * shares[own, None]
+    return words.append_column("state", _as_bytes(means))
+
+
+def _train_block(states: np.ndarray, tokens: np.ndarray, sentence_of: np.ndarray, seed: int) -> None:
+    """One pass of skip-gram with negative sampling, which moves the ``states`` in place.
 
-    A ``state`` is a word's vector followed by its vector as a context; null for a word not yet trained.
     The pairs of a short stretch of tokens share their negative samples, which turns each step into
     three small matrix products. Steps are scaled per word as in AdaGrad, so that a word that occurs
     once still moves.
     """
-    vocabulary = vocabulary.sort_by("word")
-    tokens, sentence_of = _tokens(sentences.sort_by("order"), vocabulary)
-    states = _starting_states(vocabulary, dimensions, seed)
-    vectors, contexts = states[:, :dimensions], states[:, dimensions:]
-    counts = np.bincount(tokens, minlength=len(vocabulary))
+    vectors, contexts = np.hsplit(states, 2)
+    counts = np.bincount(tokens)
     noise, random = np.cumsum(counts**NOISE_EXPONENT), np.random.default_rng([seed, len(tokens)])
-    vector_squares, context_squares = np.ones((2, len(vocabulary)), np.float32)
+    vector_squares, context_squares = np.ones((2, len(states)), np.float32)
     shifts = np.r_[-WINDOW:0, 1 : WINDOW + 1]
 
     for first in range(0, len(tokens), _STEP_TOKENS):
@@ -64,7 +98,6 @@ def train_block(sentences: pa.Table, vocabulary: pa.Table, dimensions: int, seed
         errors = seen - believed * (seen + unseen)
         _step(vectors, vector_squares, rows, errors @ right)
         _step(contexts, context_squares, columns, errors.T @ left)
-    return pa.table({"word": vocabulary["word"], "n": counts, "state": as_lists(states)})
 
 
 def mean_vectors(sentences: pa.Table, vocabulary: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +118,16 @@ def _tokens(sentences: pa.Table, vocabulary: pa.Table) -> tuple[np.ndarray, np.n
     return rows.drop_null().to_numpy(), sentence_of[rows.is_valid().to_numpy()]
 
 
-def _starting_states(vocabulary: pa.Table, dimensions: int, seed: int) -> np.ndarray:
+def _as_bytes(states: np.ndarray) -> pa.Array:
+    return pa.array((state.tobytes() for state in states), pa.binary(), size=len(states))
+
+
+def _starting_states(words: pa.ChunkedArray, known: pa.Table, dimensions: int, seed: int) -> np.ndarray:
     """A new word starts from a random vector of about unit length that every task derives alike."""
-    states = np.empty((len(vocabulary), 2 * dimensions), np.float32)
-    is_new = vocabulary["state"].is_null().to_numpy()
-    states[~is_new] = as_matrix(vocabulary["state"], 2 * dimensions)
-    new_words = vocabulary["word"].filter(is_new).to_pylist()
+    states, is_new = np.empty((len(words), 2 * dimensions), np.float32), np.ones(len(words), bool)
+    rows = pc.index_in(known["word"], words).to_numpy()
+    states[rows], is_new[rows] = stored_states(known["state"], dimensions), False
+    new_words = words.filter(is_new).to_pylist()
     noise = b"".join(hashlib.shake_128(f"{seed}:{word}".encode()).digest(2 * dimensions) for word in new_words)
     uniform = np.frombuffer(noise, "<i2").reshape(-1, dimensions) / 2**15
     states[is_new] = np.tile(uniform * np.sqrt(3 / dimensions), 2)
