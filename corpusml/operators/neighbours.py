@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusml.operators.skip_gram import as_matrix
 from corpusml.sources.shipping import ship_library
+from corpusml.sources.storage import materialize
 
 BLOCK_WORDS = 8192
 
@@ -19,22 +22,25 @@ _QUERIES_AT_ONCE = 512
 def with_nearest_words(vectors: DataFrame, n_neighbours: int, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Add ``neighbours`` and their ``similarities``, nearest first, to stored rows of ``word`` and ``vector``.
 
-    The vocabulary is cut into blocks. Each task multiplies one block of queries with one of candidates
-    and passes on only each query's best few, so memory is bounded and no pair is ever a row. The work
-    grows with the square of the vocabulary, though not with the corpus. Vectors must not be zero.
+    The vocabulary is stored once, in blocks. Each task reads one block of queries and one of candidates,
+    multiplies them and passes on only each query's best few. So memory is bounded, no pair is ever a row,
+    and no vector is shuffled to the blocks that it meets. The work grows with the square of the
+    vocabulary, though not with the corpus. Vectors must not be zero.
     """
     ship_library(vectors.sparkSession)
     n_blocks = vectors.count() // block_words + 1
     own_block = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int")
-    visits = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    queries = visits.select(F.array(own_block, "other").alias("asked_in"), "word", "vector")
-    candidates = visits.select(F.array("other", own_block).alias("offered_in"), "word", "vector")
+    dealt = vectors.withColumn("block", own_block).repartitionById(n_blocks, "block").groupBy("block")
+    blocks = materialize(dealt.agg(F.collect_list(F.struct("word", "vector"))).drop("block"))
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _best_in_tile(asking, offered, n_neighbours)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(*batch.columns):
+                asking, offered = (pa.Table.from_struct_array(side.values) for side in tile)
+                yield from _best_in_tile(asking, offered, n_neighbours).to_batches()
 
-    tiles = queries.groupBy("asked_in").cogroup(candidates.groupBy("offered_in"))
-    found = tiles.applyInArrow(search, "word string, neighbour string, similarity double")
+    tiles = blocks.toDF("asking").crossJoin(blocks.toDF("offered").hint("shuffle_replicate_nl"))
+    found = tiles.mapInArrow(search, "word string, neighbour string, similarity double")
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= n_neighbours).groupBy("word")
     ranked = best.agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))

@@ -21,6 +21,11 @@ def random_vectors(spark, n_words):
     return table(spark, "word string, vector array<float>", *((str(i), row) for i, row in enumerate(matrix)))
 
 
+def test_neighbour_search_does_not_shuffle_a_vector_to_each_block(spark):
+    found = with_nearest_words(random_vectors(spark, 600), 5, block_words=120)
+    assert costs.bytes_shuffled(found) < 3 * 600 * VECTOR_BYTES
+
+
 def test_waves_do_not_rewrite_the_words_that_they_lack(spark):
     sentences = spark.range(1000).selectExpr("id", "array(string(id), string(-1 - id)) AS words")
     written = costs.bytes_written(spark, lambda: WordEmbedding.fit(sentences, "words", "id", block_tokens=350))
