@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,8 +32,11 @@ _USUAL_TEAMS = 4
 _MAX_BLOCKS_PER_TEAM = 32
 _STATES = "word string, n bigint, teams array<int>, due int, state binary"
 
-# Embedded rows are wide, so a block has fewer of them.
-_EMBEDDING_BLOCK_TOKENS = 2**14
+# The larger a block, the more sentences share each vector that it fetches.
+_MIN_EMBEDDING_TOKENS = 2**14
+_MAX_EMBEDDING_TOKENS = 2**21
+_USUAL_EMBEDDING_BLOCKS = 24
+_EMBEDDED_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -113,34 +116,29 @@ class WordEmbedding:
         return cls(vectors, vectors.schema["vector"].metadata["dimensions"])
 
     def embed(self, docs: DataFrame, words: str, key: str) -> DataFrame:
-        """Add ``features``, the sum of the ``n_known`` known words' vectors over the number of all words."""
+        """Add ``features``, the sum of the ``n_known`` known words' vectors over the number of all words.
+
+        The rows come out evenly dealt, in partitions and an order that do not depend on the file layout.
+        """
+        ship_library(docs.sparkSession)
         dimensions, sentence = self.dimensions, F.coalesce(words, F.array()).alias("words")
         stored = materialize(docs.select(F.xxhash64(key).alias("order"), sentence, F.struct("*").alias("row")))
-        blocks, _ = _in_blocks(stored, _EMBEDDING_BLOCK_TOKENS)
+        n_tokens = _count_tokens(stored)
+        fewest = min(_USUAL_EMBEDDING_BLOCKS, n_tokens // _MIN_EMBEDDING_TOKENS + 1)
+        n_blocks = max(fewest, math.ceil(n_tokens / _MAX_EMBEDDING_TOKENS))
+        blocks = stored.withColumn("block", _one_of(n_blocks, "order"))
+        needed = blocks.select("block", F.explode("words").alias("word")).distinct()
+        both = blocks.unionByName(needed.join(self.vectors.drop("n"), "word"), allowMissingColumns=True)
 
-        def average(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
-            means, n_known = mean_vectors(block, vocabulary, dimensions)
-            return pa.table({"row": block["row"], "mean": as_lists(means), "n_known": n_known.astype("int32")})
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if block := list(batches):
+                yield from _embed_block(pa.Table.from_batches(block), dimensions)
 
         schema = StructType([stored.schema["row"], *StructType.fromDDL("mean array<double>, n_known int")])
-        embedded = _with_their_words(blocks, self.vectors.drop("n")).applyInArrow(average, schema)
+        embedded = both.repartitionById(n_blocks, "block").mapInArrow(average, schema)
         return embedded.select("row.*", array_to_vector("mean").alias("features"), "n_known")
 
 
-def _in_blocks(sentences: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
-    """Add a ``block`` number. An empty sentence takes the room of one token."""
-    n_tokens = sentences.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
-    n_blocks = n_tokens // block_tokens + 1
-    return sentences.withColumn("block", F.pmod("order", F.lit(n_blocks))), n_blocks
-
-
-def _with_their_words(blocks: DataFrame, table: DataFrame) -> PandasCogroupedOps:
-    """Each block beside its words' rows. A frequent word is fetched once per block, not once per use."""
-    ship_library(blocks.sparkSession)
-    needed = blocks.select(F.col("block").alias("needed_by"), F.explode("words").alias("word")).distinct()
-    return blocks.groupBy("block").cogroup(needed.join(table, "word", "left").groupBy("needed_by"))
-
-
 def _count_tokens(sentences: DataFrame) -> int:
     """An empty sentence takes the room of one token."""
     return sentences.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
@@ -165,3 +163,12 @@ def _routes(blocks: DataFrame, n_waves: int) -> DataFrame:
         F.lead("teams").over(of_word.orderBy("wave")).alias("teams"),
         F.lead("wave", 1, n_waves).over(of_word.orderBy("wave")).alias("due"),
     )
+
+
+def _embed_block(block: pa.Table, dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Embed the sentences of a block that also has a row for each known word. The wide results go out in pieces."""
+    vocabulary = block.select(["word", "vector"]).drop_null().combine_chunks()
+    sentences = block.select(["order", "words", "row"]).filter(block["order"].is_valid()).sort_by("order")
+    for some in sentences.to_batches(_EMBEDDED_ROWS_AT_ONCE):
+        means, n_known = mean_vectors(pa.Table.from_batches([some]), vocabulary, dimensions)
+        yield pa.record_batch({"row": some["row"], "mean": as_lists(means), "n_known": n_known.astype("int32")})

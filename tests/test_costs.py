@@ -26,6 +26,13 @@ def test_neighbour_search_does_not_shuffle_a_vector_to_each_block(spark):
     assert costs.bytes_shuffled(found) < 3 * 600 * VECTOR_BYTES
 
 
+def test_embedding_shares_a_fetched_vector_among_more_sentences_as_they_grow(spark):
+    words = "transform(sequence(0, 99), i -> string((id + i) % 200)) AS words"
+    sentences = spark.range(20_000).selectExpr("id", words)
+    embedded = WordEmbedding(random_vectors(spark, 200), DIMENSIONS).embed(sentences, "words", "id")
+    assert costs.bytes_shuffled(embedded.select("n_known")) < 80 * 200 * VECTOR_BYTES
+
+
 def test_waves_do_not_rewrite_the_words_that_they_lack(spark):
     sentences = spark.range(1000).selectExpr("id", "array(string(id), string(-1 - id)) AS words")
     written = costs.bytes_written(spark, lambda: WordEmbedding.fit(sentences, "words", "id", block_tokens=350))
