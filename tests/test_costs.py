@@ -50,3 +50,7 @@ def test_blocks_that_share_a_task_learn_what_they_learn_apart(spark, monkeypatch
         return np.array([[row.n, *row.vector] for row in sorted(vectors.collect())])
 
     assert fit(2) == pytest.approx(fit(5), abs=1e-4)
+
+
+def test_tweet_topics_fit_without_a_chain_of_shuffles(spark, small_data):
+    assert costs.most_stages_in_a_job(spark, lambda: corpora.tweet_topics(spark, small_data).collect()) < 10
