@@ -54,3 +54,7 @@ def test_blocks_that_share_a_task_learn_what_they_learn_apart(spark, monkeypatch
 
 def test_tweet_topics_fit_without_a_chain_of_shuffles(spark, small_data):
     assert costs.most_stages_in_a_job(spark, lambda: corpora.tweet_topics(spark, small_data).collect()) < 10
+
+
+def test_topic_tone_fits_without_a_chain_of_shuffles(spark, small_data):
+    assert costs.most_stages_in_a_job(spark, lambda: articles.topic_tone(spark, small_data).collect()) < 10
