@@ -58,3 +58,7 @@ def test_tweet_topics_fit_without_a_chain_of_shuffles(spark, small_data):
 
 def test_topic_tone_fits_without_a_chain_of_shuffles(spark, small_data):
     assert costs.most_stages_in_a_job(spark, lambda: articles.topic_tone(spark, small_data).collect()) < 10
+
+
+def test_topic_mix_fits_without_a_chain_of_shuffles(spark, small_data):
+    assert costs.most_stages_in_a_job(spark, lambda: articles.article_topic_mix(spark, small_data).collect()) < 10
