@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusml.sources.storage import FileSystem
+from corpusml.sources.task_files import locate
 
 READS_PER_TASK = 8
 
@@ -34,7 +33,7 @@ def spread_reads(reads: DataFrame) -> DataFrame:
 @contextmanager
 def output_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and then rename, so that a lost or repeated task leaves no torn file."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -43,11 +42,7 @@ def output_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def read_file(uri: str, offset: int = 0, n_bytes: int | None = None) -> bytes:
     """A stretch of a file; by default all of it."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     with store.open_input_file(path) as file:
         file.seek(offset)
         return file.read(n_bytes)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -2,7 +2,8 @@
 
 The network, its starting weights and the solver's settings are Spark ML's, and every pass reads every
 row. But the rows are stored once as single-precision matrices, and tasks multiply those with NumPy,
-which is many times faster than the JVM's own BLAS.
+which is many times faster than the JVM's own BLAS. Tasks read the matrices straight from shared storage,
+because handing them over from the JVM in every pass takes longer than multiplying them.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corpusml.operators.lbfgs import minimize
 from corpusml.sources.shipping import ship_library
-from corpusml.sources.storage import materialize
+from corpusml.sources.storage import FileSystem, scratch_folder
+from corpusml.sources.task_files import input_file, new_file
 
 _ROWS_PER_MATRIX = 500
 # Smaller errors would turn into subnormal numbers, on which processors are very slow.
@@ -38,17 +40,19 @@ def fit_perceptron(
     spark, layers = examples.sparkSession, estimator.getLayers()
     ship_library(spark)
     rows = examples.select(vector_to_array("features", "float32").alias("features"), F.col("label").cast("int"))
-    matrices = materialize(rows.mapInArrow(_as_matrices, "features binary, labels binary"))
-    matrices = matrices.coalesce(spark.sparkContext.defaultParallelism)
+    start = _untrained(spark, estimator).weights.toArray()
 
-    def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        add_up = partial(_summed_gradient, layers, weights.astype(np.float32))
-        sums = matrices.mapInArrow(add_up, "n bigint, loss double, gradient binary").collect()
-        n_rows = sum(row.n for row in sums)
-        return sum(row.loss for row in sums) / n_rows, sum(np.frombuffer(row.gradient) for row in sums) / n_rows
+    with scratch_folder(spark, "perceptron") as folder:
+        store = partial(_write_matrices, FileSystem(spark, folder).uri(folder))
+        files = rows.mapInArrow(store, "uri string, n bigint").collect()
+        n_rows, shares = sum(file.n for file in files), _share_out(files, spark.sparkContext.defaultParallelism)
+        tasks = spark.sparkContext.parallelize(shares, len(shares))
 
-    start = _untrained(spark, estimator).weights.toArray()
-    weights = minimize(mean_loss, start, estimator.getMaxIter(), estimator.getTol())
+        def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            losses, gradients = zip(*tasks.map(partial(_summed_gradient, layers, weights.astype(np.float32))).collect())
+            return sum(losses) / n_rows, sum(gradients) / n_rows
+
+        weights = minimize(mean_loss, start, estimator.getMaxIter(), estimator.getTol())
     return _untrained(spark, estimator.copy({estimator.initialWeights: Vectors.dense(weights)}))
 
 
@@ -64,27 +68,43 @@ def _untrained(
     return model
 
 
-def _as_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_MATRIX):
-            features, labels = batch.slice(first, _ROWS_PER_MATRIX).columns
-            yield pa.record_batch(
-                {"features": [features.flatten().to_numpy().tobytes()], "labels": [labels.to_numpy().tobytes()]}
-            )
+def _write_matrices(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a file for each batch, with each row's label after its features, and list the files."""
+    for features, labels in (batch.columns for batch in batches if len(batch)):
+        inputs = features.flatten().to_numpy().reshape(len(labels), -1)
+        with new_file(folder) as (uri, file):
+            file.write(np.column_stack([inputs, labels.to_numpy().astype(np.float32)]))
+        yield pa.record_batch({"uri": [uri], "n": [len(labels)]})
+
+
+def _read_matrices(uris: Sequence[str], n_inputs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features and labels of a few rows at a time. Each matrix overwrites the one before it."""
+    buffer = np.empty((_ROWS_PER_MATRIX, n_inputs + 1), np.float32)
+    for uri in uris:
+        with input_file(uri) as file:
+            while n_bytes := file.readinto(buffer):
+                rows = buffer.ravel()[: n_bytes // buffer.itemsize].reshape(-1, n_inputs + 1)
+                yield rows[:, :-1], rows[:, -1].astype(np.int32)
+
+
+def _share_out(files: Sequence[Row], max_tasks: int) -> list[list[str]]:
+    """The files of each task, dealt so that all tasks get about as many rows."""
+    shares = [[] for _ in files[:max_tasks]]
+    loads = np.zeros(len(shares))
+    for file in sorted(files, key=lambda file: -file.n):
+        task = loads.argmin()
+        shares[task].append(file.uri)
+        loads[task] += file.n
+    return shares
 
 
-def _summed_gradient(
-    layers: Sequence[int], weights: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    n_rows, loss, total, gradient = 0, 0.0, np.zeros(len(weights)), np.empty_like(weights)
+def _summed_gradient(layers: Sequence[int], weights: np.ndarray, uris: Sequence[str]) -> tuple[float, np.ndarray]:
+    loss, total, gradient = 0.0, np.zeros(len(weights)), np.empty_like(weights)
     network, slopes = _by_layer(weights, layers), _by_layer(gradient, layers)
-    for batch in batches:
-        for features, labels in zip(*batch.columns):
-            inputs = np.frombuffer(features.as_buffer(), np.float32).reshape(-1, layers[0])
-            loss += _backpropagate(network, inputs, np.frombuffer(labels.as_buffer(), np.int32), slopes)
-            total += gradient
-            n_rows += len(inputs)
-    yield pa.record_batch({"n": [n_rows], "loss": [loss], "gradient": [total.tobytes()]})
+    for inputs, labels in _read_matrices(uris, layers[0]):
+        loss += _backpropagate(network, inputs, labels, slopes)
+        total += gradient
+    return loss, total
 
 
 def _by_layer(weights: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:

@@ -12,6 +12,15 @@ def bytes_written(spark, work):
     return total() - before
 
 
+def bytes_read(spark, work):
+    def total():
+        return sum(files.getBytesRead() for files in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = total()
+    work()
+    return total() - before
+
+
 def bytes_shuffled(rows):
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -5,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from corpusml.operators import classifiers
 from corpusml.operators.lbfgs import minimize
 from corpusml.operators.perceptron import fit_perceptron
+from corpusml.sources.storage import shared_folder
+from tests import costs
 from tests.samples import table
 
 
@@ -24,6 +28,13 @@ def test_fit_takes_the_steps_of_spark_ml(examples, n_partitions):
     assert fitted.weights.toArray() == pytest.approx(expected, abs=1e-3)
 
 
+def test_passes_do_not_pull_the_rows_through_the_jvm_or_leave_files(spark, examples):
+    estimator = classifiers.perceptron(6, (8, 4), max_iterations=6)
+    fit_perceptron(classifiers.perceptron(6, (8, 4), max_iterations=1), examples)
+    assert costs.bytes_read(spark, lambda: fit_perceptron(estimator, examples)) < 2 * examples.count() * 6 * 4
+    assert not list(Path(shared_folder(spark)).glob("perceptron-*"))
+
+
 def test_solver_follows_a_curved_valley_to_its_minimum():
     def valley(point):
         x, y = point
