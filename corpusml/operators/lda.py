@@ -2,7 +2,8 @@
 
 Priors, seeding and updates are those of Spark ML's EM optimiser, so the topics are the same. That one
 shuffles a graph with an edge for each document and term in every iteration. Here only the counts by
-topic and term travel, and the vocabulary bounds their size.
+topic and term travel, and the vocabulary bounds their size. Each partition's documents are written once
+to shared storage, from where its tasks read them without the JVM.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpusml.sources.shipping import ship_library
+from corpusml.sources.storage import FileSystem, scratch_folder
+from corpusml.sources.task_files import input_file, new_file
 
 TERM_SMOOTHING = 0.1
 # Shared equally by the topics of a document.
@@ -26,6 +29,9 @@ DOCUMENT_SMOOTHING = 50.0
 SHARE_TOLERANCE = 1e-3
 
 _BLOCK_ENTRIES = 2**16
+_BLOCK_LAYOUT = pa.schema(
+    {"lengths": pa.list_(pa.int32()), "slots": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())}
+)
 _SUMS_PER_REDUCER = 16
 
 
@@ -54,31 +60,28 @@ class _Documents(NamedTuple):
         return odds
 
 
+class _Partition(NamedTuple):
+    """A file of blocks of documents, each block's smoothed counts by topic, and what all add to the terms."""
+
+    uri: str
+    document_counts: list[np.ndarray]
+    term_counts: np.ndarray
+
+
 def fit_term_counts(docs: DataFrame, n_terms: int, n_topics: int, n_iterations: int, seed: int) -> np.ndarray:
     """The weight that each topic (row) takes of each term (column) of the sparse vectors ``features``.
 
-    An iteration is one job. It keeps each document's counts by topic beside the document, and adds up
-    those of the terms. A lost partition is worked out again from the earlier iterations' broadcasts.
+    An iteration is one job. It caches only each document's counts by topic, and adds up those of the
+    terms. A lost partition is worked out again from the earlier iterations' broadcasts.
     """
     if n_topics < 2:
         raise ValueError(f"A topic model needs at least 2 topics, not {n_topics}")
-    ship_library(docs.sparkSession)
-    packed = docs.select(F.unwrap_udt("features")).mapInArrow(_pack, "lengths binary, slots binary, weights binary")
-    state = packed.rdd.mapPartitionsWithIndex(partial(_start, (n_topics, n_terms), seed))
-    broadcasts = []
-    try:
-        counts = _store_and_add_up(state)
-        for _ in range(n_iterations):
-            smoothed = counts + TERM_SMOOTHING
-            broadcasts.append(state.context.broadcast(smoothed / smoothed.sum(axis=1, keepdims=True)))
-            earlier, state = state, state.mapPartitions(partial(_advance, broadcasts[-1]))
-            counts = _store_and_add_up(state)
-            earlier.unpersist()
-        return counts
-    finally:
-        state.unpersist()
-        for broadcast in broadcasts:
-            broadcast.destroy()
+    spark = docs.sparkSession
+    ship_library(spark)
+    with scratch_folder(spark, "topics") as folder:
+        store = partial(_write_blocks, FileSystem(spark, folder).uri(folder))
+        files = docs.select(F.unwrap_udt("features")).mapInArrow(store, "uri string")
+        return _iterate(files.rdd.mapPartitionsWithIndex(partial(_start, (n_topics, n_terms), seed)), n_iterations)
 
 
 def topic_shares(features: Column | str, term_counts: np.ndarray) -> Column:
@@ -94,41 +97,68 @@ def topic_shares(features: Column | str, term_counts: np.ndarray) -> Column:
     return F.arrow_udf(infer, "array<double>")(F.unwrap_udt(features))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = batch.column(0)
-        block_of = np.cumsum(vectors.field("indices").value_lengths().to_numpy()) // _BLOCK_ENTRIES
-        _, firsts, sizes = np.unique(block_of, return_index=True, return_counts=True)
-        for docs in map(_Documents.of, map(vectors.slice, firsts, sizes)):
-            if len(docs.lengths):
-                yield pa.record_batch({name: [values.tobytes()] for name, values in docs._asdict().items()})
+def _blocks(vectors: pa.StructArray) -> Iterator[_Documents]:
+    """The vectors that are not empty, in order, in blocks that fit a processor's cache."""
+    block_of = np.cumsum(vectors.field("indices").value_lengths().to_numpy()) // _BLOCK_ENTRIES
+    _, firsts, sizes = np.unique(block_of, return_index=True, return_counts=True)
+    return (docs for docs in map(_Documents.of, map(vectors.slice, firsts, sizes)) if len(docs.lengths))
+
+
+def _write_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with new_file(folder) as (uri, file), pa.ipc.new_stream(file, _BLOCK_LAYOUT) as writer:
+        for batch in batches:
+            for docs in _blocks(batch.column(0)):
+                writer.write_batch(pa.record_batch([[values] for values in docs], schema=_BLOCK_LAYOUT))
+    yield pa.record_batch({"uri": [uri]})
+
+
+def _read_blocks(uri: str) -> Iterator[_Documents]:
+    with input_file(uri) as file:
+        for block in pa.ipc.open_stream(file):
+            yield _Documents(*(column.values.to_numpy() for column in block.columns))
+
+
+def _iterate(state: RDD[_Partition], n_iterations: int) -> np.ndarray:
+    broadcasts = []
+    try:
+        counts = _store_and_add_up(state)
+        for _ in range(n_iterations):
+            smoothed = counts + TERM_SMOOTHING
+            broadcasts.append(state.context.broadcast(smoothed / smoothed.sum(axis=1, keepdims=True)))
+            earlier, state = state, state.map(partial(_advance, broadcasts[-1]))
+            counts = _store_and_add_up(state)
+            earlier.unpersist()
+        return counts
+    finally:
+        state.unpersist()
+        for broadcast in broadcasts:
+            broadcast.destroy()
 
 
-def _start(shape: tuple[int, int], seed: int, partition: int, rows: Iterator[Row]) -> Iterator:
+def _start(shape: tuple[int, int], seed: int, partition: int, files: Iterator[Row]) -> Iterator[_Partition]:
     random = _JavaRandom(seed + partition)
-    blocks = (_Documents(*map(np.frombuffer, row, (np.int32, np.int32, np.float64))) for row in rows)
-    return _count(((docs, random.doubles(len(docs.slots), shape[0]).T) for docs in blocks), shape)
+    for (uri,) in files:
+        yield _count(uri, ((docs, random.doubles(len(docs.slots), shape[0]).T) for docs in _read_blocks(uri)), shape)
 
 
-def _advance(term_odds: Broadcast, state: Iterator) -> Iterator:
-    blocks = (item for item in state if isinstance(item, tuple))
+def _advance(term_odds: Broadcast, state: _Partition) -> _Partition:
+    blocks = zip(_read_blocks(state.uri), state.document_counts, strict=True)
     odds = ((docs, term_odds.value.take(docs.slots, axis=1) * docs.spread(counts)) for docs, counts in blocks)
-    return _count(odds, term_odds.value.shape)
+    return _count(state.uri, odds, term_odds.value.shape)
 
 
-def _count(blocks: Iterable[tuple[_Documents, np.ndarray]], shape: tuple[int, int]) -> Iterator:
-    """A partition's state: each block with its documents' smoothed counts, and last the counts of the terms."""
-    term_counts = np.zeros(shape)
+def _count(uri: str, blocks: Iterable[tuple[_Documents, np.ndarray]], shape: tuple[int, int]) -> _Partition:
+    state = _Partition(uri, [], np.zeros(shape))
     for docs, odds in blocks:
         parts = docs.deal(odds)
-        for counts, part in zip(term_counts, parts):
+        for counts, part in zip(state.term_counts, parts):
             counts += np.bincount(docs.slots, part, len(counts))
-        yield docs, docs.sums(parts) + DOCUMENT_SMOOTHING / len(parts)
-    yield term_counts
+        state.document_counts.append(docs.sums(parts) + DOCUMENT_SMOOTHING / len(parts))
+    return state
 
 
-def _store_and_add_up(state: RDD) -> np.ndarray:
-    term_counts = state.persist(StorageLevel.MEMORY_AND_DISK).filter(lambda item: isinstance(item, np.ndarray))
+def _store_and_add_up(state: RDD[_Partition]) -> np.ndarray:
+    term_counts = state.persist(StorageLevel.MEMORY_AND_DISK).map(lambda partition: partition.term_counts)
     return term_counts.treeReduce(np.add, max(math.ceil(math.log(state.getNumPartitions(), _SUMS_PER_REDUCER)), 1))
 
 

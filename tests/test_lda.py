@@ -1,11 +1,15 @@
+import pickle
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.ml.clustering import LDA
 
 from corpusml.functions.sampling import SEED
+from corpusml.operators import lda
 from corpusml.operators.holdout import arrange_for_fitting
 from corpusml.operators.topics import EM_ITERATIONS, WeightedCorpus
+from corpusml.sources.storage import shared_folder
 from tests.samples import table
 
 
@@ -24,3 +28,20 @@ def test_topics_and_shares_equal_those_of_spark_ml(spark, n_topics):
         assert row.has_weight == shares[row.id].toArray().any()
         if row.has_weight:
             assert row.shares == pytest.approx(shares[row.id].toArray(), abs=1e-3)
+
+
+def test_iterations_do_not_cache_the_documents_again_or_leave_files(spark, monkeypatch):
+    n_docs, n_words, cached_bytes, store = 400, 200, [], lda._store_and_add_up
+
+    def store_and_weigh(state):
+        counts = store(state)
+        cached_bytes.append(len(pickle.dumps(state.collect())))
+        return counts
+
+    monkeypatch.setattr(lda, "_store_and_add_up", store_and_weigh)
+    words = f"transform(sequence(1, {n_words}), i -> string((id + i) % 500)) AS words"
+    corpus = WeightedCorpus.prepare(spark.range(n_docs).selectExpr("id", words), "id", use_idf=False)
+    counts = lda.fit_term_counts(corpus.weights.vectorizer.transform(corpus.docs.coalesce(1)), 500, 2, 2, SEED)
+    assert counts.sum() == pytest.approx(n_docs * n_words)
+    assert max(cached_bytes) < n_docs * n_words
+    assert not list(Path(shared_folder(spark)).glob("topics-*"))
