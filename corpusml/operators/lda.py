@@ -91,7 +91,8 @@ def topic_shares(features: Column | str, term_counts: np.ndarray) -> Column:
 
     def infer(vectors: pa.Array) -> pa.Array:
         shares = np.zeros((len(vectors), n_topics))
-        shares[vectors.field("indices").value_lengths().to_numpy() > 0] = _infer(_Documents.of(vectors), affinities).T
+        if inferred := [_infer(docs, affinities) for docs in _blocks(vectors)]:
+            shares[vectors.field("indices").value_lengths().to_numpy() > 0] = np.hstack(inferred).T
         return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * n_topics, shares.ravel())
 
     return F.arrow_udf(infer, "array<double>")(F.unwrap_udt(features))

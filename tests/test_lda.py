@@ -1,7 +1,10 @@
 import pickle
 import random
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 
@@ -45,3 +48,21 @@ def test_iterations_do_not_cache_the_documents_again_or_leave_files(spark, monke
     assert counts.sum() == pytest.approx(n_docs * n_words)
     assert max(cached_bytes) < n_docs * n_words
     assert not list(Path(shared_folder(spark)).glob("topics-*"))
+
+
+def test_inferring_shares_takes_less_memory_than_the_batch_itself(spark, monkeypatch):
+    monkeypatch.setattr(lda.F, "arrow_udf", lambda function, _: lambda _: function)
+    infer = lda.topic_shares("features", np.kron(np.eye(2), np.full(500, 100.0)) + 1)
+    slots = [np.arange(500), np.arange(0), np.arange(500, 1000)] * 1500
+    indices, values = pa.array(slots, pa.list_(pa.int32())), pa.array([np.ones(len(own)) for own in slots])
+    vectors = pa.StructArray.from_arrays([indices, values], ["indices", "values"])
+    alone = [infer(vectors.slice(row, 1))[0].as_py() for row in range(3)]
+
+    tracemalloc.start()
+    try:
+        shares, peak = infer(vectors), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < vectors.nbytes
+    assert alone[0][0] > 0.9 and alone[1] == [0, 0] and alone[2][1] > 0.9
+    assert shares.to_pylist() == alone * 1500
